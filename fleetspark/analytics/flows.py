@@ -82,7 +82,8 @@ def _solve_tiles(
     tile = ["tile_y", "tile_x"]
 
     def tiled(rows: DataFrame) -> DataFrame:
-        located = rows.select("*", *cell_from_id("cell", "tile"))
+        # Naming the columns anew keeps them apart if both sides come from the same table.
+        located = rows.toDF(*rows.columns).select("*", *cell_from_id("cell", "tile"))
         return located.withColumns({axis: F.floor((F.col(axis) + shift) / TILE_CELLS) for axis in tile})
 
     arrivals = tiled(arrivals)

@@ -29,7 +29,7 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int
     Decimal division and ``avg`` round by themselves, and rounding their result again can be off by
     one in the last place. Cutting the quotient after one further digit avoids that.
     """
-    shifted = column(numerator).cast("decimal(28,3)") * 10 ** (scale + 1)
+    shifted = column(numerator) * F.expr(f"{10 ** (scale + 1)}BD")
     digits = F.call_function("div", shifted, F.nullifzero(denominator))
     return F.round(digits * F.expr(f"1E-{scale + 1}BD"), scale)
 

@@ -19,7 +19,7 @@ MAX_LINE_BYTES = 1024
 # How much input one micro-batch takes at most.
 MAX_BATCH_BYTES = 2**30
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _unescape(path: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetspark.functions.times import utc_date
 from fleetspark.operators import merge
 from fleetspark.schemas import column_types, conform
-from fleetspark.session import cached
+from fleetspark.session import materialize
 from fleetspark.sources.files import Folder
 
 # A day is a date or its ISO text. Rows without a date lie under UNDATED, which sorts last.
@@ -88,7 +88,7 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days under which ``rows`` belong."""
-        return sorted(row.day for row in rows.select(self._day()).distinct().collect())
+        return sorted(rows.agg(F.collect_set(self._day())).first()[0])
 
     def has(self, batch: Batch | None) -> bool:
         """Whether that batch has been written already."""
@@ -128,8 +128,8 @@ class Table:
 
         ``rows`` must hold each key once; see ``merge.first_per_key``.
         """
-        with cached(conform(rows, self.spec.schema)) as rows:
-            self.append(merge.unseen(self.read(within), rows, self.spec.key))
+        batch = materialize(conform(rows, self.spec.schema))
+        self.append(merge.unseen(self.read(within), batch, self.spec.key))
 
     def upsert(
         self, rows: DataFrame, keep: Sequence[str] = (), within: Iterable[Day] | None = None
@@ -140,19 +140,18 @@ class Table:
         matches are looked for on all days, or on the days ``within``.
         """
         key = self.spec.key
-        with cached(conform(rows, self.spec.schema)) as rows:
-            touched = rows
-            if self.spec.day not in (None, *key):
-                touched = rows.unionByName(merge.matching(self.read(within), rows, key))
-            if days := self.days_of(touched):
-                self.replace(merge.upsert(self.read(days), rows, key, keep), days)
+        touched = batch = materialize(conform(rows, self.spec.schema))
+        if self.spec.day not in (None, *key):
+            touched = batch.unionByName(merge.matching(self.read(within), batch, key))
+        if days := self.days_of(touched):
+            self.replace(merge.upsert(self.read(days), batch, key, keep), days)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
         """Swap the stored rows ``old`` for ``new``, rewriting only days on which they differ."""
         schema = self.spec.schema
-        with cached(merge.changes(conform(old, schema), conform(new, schema))) as changes:
-            if days := self.days_of(changes):
-                self.replace(merge.apply_changes(self.read(days), changes, self.spec.key), days)
+        changes = materialize(merge.changes(conform(old, schema), conform(new, schema)))
+        if days := self.days_of(changes):
+            self.replace(merge.apply_changes(self.read(days), changes, self.spec.key), days)
 
     def compact(self) -> None:
         """Rewrite the days that appends have spread over several folders."""

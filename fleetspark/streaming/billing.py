@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetspark.functions.aggregates import ridden_km
 from fleetspark.functions.billing import fare
 from fleetspark.operators.summaries import TRIP
+from fleetspark.session import materialize
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import UNDATED, Batch, TableSpec, first_day
 from fleetspark.streaming.runtime import Run
@@ -39,7 +40,7 @@ def stream_trip_billing(telemetry: DataFrame, store: Store, run: Run) -> Streami
     )
 
     def write(changed: DataFrame, _: Batch) -> None:
-        table = store.table(TRIP_BILLING)
+        table, changed = store.table(TRIP_BILLING), materialize(changed)
         vehicles = changed.where("trip_id IS NULL").selectExpr("scooter_id", "ended_at AS last_seen")
         trips = changed.where("trip_id IS NOT NULL")
         under_way = table.read([UNDATED]).join(trips, list(TRIP), "left_anti")

@@ -12,6 +12,7 @@ from fleetspark.operators.dashboard import alert_histogram, rank_types
 from fleetspark.operators.grid import CELL, centre_of
 from fleetspark.operators.quality import TARGET_ANOMALY_PCT
 from fleetspark.operators.summaries import ride_cells
+from fleetspark.session import materialize
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import Batch, TableSpec
 from fleetspark.streaming.runtime import Run
@@ -84,7 +85,7 @@ def stream_anomaly_mix(
 
     def write(changed: DataFrame, _: Batch) -> None:
         # Counts only grow, so a window's new leaders are among its old ones and the changed types.
-        table = store.table(ANOMALY_MIX)
+        table, changed = store.table(ANOMALY_MIX), materialize(changed)
         leaders = table.read(table.days_of(changed)).join(changed, "window_start", "left_semi")
         candidates = (
             leaders.select(*changed.columns)

@@ -20,7 +20,7 @@ from fleetspark.analytics.incidents import (
 from fleetspark.functions.times import MICROS, bucket_start, micros_between
 from fleetspark.operators.routing import route_alerts
 from fleetspark.operators.runs import label_runs
-from fleetspark.session import cached
+from fleetspark.session import materialize
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import UNDATED, Batch, TableSpec, first_day
 from fleetspark.streaming.runtime import Run
@@ -73,13 +73,14 @@ def stream_alert_episodes(alerts: DataFrame, store: Store, run: Run) -> Streamin
 
         # Episodes that the new alerts come near are worked out again, from their own start on.
         reach = F.min("timestamp") - F.lit(timedelta(seconds=EPISODE_GAP_SECONDS))
-        touched = arrived.groupBy(*key).agg(reach.alias("since"))
+        touched = materialize(arrived.groupBy(*key).agg(reach.alias("since")))
         recent = episodes.read(episodes.days(since=first_day(touched, "since")))
         old = recent.join(touched, key).where("last_at >= since")
         starts = old.select(*key, F.col("first_at").alias("since")).unionByName(touched)
-        with cached(starts.groupBy(*key).agg(F.min("since").alias("since"))) as reopened:
-            history = documents.read(documents.days(since=first_day(reopened, "since")))
-            episodes.exchange(old, alert_episodes(history.join(reopened, key).where("timestamp >= since")))
+        reopened = materialize(starts.groupBy(*key).agg(F.min("since").alias("since")))
+        history = documents.read(documents.days(since=first_day(reopened, "since")))
+        affected = history.join(reopened, key).where("timestamp >= since")
+        episodes.exchange(old, alert_episodes(affected))
 
     return run.start(episode_documents(alerts), write, "append")
 
@@ -118,7 +119,7 @@ def stream_undelivered_alerts(
     )
 
     def write(changed: DataFrame, _: Batch) -> None:
-        table = store.table(UNDELIVERED_ALERTS)
+        table, changed = store.table(UNDELIVERED_ALERTS), materialize(changed)
         listed = table.read(table.days_of(changed)).join(changed, "event_id", "left_semi")
         table.exchange(listed, changed.where("delivered IS NOT TRUE"))
 
@@ -148,10 +149,10 @@ def stream_silent_vehicles(telemetry: DataFrame, store: Store, run: Run) -> Stre
 
     def write(arrived: DataFrame, _: Batch) -> None:
         runs, silences = store.table(REPORTING_RUNS), store.table(SILENCES)
-        since = first_day(arrived, "first_at")
+        spans = materialize(_merge_spans(arrived, "bucket"))
+        since = first_day(spans, "first_at")
 
-        spans = _merge_spans(arrived, "bucket")
-        vehicles = arrived.groupBy("scooter_id").agg(F.min("first_at").alias("since"))
+        vehicles = spans.groupBy("scooter_id").agg(F.min("first_at").alias("since"))
         old = runs.read(runs.days(since)).join(vehicles, "scooter_id")
         old = old.where("resumed_at IS NULL OR resumed_at >= since")
         known = old.select(*spans.columns).unionByName(spans)

@@ -14,7 +14,7 @@ from fleetspark.operators import decoding, routing
 from fleetspark.operators.merge import first_per_key
 from fleetspark.operators.validation import validate_rows
 from fleetspark.plans.ingest import check_log_records, dual_write, store_log_records
-from fleetspark.session import cached, run_together
+from fleetspark.session import materialize, run_together
 from fleetspark.sources.jsonl import MAX_BATCH_BYTES, follow_folder, stream_log_chunks
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import Batch, TableSpec
@@ -79,16 +79,19 @@ def stream_alerts(
     else:
         chunks = stream_log_chunks(store.spark, log_folder, max_bytes)
 
-    def write(lines: DataFrame, batch: Batch) -> None:
-        alerts = routing.route_alerts(decoding.extract_json_fields(lines))
-        alerts = alerts.withColumnRenamed("raw_line", "body")
+    lines = decoding.extract_json_fields(decoding.parse_lines(decoding.split_lines(chunks)))
+    notable = lines.where(~F.col("is_object") | is_present("anomaly_type")).drop("fields")
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(rows)
+        alerts = routing.route_alerts(rows).withColumnRenamed("raw_line", "body")
         run_together(
             store.spark,
             lambda: store.table(ROUTED_ALERTS).append(alerts, batch),
-            lambda: store.table(UNREADABLE_LINES).append(lines.where("fields IS NULL"), batch),
+            lambda: store.table(UNREADABLE_LINES).append(rows.where("NOT is_object"), batch),
         )
 
-    return run.start(decoding.parse_lines(decoding.split_lines(chunks)), write, "append")
+    return run.start(notable, write, "append")
 
 
 def stream_by_rules(
@@ -99,34 +102,33 @@ def stream_by_rules(
     Every routed line is recorded with its route. The route 'alerts' also goes unchanged to an alert
     store, and 'telemetry' to the telemetry table by field name; what that refuses is quarantined.
     """
-    records = decoding.extract_json_fields(decoding.parse_lines(lines))
+    records = decoding.extract_json_fields(decoding.parse_lines(lines)).where("is_object")
     routed = routing.route_by_rules(records, rules or routing.fault_rules())
     tagged = routing.tag_records(routed, {"mime_type": "application/json"}, routing.ALERT_ROUTE)
+    # Decoding replaces the routing fields by typed ones, so the record as routed is set aside.
+    as_routed = F.struct("route", "mime_type", *decoding.ROUTING_FIELDS, F.expr("raw_line AS body"))
+    noted = tagged.withColumns({"as_routed": as_routed, "lacking": decoding.missing_fields()})
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        alerts = rows.where(F.col("route") == routing.ALERT_ROUTE)
-        normal = rows.where(F.col("route") == routing.TELEMETRY_ROUTE)
+        rows = materialize(rows)
+        journal = rows.select("as_routed.*")
+        alerts = journal.where(F.col("route") == routing.ALERT_ROUTE)
+        normal = rows.where(F.col("route") == routing.TELEMETRY_ROUTE).drop("as_routed")
         run_together(
             store.spark,
-            lambda: store.table(ROUTED_RECORDS).append(rows, batch),
+            lambda: store.table(ROUTED_RECORDS).append(journal, batch),
             lambda: store.table(FAULT_ALERTS).append(alerts, batch),
             lambda: _warn_of_lacking_columns(normal),
-            lambda: _store_normal_records(normal, store, batch),
+            lambda: store_log_records(normal, store, batch),
         )
 
-    return run.start(tagged.withColumn("body", F.col("raw_line")), write, "append")
-
-
-def _store_normal_records(records: DataFrame, store: Store, batch: Batch) -> None:
-    decoded = decoding.decode_readings(records.select("file_name", "raw_line", "fields"))
-    with cached(check_log_records(decoded)) as checked:
-        store_log_records(checked, store, batch)
+    return run.start(check_log_records(decoding.decode_readings(noted)), write, "append")
 
 
 def _warn_of_lacking_columns(records: DataFrame) -> None:
     """Log one line per reading field that the table has a column for and some records omit."""
-    lacking = records.select(F.explode(decoding.missing_fields()).alias("field"))
-    for field, count in lacking.where("field != 'location'").groupBy("field").count().collect():
+    lacking = records.select(F.explode("lacking").alias("field")).where("field != 'location'")
+    for field, count in lacking.groupBy("field").count().collect():
         log.warning("%d records for the telemetry table lack the column %s", count, field)
 
 
@@ -142,7 +144,7 @@ def stream_unique_alerts(lines: DataFrame, store: Store, run: Run) -> StreamingQ
     )
 
     def write(alerts: DataFrame, _: Batch) -> None:
-        has_id = is_present("event_id")
+        alerts, has_id = materialize(alerts), is_present("event_id")
         first = first_per_key(alerts.where(has_id), ["event_id"], ["file_name", "line_no"])
         run_together(
             store.spark,

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.session import cached
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import Batch, TableSpec
 
@@ -25,14 +24,17 @@ class Run:
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, Batch], None], mode: str = "update"
     ) -> StreamingQuery:
-        """Hand each micro-batch to ``write``, with a name that stays the same if it is repeated."""
+        """Hand each micro-batch to ``write``, with a name that stays the same if it is repeated.
+
+        A ``write`` that needs the output of an aggregate more than once must materialize it.
+        Caching is not enough: a self-join misses the cache and updates the state a second time.
+        """
 
         def write_batch(batch_rows: DataFrame, number: int) -> None:
             spark = batch_rows.sparkSession
             # The query id is saved with the position, so a new checkpoint starts a new series.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch_rows):
-                write(batch_rows, Batch(f"stream-{query_id}", number))
+            write(batch_rows, Batch(f"stream-{query_id}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)

@@ -59,12 +59,11 @@ def assert_same_rows(
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Fail unless the columns, their types and the rows are the same."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type)) for field in table.schema]
 
-    found = actual.toArrow()
     assert columns(found) == columns(expected), f"{columns(found)} != {columns(expected)}"
     assert_same_rows(found, expected)
