@@ -41,7 +41,7 @@ def vehicles_to_collect(telemetry: DataFrame, now: datetime) -> DataFrame:
 
 
 def plan_rounds(vehicles: DataFrame, capacity: int = VAN_CAPACITY) -> DataFrame:
-    """Deal each town's vehicles out into as few van loads as possible, and order every load's stops.
+    """Deal each town's vehicles into as few van loads as possible, and order every load's stops.
 
     Cutting a space-filling curve through the town into equal parts keeps a load's stops close
     together. Vehicles without a known position are listed under a null town.
@@ -67,7 +67,8 @@ def plan_rounds(vehicles: DataFrame, capacity: int = VAN_CAPACITY) -> DataFrame:
         "leg_km", great_circle_km(F.col("last_stop"), F.col("stop"))
     )
     round_km = F.sum("leg_km").over(load).alias("round_km")
-    return conform(legs.select("*", "stop.*", *centre_of("town", TOWN_DEG, "town"), round_km), STOPS)
+    plan = legs.select("*", "stop.*", *centre_of("town", TOWN_DEG, "town"), round_km)
+    return conform(plan, STOPS)
 
 
 def _curve_position() -> Column:

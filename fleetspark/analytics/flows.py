@@ -3,15 +3,15 @@
 Rides are short, so nearly all links stay within a small tile of the map. The two graph jobs solve
 each tile completely inside a task, and shuffle only what crosses a border into the next pass. That
 takes a handful of passes where stepping link by link would take dozens to hundreds. A tile has a
-fixed number of cells, and links are counted per pair of cells first, so no amount of traffic can
-make a tile larger.
+fixed number of cells, and rides are counted per pair of cells first, so a task's size depends on
+the map and not on how busy a town is.
 """
 
 from collections.abc import Callable
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ from fleetspark.functions.aggregates import READING_ORDER
 from fleetspark.functions.geo import CELL_DEG, TOWN_DEG, grid_index
 from fleetspark.functions.times import MICROS, exact_seconds, micros_between
 from fleetspark.operators.grid import CELL, cell_from_id, cell_id, cell_of, centre_of
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import in_order, previous
 from fleetspark.operators.ranking import middle_values
 from fleetspark.operators.summaries import TRIP, ride_cells
@@ -70,7 +71,7 @@ def _solve_tiles(
     arrivals: DataFrame,
     links: DataFrame,
     pass_no: int,
-    solve: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    solve: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
     """Run ``solve`` on what arrives in each tile and on the links that start there.
@@ -84,33 +85,34 @@ def _solve_tiles(
     def tiled(rows: DataFrame) -> DataFrame:
         # Naming the columns anew keeps them apart if both sides come from the same table.
         located = rows.toDF(*rows.columns).select("*", *cell_from_id("cell", "tile"))
-        return located.withColumns({axis: F.floor((F.col(axis) + shift) / TILE_CELLS) for axis in tile})
+        indexes = {axis: F.floor((F.col(axis) + shift) / TILE_CELLS) for axis in tile}
+        return located.withColumns(indexes)
 
     arrivals = tiled(arrivals)
     links = tiled(links).join(arrivals, tile, "left_semi")
-    return arrivals.groupBy(*tile).cogroup(links.groupBy(*tile)).applyInPandas(solve, schema)
+    return arrivals.groupBy(*tile).cogroup(links.groupBy(*tile)).applyInArrow(solve, schema)
 
 
-def _number_cells(arrivals: pd.DataFrame, links: pd.DataFrame) -> tuple[np.ndarray, ...]:
+def _number_cells(arrivals: pa.Table, links: pa.Table) -> tuple[np.ndarray, ...]:
     """A tile's cell ids, then the places in them of the arrivals and of the links' two ends."""
-    ids = [frame.to_numpy(np.int64) for frame in (arrivals["cell"], links["cell"], links["target"])]
+    ids = [column.to_numpy() for column in (arrivals["cell"], links["cell"], links["target"])]
     cells = np.unique(np.concatenate(ids))
     return cells, *(np.searchsorted(cells, part) for part in ids)
 
 
-def _quickest_in_tile(arrivals: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """The least time to each cell that the tile's links lead to, and whether it was ``followed``."""
+def _quickest_in_tile(arrivals: pa.Table, links: pa.Table) -> pa.Table:
+    """The least time to each cell that the tile leads to, and if its links were ``followed``."""
     cells, entries, sources, targets = _number_cells(arrivals, links)
-    cost = links["cost"].to_numpy(np.int64)
+    cost = links["cost"].to_numpy()
     best = np.full(len(cells), UNREACHED)
-    best[entries] = arrivals["micros"].to_numpy(np.int64)
+    best[entries] = arrivals["micros"].to_numpy()
     improved = best < UNREACHED
     while improved.any():
         before, active = best.copy(), improved[sources]
         np.minimum.at(best, targets[active], best[sources[active]] + cost[active])
         improved = best < before
     followed = np.isin(np.arange(len(cells)), np.concatenate([entries, sources]))
-    return pd.DataFrame({"cell": cells, "micros": best, "followed": followed})[best < UNREACHED]
+    return pa.table({"cell": cells, "micros": best, "followed": followed}).filter(best < UNREACHED)
 
 
 def shortest_times(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -123,7 +125,8 @@ def shortest_times(sources: DataFrame, links: DataFrame) -> DataFrame:
         found = _solve_tiles(waiting, links, pass_no, _quickest_in_tile, best.schema)
         # A cell is done with once its least time has been passed on along its own links.
         followed = F.expr("min(micros) <=> min(micros) FILTER (WHERE followed) AS followed")
-        merged = best.unionByName(found).groupBy("cell").agg(F.min("micros").alias("micros"), followed)
+        least = F.min("micros").alias("micros")
+        merged = best.unionByName(found).groupBy("cell").agg(least, followed)
         best = materialize(merged)
 
 
@@ -162,22 +165,23 @@ def cell_travel_times(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _drift_in_tile(arrivals: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+def _drift_in_tile(arrivals: pa.Table, links: pa.Table) -> pa.Table:
     """Follow arriving weight through a tile: what ``passed`` each cell, and what is ``waiting``.
 
     Weight waits where it reaches a cell with departures that belong to another tile.
     """
     cells, entries, sources, targets = _number_cells(arrivals, links)
-    chance = links["chance"].to_numpy(float)
+    chance = links["chance"].to_numpy()
     is_beyond = np.zeros(len(cells), bool)
-    is_beyond[targets[links["leads_on"].to_numpy(bool)]] = True
+    is_beyond[targets[links["leads_on"].to_numpy()]] = True
     is_beyond[sources] = False
-    moving = np.bincount(entries, arrivals["waiting"].to_numpy(float), len(cells))
+    moving = np.bincount(entries, arrivals["waiting"].to_numpy(), len(cells))
     reached, negligible = moving.copy(), moving.sum() * np.finfo(float).eps
     while moving.sum() > negligible:
         moving = np.bincount(targets, moving[sources] * chance, len(cells))
         reached += moving
-    return pd.DataFrame({"cell": cells, "passed": reached * ~is_beyond, "waiting": reached * is_beyond})
+    waiting = reached * is_beyond
+    return pa.table({"cell": cells, "passed": reached - waiting, "waiting": waiting})
 
 
 def fleet_drift_rank(telemetry: DataFrame, follow_ride: float = FOLLOW_RIDE) -> DataFrame:
@@ -196,15 +200,15 @@ def fleet_drift_rank(telemetry: DataFrame, follow_ride: float = FOLLOW_RIDE) ->
         .groupBy("cell")
         .agg(F.sum("leaving").alias("departures"), F.sum("coming").alias("arrivals"))
     )
-    links = materialize(
-        flows.join(cells, "cell")
-        .select("cell", "target", (follow_ride * F.expr("trips / departures")).alias("chance"))
-        .join(cells.selectExpr("cell AS target", "departures > 0 AS leads_on"), "target")
-    )
+    targets = cells.selectExpr("cell AS target", "departures > 0 AS leads_on")
+    chance = (follow_ride * F.expr("trips / departures")).alias("chance")
+    links = join_lookup(join_lookup(flows, cells, ["cell"]), targets, ["target"])
+    links = materialize(links.select("cell", "target", "leads_on", chance))
 
     weights = cells.selectExpr("cell", "0D AS passed", "1D AS waiting")
     for pass_no in count():
-        moved = _solve_tiles(weights.where("waiting > 0"), links, pass_no, _drift_in_tile, weights.schema)
+        arrivals = weights.where("waiting > 0")
+        moved = _solve_tiles(arrivals, links, pass_no, _drift_in_tile, weights.schema)
         parts = weights.withColumn("waiting", F.lit(0.0)).unionByName(moved)
         sums = [F.sum(name).alias(name) for name in ("passed", "waiting")]
         weights = materialize(parts.groupBy("cell").agg(*sums))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetspark.analytics.routes import trip_ends
 from fleetspark.functions.geo import TOWN_DEG
 from fleetspark.operators.grid import cell_of, centre_of
+from fleetspark.operators.joins import join_lookup
 from fleetspark.schemas import conform
 from fleetspark.session import materialize
 
@@ -98,13 +99,15 @@ def _first_hubs(spots: DataFrame, wanted: int) -> DataFrame:
 
 def _clusters(spots: DataFrame, hubs: DataFrame, wanted: int) -> DataFrame:
     """Give each spot to its nearest hub, and describe the hubs that got any."""
-    choices = hubs.groupBy(*TOWN).agg(F.collect_list("hub").alias("hubs"))
     spot = F.struct("lat", "lon")
-    nearest = F.array_min(
-        F.transform("hubs", lambda hub: F.struct(_distance(spot, hub).alias("away"), hub.alias("hub")))
-    )
+
+    def reach(hub: Column) -> Column:
+        return F.struct(_distance(spot, hub).alias("away"), hub.alias("hub"))
+
+    choices = materialize(hubs.groupBy(*TOWN).agg(F.collect_list("hub").alias("hubs")))
+    nearest = F.array_min(F.transform("hubs", reach))
     clusters = (
-        spots.join(choices, TOWN)
+        join_lookup(spots, choices, TOWN)
         .withColumn("nearest", nearest)
         .groupBy(*TOWN, F.col("nearest.hub").alias("hub"))
         .agg(

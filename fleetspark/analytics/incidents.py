@@ -9,6 +9,7 @@ from fleetspark.functions.geo import is_located
 from fleetspark.functions.text import is_present
 from fleetspark.functions.times import MICROS, MINUTE, bucket_start, exact_seconds, micros_between
 from fleetspark.operators.grid import CELL, cell_of, centre_of
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import (
     in_order,
     running_count,
@@ -34,7 +35,8 @@ def locate_unmapped_alerts(alerts: DataFrame, telemetry: DataFrame) -> DataFrame
     unmapped = alerts.where("location IS NULL").selectExpr(
         "event_id", "scooter_id", "timestamp AS ts"
     )
-    fixes = telemetry.where(is_located()).withColumn("fix", F.struct("event_id", "ts", "lat", "lon"))
+    fix = F.struct("event_id", "ts", "lat", "lon")
+    fixes = telemetry.where(is_located()).withColumn("fix", fix)
     probes = materialize(unmapped.dropna().distinct())
     return as_of(probes, fixes, ["scooter_id"], "ts", "fix").select(
         "event_id",
@@ -72,10 +74,10 @@ def fault_lead_up(
     faults = telemetry.where(F.col("anomaly_type").isin(*types)).select(
         *identity, walks(own_border), F.lit(True).alias("is_fault")
     )
-    readings = telemetry.select(
-        *identity, "speed_kmh", "battery_pct", walks(own_border + width), F.lit(False).alias("is_fault")
-    ).join(faults.select("scooter_id", "pivot").distinct(), ["scooter_id", "pivot"], "left_semi")
-    steps = materialize(readings.unionByName(faults, allowMissingColumns=True))
+    readings = telemetry.select(*identity, "speed_kmh", "battery_pct", walks(own_border + width))
+    pivots = materialize(faults.select("scooter_id", "pivot").distinct())
+    near = join_lookup(readings, pivots, pivots.columns).withColumn("is_fault", F.lit(False))
+    steps = materialize(near.unionByName(faults, allowMissingColumns=True))
 
     # At equal offsets a fault comes before the readings going forwards, which excludes its own
     # instant, and after them going backwards, which includes the start of the lead-up.
@@ -95,7 +97,7 @@ def fault_lead_up(
             F.sum("seen").alias("readings"),
             F.sum("anomalies").alias("earlier_anomalies"),
             F.max("top_speed").alias("max_speed_kmh"),
-            F.try_divide(F.sum("speed_sum").cast("double"), F.sum("speeds")).alias("mean_speed_kmh"),
+            F.expr("try_divide(double(sum(speed_sum)), sum(speeds)) AS mean_speed_kmh"),
             F.min("low_battery").alias("min_battery_pct"),
         )
     )
@@ -148,17 +150,17 @@ def episode_documents(alerts: DataFrame) -> DataFrame:
 def alert_episodes(alerts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Fold a vehicle's alerts of one type into episodes that no longer gap interrupts."""
     bucket = [*EPISODE_KEY, "bucket"]
-    documents = episode_documents(alerts).withColumn("bucket", bucket_start("timestamp", gap_seconds))
+    documents = episode_documents(alerts)
+    documents = documents.withColumn("bucket", bucket_start("timestamp", gap_seconds))
     spans = documents.groupBy(*bucket).agg(
         F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
     )
-    events = documents.groupBy(*bucket, "event_id").agg(F.count("*").alias("copies"))
     return (
-        events.join(label_runs(spans, EPISODE_KEY, gap_seconds), bucket)
+        join_lookup(documents, materialize(label_runs(spans, EPISODE_KEY, gap_seconds)), bucket)
         .groupBy(*EPISODE_KEY, F.col("run_start").alias("first_at"))
         .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("copies").alias("documents"),
+            F.max("timestamp").alias("last_at"),
+            F.count("*").alias("documents"),
             F.count_distinct("event_id").alias("distinct_events"),
         )
     )

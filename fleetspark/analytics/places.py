@@ -14,6 +14,7 @@ from fleetspark.operators.grid import (
     connected_areas,
     with_neighbours,
 )
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import in_order, row_number
 from fleetspark.operators.ranking import top_per_key
 from fleetspark.operators.summaries import ride_cells
@@ -47,7 +48,9 @@ def top_hotspots_daily(telemetry: DataFrame, n: int = 10) -> DataFrame:
     cells = materialize(daily_rides(telemetry))
     busiest_first = [-F.col("ride_count"), *CELL]
     ranked = in_order(cells, ["report_date"], busiest_first).scan(place=row_number()).rows
-    day_before = ranked.selectExpr("report_date + 1 AS report_date", *CELL, "ride_count AS rides", "place")
+    day_before = ranked.selectExpr(
+        "report_date + 1 AS report_date", *CELL, "ride_count AS rides", "place"
+    )
     top = top_per_key(cells, ["report_date"], busiest_first, n, "cell_rank")
     return top.join(day_before, DAY_CELL, "left").select(
         "report_date",
@@ -60,7 +63,7 @@ def top_hotspots_daily(telemetry: DataFrame, n: int = 10) -> DataFrame:
 
 
 def cell_supply_demand(telemetry: DataFrame) -> DataFrame:
-    """Pick-ups, drop-offs and parked vehicles per cell and hour, and the day's net inflow so far."""
+    """Pick-ups, drop-offs and parked vehicles per cell and hour, and the day's net inflow."""
     cell_hour = [*cell_of(), bucket_start("ts", HOUR).alias("hour_start")]
     ends = (
         trip_ends(telemetry)
@@ -80,7 +83,8 @@ def cell_supply_demand(telemetry: DataFrame) -> DataFrame:
     )
     day_so_far = Window.partitionBy(*CELL, utc_date("hour_start")).orderBy("hour_start")
     inflow = F.sum(F.expr("dropoffs - pickups")).over(day_so_far).alias("net_inflow")
-    return hours.select(*centre_of(), "hour_start", "pickups", "dropoffs", "parked_vehicles", inflow)
+    counts = ("pickups", "dropoffs", "parked_vehicles")
+    return hours.select(*centre_of(), "hour_start", *counts, inflow)
 
 
 def hotspot_zones(telemetry: DataFrame) -> DataFrame:
@@ -89,19 +93,17 @@ def hotspot_zones(telemetry: DataFrame) -> DataFrame:
     A ride through several cells of a zone counts once in ``zone_rides``.
     """
     visits = materialize(ride_cells(telemetry).select(*DAY_CELL, "trip_id").distinct())
-    cells = visits.groupBy(*DAY_CELL).agg(F.count("*").alias("ride_count"))
-    days = cells.groupBy("report_date").agg(
-        F.count("*").alias("day_cells"), F.sum("ride_count").alias("day_rides")
-    )
-    busy = cells.join(days, "report_date").where("ride_count * day_cells >= day_rides")
-    zoned = connected_areas(materialize(busy.select(*cells.columns)), ADJOINING, ["report_date"])
-    zones = (
-        visits.join(zoned, DAY_CELL)
-        .groupBy("report_date", "area")
-        .agg(F.count_distinct(*CELL).alias("zone_cells"), F.count_distinct("trip_id").alias("zone_rides"))
-    )
+    cells = materialize(visits.groupBy(*DAY_CELL).agg(F.count("*").alias("ride_count")))
+    days = cells.groupBy("report_date").agg(F.ceil(F.avg("ride_count")).alias("enough"))
+    busy = join_lookup(cells, days, ["report_date"]).where("ride_count >= enough").drop("enough")
+    zoned = materialize(connected_areas(materialize(busy), ADJOINING, ["report_date"]))
+
+    zone = ["report_date", "area"]
+    sizes = zoned.groupBy(*zone).agg(F.count("*").alias("zone_cells"))
+    rides = join_lookup(visits, zoned, DAY_CELL).groupBy(*zone)
+    rides = rides.agg(F.count_distinct("trip_id").alias("zone_rides"))
     return (
-        zoned.join(zones, ["report_date", "area"])
+        join_lookup(zoned, materialize(sizes.join(rides, zone)), zone)
         .select("*", *cell_from_id("area", "zone"))
         .select(
             "report_date",
@@ -130,7 +132,8 @@ def topple_clusters(
         .agg((F.sum("near.topples") >= core_topples).alias("is_core"))
     )
     cores = connected_areas(spots.where("is_core").select(*CELL), reach**2)
-    labels = with_neighbours(spots, cores, reach**2).groupBy(*CELL).agg(F.min("near.area").alias("area"))
+    near_cores = with_neighbours(spots, cores, reach**2)
+    labels = near_cores.groupBy(*CELL).agg(F.min("near.area").alias("area"))
     labelled = spots.join(labels, list(CELL), "left").select("*", *cell_from_id("area", "cluster"))
     centres = [*centre_of("cell", SPOT_DEG, "spot"), *centre_of("cluster", SPOT_DEG, "cluster")]
     return conform(labelled.select("*", *centres), TOPPLE_SPOTS)

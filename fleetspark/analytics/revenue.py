@@ -50,15 +50,16 @@ def revenue_trend(trips: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue")
     )
     # A vehicle counts on the day it earned and on the six after it.
+    week_ahead = F.sequence("day", F.date_add("day", WEEK_DAYS - 1))
     active = (
-        vehicle_days.withColumn("report_date", F.expr(f"explode(sequence(day, day + {WEEK_DAYS - 1}))"))
+        vehicle_days.withColumn("report_date", F.explode(week_ahead))
         .groupBy("report_date")
         .agg(F.count_distinct("scooter_id").alias("vehicles_7d"))
     )
     calendar = earned.agg(F.expr("sequence(min(report_date), max(report_date)) AS days")).select(
         F.explode("days").alias("report_date")
     )
-    days = calendar.join(earned, "report_date", "left").join(active, "report_date", "left").fillna(0)
+    days = calendar.join(earned, "report_date", "left").join(active, "report_date", "left")
 
     # These windows see one row per calendar day.
     in_time = Window.orderBy("report_date")
@@ -66,7 +67,7 @@ def revenue_trend(trips: DataFrame) -> DataFrame:
     month = Window.partitionBy(F.trunc("report_date", "month")).orderBy("report_date")
     revenue = F.col("revenue").cast("decimal(20,2)")
     earlier = F.lag(revenue, WEEK_DAYS).over(in_time)
-    return days.select(
+    return days.fillna(0).select(
         "report_date",
         revenue.alias("revenue_tl"),
         F.sum(revenue).over(week).cast("decimal(20,2)").alias("revenue_7d_tl"),

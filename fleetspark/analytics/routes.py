@@ -31,7 +31,7 @@ def trip_ends(telemetry: DataFrame) -> DataFrame:
 
 
 def fill_gps_gaps(telemetry: DataFrame) -> DataFrame:
-    """Estimate a position for each reading of a ride that has none, from the ride's nearest fixes."""
+    """Estimate a position for each reading of a ride that has none, from the nearest fixes."""
     fix = F.when(is_located(), F.struct(F.unix_micros("ts").alias("micros"), "lat", "lon"))
     rides = in_order(filter_on_trip(telemetry).withColumn("fix", fix), TRIP, READING_ORDER)
     gaps = rides.scan(before=previous("fix"), after=following("fix")).rows.where("fix IS NULL")

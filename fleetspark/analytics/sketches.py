@@ -46,7 +46,8 @@ def estimate_rides(sketches: DataFrame) -> DataFrame:
     periods = """stack(3, 'day', report_date, 'week', trunc(report_date, 'week'), 'all', NULL)
                  AS (grain, period_start)"""
     period, cell = ["grain", "period_start"], ["grid_lat", "grid_lon"]
-    merged = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("rides", "vehicles"))
+    counts = ("rides", "vehicles")
+    merged = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counts)
     return (
         sketches.selectExpr("*", periods)
         .groupingSets([period + cell, period], *period, *cell)

@@ -16,22 +16,24 @@ from fleetspark.plans import alerts, exports, ingest, nightly, reports, storage,
 from fleetspark.queries.catalog import all_queries
 from fleetspark.session import build_session
 from fleetspark.sources.jsonl import follow_folder, read_log, stream_log
-from fleetspark.sources.store import FLEET_TABLES, Extract, Store
+from fleetspark.sources.store import Extract, Store
 from fleetspark.streaming import billing, counters, incidents, intake
 from fleetspark.streaming.runtime import Run
 
-# The jobs that turn one stream of Parquet files into a table, and the schema that each one reads.
+# The jobs that keep a table current from the log, and the stream that each one takes.
+READINGS, ALERTS = intake.logged_telemetry, intake.logged_alerts
 LIVE_TABLES = {
-    "alert-histogram": (counters.stream_alert_histogram, schemas.SEARCH_DOCUMENTS),
-    "anomaly-mix": (counters.stream_anomaly_mix, schemas.SEARCH_DOCUMENTS),
-    "fault-codes": (counters.stream_frequent_fault_codes, schemas.SEARCH_DOCUMENTS),
-    "alert-episodes": (incidents.stream_alert_episodes, schemas.SEARCH_DOCUMENTS),
-    "anomaly-rate": (counters.stream_anomaly_rate, schemas.TELEMETRY),
-    "hotspots": (counters.stream_hotspots, schemas.TELEMETRY),
-    "vehicle-state": (counters.stream_vehicle_state, schemas.TELEMETRY),
-    "trip-billing": (billing.stream_trip_billing, schemas.TELEMETRY),
-    "silent-vehicles": (incidents.stream_silent_vehicles, schemas.TELEMETRY),
-    "unique-alerts": (intake.stream_unique_alerts, schemas.LOG_LINES),
+    "alert-histogram": (counters.stream_alert_histogram, ALERTS),
+    "anomaly-mix": (counters.stream_anomaly_mix, ALERTS),
+    "fault-codes": (counters.stream_frequent_fault_codes, ALERTS),
+    "alert-episodes": (incidents.stream_alert_episodes, ALERTS),
+    "anomaly-rate": (counters.stream_anomaly_rate, READINGS),
+    "hotspots": (counters.stream_hotspots, READINGS),
+    "vehicle-state": (counters.stream_vehicle_state, READINGS),
+    "trip-billing": (billing.stream_trip_billing, READINGS),
+    "silent-vehicles": (incidents.stream_silent_vehicles, READINGS),
+    "unique-alerts": (intake.stream_unique_alerts, intake.numbered_lines),
+    "routes": (intake.stream_by_rules, stream_log),
 }
 
 
@@ -60,6 +62,7 @@ OPTIONS = {
     "before": (date.fromisoformat, "first UTC day to keep hot"),
     "cutoff": (date.fromisoformat, "first UTC day that is not trained on"),
     "days": (int, "days to predict"),
+    "lookback": (int, "recent days to search for copies; all days by default"),
     "minutes": (int, "length of the time range"),
     "zoom": (int, "zoom level of the map"),
     "limit": (int, "rows to show"),
@@ -190,7 +193,7 @@ def archive_telemetry(spark: SparkSession, store: str, archive: str, before: dat
 @command
 def compact(spark: SparkSession, store: str) -> None:
     """Merge the small files that appends leave, and list the folders that are no longer used."""
-    for table in map(Store(spark, store).table, FLEET_TABLES.values()):
+    for table in Store(spark, store).tables():
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -209,12 +212,18 @@ def train(spark: SparkSession, store: str, cutoff: date, days: int = 1) -> None:
 
 @command
 def stream_ingest(
-    spark: SparkSession, store: str, source: str, log: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    store: str,
+    source: str,
+    log: str,
+    checkpoint: str,
+    every: str | None = None,
+    lookback: int | None = None,
 ) -> None:
     """Follow a folder of device readings into the log and the telemetry table."""
     readings = follow_folder(spark, source, schemas.DEVICE_READINGS)
     run = Run(checkpoint, every)
-    intake.stream_ingest(readings, Store(spark, store), run, log).awaitTermination()
+    intake.stream_ingest(readings, Store(spark, store), run, log, lookback).awaitTermination()
 
 
 @command
@@ -225,23 +234,13 @@ def stream_alerts(
     intake.stream_alerts(log, Store(spark, store), Run(checkpoint, every)).awaitTermination()
 
 
-@command
-def stream_routes(
-    spark: SparkSession, store: str, log: str, checkpoint: str, every: str | None = None
-) -> None:
-    """Follow the log, sending anomalies and faults one way and normal readings the other."""
-    run = Run(checkpoint, every)
-    intake.stream_by_rules(stream_log(spark, log), Store(spark, store), run).awaitTermination()
-
-
 @command
 def stream_table(
-    spark: SparkSession, store: str, name: str, source: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, store: str, name: str, log: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Keep one of the live tables current from a folder of Parquet files."""
-    job, schema = _required(LIVE_TABLES.get(name), f"choose one of: {', '.join(LIVE_TABLES)}")
-    rows = follow_folder(spark, source, schema)
-    job(rows, Store(spark, store), Run(checkpoint, every)).awaitTermination()
+    """Follow the log and keep one of the live tables current."""
+    job, follow = _required(LIVE_TABLES.get(name), f"choose one of: {', '.join(LIVE_TABLES)}")
+    job(follow(spark, log), Store(spark, store), Run(checkpoint, every)).awaitTermination()
 
 
 @command

@@ -1,6 +1,6 @@
 """Small building blocks for other expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,19 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of those labels whose condition holds."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+def evaluated_once(costly: Column) -> Column:
+    """The value as a generated column, so that Spark does not copy its expression into filters."""
+    return F.explode(F.array(costly))
+
+
+def look_up(table: Mapping[str, object], key: Column) -> Column:
+    """The value for ``key`` in a small fixed table; null if it has none."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
+
+
+def sort_key(order: Iterable[ColumnOrName]) -> Column:
+    """One value that sorts as the columns do in turn: ascending, with nulls first."""
+    return F.struct(*(column(value).alias(f"by_{place}") for place, value in enumerate(order)))
 
 
 def nulls_last(*values: ColumnOrName) -> list[Column]:

@@ -4,15 +4,8 @@ from pyspark.sql import Column
 
 from fleetspark.functions.basic import ColumnOrName, column
 
-UUID_PATTERN = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-
 
 def is_present(text: ColumnOrName) -> Column:
     """Whether the text holds something besides ASCII white space. Never null."""
     text = column(text)
     return text.isNotNull() & text.rlike(r"\S")
-
-
-def is_uuid(text: ColumnOrName) -> Column:
-    """Whether the text is exactly 8-4-4-4-12 hexadecimal digits, in either case."""
-    return column(text).rlike(UUID_PATTERN)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basic import ColumnOrName, column
+from fleetspark.functions.basic import ColumnOrName, column, look_up
 
 # The fields of a logged reading, in the log's order, with the JSON kind of each.
 READING_KINDS = {
@@ -30,41 +30,35 @@ JSON_OPTIONS = {
 
 ISO_INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
-# The JSON kind of a variant, by the first letters of the SQL type that Spark reports for it.
-_KIND_OF_TYPE = """map(
-    'VOI', 'null', 'STR', 'string', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array',
-    'BIG', 'number', 'DEC', 'number', 'DOU', 'number'
-)"""
+# For each JSON kind, the first letters of the SQL types that Spark reports for such a variant.
+SQL_TYPES = {
+    "null": ("VOI",),
+    "string": ("STR",),
+    "boolean": ("BOO",),
+    "number": ("BIG", "DEC", "DOU"),
+    "object": ("OBJ",),
+    "array": ("ARR",),
+}
 
 
-def json_fields(line: ColumnOrName) -> Column:
-    """The top-level fields of a line as a map of variants; null unless it is exactly one object.
+def json_object(line: ColumnOrName) -> Column:
+    """A line as a variant if it is exactly one valid JSON object; otherwise null.
 
     Spark's JSON parsers stop after the first value, so they accept glued lines and trailing
     garbage. The line is therefore parsed inside an array that ends with the line's own hash: the
     hash comes second only if the line is one complete value.
     """
     seal = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(sealed, 0), "$[0]", "map<string,variant>")
+    wrapped = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.array(F.when(column(line).rlike(r"\A\s*\{"), F.try_parse_json(wrapped)))
+    sealed = F.filter(parsed, lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return F.variant_get(F.get(sealed, 0), "$[0]", "variant")
 
 
 def json_kind(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array'; 'missing' without a value."""
-    sql_type = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(F.expr(_KIND_OF_TYPE)[sql_type], F.lit("missing"))
-
-
-def json_string(value: Column) -> Column:
-    """The decoded text of a JSON string; null for any other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def parse_instant(text: ColumnOrName) -> Column:
-    """A real ISO-8601 date and time with ``Z`` or an offset as a timestamp; otherwise null."""
-    text = column(text)
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
+    """The JSON kind of a variant."""
+    kinds = {prefix: kind for kind, prefixes in SQL_TYPES.items() for prefix in prefixes}
+    return look_up(kinds, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def encode_reading() -> Column:

@@ -13,6 +13,7 @@ from fleetspark.analytics.vehicles import PLAUSIBLE_BATTERY
 from fleetspark.functions.aggregates import ridden_km
 from fleetspark.functions.times import instant, midnight
 from fleetspark.operators.filters import filter_on_trip
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.summaries import TRIP
 
 MAX_TRIP_KM = 50
@@ -24,7 +25,7 @@ MAX_WEAR = 2
 
 
 def measured_trips(telemetry: DataFrame, cutoff: date) -> DataFrame:
-    """The distance and drain of each trip with sound readings; ``is_training`` before ``cutoff``."""
+    """Each trip's distance and drain by its sound readings; ``is_training`` before ``cutoff``."""
     sound = f"odometer_km IS NOT NULL AND anomaly_type IS NULL AND {PLAUSIBLE_BATTERY}"
     return (
         filter_on_trip(telemetry)
@@ -69,7 +70,7 @@ def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
     rates = model.selectExpr("scooter_id", "pct_per_km AS own_rate")
     drain = F.col("km") * F.coalesce("own_rate", _fleet_rate(model))
     return (
-        trips.join(rates, "scooter_id", "left")
+        join_lookup(trips, rates, ["scooter_id"], "left")
         .withColumn("drain", drain)
         .selectExpr(*TRIP, "km", "drain_pct", "if(drain > 100, 100D, drain) AS predicted_pct")
     )

@@ -5,7 +5,7 @@ fleet's factor for that weekday. How much of last week's surprise carries over i
 """
 
 import statistics
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,10 +47,11 @@ def _rides(day: Column) -> Column:
 def histories(telemetry: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Each cell with rides before ``cutoff``, and its ``rides`` around then as a map by day."""
     days = daily_rides(telemetry).withColumn("day", F.datediff("report_date", F.lit(cutoff)))
-    in_view = F.when(F.col("day").between(-TRAINING_DAYS, horizon - 1), F.struct("day", "ride_count"))
+    is_in_view = F.col("day").between(-TRAINING_DAYS, horizon - 1)
+    rides = F.map_from_entries(F.collect_list(F.when(is_in_view, F.struct("day", "ride_count"))))
     return (
         days.groupBy(*CELL)
-        .agg(F.min("day").alias("first"), F.map_from_entries(F.collect_list(in_view)).alias("rides"))
+        .agg(F.min("day").alias("first"), rides.alias("rides"))
         .where("first < 0")
         .drop("first")
     )
@@ -65,7 +66,7 @@ def fit(cells: DataFrame) -> DemandModel:
     mean = statistics.fmean(totals.values() or [1])
     # One average day is added to each weekday, since a weekday has been seen a few times at most.
     factors = [
-        statistics.fmean([1, *(rides / mean for day, rides in totals.items() if day % WEEK == weekday)])
+        statistics.fmean([1, *(totals[day] / mean for day in totals if day % WEEK == weekday)])
         for weekday in range(WEEK)
     ]
     model = DemandModel(list(totals), factors)

@@ -1,12 +1,11 @@
 """How likely a vehicle is to have a motor fault on a day, given only what it reported before."""
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.analytics.vehicles import LOW_BATTERY_PCT
@@ -31,7 +30,7 @@ FEATURES = {
 
 
 def examples(telemetry: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per vehicle and ``target_date`` after its first reading: history and ``had_fault``."""
+    """Per vehicle and ``target_date`` after its first reading: its history and ``had_fault``."""
     is_fault = F.col("anomaly_type") == "motor_fault"
     counts = {
         "days": F.lit(1),
@@ -65,11 +64,6 @@ def examples(telemetry: DataFrame, first_day: date, last_day: date) -> DataFrame
     return history.where(wanted).withColumns(features)
 
 
-def training_start(cutoff: date) -> date:
-    """The first day whose outcome is learned from."""
-    return cutoff - timedelta(days=TRAINING_DAYS)
-
-
 def fit(rows: DataFrame, cutoff: date) -> dict[str, float]:
     """The weights of a logistic regression on the examples before ``cutoff``.
 
@@ -99,20 +93,21 @@ def predict(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
     )
 
 
-def evaluate(predictions: DataFrame) -> DataFrame:
-    """One row: the model's area under the ROC curve, that of past faults alone, and calibration."""
-    has_both = predictions.select("had_fault").distinct().count() == 2
+def _area_under_curve(predictions: DataFrame, score: Column) -> Column:
+    """The chance that a vehicle with a fault scores above one without, ties counting half."""
+    steps = predictions.groupBy(score.alias("score")).agg(
+        F.count_if("had_fault").alias("faulty"), F.count_if(~F.col("had_fault")).alias("sound")
+    )
+    ranked = steps.selectExpr("*", "sum(sound) OVER (ORDER BY score) - sound / 2 AS beaten")
+    return ranked.selectExpr("try_divide(sum(faulty * beaten), sum(faulty) * sum(sound))").scalar()
 
-    def area(score: str) -> float | None:
-        scored = predictions.selectExpr(
-            f"CAST({score} AS double) AS rawPrediction", "CAST(had_fault AS double) AS label"
-        )
-        return BinaryClassificationEvaluator(numBins=0).evaluate(scored) if has_both else None
 
+def evaluate(predictions: DataFrame) -> DataFrame:
+    """One row: the model's area under the ROC curve, that of past faults alone, and calibration."""
+    # Rounding bounds the number of steps that the curve has.
+    scores = {"auc": F.round("probability", 6), "baseline_auc": F.col("past_faults")}
     return predictions.agg(
         F.count("*").alias("rows"),
-        F.lit(area("probability")).cast("double").alias("auc"),
-        F.lit(area("past_faults")).cast("double").alias("baseline_auc"),
         F.avg("probability").alias("mean_probability"),
         F.avg(F.col("had_fault").cast("double")).alias("fault_share"),
-    )
+    ).withColumns({name: _area_under_curve(predictions, score) for name, score in scores.items()})

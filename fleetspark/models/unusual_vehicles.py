@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.analytics.vehicles import PLAUSIBLE_BATTERY
 from fleetspark.functions.aggregates import count_anomalies, ridden_km
+from fleetspark.functions.basic import look_up
 from fleetspark.functions.geo import is_located
 from fleetspark.functions.times import MICROS, MINUTE, micros_between, utc_date
 
@@ -59,7 +60,8 @@ def vehicle_days(telemetry: DataFrame) -> DataFrame:
         "gaps": F.count("*") - 1,
         "seconds": F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")),
     }
-    measures = always | {name: F.when(F.isnotnull("trip_id"), value) for name, value in riding.items()}
+    on_trip = F.isnotnull("trip_id")
+    measures = always | {name: F.when(on_trip, value) for name, value in riding.items()}
     day = ["scooter_id", "event_date"]
     traits = (F.expr(trait.formula).cast("double").alias(name) for name, trait in TRAITS.items())
     return (
@@ -74,8 +76,8 @@ def vehicle_days(telemetry: DataFrame) -> DataFrame:
 
 def fit(days: DataFrame) -> DataFrame:
     """Each trait's normal ``centre`` and ``spread``, from percentiles that outliers cannot move."""
-    least = F.create_map(*(F.lit(part) for name in TRAITS for part in (name, TRAITS[name].least_spread)))
-    spread = F.greatest(F.expr(f"(deciles[2] - deciles[0]) / {DECILE_SPAN}"), least[F.col("trait")])
+    least = look_up({name: trait.least_spread for name, trait in TRAITS.items()}, F.col("trait"))
+    spread = F.greatest(F.expr(f"(deciles[2] - deciles[0]) / {DECILE_SPAN}"), least)
     return (
         days.unpivot([], list(TRAITS), "trait", "value")
         .where("value IS NOT NULL")
@@ -86,7 +88,7 @@ def fit(days: DataFrame) -> DataFrame:
 
 
 def score(days: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``score``, a day's largest deviation in any trait, that ``odd_trait`` and ``is_unusual``."""
+    """Add a day's largest deviation as ``score``, its ``odd_trait`` and ``is_unusual``."""
     deviations = [
         F.struct(
             (F.abs(F.col(normal.trait) - normal.centre) / normal.spread).alias("score"),
@@ -96,4 +98,5 @@ def score(days: DataFrame, model: DataFrame) -> DataFrame:
     ]
     nothing_odd = F.expr("struct(0D AS score, CAST(NULL AS string) AS odd_trait)")
     scored = days.withColumn("worst", F.array_max(F.array(nothing_odd, *deviations)))
-    return scored.select(*days.columns, "worst.*").withColumn("is_unusual", F.col("score") >= UNUSUAL_SCORE)
+    is_unusual = (F.col("worst.score") >= UNUSUAL_SCORE).alias("is_unusual")
+    return scored.select(*days.columns, "worst.*", is_unusual)

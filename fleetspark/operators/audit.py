@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.basic import nulls_last
+from fleetspark.functions.basic import evaluated_once, look_up, nulls_last
 from fleetspark.functions.text import is_present
-from fleetspark.functions.wire import json_kind, json_string
-from fleetspark.operators.decoding import expected_kind, missing_fields, parse_lines
+from fleetspark.functions.wire import READING_KINDS, json_kind
+from fleetspark.operators.decoding import parse_lines, string_field
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.shaping import to_search_documents
 
 
@@ -37,14 +38,13 @@ def reconcile_log(lines: DataFrame, telemetry: DataFrame, alerts: DataFrame) ->
         distinct = table.select(F.lower("event_id").alias("event_id")).distinct()
         return distinct.withColumn(flag, F.lit(True))
 
-    fields = F.col("fields")
     # The lines of a file that are no records fall into its one group with a null id.
     events = (
         parse_lines(lines)
-        .groupBy("file_name", F.lower(json_string(fields["event_id"])).alias("event_id"))
+        .groupBy("file_name", F.lower(string_field("event_id")).alias("event_id"))
         .agg(
             F.count("*").alias("copies"),
-            F.bool_or(is_present(json_string(fields["anomaly_type"]))).alias("is_alert"),
+            F.bool_or(is_present(string_field("anomaly_type"))).alias("is_alert"),
         )
         .join(ids(telemetry, "in_table"), "event_id", "left")
         .join(ids(alerts, "in_index"), "event_id", "left")
@@ -65,14 +65,15 @@ def reconcile_log(lines: DataFrame, telemetry: DataFrame, alerts: DataFrame) ->
 
 def log_schema_drift(lines: DataFrame) -> DataFrame:
     """Per log file, how often each top-level field has each JSON kind, and if that is expected."""
-    kinds = F.transform_values("fields", lambda _, value: json_kind(value))
-    absent = F.transform(missing_fields(), lambda name: F.struct(name, F.lit("missing")))
-    entries = F.explode(F.map_concat(kinds, F.map_from_entries(absent)))
-    own_kind = expected_kind(F.col("field_name"))
+    fields = evaluated_once(F.col("record").cast("map<string, variant>"))
+    names = F.array_union(F.map_keys("fields"), F.lit(list(READING_KINDS)))
+    kind = F.coalesce(json_kind(F.expr("fields[field_name]")), F.lit("missing"))
+    own_kind = look_up(READING_KINDS, F.col("field_name"))
     return (
         parse_lines(lines)
-        .select("file_name", entries.alias("field_name", "json_kind"))
-        .groupBy("file_name", "field_name", "json_kind")
+        .withColumn("fields", fields)
+        .withColumn("field_name", F.explode(names))
+        .groupBy("file_name", "field_name", kind.alias("json_kind"))
         .agg(F.count("*").alias("line_count"))
         .withColumn("expected", own_kind.isNotNull() & F.col("json_kind").isin("null", own_kind))
     )
@@ -114,12 +115,8 @@ def surplus_alerts(alerts: DataFrame, rightful: DataFrame) -> DataFrame:
     """The documents that a repair removes, each once with its number of ``copies`` and a reason."""
     distinct = alerts.groupBy(F.struct(*alerts.columns).alias("found")).count()
     distinct = distinct.withColumn("event_id", F.col("found.event_id"))
-    # Documents without an id would all meet in one task of the join, so they go around it.
-    judged = (
-        distinct.join(rightful.select("event_id", "document"), "event_id")
-        .unionByName(distinct.where("event_id IS NULL"), allowMissingColumns=True)
-        .withColumn("is_kept", F.expr("found <=> document"))
-    )
+    judged = join_lookup(distinct, rightful.select("event_id", "document"), ["event_id"], "left")
+    judged = judged.withColumn("is_kept", F.expr("found <=> document"))
     reason = """
         CASE WHEN event_id IS NULL THEN 'no_event_id'
              WHEN document IS NULL THEN 'not_anomalous'

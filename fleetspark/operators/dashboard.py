@@ -91,13 +91,13 @@ def tile_pyramid(alerts: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
             AND location.lon >= -180 AND location.lon < 180"""
     )
     finest = mappable.groupBy(*map_tile("location.lat", "location.lon", max_zoom), "anomaly_type")
+    axes = ("tile_x", "tile_y")
+    coarser = {axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in axes}
     leader = "min(struct(-alerts, anomaly_type)) FILTER (WHERE anomaly_type IS NOT NULL)"
     return (
         finest.agg(F.count("*").alias("alerts"))
         .withColumn("zoom", F.expr(f"explode(sequence(0, {max_zoom}))"))
-        .withColumns(
-            {axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in ("tile_x", "tile_y")}
-        )
+        .withColumns(coarser)
         .groupBy("zoom", "tile_x", "tile_y", "anomaly_type")
         .agg(F.sum("alerts").alias("alerts"))
         .groupBy("zoom", "tile_x", "tile_y")

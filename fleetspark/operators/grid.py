@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +67,7 @@ def with_neighbours(
     side = 2 * reach + 1
 
     def squares(axis: str) -> Column:
-        return F.expr(f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))")
+        return F.sequence(*(F.floor((F.col(axis) + way) / side) for way in (-reach, reach)))
 
     offered = (
         others.select(*scope, F.struct(*others.columns).alias("near"))
@@ -75,7 +75,8 @@ def with_neighbours(
         .withColumn("square_x", F.explode(squares("near.cell_x")))
     )
     return (
-        cells.selectExpr("*", f"floor(cell_y / {side}) AS square_y", f"floor(cell_x / {side}) AS square_x")
+        cells.withColumn("square_y", F.floor(F.col("cell_y") / side))
+        .withColumn("square_x", F.floor(F.col("cell_x") / side))
         .join(offered, [*scope, "square_y", "square_x"])
         .where(f"pow(cell_y - near.cell_y, 2) + pow(cell_x - near.cell_x, 2) <= {reach_squared}")
         .drop("square_y", "square_x")
@@ -97,8 +98,8 @@ def connected_areas(cells: DataFrame, reach_squared: int, scope: Sequence[str] =
     labelled = cells.withColumn("area", cell_id())
     for bits in TILE_BITS:
         axis_mask = 2**AXIS_BITS - 2**bits
-        tiles = links.withColumn("tile", F.col("root").bitwiseAND(axis_mask << AXIS_BITS | axis_mask))
-        roots = tiles.groupBy(*scope, "tile").applyInPandas(_link_to_roots, links.schema)
+        tiles = links.withColumn("tile", F.expr(f"root & {axis_mask << AXIS_BITS | axis_mask}"))
+        roots = tiles.groupBy(*scope, "tile").applyInArrow(_link_to_roots, links.schema)
         best = F.min("root").over(Window.partitionBy(*scope, "area"))
         roots = materialize(roots.withColumn("best", best))
         labelled = (
@@ -113,15 +114,15 @@ def connected_areas(cells: DataFrame, reach_squared: int, scope: Sequence[str] =
     return labelled
 
 
-def _link_to_roots(links: pd.DataFrame) -> pd.DataFrame:
+def _link_to_roots(links: pa.Table) -> pa.Table:
     """Replace one tile's links by a link from each cell to the smallest cell it is joined to."""
-    ids, ends = np.unique(links[["root", "area"]].to_numpy(), return_inverse=True)
-    left, right = ends.reshape(-1, 2).T
+    ids, ends = np.unique([links["root"].to_numpy(), links["area"].to_numpy()], return_inverse=True)
+    left, right = ends.reshape(2, -1)
     root = np.arange(len(ids))
     while (root[left] != root[right]).any():
         low, high = np.sort([root[left], root[right]], axis=0)
         np.minimum.at(root, high, low)
         while (root[root] != root).any():
             root = root[root]
-    scope = {name: links[name].iloc[0] for name in links.columns.drop(["root", "area", "tile"])}
-    return pd.DataFrame({**scope, "root": ids[root], "area": ids})
+    scope = links.take(np.zeros_like(root)).drop_columns(["root", "area", "tile"])
+    return pa.table([*scope.columns, ids[root], ids], [*scope.column_names, "root", "area"])

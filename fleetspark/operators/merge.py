@@ -1,13 +1,11 @@
 """Keyed merges: what ``INSERT ... ON CONFLICT`` does in a database, as joins."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A batch's keys are broadcast up to this measured size, and joined through a shuffle beyond it.
-BROADCAST_KEY_BYTES = 64 * 2**20
-ROW_OVERHEAD_BYTES = 32
+from fleetspark.operators.joins import fits_broadcast
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -17,28 +15,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(first).select(*keys, "first.*").select(*rows.columns)
 
 
-def _key_hint(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Measure the batch's keys, and return the join hint that suits any subset of them."""
-    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + ROW_OVERHEAD_BYTES)
-    fits = (batch.agg(size).first()[0] or 0) <= BROADCAST_KEY_BYTES
-    return F.broadcast if fits else lambda rows: rows
-
-
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in the batch. A small batch does not shuffle the table."""
-    hint = _key_hint(batch, keys)
-    return stored.join(hint(batch.select(*keys)), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    return stored.join(wanted, list(keys), "left_semi")
 
 
 def unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored.
 
-    A plain anti join would shuffle every stored key for each small batch. The table is narrowed to
-    the batch's keys first, which leaves no more keys than the batch has.
+    A plain anti join would shuffle every stored key for each small batch. So the table is narrowed
+    to a small batch's keys first, which leaves no more keys than that batch has.
     """
-    hint = _key_hint(batch, keys)
-    known = stored.select(*keys).join(hint(batch.select(*keys)), list(keys), "left_semi")
-    return batch.join(hint(known), list(keys), "left_anti")
+    wanted, known = batch.select(*keys), stored.select(*keys)
+    if fits_broadcast(wanted):
+        known = F.broadcast(known.join(F.broadcast(wanted), list(keys), "left_semi"))
+    return batch.join(known, list(keys), "left_anti")
 
 
 def upsert(

@@ -10,17 +10,17 @@ for nothing but the sample. The result is exact wherever the cuts fall.
     history.scan(previous_ts=previous("ts"), reading_no=row_number()).rows
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from fleetspark.functions.basic import ColumnOrName, column
-from fleetspark.functions.wire import JSON_OPTIONS
+from fleetspark.functions.basic import ColumnOrName, column, sort_key
+from fleetspark.operators.ranges import number_ranges, sample_positions
 
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 16
@@ -98,7 +98,7 @@ class Ordered:
 
     blocks: DataFrame
     keys: Sequence[str]
-    has_cuts: bool
+    is_cut: Column | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -118,14 +118,14 @@ class Ordered:
 
         kept = [f"`{name}`" for name in self.blocks.columns if name not in steps]
         values = self.blocks.withColumns({name: step.value for name, step in steps.items()})
-        if not self.has_cuts:
+        if self.is_cut is None:
             window = _window(self.keys, "_at")
             return replace(self, blocks=values.selectExpr(*kept, *sql("within_block", window)))
 
         block = [*self.keys, "_block"]
         block_id = f"struct({', '.join(block)}) AS _id"
         across = (
-            values.where("_block IS NOT NULL")
+            values.where(self.is_cut)
             .groupBy(*block)
             .agg(*map(F.expr, sql("block_summary")))
             .selectExpr(block_id, *sql("across_blocks", _window(self.keys, "_block"), "_out_"))
@@ -144,50 +144,24 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     ``order`` must tell apart any two rows of a key whose places matter. Without keys all rows form
     one sequence. ``rows`` is read more than once, so materialize it if it is costly to compute.
     """
-    at = F.struct(*(column(value).alias(f"by_{place}") for place, value in enumerate(order)))
-    rows = rows.withColumn("_at", at)
     key_hash = f"xxhash64({', '.join(keys) or 0})"
-    position = F.expr(f"named_struct('key', {key_hash}, 'at', _at)")
-    cuts = _find_cuts(rows.select(position.alias("position")))
+    rows = rows.withColumn("_at", sort_key(order))
+    placed = rows.withColumn("_position", F.expr(f"struct({key_hash} AS key, _at)"))
+    cuts = _find_cuts(placed)
     if not cuts:
-        return Ordered(rows, keys, has_cuts=False)
-
-    texts = [text for key_cuts in cuts.values() for text in key_cuts]
-    list_type = ArrayType(rows.select(position).schema[0].dataType)
-    cut_list = F.from_json(F.lit(f"[{','.join(texts)}]"), list_type, JSON_OPTIONS)
+        return Ordered(rows, keys)
     is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts)})")
-    block = F.when(is_cut, _count_up_to(cut_list, len(texts), position))
-    return Ordered(rows.withColumn("_block", block), keys, has_cuts=True)
-
-
-def _find_cuts(positions: DataFrame) -> dict[int, list[str]]:
-    """Ascending cut positions as JSON, for each key that holds more than one block of rows."""
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(tasks * BLOCKS_PER_TASK, MAX_BLOCKS) * SAMPLES_PER_BLOCK
-    sample = (
-        positions.sample(size / max(positions.count(), size), seed=0)
-        .orderBy("position")
-        .limit(2 * size)
-        .select("position.key", F.to_json("position", JSON_OPTIONS).alias("text"))
-        .collect()
-    )
-    by_key = {key: [row.text for row in rows] for key, rows in groupby(sample, lambda row: row.key)}
-    return {
-        key: texts[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
-        for key, texts in by_key.items()
-        if len(texts) > SAMPLES_PER_BLOCK
-    }
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(length.bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    blocks = number_ranges(placed, list(chain(*cuts.values())), "_block", is_cut)
+    return Ordered(blocks.drop("_position"), keys, is_cut)
+
+
+def _find_cuts(placed: DataFrame) -> dict[int, list[str]]:
+    """The ascending cuts of each key that holds more than one block of rows, by the key's hash."""
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = sample_positions(placed, min(tasks * BLOCKS_PER_TASK, MAX_BLOCKS) * SAMPLES_PER_BLOCK)
+    by_key = groupby(sample, lambda position: json.loads(position)["key"])
+    cuts = {key: list(group)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK] for key, group in by_key}
+    return {key: positions for key, positions in cuts.items() if positions}
 
 
 def _window(keys: Sequence[str], order: str) -> str:

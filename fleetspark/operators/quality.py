@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.aggregates import READING_ORDER, count_anomalies
-from fleetspark.functions.basic import labels_where, percentage
+from fleetspark.functions.basic import percentage
 from fleetspark.functions.geo import great_circle_km, is_located
 from fleetspark.functions.times import (
     MICROS,
@@ -20,10 +20,12 @@ from fleetspark.functions.times import (
 )
 from fleetspark.operators.filters import filter_on_trip
 from fleetspark.operators.ordered import in_order, previous
+from fleetspark.operators.routing import route_by_rules
 from fleetspark.operators.summaries import TRIP
 
 TARGET_ANOMALY_PCT = Decimal("4.00")
 MANDATORY = ("event_id", "scooter_id", "ts", "speed_kmh", "battery_pct")
+CHECKS = ("routing_gap", "incomplete", "fault_mismatches", "geo_violations")
 
 # What a vehicle can do: its top speed, and how far a fix may lie from the one before.
 MAX_SPEED_KMH = 25
@@ -104,10 +106,12 @@ def check_completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
     def check(name: str, readings: DataFrame) -> DataFrame:
         nulls = (F.count_if(F.isnull(column)).alias(column) for column in MANDATORY)
         readings = readings.withColumnRenamed("timestamp", "ts")
-        return readings.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), *nulls)
+        size = F.count("*").alias("total_rows")
+        return readings.agg(F.lit(name).alias("table_name"), size, *nulls)
 
     counts = reduce(DataFrame.unionByName, (check(name, rows) for name, rows in tables.items()))
-    return counts.unpivot(["table_name", "total_rows"], None, "column_name", "null_rows").selectExpr(
+    by_column = counts.unpivot(["table_name", "total_rows"], None, "column_name", "null_rows")
+    return by_column.selectExpr(
         "table_name", "column_name", "total_rows", "null_rows", "null_rows = 0 AS passed"
     )
 
@@ -124,7 +128,7 @@ def check_fault_consistency(telemetry: DataFrame) -> DataFrame:
 
 
 def check_geo_validity(telemetry: DataFrame) -> DataFrame:
-    """How lost GPS, the validity flag and the position combine, and which combinations are sound."""
+    """How lost GPS, the validity flag and the position combine, and whether that is sound."""
     states = ("gps_loss", "flag", "position_state")
     return (
         _with_geo_state(telemetry)
@@ -142,7 +146,7 @@ def quality_report(telemetry: DataFrame, alerts: DataFrame) -> DataFrame:
             "records_per_minute"
         ),
         count_anomalies().alias("anomalies"),
-        F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in MANDATORY))).alias("incomplete"),
+        F.expr(f"count(*) - count({', '.join(MANDATORY)}) AS incomplete"),
         F.count_if(_fault_mismatch()).alias("fault_mismatches"),
         F.count_if(~F.col("consistent")).alias("geo_violations"),
     )
@@ -152,7 +156,7 @@ def quality_report(telemetry: DataFrame, alerts: DataFrame) -> DataFrame:
         .withColumn("routing_gap", F.expr("alert_documents - anomalies"))
         .unpivot([], None, "metric", "value")
     )
-    is_check = F.col("metric").isin("routing_gap", "incomplete", "fault_mismatches", "geo_violations")
+    is_check = F.col("metric").isin(*CHECKS)
     return metrics.withColumn("passed", F.when(is_check, F.col("value") == 0))
 
 
@@ -162,7 +166,11 @@ def late_reading_report(telemetry: DataFrame) -> DataFrame:
     trips = (
         telemetry.select(utc_date("ts").alias("report_date"), "trip_id", delay.alias("delay"))
         .groupBy("report_date", "trip_id")
-        .agg(F.count("*").alias("seen"), F.count("delay").alias("late"), F.max("delay").alias("delay"))
+        .agg(
+            F.count("*").alias("seen"),
+            F.count("delay").alias("late"),
+            F.max("delay").alias("delay"),
+        )
     )
     return (
         trips.groupBy("report_date")
@@ -182,8 +190,8 @@ def sensor_plausibility(telemetry: DataFrame) -> DataFrame:
     """One row per reading and failed check, for values that fit the schema but cannot be true."""
 
     def failures(readings: DataFrame, **checks: Column) -> DataFrame:
-        failed = F.explode(labels_where(checks)).alias("check_name")
-        return readings.select("event_id", failed, "scooter_id", "ts")
+        failed = route_by_rules(readings, checks)
+        return failed.selectExpr("event_id", "route AS check_name", "scooter_id", "ts")
 
     out_of_range = failures(
         telemetry,
@@ -192,7 +200,8 @@ def sensor_plausibility(telemetry: DataFrame) -> DataFrame:
     )
 
     instants = in_order(telemetry, ["scooter_id", "ts"], ["event_id"])
-    repeated = failures(instants.scan(twin=previous("event_id")).rows, same_instant=F.isnotnull("twin"))
+    twins = instants.scan(twin=previous("event_id")).rows
+    repeated = failures(twins, same_instant=F.isnotnull("twin"))
 
     fix = F.when(is_located(), F.struct("ts", "lat", "lon"))
     rides = in_order(filter_on_trip(telemetry).withColumn("fix", fix), TRIP, READING_ORDER)

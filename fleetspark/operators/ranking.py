@@ -39,7 +39,9 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
-def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fact: str) -> DataFrame:
+def as_of(
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fact: str
+) -> DataFrame:
     """Give each probe the latest ``fact`` of its key, at or before its own ``at``; null if none.
 
     Both sides have the columns ``keys`` and ``at``. Of facts at the same time the greatest counts.
@@ -50,5 +52,7 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], at: str, fac
         .withColumn("is_probe", F.lit(False))
         .unionByName(probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True)
     )
-    scanned = in_order(sequence, keys, [at, "is_probe", fact]).scan(**{fact: previous(fact)})
+    # The hash tells probes at one time apart, so that any number of them can be split up.
+    order = [at, "is_probe", fact, F.when(F.col("is_probe"), F.xxhash64(*probes.columns))]
+    scanned = in_order(sequence, keys, order).scan(**{fact: previous(fact)})
     return scanned.rows.where("is_probe").select(*probes.columns, fact)

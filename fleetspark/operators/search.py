@@ -17,16 +17,14 @@ def latest_by_value(
     telemetry: DataFrame, fields: Sequence[str] = LOOKUP_FIELDS, hits: int = 10
 ) -> DataFrame:
     """For every value of each field, its newest readings and the number of all its ``matches``."""
-    value = ["field_name", "field_value"]
+    value, reading = ["field_name", "field_value"], ["event_id", "scooter_id", "ts"]
     pairs = ", ".join(f"'{name}', `{name}`" for name in fields)
     entries = telemetry.selectExpr(
-        f"stack({len(fields)}, {pairs}) AS (field_name, field_value)", "event_id", "scooter_id", "ts"
+        f"stack({len(fields)}, {pairs}) AS (field_name, field_value)", *reading
     ).where("field_value IS NOT NULL")
     newest = top_per_key(entries, value, [F.desc("ts"), "event_id"], hits, "hit_no")
     matches = entries.groupBy(*value).agg(F.count("*").alias("matches"))
-    return newest.join(matches, value).select(
-        *value, "hit_no", "event_id", "scooter_id", "ts", "matches"
-    )
+    return newest.join(matches, value).select(*value, "hit_no", *reading, "matches")
 
 
 def search_fault_codes(
@@ -39,4 +37,5 @@ def search_fault_codes(
     # Copies of one document get a fixed order too, so that any number of them can be split up.
     distinct = materialize(hits.withColumn("copy", F.monotonically_increasing_id()))
     order = [*nulls_last(-F.unix_micros("ts"), "event_id", "scooter_id", "fault_code"), "copy"]
-    return in_order(distinct, [], order).scan(hit_no=row_number()).rows.select("hit_no", *hits.columns)
+    numbered = in_order(distinct, [], order).scan(hit_no=row_number())
+    return numbered.rows.select("hit_no", *hits.columns)

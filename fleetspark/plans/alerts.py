@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark import schemas
+from fleetspark.operators import decoding
 from fleetspark.operators.audit import rightful_alerts, surplus_alerts
-from fleetspark.operators.decoding import extract_json_fields, parse_lines
 from fleetspark.operators.routing import route_alerts
+from fleetspark.operators.shaping import to_search_documents
 from fleetspark.session import materialize
 from fleetspark.sources.search_service import RESULT_SCHEMA, SearchService, post_documents
 from fleetspark.sources.store import ALERTS, Source, Store
@@ -25,6 +26,17 @@ DELIVERED_ALERTS = TableSpec("delivered_alerts", f"{POST}, {RESULT_SCHEMA}")
 WAITING_ALERTS = TableSpec("waiting_alerts", f"{POST}, {RESULT_SCHEMA}")
 
 
+def alert_documents(lines: DataFrame) -> DataFrame:
+    """The alerts among log lines as search documents, leaving out lines that cannot be typed."""
+    readings = decoding.decode_readings(decoding.parse_lines(decoding.possible_alerts(lines)))
+    return to_search_documents(route_alerts(readings))
+
+
+def write_alerts(lines: DataFrame, store: Store, batch: Batch | None = None) -> None:
+    """Add the alerts among log lines to the table that the dashboard reads, once per batch."""
+    store.table(ALERTS).append(alert_documents(lines), batch)
+
+
 def repair_alerts(store: Store, source: Source | None = None) -> DataFrame:
     """Make the alert store hold each alert exactly once, and quarantine what that removes.
 
@@ -37,7 +49,8 @@ def repair_alerts(store: Store, source: Source | None = None) -> DataFrame:
     # Named after the version it repairs, so a repair that is stopped and repeated quarantines once.
     removal = Batch("repair", table.version)
     store.table(REMOVED_ALERTS).append(surplus_alerts(alerts, rightful), removal)
-    repaired = rightful.where("document IS NOT NULL").select("document.*", "origin", "copies_before")
+    kept = rightful.where("document IS NOT NULL")
+    repaired = kept.select("document.*", "origin", "copies_before")
     table.replace(repaired)
     return repaired
 
@@ -49,7 +62,8 @@ def deliver_alerts(lines: DataFrame, store: Store, service: SearchService | None
     of them wait. A document's id is the hash of its text, so a replayed line is delivered once.
     """
     delivered, waiting = store.table(DELIVERED_ALERTS), store.table(WAITING_ALERTS)
-    alerts = route_alerts(extract_json_fields(parse_lines(lines))).selectExpr(
+    parsed = decoding.parse_lines(decoding.possible_alerts(lines))
+    alerts = route_alerts(decoding.extract_json_fields(parsed)).selectExpr(
         "sha2(raw_line, 256) AS document_id", "event_id", "anomaly_type", "raw_line AS body"
     )
     due = (

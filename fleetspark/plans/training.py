@@ -31,7 +31,8 @@ MODEL_QUALITY = TableSpec(
 
 def _report(store: Store, model: str, cutoff: date, figures: DataFrame) -> None:
     metrics = figures.unpivot([], None, "metric", "value")
-    store.table(MODEL_QUALITY).upsert(metrics.withColumns({"model": F.lit(model), "cutoff": F.lit(cutoff)}))
+    labels = {"model": F.lit(model), "cutoff": F.lit(cutoff)}
+    store.table(MODEL_QUALITY).upsert(metrics.withColumns(labels))
 
 
 def saved_fault_weights(store: Store) -> dict[str, float]:
@@ -41,8 +42,9 @@ def saved_fault_weights(store: Store) -> dict[str, float]:
 
 def train_fault_model(telemetry: DataFrame, store: Store, cutoff: date, days: int) -> DataFrame:
     """Train and save the motor fault model, and predict ``days`` days from ``cutoff`` on."""
+    first_day = cutoff - timedelta(days=motor_faults.TRAINING_DAYS)
     last_day = cutoff + timedelta(days=days - 1)
-    rows = materialize(motor_faults.examples(telemetry, motor_faults.training_start(cutoff), last_day))
+    rows = materialize(motor_faults.examples(telemetry, first_day, last_day))
     weights = motor_faults.fit(rows, cutoff)
     saved = pa.table({"feature": list(weights), "weight": list(weights.values())})
     store.table(FAULT_MODEL).replace(store.spark.createDataFrame(saved))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.plans.storage import bootstrap
 from fleetspark.session import scratch_folder
 from fleetspark.sources.jsonl import restore_log
-from fleetspark.sources.store import Extract, Store
+from fleetspark.sources.store import TELEMETRY, Extract, Store
+from fleetspark.sources.tables import Table
 
 RUN_TIME = datetime(2025, 10, 6, 2, tzinfo=UTC)
 DASHBOARD_TIME = datetime(2025, 10, 5, 17, 0, 10, tzinfo=UTC)
@@ -41,7 +42,6 @@ def log_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def added_readings(store: Store, data_dir: str) -> DataFrame:
-    """The rows of the store's telemetry table that the extract's does not have."""
-    before = read(store.spark, data_dir, "telemetry")
-    return store.read("telemetry").join(before, "event_id", "left_anti").drop("ingested_at")
+def added_readings(store: Store, before: Table) -> DataFrame:
+    """The readings that the store's telemetry table has gained since it was ``before``."""
+    return store.table(TELEMETRY).appended_since(before).drop("ingested_at")

@@ -25,8 +25,13 @@ def anomaly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the mandatory fields of incoming, stored and indexed readings."""
-    tables = {"device_readings": "device_readings", "telemetry": "telemetry", "alert_docs": "alerts"}
-    return quality.check_completeness({label: read(spark, data_dir, name) for label, name in tables.items()})
+    extract = Extract(spark, data_dir)
+    tables = {
+        "device_readings": extract.read("device_readings"),
+        "telemetry": extract.read("telemetry"),
+        "alert_docs": extract.read("alerts"),
+    }
+    return quality.check_completeness(tables)
 
 
 def check_fault_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,9 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_log_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, how many logged readings never reached the table or the alert store."""
     extract = Extract(spark, data_dir)
-    return audit.reconcile_log(extract.read("log_lines"), extract.read("telemetry"), extract.read("alerts"))
+    return audit.reconcile_log(
+        extract.read("log_lines"), extract.read("telemetry"), extract.read("alerts")
+    )
 
 
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

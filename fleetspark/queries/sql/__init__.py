@@ -7,14 +7,17 @@ The statements favour being obviously right over being fast; tests compare the S
 from importlib.resources import files
 
 SHARED = "_shared.sql"
+# Streams that must end with exactly the rows of a batch query.
+BATCH_FORMS = {"stream_alert_histogram": "alert_histogram", "stream_route_alerts": "route_alerts"}
 
 
 def statements() -> dict[str, str]:
     """One self-contained statement for each query that has one, by the query's name."""
     folder = files(__name__)
     shared = (folder / SHARED).read_text("utf-8")
-    return {
+    found = {
         file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
         for file in sorted(folder.iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and file.name != SHARED
     }
+    return found | {stream: found[batch] for stream, batch in BATCH_FORMS.items()}

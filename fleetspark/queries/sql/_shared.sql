@@ -107,8 +107,8 @@ device_violations AS (
     )
     WHERE broken
 ),
-new_device_readings AS (
-    SELECT lower(d.event_id) AS event_id, scooter_id, "timestamp" AS ts,
+accepted_readings AS (
+    SELECT arrival_id, lower(event_id) AS event_id, scooter_id, "timestamp",
         if(gps_valid IS false, NULL,
             coalesce(try_cast(lat::VARCHAR AS DECIMAL(30, 6))::VARCHAR::DOUBLE, lat)) AS lat,
         if(gps_valid IS false, NULL,
@@ -117,14 +117,18 @@ new_device_readings AS (
         try_cast(battery_pct::VARCHAR AS DECIMAL(5, 2)) AS battery_pct,
         try_cast(odometer_km::VARCHAR AS DECIMAL(10, 3)) AS odometer_km,
         lower(trip_id) AS trip_id, gps_valid, fault_code, anomaly_type
-    FROM device_readings d ANTI JOIN device_violations USING (arrival_id)
-    WHERE lower(d.event_id) NOT IN (SELECT event_id FROM telemetry)
-    QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY lower(d.event_id))
+    FROM device_readings ANTI JOIN device_violations USING (arrival_id)
+),
+new_device_readings AS (
+    SELECT * EXCLUDE (arrival_id) RENAME ("timestamp" AS ts)
+    FROM accepted_readings ANTI JOIN telemetry USING (event_id)
+    QUALIFY arrival_id = min(arrival_id) OVER (PARTITION BY event_id)
 ),
 -- Log lines; doc is null unless the line is one JSON object.
 logged AS (
     SELECT *, NOT regexp_matches(raw_line, '[^ \t\n\v\f\r]') AS blank,
-        if(json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{'), raw_line, NULL)::JSON AS doc,
+        if(json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{'), raw_line, NULL)::JSON
+            AS doc,
         if(json_type(doc, 'event_id') = 'VARCHAR', lower(doc ->> 'event_id'), NULL) AS id,
         if(json_type(doc, 'anomaly_type') = 'VARCHAR', doc ->> 'anomaly_type', NULL) AS anomaly,
         coalesce(regexp_matches(anomaly, '[^ \t\n\v\f\r]'), false) AS is_anomaly

@@ -3,7 +3,8 @@ leaders AS (
     SELECT anomaly_type, count(*) AS n FROM recent WHERE anomaly_type IS NOT NULL
     GROUP BY ALL ORDER BY n DESC, anomaly_type LIMIT 5
 )
-SELECT 'timeline' AS panel, strftime(make_timestamp(us - us % 30000000), '%Y-%m-%d %H:%M:%S') AS label,
+SELECT 'timeline' AS panel,
+    strftime(make_timestamp(us - us % 30000000), '%Y-%m-%d %H:%M:%S') AS label,
     count(*) AS alerts, NULL::DECIMAL(5, 2) AS share_pct
 FROM recent GROUP BY label
 UNION ALL

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, battery_pct - lag(battery_pct) OVER (PARTITION BY scooter_id ORDER BY ts, event_id) AS rise
+    SELECT *, battery_pct - lag(battery_pct) OVER (PARTITION BY scooter_id ORDER BY ts, event_id)
+        AS rise
     FROM telemetry
     WHERE battery_pct BETWEEN 0 AND 100 AND anomaly_type IS DISTINCT FROM 'critical_battery'
 ),

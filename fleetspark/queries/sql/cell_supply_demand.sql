@@ -10,6 +10,7 @@ cell_hours AS (
     FROM marked GROUP BY ALL
 )
 SELECT * EXCLUDE (day),
-    (sum(dropoffs - pickups) OVER (PARTITION BY grid_lat, grid_lon, day ORDER BY hour_start))::BIGINT
+    (sum(dropoffs - pickups) OVER (PARTITION BY grid_lat, grid_lon, day
+        ORDER BY hour_start))::BIGINT
         AS net_inflow
 FROM cell_hours WHERE pickups + dropoffs + parked_vehicles > 0

@@ -10,7 +10,8 @@ WITH objects AS (
 fields AS (
     SELECT file_name, field_name, own[field_name] AS own_kind,
         lower(json_type(doc, '/' || replace(replace(field_name, '~', '~0'), '/', '~1'))) AS found
-    FROM (SELECT *, unnest(list_distinct(json_keys(doc) || map_keys(own))) AS field_name FROM objects)
+    FROM (SELECT *, unnest(list_distinct(json_keys(doc) || map_keys(own))) AS field_name
+        FROM objects)
 )
 SELECT file_name, field_name,
     CASE WHEN found IS NULL THEN 'missing' WHEN found = 'varchar' THEN 'string'

@@ -14,6 +14,8 @@ WITH figures AS (
     FROM readings
 )
 SELECT metric, value,
-    if(metric IN ('routing_gap', 'incomplete', 'fault_mismatches', 'geo_violations'), value = 0, NULL)
+    if(metric IN ('routing_gap', 'incomplete', 'fault_mismatches', 'geo_violations'), value = 0,
+        NULL)
         AS passed
-FROM (SELECT COLUMNS(*)::DOUBLE FROM figures) UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))
+FROM (SELECT COLUMNS(*)::DOUBLE FROM figures)
+    UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(*)))

@@ -5,4 +5,5 @@ FROM readings LEFT JOIN copies USING (event_id) WHERE is_anomaly
 UNION ALL
 SELECT event_id, scooter_id, "timestamp", anomaly_type, fault_code, 'index', n
 FROM alert_rows JOIN copies USING (event_id) ANTI JOIN telemetry USING (event_id) WHERE is_anomaly
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY us, scooter_id, anomaly_type, fault_code) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY us, scooter_id, anomaly_type,
+    fault_code) = 1

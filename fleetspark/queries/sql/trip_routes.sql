@@ -6,7 +6,8 @@ SELECT trip_id, scooter_id, count(*) AS points,
     first(lat ORDER BY ts, event_id) AS start_lat, first(lon ORDER BY ts, event_id) AS start_lon,
     last(lat ORDER BY ts, event_id) AS end_lat, last(lon ORDER BY ts, event_id) AS end_lon,
     sum(2 * 6371 * asin(least(1, sqrt(sin(radians(lat - lat0) / 2) ** 2
-        + cos(radians(lat)) * cos(radians(lat0)) * sin(radians(lon - lon0) / 2) ** 2)))) AS route_km,
+        + cos(radians(lat)) * cos(radians(lat0)) * sin(radians(lon - lon0) / 2) ** 2))))
+            AS route_km,
     2 * 6371 * asin(least(1, sqrt(sin(radians(end_lat - start_lat) / 2) ** 2
         + cos(radians(end_lat)) * cos(radians(start_lat))
         * sin(radians(end_lon - start_lon) / 2) ** 2))) AS straight_km,

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark import settings
+from fleetspark import schemas, settings
 from fleetspark.functions.text import is_present
-from fleetspark.operators.decoding import parse_lines
+from fleetspark.functions.wire import READING_KINDS
+from fleetspark.operators import decoding, routing, shaping, validation
 from fleetspark.plans import alerts, exports, ingest, storage
 from fleetspark.queries.common import (
     FIRST_HOT_DAY,
@@ -21,7 +22,7 @@ from fleetspark.session import scratch_folder
 from fleetspark.sources.embedded import embedded_database
 from fleetspark.sources.jdbc import read_jdbc
 from fleetspark.sources.jsonl import read_jsonl, read_log
-from fleetspark.sources.store import FLEET_TABLES, Extract
+from fleetspark.sources.store import FLEET_TABLES, TELEMETRY, Extract
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,12 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the waiting device readings, and return the telemetry table with the new rows marked."""
+    """Ingest the waiting device readings, and return the telemetry table with new rows marked."""
     extract, store = Extract(spark, data_dir), store_with(spark, data_dir, "telemetry")
+    before = store.table(TELEMETRY)
     ingest.ingest_readings(extract.location("device_readings"), store, f"{store.path}/log")
-    known = extract.read("telemetry").select("event_id", F.lit(False).alias("is_new"))
-    after = store.read("telemetry").drop("ingested_at")
-    return after.join(known, "event_id", "left").fillna({"is_new": True})
+    known = before.read().drop("ingested_at").withColumn("is_new", F.lit(False))
+    return known.unionByName(added_readings(store, before).withColumn("is_new", F.lit(True)))
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,32 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("arrival_id", F.explode("violations").alias("column_name", "reason"))
 
 
+def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid device reading as it is logged: rounded, and with no position if GPS is lost."""
+    valid = validation.accepted(validation.validate_rows(read(spark, data_dir, "device_readings")))
+    return shaping.normalize_readings(valid).drop("location")
+
+
+def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert path in one batch: split the polled log into lines and keep the anomalies."""
+    lines = decoding.possible_alerts(decoding.split_lines(read(spark, data_dir, "log_chunks")))
+    anomalies = routing.route_alerts(decoding.extract_json_fields(decoding.parse_lines(lines)))
+    return anomalies.selectExpr("chunk_id", "line_no", *decoding.ROUTING_FIELDS, "raw_line AS body")
+
+
+def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the dashboard's alert table from the log, and return its documents with flat columns."""
+    store = fresh_store(spark)
+    alerts.write_alerts(read(spark, data_dir, "log_lines"), store)
+    return _flat_documents(store.read("alerts"))
+
+
 def parse_reading_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the log's text files as typed readings, keeping and marking the lines that do not parse."""
+    """Read the log's text files as typed readings, and mark the lines that do not parse."""
     return read_jsonl(spark, log_folder(spark, data_dir)).selectExpr(
         "file_name",
         "raw_line",
-        "size(violations) = 0 AS parsed",
+        "violations IS NULL AS parsed",
         "event_id",
         "scooter_id",
         "timestamp AS ts",
@@ -72,23 +93,27 @@ def parse_reading_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_log_to_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log into the telemetry table, and return the readings that this recovers."""
     store = store_with(spark, data_dir, "telemetry")
+    before = store.table(TELEMETRY)
     ingest.replay_log(log_folder(spark, data_dir), store)
-    return added_readings(store, data_dir)
+    return added_readings(store, before)
 
 
 def export_telemetry_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all readings as JSON Lines, and return each line as read back, with some of its fields."""
+    """Write all readings as JSON Lines, and return each line as read back, with some fields."""
     folder = scratch_folder(spark, "export")
     exports.export_jsonl(read(spark, data_dir, "telemetry"), folder)
-    return parse_lines(read_log(spark, folder)).selectExpr(
-        "CAST(fields['event_id'] AS string) AS event_id",
+    as_written = schemas.READING.replace("timestamp timestamp", "timestamp string")
+    lines = read_log(spark, folder).withColumn("reading", F.from_json("raw_line", as_written))
+    nulls = " + ".join(f"int(reading.{name} IS NULL)" for name in READING_KINDS)
+    return lines.selectExpr(
+        "reading.event_id",
         "raw_line AS json_line",
-        "CAST(fields['timestamp'] AS string) AS timestamp_text",
-        "variant_get(fields['location'], '$.lat', 'double') AS location_lat",
-        "variant_get(fields['location'], '$.lon', 'double') AS location_lon",
-        "CAST(fields['odometer_km'] AS double) AS odometer_km",
-        "CAST(fields['anomaly_type'] AS string) AS anomaly_type",
-        "size(filter(map_values(fields), value -> is_variant_null(value))) AS null_fields",
+        "reading.timestamp AS timestamp_text",
+        "reading.location.lat AS location_lat",
+        "reading.location.lon AS location_lon",
+        "reading.odometer_km",
+        "reading.anomaly_type",
+        f"{nulls} AS null_fields",
     )
 
 
@@ -97,6 +122,10 @@ def index_telemetry_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     store = fresh_store(spark)
     exports.index_documents(read(spark, data_dir, "telemetry"), store)
     documents = store.table(exports.TELEMETRY_INDEX).read()
+    return _flat_documents(documents).withColumn("is_alert", is_present("anomaly_type"))
+
+
+def _flat_documents(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(
         "event_id",
         "scooter_id",
@@ -104,7 +133,7 @@ def index_telemetry_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "location.lat AS location_lat",
         "location.lon AS location_lon",
         "* EXCEPT (event_id, scooter_id, timestamp, location)",
-    ).withColumn("is_alert", is_present("anomaly_type"))
+    )
 
 
 def load_database_table(spark: SparkSession, data_dir: str, table: str = "telemetry") -> DataFrame:

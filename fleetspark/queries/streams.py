@@ -1,13 +1,13 @@
-"""The streaming jobs, each fed an extract's rows in several deliveries with a restart in between."""
+"""The streaming jobs, fed an extract's rows in several deliveries with a restart after each."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetspark.functions.basic import nulls_last
 from fleetspark.queries.common import added_readings, fresh_store, read, store_with
-from fleetspark.sources.store import Store
+from fleetspark.sources.store import TELEMETRY, Store
 from fleetspark.sources.tables import TableSpec
 from fleetspark.streaming import billing, counters, incidents, intake
 from fleetspark.streaming.replay import Feed, replay
@@ -15,7 +15,7 @@ from fleetspark.streaming.runtime import Run
 
 
 def _telemetry(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read(spark, data_dir, "telemetry"), [F.asc_nulls_last("ingested_at"), "event_id"])
+    return Feed(read(spark, data_dir, "telemetry"), [*nulls_last("ingested_at"), "event_id"])
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> Feed:
@@ -42,9 +42,10 @@ def _table_after(
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device readings into the log and the table, and return the rows it adds."""
     store = store_with(spark, data_dir, "telemetry")
+    before = store.table(TELEMETRY)
     feed, log = Feed(read(spark, data_dir, "device_readings"), ["arrival_id"]), f"{store.path}/log"
     replay(lambda: intake.stream_ingest(feed.stream(), store, _run(store), log), feed)
-    return added_readings(store, data_dir)
+    return added_readings(store, before)
 
 
 def stream_route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ def battery_collection_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.battery_collection_list(read(spark, data_dir, "telemetry"))
 
 
-def plan_collection_rounds(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+def plan_collection_rounds(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
     """The vehicles that need a crew, in van loads per town with the stops in driving order."""
     due = collection.vehicles_to_collect(read(spark, data_dir, "telemetry"), now)
     return collection.plan_rounds(due)

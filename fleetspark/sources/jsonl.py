@@ -42,11 +42,11 @@ def line_text() -> Column:
 
     Readers strip a byte order mark that starts a file, so a line with one gets a blank line first.
     """
-    return F.regexp_replace("raw_line", f"^{BYTE_ORDER_MARK}", f"\n{BYTE_ORDER_MARK}").alias("value")
+    return F.regexp_replace("raw_line", f"^{BYTE_ORDER_MARK}", "\n$0").alias("value")
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in the folder, rolled files included: ``file_name``, ``raw_line``."""
+    """Every line in the folder, rolled files included, as ``file_name`` and ``raw_line``."""
     lines = spark.read.text(folder, recursiveFileLookup=True)
     return lines.select(_file_name(), F.col("value").alias("raw_line"))
 
@@ -60,8 +60,8 @@ def follow_folder(
     spark: SparkSession,
     folder: str,
     schema: str,
-    file_format: str = "parquet",
     max_bytes: int | None = MAX_BATCH_BYTES,
+    file_format: str = "parquet",
     **options: str,
 ) -> DataFrame:
     """A stream of a folder's files, oldest first, in batches of at most ``max_bytes``."""
@@ -75,7 +75,7 @@ def stream_log(
     spark: SparkSession, folder: str, max_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The log's lines as a stream, from its beginning."""
-    lines = follow_folder(spark, folder, "value string", "text", max_bytes)
+    lines = follow_folder(spark, folder, "value string", max_bytes, "text")
     return lines.select(_file_name(), F.col("value").alias("raw_line"))
 
 
@@ -89,8 +89,8 @@ def stream_jsonl(
 def stream_log_chunks(
     spark: SparkSession, folder: str, max_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The log as a stream with one chunk for each of its bounded files, so lines can be numbered."""
-    files = follow_folder(spark, folder, "value string", "text", max_bytes, wholetext="true")
+    """The log as a stream with one chunk for each of its files, so that lines can be numbered."""
+    files = follow_folder(spark, folder, "value string", max_bytes, "text", wholetext="true")
     return files.select(
         F.xxhash64("_metadata.file_path").alias("chunk_id"),
         _file_name(),
@@ -118,7 +118,8 @@ def write_jsonl(
         F.when(F.octet_length("line") < MAX_LINE_BYTES, F.col("line")).otherwise(too_long)
     )
     draft = log.new_draft()
-    lines.toDF("value").write.option("maxRecordsPerFile", max_bytes // MAX_LINE_BYTES).text(log / draft)
+    writer = lines.toDF("value").write.option("maxRecordsPerFile", max_bytes // MAX_LINE_BYTES)
+    writer.text(log / draft)
     log.publish(draft, name)
 
 

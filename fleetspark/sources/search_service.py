@@ -61,7 +61,10 @@ class Poster:
 
     def __init__(self, service: SearchService):
         credentials = base64.b64encode(f"{service.user}:{service.password}".encode()).decode()
-        self._headers = {"Authorization": f"Basic {credentials}", "Content-Type": "application/json"}
+        self._headers = {
+            "Authorization": f"Basic {credentials}",
+            "Content-Type": "application/json",
+        }
         self._path = urlsplit(service.url).path.rstrip("/")
         self._service = service
         self._connection: HTTPConnection | None = None
@@ -74,7 +77,7 @@ class Poster:
         for attempt in range(1, self._service.attempts + 1):
             if attempt > 1:
                 time.sleep(self._service.backoff_seconds * 2 ** (attempt - 2))
-            status, answer = self._request(document_id, body)
+            status, answer = self._request(f"{self._path}/{document_id}", body)
             if status is not None and status < 500 and status not in RETRY_STATUSES:
                 self._failures_in_a_row = 0
                 delivered = 200 <= status < 300
@@ -88,10 +91,10 @@ class Poster:
             self._connection.close()
         self._connection = None
 
-    def _request(self, document_id: str, body: str) -> tuple[int | None, str]:
+    def _request(self, path: str, body: str) -> tuple[int | None, str]:
         try:
             self._connection = self._connection or self._service.connect(self._service)
-            self._connection.request("POST", f"{self._path}/{document_id}", body.encode(), self._headers)
+            self._connection.request("POST", path, body.encode(), self._headers)
             response = self._connection.getresponse()
             answer = response.read().decode(errors="replace")
         except (OSError, HTTPException) as error:
@@ -116,4 +119,5 @@ def post_documents(documents: DataFrame, service: SearchService) -> DataFrame:
                 yield batch.join(pd.DataFrame(results, batch.index, Result._fields))
 
     schema = StructType([*documents.schema, *StructType.fromDDL(RESULT_SCHEMA)])
-    return documents.repartition(service.connections, "document_id").mapInPandas(post_batches, schema)
+    spread = documents.repartition(service.connections, "document_id")
+    return spread.mapInPandas(post_batches, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark import schemas
 from fleetspark.operators.filters import on_days
+from fleetspark.sources.files import Folder
 from fleetspark.sources.tables import Table, TableSpec
 
 TELEMETRY = TableSpec(
@@ -52,9 +53,15 @@ class Store:
         """Open a table as it is now. One that was never written reads as empty."""
         return Table(self.spark, f"{self.path}/{spec.name}", spec)
 
+    def tables(self) -> list[Table]:
+        """All tables that have been written."""
+        folder = Folder(self.spark, self.path)
+        names = (name for name in sorted(folder.names(".")) if folder.count(f"{name}/listings"))
+        return [Table(self.spark, folder / name) for name in names]
+
     def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
-        """One of the fleet's tables by name, whole or for some UTC days."""
-        return self.table(FLEET_TABLES[name]).read(days)
+        """A table by name, whole or for some UTC days."""
+        return Table(self.spark, f"{self.path}/{name}", FLEET_TABLES.get(name)).read(days)
 
     def create_tables(self) -> None:
         """Create those of the fleet's tables that are absent."""
@@ -62,9 +69,9 @@ class Store:
             self.table(spec).create()
 
     def register_views(self) -> None:
-        """Make the fleet's tables, as they are now, available to ``spark.sql`` by name."""
-        for name in FLEET_TABLES:
-            self.read(name).createOrReplaceTempView(name)
+        """Make all tables, as they are now, available to ``spark.sql`` by name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(table.spec.name)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ instead of undoing the other's work.
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -44,9 +44,9 @@ class TableSpec:
 
     name: str
     schema: str
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = ()
     day: str | None = None
-    sort: tuple[str, ...] = ()
+    sort: Sequence[str] = ()
 
     def date(self) -> Column:
         """The UTC date under which a row is kept."""
@@ -66,16 +66,22 @@ class Batch(NamedTuple):
 class Table:
     """A table as it was when opened, plus the changes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
+        """Open a table. Without ``spec`` it must exist, and is taken as it was declared."""
         self.spark = spark
-        self.spec = spec
         self._folder = Folder(spark, path)
         self.version = self._folder.count("listings")
-        self._listing = {"columns": column_types(spec.schema), "days": {}, "batches": {}}
         if self.version:
             self._listing = json.loads(self._folder.read_text(f"listings/{self.version}.json"))
-        if self._listing["columns"] != column_types(spec.schema):
-            raise ValueError(f"{path} holds other columns than those declared for {spec.name}")
+        elif spec:
+            self._listing = {"spec": asdict(spec), "days": {}, "batches": {}}
+        else:
+            raise FileNotFoundError(f"there is no table at {path}")
+        declared = TableSpec(**self._listing["spec"])
+        self.spec = spec or declared
+        same_columns = column_types(self.spec.schema) == column_types(declared.schema)
+        if not same_columns or self.spec.day != declared.day:
+            raise ValueError(f"{path} was created with other columns or another layout")
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -96,14 +102,13 @@ class Table:
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days. Files of other days are not even listed."""
-        stored = self._listing["days"]
-        wanted = stored if days is None else set(map(str, days))
-        paths = [self._folder / name for day in wanted for name in stored.get(day, [])]
-        if paths:
-            reader = self.spark.read.schema(self.spec.schema)
-            return reader.parquet(*paths, recursiveFileLookup=True)
-        nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self._listing["columns"].items())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self._scan(self._folders(days))
+
+    def appended_since(self, earlier: "Table") -> DataFrame:
+        """The rows that appends have added since an earlier state of this table."""
+        if not earlier._folders() <= self._folders():
+            raise ValueError(f"rows of {self.spec.name} have been replaced in the meantime")
+        return self._scan(self._folders() - earlier._folders())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that the table has already."""
@@ -160,10 +165,22 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced days and failed writes, for a retention policy to clear."""
-        used = {name for names in self._listing["days"].values() for name in names}
+        used = self._folders()
         writes = (self._day_folders(f"data/{write}") for write in self._folder.names("data"))
         return sorted(self._folder / name for days in writes for name in set(days.values()) - used)
 
+    def _folders(self, days: Iterable[Day] | None = None) -> set[str]:
+        stored = self._listing["days"]
+        wanted = stored if days is None else map(str, days)
+        return {name for day in wanted for name in stored.get(day, [])}
+
+    def _scan(self, folders: set[str]) -> DataFrame:
+        if not folders:
+            nulls = (f"NULL AS `{name}`" for name in column_types(self.spec.schema))
+            return conform(self.spark.range(0).selectExpr(*nulls).limit(0), self.spec.schema)
+        paths = (self._folder / name for name in sorted(folders))
+        return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _day(self) -> Column:
         return F.coalesce(self.spec.date().cast("string"), F.lit(UNDATED)).alias("day")
 

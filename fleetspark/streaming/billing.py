@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.functions.aggregates import ridden_km
 from fleetspark.functions.billing import fare
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.summaries import TRIP
 from fleetspark.session import materialize
 from fleetspark.sources.store import Store
@@ -41,21 +42,16 @@ def stream_trip_billing(telemetry: DataFrame, store: Store, run: Run) -> Streami
 
     def write(changed: DataFrame, _: Batch) -> None:
         table, changed = store.table(TRIP_BILLING), materialize(changed)
-        vehicles = changed.where("trip_id IS NULL").selectExpr("scooter_id", "ended_at AS last_seen")
         trips = changed.where("trip_id IS NOT NULL")
+        seen = changed.where("trip_id IS NULL").selectExpr("scooter_id", "ended_at AS last_seen")
         under_way = table.read([UNDATED]).join(trips, list(TRIP), "left_anti")
-        completed = F.expr("last_seen > ended_at")
-        billed = (
-            under_way.select(*trips.columns)
-            .unionByName(trips)
-            .join(vehicles, "scooter_id")
-            .withColumns(
-                {
-                    "revenue_tl": fare("distance_km"),
-                    "completed": completed,
-                    "completed_at": F.when(completed, F.col("ended_at")),
-                }
-            )
+        due = under_way.select(*trips.columns).unionByName(trips)
+        billed = join_lookup(due, seen, ["scooter_id"]).withColumns(
+            {
+                "revenue_tl": fare("distance_km"),
+                "completed": F.expr("last_seen > ended_at"),
+                "completed_at": F.expr("if(last_seen > ended_at, ended_at, NULL)"),
+            }
         )
         table.upsert(billed, within=table.days(since=first_day(trips, "started_at")))
 

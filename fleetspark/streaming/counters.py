@@ -66,7 +66,7 @@ def stream_alert_histogram(
     interval_seconds: int = 30,
     watermark: str | None = None,
 ) -> StreamingQuery:
-    """Keep the alerts per time bucket current. A ``watermark`` bounds state but drops late alerts."""
+    """Keep the alerts per time bucket current. A ``watermark`` bounds state but drops late ones."""
     counts = alert_histogram(_give_up_after(alerts, "timestamp", watermark), interval_seconds)
     return run.upsert(counts, store, ALERT_HISTOGRAM)
 
@@ -101,7 +101,7 @@ def stream_anomaly_mix(
 def stream_anomaly_rate(
     telemetry: DataFrame, store: Store, run: Run, watermark: str = "2 hours"
 ) -> StreamingQuery:
-    """Keep the hourly anomaly share current. Hours behind the watermark are closed and forgotten."""
+    """Keep the hourly anomaly share current. Hours behind the watermark are closed for good."""
     hours = (
         telemetry.withWatermark("ts", watermark)
         .groupBy(F.window("ts", "1 hour"))
@@ -129,10 +129,14 @@ def stream_hotspots(
     readings = ride_cells(_give_up_after(telemetry, "ts", watermark))
     readings = readings.withColumn("window", F.window("ts", "1 hour"))
     first_sightings = readings.select(*cell_hour, "trip_id").dropDuplicates()
+    speeds = readings.select(*cell_hour, "speed_kmh")
     cells = (
-        first_sightings.unionByName(readings.select(*cell_hour, "speed_kmh"), allowMissingColumns=True)
+        first_sightings.unionByName(speeds, allowMissingColumns=True)
         .groupBy(*cell_hour)
-        .agg(F.count("trip_id").alias("ride_count"), speed_to_km(F.sum("speed_kmh")).alias("total_km"))
+        .agg(
+            F.count("trip_id").alias("ride_count"),
+            speed_to_km(F.sum("speed_kmh")).alias("total_km"),
+        )
         .select(F.col("window.start").alias("hour_start"), *centre_of(), "ride_count", "total_km")
     )
     return run.upsert(cells, store, HOURLY_HOTSPOTS)

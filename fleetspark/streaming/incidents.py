@@ -18,6 +18,7 @@ from fleetspark.analytics.incidents import (
     episode_documents,
 )
 from fleetspark.functions.times import MICROS, bucket_start, micros_between
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.routing import route_alerts
 from fleetspark.operators.runs import label_runs
 from fleetspark.session import materialize
@@ -79,7 +80,7 @@ def stream_alert_episodes(alerts: DataFrame, store: Store, run: Run) -> Streamin
         starts = old.select(*key, F.col("first_at").alias("since")).unionByName(touched)
         reopened = materialize(starts.groupBy(*key).agg(F.min("since").alias("since")))
         history = documents.read(documents.days(since=first_day(reopened, "since")))
-        affected = history.join(reopened, key).where("timestamp >= since")
+        affected = join_lookup(history, reopened, key).where("timestamp >= since")
         episodes.exchange(old, alert_episodes(affected))
 
     return run.start(episode_documents(alerts), write, "append")
@@ -162,7 +163,9 @@ def stream_silent_vehicles(telemetry: DataFrame, store: Store, run: Run) -> Stre
 
         clock = runs.read([UNDATED]).agg(F.max("last_at")).scalar()
         quiet = micros_between("last_at", F.coalesce("resumed_at", clock))
-        due = runs.read(runs.days(since)).where(F.isnotnull("trip_id") & (quiet > SILENCE_SECONDS * MICROS))
-        silences.exchange(silences.read(silences.days(since)), due.withColumnRenamed("last_at", "silent_from"))
+        is_silent = F.isnotnull("trip_id") & (quiet > SILENCE_SECONDS * MICROS)
+        due = runs.read(runs.days(since)).where(is_silent)
+        listed = silences.read(silences.days(since))
+        silences.exchange(listed, due.withColumnRenamed("last_at", "silent_from"))
 
     return run.start(readings, write, "append")

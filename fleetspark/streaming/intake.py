@@ -3,19 +3,20 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark import schemas
 from fleetspark.functions.text import is_present
-from fleetspark.functions.wire import json_string
 from fleetspark.operators import decoding, routing
 from fleetspark.operators.merge import first_per_key
-from fleetspark.operators.validation import validate_rows
+from fleetspark.operators.shaping import to_telemetry_rows
+from fleetspark.operators.validation import accepted, validate_rows
+from fleetspark.plans.alerts import alert_documents, write_alerts
 from fleetspark.plans.ingest import check_log_records, dual_write, store_log_records
 from fleetspark.session import materialize, run_together
-from fleetspark.sources.jsonl import MAX_BATCH_BYTES, follow_folder, stream_log_chunks
+from fleetspark.sources import jsonl
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import Batch, TableSpec
 from fleetspark.streaming.runtime import Run
@@ -49,15 +50,33 @@ ALERTS_WITHOUT_ID = TableSpec(
 )
 
 
-def stream_ingest(readings: DataFrame, store: Store, run: Run, log_folder: str) -> StreamingQuery:
+def numbered_lines(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The log's lines as a stream, each with its file's name and its number in that file."""
+    return decoding.split_lines(jsonl.stream_log_chunks(spark, log_folder))
+
+
+def logged_telemetry(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The log's valid readings as a stream of table rows. A line that it repeats comes again."""
+    valid = accepted(check_log_records(jsonl.stream_jsonl(spark, log_folder)))
+    return to_telemetry_rows(valid)
+
+
+def logged_alerts(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The log's alerts as a stream of search documents."""
+    return alert_documents(jsonl.stream_log(spark, log_folder))
+
+
+def stream_ingest(
+    readings: DataFrame, store: Store, run: Run, log_folder: str, lookback_days: int | None = None
+) -> StreamingQuery:
     """Write arriving device readings to both the log and the telemetry table.
 
     The table itself tells which ids are known, so a copy is ignored however late it comes and the
-    job keeps no state.
+    job keeps no state. See ``dual_write`` for ``lookback_days``.
     """
 
     def write(checked: DataFrame, batch: Batch) -> None:
-        dual_write(checked, store, log_folder, batch)
+        dual_write(checked, store, log_folder, batch, lookback_days=lookback_days)
 
     return run.start(validate_rows(readings), write, "append")
 
@@ -67,29 +86,33 @@ def stream_alerts(
     store: Store,
     run: Run,
     polled: bool = False,
-    max_bytes: int = MAX_BATCH_BYTES,
+    index: bool = True,
+    max_bytes: int = jsonl.MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Follow the log and forward each line that carries an anomaly, unchanged, to the alert store.
 
     The folder holds JSON Lines files or, if ``polled``, Parquet files of chunks as a collector has
-    read them from a growing log. Lines that are no JSON object go to quarantine.
+    read them from a growing log. Lines that are no JSON object go to quarantine. With ``index`` the
+    alerts are also added, as typed documents, to the table that the dashboard reads.
     """
     if polled:
-        chunks = follow_folder(store.spark, log_folder, schemas.LOG_CHUNKS, max_bytes=max_bytes)
+        chunks = jsonl.follow_folder(store.spark, log_folder, schemas.LOG_CHUNKS, max_bytes)
     else:
-        chunks = stream_log_chunks(store.spark, log_folder, max_bytes)
+        chunks = jsonl.stream_log_chunks(store.spark, log_folder, max_bytes)
 
     lines = decoding.extract_json_fields(decoding.parse_lines(decoding.split_lines(chunks)))
-    notable = lines.where(~F.col("is_object") | is_present("anomaly_type")).drop("fields")
+    notable = lines.where(~F.col("is_object") | is_present("anomaly_type")).drop("record")
 
     def write(rows: DataFrame, batch: Batch) -> None:
         rows = materialize(rows)
-        alerts = routing.route_alerts(rows).withColumnRenamed("raw_line", "body")
+        alerts = routing.route_alerts(rows).withColumn("body", F.col("raw_line"))
         run_together(
             store.spark,
             lambda: store.table(ROUTED_ALERTS).append(alerts, batch),
             lambda: store.table(UNREADABLE_LINES).append(rows.where("NOT is_object"), batch),
         )
+        if index:
+            write_alerts(alerts, store, batch)
 
     return run.start(notable, write, "append")
 
@@ -134,12 +157,11 @@ def _warn_of_lacking_columns(records: DataFrame) -> None:
 
 def stream_unique_alerts(lines: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the first alert line of each event id, from lines that come by file name and number."""
-    fields = F.col("fields")
-    records = decoding.parse_lines(lines).select(
-        F.lower(json_string(fields["event_id"])).alias("event_id"),
+    records = decoding.parse_lines(decoding.possible_alerts(lines)).select(
+        F.lower(decoding.string_field("event_id")).alias("event_id"),
         "file_name",
         "line_no",
-        json_string(fields["anomaly_type"]).alias("anomaly_type"),
+        decoding.string_field("anomaly_type").alias("anomaly_type"),
         F.col("raw_line").alias("body"),
     )
 

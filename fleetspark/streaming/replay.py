@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.functions.basic import ColumnOrName
+from fleetspark.functions.basic import ColumnOrName, sort_key
+from fleetspark.operators.ranges import number_ranges, sample_positions
 from fleetspark.session import scratch_folder
 from fleetspark.sources.files import Folder
 from fleetspark.sources.jsonl import follow_folder, line_text, stream_log
 
 DELIVERIES = 3
+SAMPLES_PER_DELIVERY = 100
+# Small row groups let many tasks share one delivered file.
+ROW_GROUP_BYTES = 8 * 2**20
 
 
 class Feed:
@@ -34,11 +38,14 @@ class Feed:
         self.inbox = self._folder / "inbox"
         self._folder.make("inbox")
 
-        files_each = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // deliveries, 1)
-        ordered = rows.repartitionByRange(deliveries * files_each, *order)
-        delivery = F.floor(F.spark_partition_id() / files_each).alias("delivery")
-        ordered.select(line_text() if as_text else "*", delivery).write.save(
-            self._folder / "waiting", "text" if as_text else "parquet", partitionBy="delivery"
+        placed = rows.withColumn("_position", sort_key(order))
+        sample = sample_positions(placed, deliveries * SAMPLES_PER_DELIVERY)
+        stride = len(sample) // deliveries + 1
+        numbered = number_ranges(placed, sample[stride::stride], "delivery", F.lit(True))
+        content = [line_text()] if as_text else rows.columns
+        writer = numbered.select(*content, "delivery").write.partitionBy("delivery")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).save(
+            self._folder / "waiting", "text" if as_text else "parquet"
         )
 
     def deliver(self, number: int) -> None:

@@ -58,7 +58,8 @@ def douglas_peucker(line: list[Point], tolerance: float) -> list[Point]:
     if max(distances) <= tolerance:
         return line[:1] + line[1:][-1:]
     split = distances.index(max(distances))
-    return douglas_peucker(line[: split + 1], tolerance)[:-1] + douglas_peucker(line[split:], tolerance)
+    first_half = douglas_peucker(line[: split + 1], tolerance)
+    return first_half[:-1] + douglas_peucker(line[split:], tolerance)
 
 
 def area_under_curve(rows: list[dict], score: str, outcome: str) -> float:

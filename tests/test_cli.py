@@ -3,8 +3,7 @@
 import pytest
 
 from fleetspark import cli
-from fleetspark.plans import reports
-from fleetspark.streaming import counters
+from fleetspark.plans import exports, reports
 from tests.compare import tuples
 from tests.rows import reading, telemetry, uuid, write_extract
 
@@ -37,10 +36,20 @@ def test_a_day_in_the_life_of_a_store(call, store, tmp_path, capsys):
     assert "routing_gap" in shown and uuid(2) in shown
 
 
-def test_a_live_table_is_kept_from_a_folder(call, store, tmp_path):
-    telemetry(store.spark, [reading(1), reading(2)]).write.parquet(str(tmp_path / "in"))
-    call(f"stream-table --name vehicle-state --source {tmp_path}/in --checkpoint {tmp_path}/at")
-    assert tuples(store.table(counters.VEHICLE_STATE).read().select("readings")) == [(2,)]
+@pytest.mark.parametrize(
+    ("command", "table", "column", "expected"),
+    [
+        ("stream-alerts", "alerts", "event_id", uuid(2)),
+        ("stream-table --name unique-alerts", "unique_alerts", "line_no", 2),
+        ("stream-table --name vehicle-state", "vehicle_state", "readings", 2),
+        ("stream-table --name alert-histogram", "alert_histogram", "alerts", 1),
+    ],
+)
+def test_live_tables_follow_the_log(call, store, tmp_path, command, table, column, expected):
+    readings = telemetry(store.spark, [reading(1), reading(2, anomaly_type="topple")])
+    exports.export_jsonl(readings.coalesce(1), str(tmp_path / "log"))
+    call(f"{command} --log {tmp_path}/log --checkpoint {tmp_path}/position")
+    assert tuples(store.read(table).select(column)) == [(expected,)]
 
 
 def test_a_query_is_run_by_name(spark, extracts, tmp_path):

@@ -115,7 +115,8 @@ def test_failed_posts_wait_for_the_next_run(spark, store):
         results = alerts.deliver_alerts(frame(spark, "raw_line string", zip(lines)), store, target)
         return tuples(results.select("anomaly_type", "delivered", "http_status"))
 
-    lines = [json.dumps({"anomaly_type": kind}) for kind in ("topple", "topple", "tamper", " ", None)]
+    kinds = ("topple", "topple", "tamper", " ", None)
+    lines = [json.dumps({"anomaly_type": kind}) for kind in kinds]
     assert deliver(lines, None) == [("tamper", False, None), ("topple", False, None)]
     assert deliver(lines, refusing(b"tamper")) == [("tamper", False, 503), ("topple", True, 201)]
     assert deliver([], refusing(b"nothing")) == [("tamper", True, 201)]

@@ -22,8 +22,10 @@ from tests.rows import at, frame, reading
 def test_grid_ties_and_their_neighbours_snap_by_decimal_value(spark, size):
     cells = int(180 / float(size))
     ties = [float((n + Decimal("0.5")) * Decimal(size)) for n in range(-cells, cells, cells // 700)]
-    values = [*ties, *(math.nextafter(tie, way) for tie in ties for way in (-200, 200)), 0.0, 29.0175]
-    snapped = frame(spark, "x double", zip(values)).select("x", functions.snap_to_grid("x", float(size)))
+    beside = [math.nextafter(tie, way) for tie in ties for way in (-200, 200)]
+    values = [*ties, *beside, 0.0, 29.0175]
+    coordinates = frame(spark, "x double", zip(values))
+    snapped = coordinates.select("x", functions.snap_to_grid("x", float(size)))
     assert dict(tuples(snapped)) == {value: snap(value, size) for value in values}
 
 
@@ -54,7 +56,8 @@ def test_ratios_are_rounded_once(spark, total, count, mean):
 
 def test_distance_from_speed_follows_the_sampling_interval(spark):
     speeds = F.lit(Decimal("1.80"))
-    row = spark.range(1).select(*(functions.speed_to_km(speeds, seconds) for seconds in (1, 0.9999, 30)))
+    distances = (functions.speed_to_km(speeds, seconds) for seconds in (1, 0.9999, 30))
+    row = spark.range(1).select(*distances)
     assert tuple(row.first()) == (Decimal("0.001"), Decimal("0.000"), Decimal("0.015"))
 
 
@@ -79,12 +82,13 @@ def test_the_report_day_is_the_utc_day_before():
 
 def test_map_tiles(spark):
     points = frame(spark, "lat double, lon double", [(41.06, 29.0), (0.0, 0.0), (85.05, -180.0)])
-    assert tuples(points.select(*functions.map_tile("lat", "lon", 12))) == [(0, 0), (2048, 2048), (2377, 1534)]
+    tiles = points.select(*functions.map_tile("lat", "lon", 12))
+    assert tuples(tiles) == [(0, 0), (2048, 2048), (2377, 1534)]
 
 
 def test_great_circle_distances(spark):
     def km(*ends):
-        start, end = (F.expr(f"struct(double({lat}) AS lat, double({lon}) AS lon)") for lat, lon in ends)
+        start, end = (F.expr(f"struct(double({y}) AS lat, double({x}) AS lon)") for y, x in ends)
         return spark.range(1).select(great_circle_km(start, end)).first()[0]
 
     assert km((41.05, 29), (41.05, 29)) == 0

@@ -31,7 +31,8 @@ def test_a_long_winding_chain_is_one_area(spark):
 def test_scattered_areas_equal_a_flood_fill(spark, reach_squared, density):
     dice = random.Random(2)
     cells = {(y, x) for y in range(-40, 40) for x in range(-40, 40) if dice.random() < density}
-    steps = [(dy, dx) for dy in range(-4, 5) for dx in range(-4, 5) if dy**2 + dx**2 <= reach_squared]
+    offsets = range(-4, 5)
+    steps = [(dy, dx) for dy in offsets for dx in offsets if dy**2 + dx**2 <= reach_squared]
     roots = {}
     for root in sorted(cells):
         waiting = [root]
@@ -69,7 +70,8 @@ def test_dropoffs_within_a_metre_still_get_all_their_hubs(spark):
     ends = [reading(n, trip_id=uuid(n), lat=41.05 + n % 11 * 1e-7) for n in range(60)]
     placed = hubs.parking_hubs(telemetry(spark, ends))
     assert sorted(row["hub_no"] for row in records(placed)) == list(range(1, 9))
-    assert tuples(placed) == tuples(hubs.parking_hubs(telemetry(spark, reversed(ends)).repartition(3)))
+    reordered = telemetry(spark, reversed(ends)).repartition(3)
+    assert tuples(placed) == tuples(hubs.parking_hubs(reordered))
 
 
 @settings(deadline=None, database=None)

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetspark import schemas
@@ -22,7 +21,8 @@ def test_only_exactly_one_object_is_a_record(spark):
     objects = ["{}", ' \t{"a": 1}\r', '{"a": "}{"}', '{"a": [{"b": 1e400}]}']
     others = ["{}{}", "{},{}", "{} x", "{}]", "{},0]", "[{}]", "17", '"{}"', "null", '{"a": 1,}']
     others += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}", "\f{}", "{"]
-    found = parsed(spark, [*objects, *others, "", " \v"]).selectExpr("raw_line", "fields IS NOT NULL")
+    lines = parsed(spark, [*objects, *others, "", " \v"])
+    found = lines.selectExpr("raw_line", "record IS NOT NULL")
     assert dict(tuples(found)) == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 
 
@@ -42,14 +42,14 @@ def test_routing_fields_are_extracted_as_text(spark):
 def test_nothing_is_coerced_when_decoding(spark):
     expected = {
         '{"lat": "41.05", "gps_valid": 1}': {"lat": "wrong_kind", "gps_valid": "wrong_kind"},
-        '{"location": {"lon": true}}': {"location": "wrong_kind"},
+        '{"location": {"lon": true}}': {"location.lon": "wrong_kind"},
         '{"timestamp": "2025-02-29T00:00:00Z"}': {"timestamp": "not_a_time"},
         '{"timestamp": "2025-10-05 12:00:00Z"}': {"timestamp": "not_a_time"},
         "modem down": {"raw_line": "not_a_json_object"},
         '{"lat": 41, "firmware": [], "trip_id": null}': {},
     }
-    rows = records(decoding.decode_readings(parsed(spark, expected)).drop("fields"))
-    assert {row["raw_line"]: dict(row["violations"]) for row in rows} == expected
+    rows = records(decoding.decode_readings(parsed(spark, expected)).drop("record"))
+    assert {row["raw_line"]: dict(row["violations"] or {}) for row in rows} == expected
     assert [row["lat"] for row in rows if row["lat"] is not None] == [41.0]
 
 
@@ -73,13 +73,14 @@ def test_rolled_files_are_read_with_their_names(spark, tmp_path):
 
 
 def test_a_byte_order_mark_survives_restoring(spark, tmp_path):
-    jsonl.restore_log(frame(spark, schemas.LOG_LINES, [("a", 1, "\ufeff{}")]), str(tmp_path / "log"))
-    assert tuples(jsonl.read_jsonl(spark, str(tmp_path / "log")).select("raw_line")) == [("\ufeff{}",)]
+    log = str(tmp_path / "log")
+    jsonl.restore_log(frame(spark, schemas.LOG_LINES, [("a", 1, "﻿{}")]), log)
+    assert tuples(jsonl.read_jsonl(spark, log).select("raw_line")) == [("﻿{}",)]
 
 
 def test_exported_files_are_bounded_and_can_be_followed(spark, tmp_path):
     longest = {"scooter_id": "\x01" * 16, "fault_code": "\x01" * 32, "anomaly_type": "\x01" * 32}
-    longest |= {"lat": -1.2345678901234567e-100, "lon": -1.2345678901234567e-100, "trip_id": "f" * 36}
+    longest |= dict.fromkeys(("lat", "lon"), -1.2345678901234567e-100) | {"trip_id": "f" * 36}
     stored = telemetry(spark, [reading(number, **longest) for number in range(40)]).coalesce(1)
     log = tmp_path / "log"
     export_jsonl(stored, str(log), max_bytes=8 * 1024)
@@ -99,7 +100,8 @@ def test_a_record_takes_every_route_whose_rule_it_meets(spark):
     rows = [("a", "topple", None), ("b", " ", "ERR_1"), ("c", None, "")]
     table = frame(spark, "event_id string, anomaly_type string, fault_code string", rows)
     rules = routing.fault_rules() | {"workshop": F.col("fault_code").startswith("ERR")}
-    routed = routing.tag_records(routing.route_by_rules(table, rules), {"urgent": "yes"}, "workshop")
+    routed = routing.route_by_rules(table, rules)
+    routed = routing.tag_records(routed, {"urgent": "yes"}, "workshop")
     assert tuples(routed.select("event_id", "route", "urgent")) == [
         ("a", "alerts", None),
         ("b", "alerts", None),

@@ -26,13 +26,16 @@ def quality(store):
 
 
 def test_fault_probabilities_ignore_the_day_itself(fleet, store):
-    all_faulty = fleet.withColumn("anomaly_type", F.expr(f"if({HELD_OUT}, 'motor_fault', anomaly_type)"))
+    faults_from_then_on = F.expr(f"if({HELD_OUT}, 'motor_fault', anomaly_type)")
+    all_faulty = fleet.withColumn("anomaly_type", faults_from_then_on)
     changed = training.train_fault_model(all_faulty, store, CUTOFF, 1)
     original = training.train_fault_model(fleet, store, CUTOFF, 1)
     assert_same_rows(changed.drop("had_fault"), original.drop("had_fault"), tolerance=0)
 
-    assert quality(store)["auc"] == pytest.approx(area_under_curve(records(original), "probability", "had_fault"))
-    rescored = motor_faults.predict(motor_faults.examples(fleet, CUTOFF, CUTOFF), training.saved_fault_weights(store))
+    area = area_under_curve(records(original), "probability", "had_fault")
+    assert quality(store)["auc"] == pytest.approx(area)
+    examples = motor_faults.examples(fleet, CUTOFF, CUTOFF)
+    rescored = motor_faults.predict(examples, training.saved_fault_weights(store))
     assert_same_rows(rescored, original)
 
 
@@ -56,8 +59,9 @@ def test_a_weekly_pattern_is_learned(spark, store):
         for day in range(3, 31)
         for n in range(10)
     ]
-    forecasts = records(training.forecast_demand(telemetry(spark, rides), store, date(2025, 9, 28), 3))
-    assert all(row["predicted_rides"] == pytest.approx(row["actual_rides"], abs=0.01) for row in forecasts)
+    forecasts = training.forecast_demand(telemetry(spark, rides), store, date(2025, 9, 28), 3)
+    predicted, actual = zip(*tuples(forecasts.select("predicted_rides", "actual_rides")))
+    assert predicted == pytest.approx(actual, abs=0.01)
 
 
 def test_drain_predictions_ignore_the_charge_of_held_out_trips(fleet, store):
@@ -88,4 +92,5 @@ def test_an_unflagged_leaking_battery_stands_out(spark, store):
         for step in range(10)
     ]
     unusual = training.score_vehicles(telemetry(spark, readings), store).where("is_unusual")
-    assert tuples(unusual.select("scooter_id", "odd_trait", "flagged_anomalies")) == [("SC7", "drain_pct_per_km", 0)]
+    found = unusual.select("scooter_id", "odd_trait", "flagged_anomalies")
+    assert tuples(found) == [("SC7", "drain_pct_per_km", 0)]

@@ -50,7 +50,8 @@ def test_scans_equal_plain_windows(table, keys):
     )
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     window = f"OVER ({partition} ORDER BY t, id)"
-    plain = ("lag(v) IGNORE NULLS", "lead(v) IGNORE NULLS", "sum(v)", "min(v)", "max(v)", "count(*)")
+    plain = ["lag(v) IGNORE NULLS", "lead(v) IGNORE NULLS"]
+    plain += ["sum(v)", "min(v)", "max(v)", "count(*)"]
     expected = table.selectExpr(
         "*",
         *(f"{function} {window} AS {name}" for name, function in zip("abcdef", plain)),
@@ -68,7 +69,10 @@ def test_a_hot_key_is_split_even_if_all_its_times_tie(spark):
 def test_middle_values_are_exact(table, rows):
     timed = grouped((row for row in rows if row["t"] is not None), lambda row: row["k"])
     times = {key: [row["t"] for row in group] for key, group in timed.items()}
-    expected = [(k, statistics.median_low(t), statistics.median_high(t), len(t)) for k, t in times.items()]
+    expected = [
+        (key, statistics.median_low(values), statistics.median_high(values), len(values))
+        for key, values in times.items()
+    ]
     assert_same_rows(middle_values(table, ["k"], "t"), expected)
 
 
@@ -79,5 +83,6 @@ def test_as_of_takes_the_latest_fact_at_or_before_each_probe(spark, table, rows)
         (key, time, max((f for f in facts if f[0] == key and f[1] <= time), default=[None])[-1])
         for key, time in probes
     ]
-    found = as_of(frame(spark, "k string, t int", probes), table.where("t IS NOT NULL"), ["k"], "t", "id")
+    timed = table.where("t IS NOT NULL")
+    found = as_of(frame(spark, "k string, t int", probes), timed, ["k"], "t", "id")
     assert_same_rows(found, expected)

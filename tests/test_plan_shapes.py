@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from fleetspark import session
-from fleetspark.operators import filters, merge, summaries
+from fleetspark.operators import filters, joins, merge, summaries
 from fleetspark.queries import billing, dashboard, places, quality, storage, vehicles
 from fleetspark.sources.store import Extract
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -28,7 +29,8 @@ def fleet(spark, extracts):
 
 def test_a_days_trips_read_only_that_day_and_four_columns(fleet, explain):
     plan = explain(summaries.trip_summaries(fleet, date(2025, 10, 5)))
-    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan and "IsNotNull(trip_id)" in plan
+    for pushed in ("GreaterThanOrEqual(ts", "LessThan(ts", "IsNotNull(trip_id)"):
+        assert pushed in plan
     columns = re.findall(r"(\w+):\w", re.search(r"ReadSchema: (.*)", plan)[1])
     assert columns == ["scooter_id", "ts", "odometer_km", "trip_id"]
 
@@ -77,10 +79,20 @@ def test_keys_are_broadcast_only_below_the_measured_limit(fleet, monkeypatch, ca
         return "strategy=broadcast" in capsys.readouterr().out
 
     assert is_hinted()
-    monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", 100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert not is_hinted()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, explain, how):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 1, nullif(id % 50, 7)) AS key", "id")
+    lookup = spark.range(40).selectExpr("id AS key", "-id AS value")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    joined = joins.join_lookup(rows, lookup, ["key"], how)
+    assert re.search(r"keys \[2\]: \[key#\w+, _salt", explain(joined))
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert session.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -16,7 +16,8 @@ from tests.rows import NOON, after, at, frame, log_line, reading, telemetry, uui
 
 def test_a_second_bootstrap_adds_and_loses_nothing(spark, store, tmp_path):
     documents = [reading(1), reading(1), reading(2, ts=None)]
-    extract = Extract(spark, write_extract(tmp_path / "in", telemetry=[reading(1)], alerts=documents))
+    folder = write_extract(tmp_path / "in", telemetry=[reading(1)], alerts=documents)
+    extract = Extract(spark, folder)
     with dying_at("/alerts/"):
         storage.bootstrap(store, extract)
     for _ in range(2):
@@ -47,15 +48,25 @@ def test_ingest_stores_logs_and_rejects_each_row_once(spark, store, tmp_path, fa
     assert tuples(stored) == [(uuid(0), "10.00", NOON), (uuid(0xA), "2.68", at("2025-10-06"))]
     logged = read_jsonl(spark, job[2]).select("timestamp", "location.lat")
     assert_same_rows(logged, [(after(1), 41.05), (after(2), 41.05), (after(3), None)])
-    rejected = store.table(ingest.REJECTED_READINGS).read().select("battery_pct", "violations").collect()
+    rejected = store.read("rejected_readings").select("battery_pct", "violations").collect()
     assert rejected == [(1000.0, {"scooter_id": "missing", "battery_pct": "out_of_range"})]
 
 
+def test_a_bounded_lookback_searches_recent_days_and_a_readings_own(spark, store, tmp_path):
+    days = ["2025-01-01", "2025-10-04", "2025-02-01"]
+    stored = [reading(number, ts=at(day)) for number, day in enumerate(days, 1)]
+    store.table(TELEMETRY).append(telemetry(spark, stored))
+    extract = write_extract(tmp_path / "in", device_readings=[stored[0], reading(2), reading(3)])
+    arriving = Extract(spark, extract).location("device_readings")
+    ingest.ingest_readings(arriving, store, str(tmp_path / "log"), NOON, lookback_days=2)
+    assert tuples(store.read("telemetry", [NOON.date()]).select("event_id")) == [(uuid(3),)]
+
+
 def test_quarantine_puts_each_row_in_one_output(spark, store, extracts):
     readings = Extract(spark, extracts["awkward"]).read("device_readings")
     for _ in range(2):
         ingest.quarantine_readings(readings, store)
-    valid, rejected = (store.table(spec).read() for spec in (ingest.VALID_READINGS, ingest.REJECTED_READINGS))
+    valid, rejected = store.read("valid_readings"), store.read("rejected_readings")
     assert_same_rows(valid.unionByName(rejected.drop("violations")), readings)
 
 
@@ -107,9 +118,11 @@ def test_a_repair_accounts_for_every_document_and_then_rests(spark, store):
     alerts.repair_alerts(store)
 
     assert tuples(store.read("alerts")) == repaired
-    assert tuples(reconcile_alerts(store.read("telemetry"), store.read("alerts"))) == [(uuid(2), "unknown", 1)]
+    problems = reconcile_alerts(store.read("telemetry"), store.read("alerts"))
+    assert tuples(problems) == [(uuid(2), "unknown", 1)]
     removed = store.table(alerts.REMOVED_ALERTS).read().select("reason", "copies")
-    assert tuples(removed) == [("copy", 2), ("no_event_id", 1), ("not_anomalous", 1), ("superseded", 1)]
+    reasons = [("copy", 2), ("no_event_id", 1), ("not_anomalous", 1), ("superseded", 1)]
+    assert tuples(removed) == reasons
 
 
 def test_the_alert_index_holds_the_alerts_among_the_documents(spark, store):
@@ -120,7 +133,8 @@ def test_the_alert_index_holds_the_alerts_among_the_documents(spark, store):
 
 
 def test_summaries_of_other_days_outlive_their_readings(spark, store):
-    exports.write_downsampled(telemetry(spark, [reading(1, ts=at("2025-10-01")), reading(2)]), store)
+    two_days = telemetry(spark, [reading(1, ts=at("2025-10-01")), reading(2)])
+    exports.write_downsampled(two_days, store)
     kept = exports.write_downsampled(telemetry(spark, [reading(2), reading(3)]), store)
     assert tuples(kept.select("bucket_start", "readings")) == [(at("2025-10-01"), 1), (NOON, 2)]
 
@@ -131,5 +145,5 @@ def test_a_dashboard_range_reaches_across_midnight(spark, store):
     documents = [reading(number, ts=at(time), **point) for number, time in enumerate(times)]
     store.table(ALERTS).append(frame(spark, schemas.SEARCH_DOCUMENTS, documents))
     reports.refresh_dashboard(store, at("2025-10-05 00:05"))
-    points = store.table(reports.MAP_POINTS).read().select("event_id", "anomaly_type", "tile_x", "tile_y")
+    points = store.read("panel_map_points").select("event_id", "anomaly_type", "tile_x", "tile_y")
     assert tuples(points) == [(uuid(number), "topple", 2377, 1534) for number in (1, 2)]

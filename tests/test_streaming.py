@@ -22,14 +22,14 @@ from tests.rows import NOON, after, frame, log_line, reading, uuid
 
 # Each job with its inputs, its result and the table after whose write it is made to crash.
 ORDER_FREE_JOBS = [
-    (counters.stream_alert_histogram, ["alerts"], counters.ALERT_HISTOGRAM, None),
-    (counters.stream_anomaly_mix, ["alerts"], counters.ANOMALY_MIX, None),
-    (counters.stream_hotspots, ["telemetry"], counters.HOURLY_HOTSPOTS, None),
-    (counters.stream_vehicle_state, ["telemetry"], counters.VEHICLE_STATE, None),
-    (billing.stream_trip_billing, ["telemetry"], billing.TRIP_BILLING, None),
-    (incidents.stream_undelivered_alerts, ["telemetry", "alerts"], incidents.UNDELIVERED_ALERTS, None),
-    (incidents.stream_alert_episodes, ["alerts"], incidents.ALERT_EPISODES, incidents.EPISODE_DOCUMENTS),
-    (incidents.stream_silent_vehicles, ["telemetry"], incidents.SILENCES, incidents.REPORTING_RUNS),
+    (counters.stream_alert_histogram, ["alerts"], "alert_histogram", None),
+    (counters.stream_anomaly_mix, ["alerts"], "anomaly_mix", None),
+    (counters.stream_hotspots, ["telemetry"], "hourly_hotspots", None),
+    (counters.stream_vehicle_state, ["telemetry"], "vehicle_state", None),
+    (billing.stream_trip_billing, ["telemetry"], "trip_billing", None),
+    (incidents.stream_undelivered_alerts, ["telemetry", "alerts"], "undelivered_alerts", None),
+    (incidents.stream_alert_episodes, ["alerts"], "alert_episodes", "episode_documents"),
+    (incidents.stream_silent_vehicles, ["telemetry"], "silences", "reporting_runs"),
 ]
 
 
@@ -57,7 +57,9 @@ def step(spark, store, run, tmp_path):
     ORDER_FREE_JOBS,
     ids=[job.__name__ for job, *_ in ORDER_FREE_JOBS],
 )
-def test_shuffled_input_and_a_crash_change_nothing(spark, store, run, extracts, job, inputs, output, crash_after):
+def test_shuffled_input_and_a_crash_change_nothing(
+    spark, store, run, extracts, job, inputs, output, crash_after
+):
     tables = map(Extract(spark, extracts["awkward"]).read, inputs)
     feeds = [Feed(rows, [F.xxhash64(*rows.columns)]) for rows in tables]
 
@@ -68,11 +70,11 @@ def test_shuffled_input_and_a_crash_change_nothing(spark, store, run, extracts,
         for feed in feeds:
             feed.deliver(number)
         if number == 1:
-            with dying_at(f"/{(crash_after or output).name}/", after_write=True):
+            with dying_at(f"/{crash_after or output}/", after_write=True):
                 resume()
         resume()
     expected = run_sql(sql.statements()[job.__name__], extracts["awkward"])
-    assert_same_rows(store.table(output).read().select(*expected.column_names), expected)
+    assert_same_rows(store.read(output).select(*expected.column_names), expected)
 
 
 def test_a_repeated_batch_is_neither_stored_nor_logged_twice(spark, store, step, tmp_path):
@@ -105,8 +107,9 @@ def test_the_alert_path_resumes_in_bounded_batches(store, run, tmp_path):
     stream.stop()
 
     assert stream.lastProgress.batchId >= 2
-    assert tuples(store.table(intake.ROUTED_ALERTS).read().select("line_no", "body")) == [(3, line) for line in alerts]
-    assert tuples(store.table(intake.UNREADABLE_LINES).read().select("raw_line")) == [("modem down",)] * 3
+    forwarded = store.read("routed_alerts").select("line_no", "body")
+    assert tuples(forwarded) == [(3, line) for line in alerts]
+    assert tuples(store.read("unreadable_lines").select("raw_line")) == [("modem down",)] * 3
 
 
 def test_both_routes_reach_their_destinations_once(store, step, caplog):
@@ -180,7 +183,7 @@ def test_a_watermark_bounds_the_state_of_the_hotspots(store, step):
     for seconds in ((0, 1, 36_000), (2, 36_001)):
         rides = [reading(second, trip_id="A", speed_kmh=3.6) for second in seconds]
         stream = step(counters.stream_hotspots, schemas.TELEMETRY, rides, watermark="1 hour")
-    cells = store.table(counters.HOURLY_HOTSPOTS).read().selectExpr("ride_count", "string(total_km)")
+    cells = store.read("hourly_hotspots").selectExpr("ride_count", "string(total_km)")
     assert tuples(cells) == [(1, "0.002")] * 2
     assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [1, 1]
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetspark.operators import merge
+from fleetspark.operators import joins
 from fleetspark.sources.tables import UNDATED, Batch, TableSpec
 from tests.compare import assert_same_rows
 from tests.failures import dying_at
@@ -49,9 +49,9 @@ def test_an_upsert_refuses_a_key_that_comes_twice(table, store, things):
     assert_same_rows(store.table(SPEC).read(), ROWS)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, merge.BROADCAST_KEY_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
 def test_a_stored_row_wins_on_any_day(table, things, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(merge, "BROADCAST_KEY_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     for _ in range(2):
         table.insert_new(things((1, TUESDAY, 99, "z"), (4, MONDAY, 40, "d")))
     assert_same_rows(table.read(), [*ROWS, (4, MONDAY, 40, "d")])
