@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +16,16 @@ from fleetspark.functions.times import utc_date
 TRAINING_DAYS = 28
 # A vehicle that has been silent for longer is out of service, and teaches nothing.
 IN_SERVICE_DAYS = 7
-REGULARIZATION = 0.01
+REGULARIZATION = 0.05
 INTERCEPT = "intercept"
 
 # Rates rather than totals, so that they mean the same however long the history is. The added
-# constants pull a short history towards an ordinary vehicle's.
+# constants keep a short history from giving extreme rates.
 FEATURES = {
-    "fault_day_rate": "ln((past_fault_days + 0.5) / (past_days + 4))",
-    "fault_rate": "ln((past_faults + 1) / (past_days + 4))",
-    "other_anomaly_rate": "ln((past_anomalies - past_faults + 2) / (past_days + 4))",
-    "riding_rate": "ln((past_riding + 20) / (past_days + 1))",
+    "fault_day_rate": "ln((past_fault_days + 1) / (past_days + 14))",
+    "fault_rate": "ln((past_faults + 1) / (past_days + 14))",
+    "other_anomaly_rate": "ln((past_anomalies - past_faults + 2) / (past_days + 14))",
+    "riding_rate": "ln((past_riding + 20) / (past_days + 14))",
     "low_battery_share": "past_low_battery / (past_readings + 20)",
 }
 
@@ -78,7 +79,10 @@ def fit(rows: DataFrame, cutoff: date) -> dict[str, float]:
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("had_fault").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=REGULARIZATION).fit(labelled)
+    # No sign of wear makes a fault less likely, and ruling that out keeps noise from the ranking.
+    at_least_zero = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
+    learner = LogisticRegression(regParam=REGULARIZATION, lowerBoundsOnCoefficients=at_least_zero)
+    model = learner.fit(labelled)
     weights = {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients))}
     # The last digits depend on the order in which tasks finish.
     return {name: round(float(weight), 6) for name, weight in weights.items()}

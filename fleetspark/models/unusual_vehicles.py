@@ -96,7 +96,10 @@ def score(days: DataFrame, model: DataFrame) -> DataFrame:
         )
         for normal in model.collect()
     ]
-    nothing_odd = F.expr("struct(0D AS score, CAST(NULL AS string) AS odd_trait)")
-    scored = days.withColumn("worst", F.array_max(F.array(nothing_odd, *deviations)))
-    is_unusual = (F.col("worst.score") >= UNUSUAL_SCORE).alias("is_unusual")
-    return scored.select(*days.columns, "worst.*", is_unusual)
+    nothing_odd = F.expr("struct(0D AS score, '' AS odd_trait)")
+    return days.withColumn("worst", F.array_max(F.array(nothing_odd, *deviations))).selectExpr(
+        *days.columns,
+        "worst.score",
+        "if(worst.score > 0, worst.odd_trait, NULL) AS odd_trait",
+        f"worst.score >= {UNUSUAL_SCORE} AS is_unusual",
+    )
