@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from fleetspark import schemas, settings
-from fleetspark.operators import filters
+from fleetspark.operators import filters, shaping
 from fleetspark.operators.dashboard import DEFAULT_ZOOM
 from fleetspark.operators.filters import BoundingBox
 from fleetspark.plans import alerts, exports, ingest, nightly, reports, storage, training
@@ -173,7 +173,8 @@ def index_documents(spark: SparkSession, store: str) -> None:
 def load_database(spark: SparkSession, store: str, table: str, day: date | None = None) -> None:
     """Append normal readings to a table of the database at spark.fleetspark.jdbc.url."""
     database = _required(settings.database(spark), "set spark.fleetspark.jdbc.url")
-    exports.load_database(Store(spark, store).read("telemetry", day and [day]), database, table)
+    records = shaping.to_log_records(Store(spark, store).read("telemetry", day and [day]))
+    exports.load_database(records, database, table)
 
 
 @command

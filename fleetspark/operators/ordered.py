@@ -13,14 +13,13 @@ for nothing but the sample. The result is exact wherever the cuts fall.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.basic import ColumnOrName, column, sort_key
-from fleetspark.operators.ranges import number_ranges, sample_positions
+from fleetspark.operators.ranges import as_cuts, number_ranges, sample_positions
 
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 16
@@ -150,18 +149,18 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     cuts = _find_cuts(placed)
     if not cuts:
         return Ordered(rows, keys)
-    is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts)})")
-    blocks = number_ranges(placed, list(chain(*cuts.values())), "_block", is_cut)
-    return Ordered(blocks.drop("_position"), keys, is_cut)
+    cut_keys = sorted({f"{json.loads(cut)['key']}L" for cut in cuts})
+    is_cut = F.expr(f"{key_hash} IN ({', '.join(cut_keys)})")
+    return Ordered(number_ranges(placed, cuts, "_block", is_cut).drop("_position"), keys, is_cut)
 
 
-def _find_cuts(placed: DataFrame) -> dict[int, list[str]]:
-    """The ascending cuts of each key that holds more than one block of rows, by the key's hash."""
+def _find_cuts(placed: DataFrame) -> list[str]:
+    """A cut after every block's worth of a key's sampled rows, so none for a smaller key."""
     tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = sample_positions(placed, min(tasks * BLOCKS_PER_TASK, MAX_BLOCKS) * SAMPLES_PER_BLOCK)
-    by_key = groupby(sample, lambda position: json.loads(position)["key"])
-    cuts = {key: list(group)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK] for key, group in by_key}
-    return {key: positions for key, positions in cuts.items() if positions}
+    place = F.row_number().over(Window.partitionBy("_position.key").orderBy("_position"))
+    ends_block = place % SAMPLES_PER_BLOCK == 0
+    return as_cuts(sample.withColumn("ends_block", ends_block).where("ends_block"))
 
 
 def _window(keys: Sequence[str], order: str) -> str:

@@ -1,6 +1,6 @@
 """Cutting rows into consecutive ranges of about equal size, without moving them.
 
-Both functions work on a struct column, ``_position``, that gives the order. A cut is a position as
+The functions work on a struct column, ``_position``, that gives the order. A cut is a position as
 JSON text, which reaches the plan again as a literal of the column's own type.
 """
 
@@ -13,15 +13,18 @@ from pyspark.sql.types import ArrayType
 from fleetspark.functions.wire import JSON_OPTIONS
 
 
-def sample_positions(rows: DataFrame, size: int) -> list[str]:
-    """About ``size`` positions, and never more than twice as many, in ascending order."""
-    sample = (
-        rows.sample(size / max(rows.count(), size), seed=0)
-        .select("_position")
-        .orderBy("_position")
-        .limit(2 * size)
+def sample_positions(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` positions, and never more than twice as many."""
+    sample = rows.sample(size / max(rows.count(), size), seed=0)
+    return sample.select("_position").limit(2 * size)
+
+
+def as_cuts(positions: DataFrame) -> list[str]:
+    """Some of the sampled positions as ascending cuts."""
+    texts = F.transform(
+        F.sort_array(F.collect_list("_position")), lambda cut: F.to_json(cut, JSON_OPTIONS)
     )
-    return [row[0] for row in sample.select(F.to_json("_position", JSON_OPTIONS)).collect()]
+    return positions.agg(texts).first()[0]
 
 
 def number_ranges(rows: DataFrame, cuts: Sequence[str], name: str, where: Column) -> DataFrame:

@@ -144,7 +144,8 @@ def load_database_table(spark: SparkSession, data_dir: str, table: str = "teleme
     database = settings.database(spark) or embedded_database(
         spark, scratch_folder(spark, "database"), table
     )
-    exports.load_database(read(spark, data_dir, "telemetry"), database, table)
+    records = shaping.to_log_records(read(spark, data_dir, "telemetry"))
+    exports.load_database(records, database, table)
     return read_jdbc(database, table).drop("ingested_at")
 
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.functions.basic import ColumnOrName, sort_key
-from fleetspark.operators.ranges import number_ranges, sample_positions
+from fleetspark.operators.ranges import as_cuts, number_ranges, sample_positions
 from fleetspark.session import scratch_folder
 from fleetspark.sources.files import Folder
 from fleetspark.sources.jsonl import follow_folder, line_text, stream_log
@@ -40,8 +40,9 @@ class Feed:
 
         placed = rows.withColumn("_position", sort_key(order))
         sample = sample_positions(placed, deliveries * SAMPLES_PER_DELIVERY)
-        stride = len(sample) // deliveries + 1
-        numbered = number_ranges(placed, sample[stride::stride], "delivery", F.lit(True))
+        parts = sample.withColumn("part", F.ntile(deliveries).over(Window.orderBy("_position")))
+        starts = parts.where("part > 1").groupBy("part").agg(F.min("_position").alias("_position"))
+        numbered = number_ranges(placed, as_cuts(starts), "delivery", F.lit(True))
         content = [line_text()] if as_text else rows.columns
         writer = numbered.select(*content, "delivery").write.partitionBy("delivery")
         writer.option("parquet.block.size", ROW_GROUP_BYTES).save(
