@@ -32,7 +32,12 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 class Step(NamedTuple):
-    """A window function over ``value``, as four SQL templates that evaluate it block by block."""
+    """A window function over ``value``, as four SQL templates that evaluate it block by block.
+
+    ``within_block`` is the function on one block's rows. ``block_summary`` reduces a block to one
+    value, ``across_blocks`` turns those into what each block takes over from the others, and
+    ``combined`` joins the results from within and from across.
+    """
 
     value: Column
     within_block: str

@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,14 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def names(self, folder: str) -> list[str]:
-        """The entries of a subfolder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries(folder)]
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a glob pattern, in ascending order."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
-    def count(self, folder: str) -> int:
-        """How many entries a subfolder has."""
-        return len(self._entries(folder))
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def make(self, folder: str) -> None:
         """Create a subfolder unless it exists."""
@@ -64,5 +66,5 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self / draft), target):
             raise OSError(f"could not publish {self / name}")
 
-    def _entries(self, folder: str):
-        return self._fs.listStatus(self._hadoop_path(self / folder)) if self.has(folder) else []
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._hadoop_path(self / pattern)) or []

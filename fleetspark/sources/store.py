@@ -56,7 +56,7 @@ class Store:
     def tables(self) -> list[Table]:
         """All tables that have been written."""
         folder = Folder(self.spark, self.path)
-        names = (name for name in sorted(folder.names(".")) if folder.count(f"{name}/listings"))
+        names = (name for name in folder.names("*") if folder.last_name(f"{name}/listings/*"))
         return [Table(self.spark, folder / name) for name in names]
 
     def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:

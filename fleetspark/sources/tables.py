@@ -5,7 +5,7 @@ Spark writes each change to a fresh folder, and a small listing then names the f
 each day::
 
     <table>/data/<write>/day=2025-10-05/part-....parquet
-    <table>/listings/7.json
+    <table>/listings/000000000007.json
 
 A failed write leaves the table as it was, and readers never see half a change. No file is ever
 overwritten or deleted. A table takes one writer at a time: one that has been overtaken fails
@@ -70,9 +70,10 @@ class Table:
         """Open a table. Without ``spec`` it must exist, and is taken as it was declared."""
         self.spark = spark
         self._folder = Folder(spark, path)
-        self.version = self._folder.count("listings")
-        if self.version:
-            self._listing = json.loads(self._folder.read_text(f"listings/{self.version}.json"))
+        latest = self._folder.last_name("listings/*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
+        if latest:
+            self._listing = json.loads(self._folder.read_text(f"listings/{latest}"))
         elif spec:
             self._listing = {"spec": asdict(spec), "days": {}, "batches": {}}
         else:
@@ -166,7 +167,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced days and failed writes, for a retention policy to clear."""
         used = self._folders()
-        writes = (self._day_folders(f"data/{write}") for write in self._folder.names("data"))
+        writes = (self._day_folders(f"data/{write}") for write in self._folder.names("data/*"))
         return sorted(self._folder / name for days in writes for name in set(days.values()) - used)
 
     def _folders(self, days: Iterable[Day] | None = None) -> set[str]:
@@ -196,7 +197,7 @@ class Table:
         return self._day_folders(name)
 
     def _day_folders(self, write: str) -> dict[str, str]:
-        names = (name for name in self._folder.names(write) if name.startswith("day="))
+        names = self._folder.names(f"{write}/day=*")
         return {name.removeprefix("day="): f"{write}/{name}" for name in names}
 
     def _publish(
@@ -207,5 +208,5 @@ class Table:
         days |= {day: [*days.get(day, []), name] for day, name in written.items()}
         batches = self._listing["batches"] | ({batch.writer: batch.number} if batch else {})
         listing = self._listing | {"days": days, "batches": batches}
-        self._folder.write_text(f"listings/{self.version + 1}.json", json.dumps(listing))
+        self._folder.write_text(f"listings/{self.version + 1:012d}.json", json.dumps(listing))
         self._listing, self.version = listing, self.version + 1

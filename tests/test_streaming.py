@@ -77,6 +77,19 @@ def test_shuffled_input_and_a_crash_change_nothing(
     assert_same_rows(store.read(output).select(*expected.column_names), expected)
 
 
+def test_stateless_batches_are_written_with_adaptive_execution(step):
+    adaptive = []
+
+    def job(rows, _, run):
+        def write(batch_rows, _):
+            adaptive.append(batch_rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+        return run.start(rows, write, "append")
+
+    step(job, schemas.TELEMETRY, [reading(1)])
+    assert adaptive == ["true"], "without it, one task would write all of a day's rows"
+
+
 def test_a_repeated_batch_is_neither_stored_nor_logged_twice(spark, store, step, tmp_path):
     log = str(tmp_path / "log")
     first = [reading(1, anomaly_type="topple"), reading(2, scooter_id=None)]

@@ -76,6 +76,15 @@ def test_a_failed_write_loses_nothing(table, store, things):
     assert_same_rows(store.table(SPEC).read(), ROWS)
 
 
+def test_old_listings_are_not_needed(table, store, things):
+    for _ in range(10):
+        table.drop([MONDAY])
+    for listing in sorted(Path(store.path).glob("things/listings/*.json"))[:-1]:
+        listing.unlink()
+    store.table(SPEC).append(things(ROWS[0]))
+    assert_same_rows(store.read("things"), ROWS)
+
+
 def test_an_overtaken_writer_fails(table, store, things):
     store.table(SPEC).append(things((4, MONDAY, 40, "d")))
     with pytest.raises(FileExistsError):
