@@ -1,20 +1,7 @@
-"""The network that rides weave between grid cells: flows, travel times and long-run drift.
+"""The network that rides weave between grid cells: flows, travel times and long-run drift."""
 
-Rides are short, so nearly all links stay within a small tile of the map. The two graph jobs solve
-each tile completely inside a task, and shuffle only what crosses a border into the next pass. That
-takes a handful of passes where stepping link by link would take dozens to hundreds. A tile has a
-fixed number of cells, and rides are counted per pair of cells first, so a task's size depends on
-the map and not on how busy a town is.
-"""
-
-from collections.abc import Callable
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetspark.analytics.routes import trip_ends
 from fleetspark.functions.aggregates import READING_ORDER
@@ -25,19 +12,12 @@ from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import in_order, previous
 from fleetspark.operators.ranking import middle_values
 from fleetspark.operators.summaries import TRIP, ride_cells
+from fleetspark.operators.tiles import passing_weight, shortest_times
 from fleetspark.session import materialize
 
-TILE_CELLS = 60
-# The tiling moves by a third of a tile with every pass. An area up to that size which one pass
-# cuts apart lies whole within a tile in one of the next two.
-TILE_SHIFT = TILE_CELLS // 3
-
 # How likely a vehicle is to move by a ride, rather than be put anywhere by a crew.
 FOLLOW_RIDE = 0.85
-# Drift is followed until less than this is still on its way, each cell having started with 1.
-DRIFT_TOLERANCE = 1e-9
 
-UNREACHED = np.iinfo(np.int64).max
 PAIR = ["from_y", "from_x", "to_y", "to_x"]
 
 
@@ -67,69 +47,6 @@ def origin_destination_flows(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _solve_tiles(
-    arrivals: DataFrame,
-    links: DataFrame,
-    pass_no: int,
-    solve: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``solve`` on what arrives in each tile and on the links that start there.
-
-    Both have a ``cell`` id, and links lead from it to a ``target``. Tiles in which nothing arrives
-    are left out.
-    """
-    shift = pass_no * TILE_SHIFT
-    tile = ["tile_y", "tile_x"]
-
-    def tiled(rows: DataFrame) -> DataFrame:
-        # Naming the columns anew keeps them apart if both sides come from the same table.
-        located = rows.toDF(*rows.columns).select("*", *cell_from_id("cell", "tile"))
-        indexes = {axis: F.floor((F.col(axis) + shift) / TILE_CELLS) for axis in tile}
-        return located.withColumns(indexes)
-
-    arrivals = tiled(arrivals)
-    links = tiled(links).join(arrivals, tile, "left_semi")
-    return arrivals.groupBy(*tile).cogroup(links.groupBy(*tile)).applyInArrow(solve, schema)
-
-
-def _number_cells(arrivals: pa.Table, links: pa.Table) -> tuple[np.ndarray, ...]:
-    """A tile's cell ids, then the places in them of the arrivals and of the links' two ends."""
-    ids = [column.to_numpy() for column in (arrivals["cell"], links["cell"], links["target"])]
-    cells = np.unique(np.concatenate(ids))
-    return cells, *(np.searchsorted(cells, part) for part in ids)
-
-
-def _quickest_in_tile(arrivals: pa.Table, links: pa.Table) -> pa.Table:
-    """The least time to each cell that the tile leads to, and if its links were ``followed``."""
-    cells, entries, sources, targets = _number_cells(arrivals, links)
-    cost = links["cost"].to_numpy()
-    best = np.full(len(cells), UNREACHED)
-    best[entries] = arrivals["micros"].to_numpy()
-    improved = best < UNREACHED
-    while improved.any():
-        before, active = best.copy(), improved[sources]
-        np.minimum.at(best, targets[active], best[sources[active]] + cost[active])
-        improved = best < before
-    followed = np.isin(np.arange(len(cells)), np.concatenate([entries, sources]))
-    return pa.table({"cell": cells, "micros": best, "followed": followed}).filter(best < UNREACHED)
-
-
-def shortest_times(sources: DataFrame, links: DataFrame) -> DataFrame:
-    """The least total ``cost`` from any source ``cell`` to each reachable cell, as ``micros``."""
-    best = sources.selectExpr("cell", "0L AS micros", "false AS followed")
-    for pass_no in count():
-        waiting = best.where("NOT followed")
-        if waiting.isEmpty():
-            return best.drop("followed")
-        found = _solve_tiles(waiting, links, pass_no, _quickest_in_tile, best.schema)
-        # A cell is done with once its least time has been passed on along its own links.
-        followed = F.expr("min(micros) <=> min(micros) FILTER (WHERE followed) AS followed")
-        least = F.min("micros").alias("micros")
-        merged = best.unionByName(found).groupBy("cell").agg(least, followed)
-        best = materialize(merged)
-
-
 def cell_travel_times(telemetry: DataFrame) -> DataFrame:
     """The quickest riding time to every visited cell from any town's most visited cell.
 
@@ -165,25 +82,6 @@ def cell_travel_times(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _drift_in_tile(arrivals: pa.Table, links: pa.Table) -> pa.Table:
-    """Follow arriving weight through a tile: what ``passed`` each cell, and what is ``waiting``.
-
-    Weight waits where it reaches a cell with departures that belong to another tile.
-    """
-    cells, entries, sources, targets = _number_cells(arrivals, links)
-    chance = links["chance"].to_numpy()
-    is_beyond = np.zeros(len(cells), bool)
-    is_beyond[targets[links["leads_on"].to_numpy()]] = True
-    is_beyond[sources] = False
-    moving = np.bincount(entries, arrivals["waiting"].to_numpy(), len(cells))
-    reached, negligible = moving.copy(), moving.sum() * np.finfo(float).eps
-    while moving.sum() > negligible:
-        moving = np.bincount(targets, moving[sources] * chance, len(cells))
-        reached += moving
-    waiting = reached * is_beyond
-    return pa.table({"cell": cells, "passed": reached - waiting, "waiting": waiting})
-
-
 def fleet_drift_rank(telemetry: DataFrame, follow_ride: float = FOLLOW_RIDE) -> DataFrame:
     """The share of the fleet that each cell holds in the long run (PageRank over the trips).
 
@@ -205,16 +103,7 @@ def fleet_drift_rank(telemetry: DataFrame, follow_ride: float = FOLLOW_RIDE) ->
     links = join_lookup(join_lookup(flows, cells, ["cell"]), targets, ["target"])
     links = materialize(links.select("cell", "target", "leads_on", chance))
 
-    weights = cells.selectExpr("cell", "0D AS passed", "1D AS waiting")
-    for pass_no in count():
-        arrivals = weights.where("waiting > 0")
-        moved = _solve_tiles(arrivals, links, pass_no, _drift_in_tile, weights.schema)
-        parts = weights.withColumn("waiting", F.lit(0.0)).unionByName(moved)
-        sums = [F.sum(name).alias(name) for name in ("passed", "waiting")]
-        weights = materialize(parts.groupBy("cell").agg(*sums))
-        totals = weights.agg(*sums).first()
-        if (totals.waiting or 0) < DRIFT_TOLERANCE:
-            break
-    share = (F.col("passed") / F.lit(totals.passed)).alias("long_run_share")
+    weights = passing_weight(cells, links)
+    share = (F.col("passed") / weights.agg(F.sum("passed")).scalar()).alias("long_run_share")
     ranked = cells.join(weights, "cell").select("*", *cell_from_id("cell"))
     return ranked.select(*centre_of(), "departures", "arrivals", share)

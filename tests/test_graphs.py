@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise, permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetspark.analytics import collection, flows, hubs, routes
+from fleetspark.operators import tiles
 from fleetspark.operators.grid import CELL, cell_from_id, cell_id, connected_areas
 from tests import brute_force
 from tests.compare import assert_same_rows, records, tuples
@@ -49,7 +51,7 @@ def test_the_quickest_way_may_leave_a_tile_and_come_back(spark):
     links = [(0, a, 0, b, 1) for a, b in pairwise(detour)] + [(0, 0, 0, 1, 50), (0, 7, 0, 0, 1)]
     table = frame(spark, "cell_y int, cell_x int, to_y int, to_x int, cost bigint", links)
     table = table.select(cell_id().alias("cell"), cell_id("to").alias("target"), "cost")
-    times = flows.shortest_times(table.where("cost = 50"), table)
+    times = tiles.shortest_times(table.where("cost = 50"), table)
     expected = [(0, x, cost) for cost, x in enumerate(detour)]
     assert_same_rows(times.select(*cell_from_id("cell"), "micros"), expected)
 
@@ -66,6 +68,20 @@ def test_drift_across_a_tile_border(spark):
     assert_same_rows(shares, [(1, 0.5 / 1.425), (2, 1 - 0.5 / 1.425)])
 
 
+def test_weight_shuttling_between_far_tiles_settles_in_a_few_passes(spark, monkeypatch):
+    ways = [(0, 500, 0.425), (0, 1000, 0.425), (500, 0, 0.85), (1000, 0, 0.85)]
+    links = frame(spark, "cell_x int, to_x int, chance double", ways)
+    links = links.selectExpr("*", "0 AS cell_y", "0 AS to_y", "true AS leads_on").select(
+        cell_id().alias("cell"), cell_id("to").alias("target"), "chance", "leads_on"
+    )
+    passes = Mock(wraps=tiles.materialize)
+    monkeypatch.setattr(tiles, "materialize", passes)
+    weights = tiles.passing_weight(links.select("cell").distinct(), links)
+    hub = (1 + 2 * 0.85) / (1 - 0.85**2)
+    assert_same_rows(weights.select("passed"), [(hub,), (1 + 0.425 * hub,), (1 + 0.425 * hub,)])
+    assert passes.call_count <= 6
+
+
 def test_dropoffs_within_a_metre_still_get_all_their_hubs(spark):
     ends = [reading(n, trip_id=uuid(n), lat=41.05 + n % 11 * 1e-7) for n in range(60)]
     placed = hubs.parking_hubs(telemetry(spark, ends))

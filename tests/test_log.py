@@ -1,6 +1,7 @@
 """Reading, writing and routing the JSON Lines log. The broken lines are made up for these tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,35 @@ def test_only_exactly_one_object_is_a_record(spark):
     assert dict(tuples(found)) == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 
 
+def test_mutated_lines_are_judged_as_pythons_parser_judges_them(spark):
+    dice = random.Random(5)
+    many_keys = {f"{letter}{number}": number for letter in "aé\uff21🛴" for number in range(20)}
+    sound = [
+        log_line(reading(1, anomaly_type="to\tpple\x00", location={"lat": 1e-7, "lon": -0.0})),
+        json.dumps(many_keys | {"anomaly_type": "🛴", "deep": [[[{"a": 10**60}]]]}),
+    ]
+    lines = set(sound)
+    for _ in range(3_000):
+        line = dice.choice(sound)
+        place = dice.choice([0, len(line) - 1, len(line), dice.randrange(len(line))])
+        piece = dice.choice([*'{}[],:"\\ \t\f0-+.eE/\'', "", "null", "//", "/**/", line])
+        lines.add(line[:place] + piece + line[place + dice.randrange(3) :])
+
+    def judged(line):
+        try:
+            record = json.loads(line, object_pairs_hook=tuple)
+        except ValueError:
+            return False, None
+        if not isinstance(record, tuple) or len(dict(record)) < len(record):
+            return False, None
+        anomaly = dict(record).get("anomaly_type")
+        return True, anomaly.encode(errors="replace").decode() if isinstance(anomaly, str) else None
+
+    anomaly = decoding.string_field("anomaly_type")
+    found = parsed(spark, lines).select("raw_line", F.isnotnull("record"), anomaly)
+    assert_same_rows(found, [(line, *judged(line)) for line in lines])
+
+
 def test_routing_fields_are_extracted_as_text(spark):
     expected = {
         '{"event_id": " A\\u015f "}': " Aş ",
