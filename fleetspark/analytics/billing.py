@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetspark.functions.aggregates import earliest, ridden_km
+from fleetspark.functions.aggregates import READING_ORDER, earliest, ridden_km
 from fleetspark.functions.billing import fare, odometer_distance
-from fleetspark.functions.geo import is_located, snap_to_grid
-from fleetspark.functions.times import HOUR, bucket_start, utc_date
+from fleetspark.functions.geo import is_located, reachable_metres, snap_to_grid
+from fleetspark.functions.times import HOUR, bucket_start, exact_seconds, micros_between, utc_date
 from fleetspark.operators.filters import filter_on_trip
-from fleetspark.operators.ordered import in_order, running_count, running_sum
+from fleetspark.operators.ordered import in_order, previous, running_count, running_sum
 from fleetspark.operators.ranking import as_of
 from fleetspark.operators.summaries import TRIP, trip_summaries
 from fleetspark.session import materialize
@@ -56,6 +56,32 @@ def midnight_revenue_leak(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def odometer_glitch_refunds(telemetry: DataFrame) -> DataFrame:
+    """The trips whose odometer fell or leapt, and what that added to their fare.
+
+    A fare goes by the largest minus the smallest odometer value, so one reset in mid-ride bills
+    thousands of kilometres. The fair distance is the sum of the steps that a vehicle can make.
+    """
+    measured = filter_on_trip(telemetry).where("odometer_km IS NOT NULL")
+    steps = in_order(measured, TRIP, READING_ORDER).scan(
+        last_ts=previous("ts"), last_km=previous("odometer_km")
+    )
+    step_km = F.col("odometer_km") - F.col("last_km")
+    reach = reachable_metres(exact_seconds(micros_between("last_ts", "ts")))
+    is_possible = (step_km * 1000).between(0, reach)
+    fair_km = F.least(F.zeroifnull(F.sum(F.when(is_possible, step_km))), ridden_km())
+    return (
+        steps.rows.groupBy(*TRIP)
+        .agg(
+            F.count_if(~is_possible).alias("glitches"),
+            ridden_km().alias("billed_km"),
+            fair_km.cast("decimal(12,3)").alias("fair_km"),
+        )
+        .where("glitches > 0")
+        .withColumn("refund_tl", (fare("billed_km") - fare("fair_km")).cast("decimal(12,2)"))
+    )
+
+
 def demand_multiplier(demand: Column) -> Column:
     """The price factor: 1 without demand, above 1 with any, and levelling off at the cap."""
     rides = F.greatest(demand, F.lit(0)).cast("bigint")

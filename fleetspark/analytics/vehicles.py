@@ -33,6 +33,8 @@ LOW_BATTERY_PCT = 20
 SWAP_RISE_PCT = 20
 # Motor faults at most this far apart belong to one breakdown.
 BREAKDOWN_GAP_SECONDS = 10 * MINUTE
+# No vehicle crosses this many cells, some 10 km, within five minutes.
+FAR_CELLS = 20
 
 PLAUSIBLE_BATTERY = "battery_pct BETWEEN 0 AND 100"
 
@@ -79,6 +81,31 @@ def battery_collection_list(telemetry: DataFrame, below_pct: int = LOW_BATTERY_P
     )
 
 
+def shared_vehicle_ids(telemetry: DataFrame) -> DataFrame:
+    """The ids that several vehicles must be using, because they are in two far places at once.
+
+    A place counts only with two readings within the five minutes, so a single stray fix is none.
+    """
+    places = (
+        telemetry.where(is_located())
+        .groupBy("scooter_id", bucket_start("ts", 5 * MINUTE).alias("at"), *cell_of())
+        .count()
+        .where("count >= 2")
+    )
+    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in CELL))
+    return (
+        places.groupBy("scooter_id", "at")
+        .agg(extent.alias("extent"))
+        .where(F.col("extent") > FAR_CELLS)
+        .groupBy("scooter_id")
+        .agg(
+            F.count("*").alias("conflicts"),
+            F.min("at").alias("first_conflict"),
+            F.max("at").alias("last_conflict"),
+        )
+    )
+
+
 def daily_utilization(telemetry: DataFrame) -> DataFrame:
     """Per vehicle and UTC day: readings, anomalies, trips, distance and time ridden."""
     fragments = telemetry.groupBy("scooter_id", utc_date("ts").alias("event_date"), "trip_id").agg(

@@ -15,6 +15,9 @@ TOWN_DEG = 0.25
 
 EARTH_RADIUS_KM = 6371.0
 
+SLACK_METRES = 100
+MAX_METRES_PER_SECOND = 20
+
 
 def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """Whether both coordinates lie on the globe. Never true for null or NaN."""
@@ -64,6 +67,11 @@ def great_circle_km(start: Column, end: Column) -> Column:
     return F.nanvl(F.asin(half_chord), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
+def reachable_metres(seconds: Column) -> Column:
+    """The farthest that two readings of one vehicle can lie apart, sensor noise included."""
+    return SLACK_METRES + MAX_METRES_PER_SECOND * seconds
+
+
 def map_tile(lat: ColumnOrName, lon: ColumnOrName, zoom: int) -> tuple[Column, Column]:
     """The Web Mercator tile of a point: ``tile_x`` from the west, ``tile_y`` from the north."""
     x = (column(lon) + 180) / 360

@@ -1,4 +1,4 @@
-"""Comparing the log, the telemetry table and the alert store with each other."""
+"""Comparing the log and the tables that should agree with each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from fleetspark.functions.wire import READING_KINDS, json_kind
 from fleetspark.operators.decoding import parse_lines, string_field
 from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.shaping import to_search_documents
+from fleetspark.operators.summaries import daily_revenue
 
 
 def reconcile_alerts(telemetry: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -31,6 +32,33 @@ def reconcile_alerts(telemetry: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_revenue(trips: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The days on which the revenue table does not show what the trips table adds up to."""
+    totals = ("total_trips", "total_km", "total_revenue_tl")
+    booked = revenue.select("report_date", F.struct(*totals).alias("booked"))
+    billed = daily_revenue(trips).select("report_date", F.struct(*totals).alias("billed"))
+    agree = " AND ".join(f"booked.{name} <=> billed.{name}" for name in totals)
+    status = """
+        CASE WHEN booked IS NULL THEN 'missing'
+             WHEN billed IS NULL THEN 'no_trips'
+             ELSE 'differs'
+        END AS status"""
+    return (
+        booked.join(billed, "report_date", "full")
+        .where(f"billed IS NULL OR NOT ({agree})")
+        .selectExpr(
+            "report_date",
+            status,
+            "booked.total_trips AS booked_trips",
+            "billed.total_trips AS billed_trips",
+            "booked.total_km AS booked_km",
+            "billed.total_km AS billed_km",
+            "booked.total_revenue_tl AS booked_tl",
+            "billed.total_revenue_tl AS billed_tl",
+        )
+    )
+
+
 def reconcile_log(lines: DataFrame, telemetry: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per log file, its lines by kind and the events that never reached the table or the index."""
 

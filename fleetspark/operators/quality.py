@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.aggregates import READING_ORDER, count_anomalies
 from fleetspark.functions.basic import percentage
-from fleetspark.functions.geo import great_circle_km, is_located
+from fleetspark.functions.geo import great_circle_km, is_located, reachable_metres
 from fleetspark.functions.times import (
     MICROS,
     MINUTE,
@@ -26,11 +26,7 @@ from fleetspark.operators.summaries import TRIP
 TARGET_ANOMALY_PCT = Decimal("4.00")
 MANDATORY = ("event_id", "scooter_id", "ts", "speed_kmh", "battery_pct")
 CHECKS = ("routing_gap", "incomplete", "fault_mismatches", "geo_violations")
-
-# What a vehicle can do: its top speed, and how far a fix may lie from the one before.
 MAX_SPEED_KMH = 25
-JUMP_SLACK_METRES = 100
-JUMP_METRES_PER_SECOND = 20
 
 
 def is_late() -> Column:
@@ -211,6 +207,6 @@ def sensor_plausibility(telemetry: DataFrame) -> DataFrame:
     impossible = failures(
         rides.rows,
         odometer_fell=F.expr("odometer_km < last_odometer_km"),
-        gps_jump=metres > JUMP_SLACK_METRES + JUMP_METRES_PER_SECOND * seconds,
+        gps_jump=metres > reachable_metres(seconds),
     )
     return out_of_range.unionByName(repeated).unionByName(impossible)

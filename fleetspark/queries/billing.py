@@ -18,6 +18,11 @@ def midnight_revenue_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.midnight_revenue_leak(read(spark, data_dir, "telemetry"))
 
 
+def odometer_glitch_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose odometer was reset or leapt, and how much too much they cost."""
+    return billing.odometer_glitch_refunds(read(spark, data_dir, "telemetry"))
+
+
 def demand_priced_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip priced by the demand last reported for its starting cell."""
     extract = Extract(spark, data_dir)

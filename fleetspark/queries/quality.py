@@ -60,6 +60,12 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_alerts(extract.read("telemetry"), extract.read("alerts"))
 
 
+def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the revenue table and the trips table disagree."""
+    extract = Extract(spark, data_dir)
+    return audit.reconcile_revenue(extract.read("trips"), extract.read("daily_revenue"))
+
+
 def reconcile_log_with_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, how many logged readings never reached the table or the alert store."""
     extract = Extract(spark, data_dir)

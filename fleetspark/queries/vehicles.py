@@ -23,6 +23,11 @@ def plan_collection_rounds(
     return collection.plan_rounds(due)
 
 
+def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that several vehicles use at once, which distorts every figure per vehicle."""
+    return vehicles.shared_vehicle_ids(read(spark, data_dir, "telemetry"))
+
+
 def vehicle_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how far each vehicle was ridden each day."""
     return vehicles.daily_utilization(read(spark, data_dir, "telemetry"))

@@ -1,11 +1,16 @@
 """The command line, from an empty folder to a day's reports."""
 
+from datetime import date
+
 import pytest
 
-from fleetspark import cli
+from fleetspark import cli, schemas, settings
+from fleetspark.operators.filters import filter_day
 from fleetspark.plans import exports, reports
+from fleetspark.sources.jsonl import read_log
+from fleetspark.sources.store import TELEMETRY, Extract
 from tests.compare import tuples
-from tests.rows import reading, telemetry, uuid, write_extract
+from tests.rows import frame, reading, telemetry, uuid, write_extract
 
 
 @pytest.fixture
@@ -52,6 +57,54 @@ def test_live_tables_follow_the_log(call, store, tmp_path, command, table, colum
     assert tuples(store.read(table).select(column)) == [(expected,)]
 
 
+def test_a_store_is_rebuilt_from_an_exported_log(spark, call, store, extracts, tmp_path):
+    readings = Extract(spark, extracts["sf0.001"]).read("telemetry")
+    exports.export_jsonl(readings, str(tmp_path / "log"))
+    call(f"replay-log --log {tmp_path}/log")
+    call("backfill")
+    call("restate-hotspots")
+    call("index-documents")
+    call("train --cutoff 2025-10-02")
+    call(f"archive-telemetry --archive {tmp_path}/cold --before 2025-10-05")
+    call(f"export-log --log {tmp_path}/again --day 2025-10-05")
+
+    assert store.read("telemetry_index").count() == readings.count()
+    assert store.read("daily_revenue").count() > 0
+    assert store.read("model_quality").select("model").distinct().count() == 3
+    assert store.table(TELEMETRY).days()[0] == "2025-10-05"
+    exported = read_log(spark, str(tmp_path / "again"))
+    assert exported.count() == filter_day(readings, date(2025, 10, 5)).count()
+
+
+def test_streams_follow_folders_of_parquet_files(call, store, tmp_path):
+    rows = [reading(1, anomaly_type="topple"), reading(2, anomaly_type="topple")]
+    for name, schema, count in (
+        ("devices", schemas.DEVICE_READINGS, 2),
+        ("stored", schemas.TELEMETRY, 2),
+        ("indexed", schemas.SEARCH_DOCUMENTS, 1),
+    ):
+        frame(store.spark, schema, rows[:count]).write.parquet(str(tmp_path / name))
+    folders = f"--source {tmp_path}/devices --log {tmp_path}/log"
+    call(f"stream-ingest {folders} --checkpoint {tmp_path}/a --lookback 3")
+    folders = f"--source {tmp_path}/stored --documents {tmp_path}/indexed"
+    call(f"stream-undelivered {folders} --checkpoint {tmp_path}/b")
+    assert store.read("telemetry").count() == 2
+    assert tuples(store.read("undelivered_alerts").select("event_id")) == [(uuid(2),)]
+
+
+def test_connections_come_from_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.fleetspark.search.url", "http://search.invalid/alerts/_doc")
+    with pytest.raises(ValueError, match="password"):
+        settings.search_service(session)
+    # The credentials are made up.
+    for key, value in {"url": "jdbc:none", "user": "crew", "password": "made-up"}.items():
+        session.conf.set(f"spark.fleetspark.jdbc.{key}", value)
+    database = settings.database(session)
+    assert (database.url, database.properties["user"]) == ("jdbc:none", "crew")
+    assert "made-up" not in repr(database)
+
+
 def test_a_query_is_run_by_name(spark, extracts, tmp_path):
     options = ["--extract", extracts["sf0.001"], "--output", str(tmp_path / "out")]
     cli.main(["query", "--name", "check_completeness", *options], spark)
