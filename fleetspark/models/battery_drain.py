@@ -77,9 +77,9 @@ def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, model: DataFrame) -> DataFrame:
-    """One row: the root mean squared error of the model, and of the fleet's rate alone."""
+    """The root mean squared error of the model, and of the fleet's rate alone."""
     return predictions.withColumn("baseline_pct", F.col("km") * _fleet_rate(model)).selectExpr(
         "count(*) AS rows",
         "sqrt(avg(pow(predicted_pct - drain_pct, 2))) AS rmse",
         "sqrt(avg(pow(baseline_pct - drain_pct, 2))) AS baseline_rmse",
-    )
+    ).unpivot([], None, "metric", "value")

@@ -105,9 +105,9 @@ def forecast(cells: DataFrame, model: DemandModel, cutoff: date, horizon: int) -
 
 
 def evaluate(forecasts: DataFrame) -> DataFrame:
-    """One row: the root mean squared error of the forecasts, and of repeating last week."""
+    """The root mean squared error of the forecasts, and of repeating last week."""
     return forecasts.selectExpr(
         "count(*) AS rows",
         "sqrt(avg(pow(predicted_rides - actual_rides, 2))) AS rmse",
         "sqrt(avg(pow(last_week_rides - actual_rides, 2))) AS baseline_rmse",
-    )
+    ).unpivot([], None, "metric", "value")

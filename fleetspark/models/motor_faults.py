@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.analytics.vehicles import LOW_BATTERY_PCT
 from fleetspark.functions.aggregates import count_anomalies
 from fleetspark.functions.times import utc_date
+from fleetspark.operators.ordered import in_order, running_sum
+from fleetspark.session import materialize
 
 TRAINING_DAYS = 28
 # A vehicle that has been silent for longer is out of service, and teaches nothing.
@@ -97,21 +99,23 @@ def predict(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
     )
 
 
-def _area_under_curve(predictions: DataFrame, score: Column) -> Column:
-    """The chance that a vehicle with a fault scores above one without, ties counting half."""
-    steps = predictions.groupBy(score.alias("score")).agg(
-        F.count_if("had_fault").alias("faulty"), F.count_if(~F.col("had_fault")).alias("sound")
-    )
-    ranked = steps.selectExpr("*", "sum(sound) OVER (ORDER BY score) - sound / 2 AS beaten")
-    return ranked.selectExpr("try_divide(sum(faulty * beaten), sum(faulty) * sum(sound))").scalar()
-
-
 def evaluate(predictions: DataFrame) -> DataFrame:
-    """One row: the model's area under the ROC curve, that of past faults alone, and calibration."""
-    # Rounding bounds the number of steps that the curve has.
-    scores = {"auc": F.round("probability", 6), "baseline_auc": F.col("past_faults")}
-    return predictions.agg(
-        F.count("*").alias("rows"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg(F.col("had_fault").cast("double")).alias("fault_share"),
-    ).withColumns({name: _area_under_curve(predictions, score) for name, score in scores.items()})
+    """The model's area under the ROC curve, that of past faults alone, and its calibration.
+
+    The area is the chance that a faulty vehicle scores above a sound one, ties counting half.
+    """
+    scores = "stack(2, 'auc', probability, 'baseline_auc', double(past_faults)) AS (metric, score)"
+    steps = (
+        predictions.selectExpr("had_fault", scores)
+        .groupBy("metric", "score")
+        .agg(F.expr("count_if(had_fault) AS faulty"), F.expr("count_if(NOT had_fault) AS sound"))
+    )
+    ranked = in_order(materialize(steps), ["metric"], ["score"]).scan(passed=running_sum("sound"))
+    area = "try_divide(sum(faulty * (passed - sound / 2)), double(sum(faulty)) * sum(sound))"
+    calibration = predictions.selectExpr(
+        "count(*) AS rows",
+        "avg(probability) AS mean_probability",
+        "avg(double(had_fault)) AS fault_share",
+    )
+    areas = ranked.rows.groupBy("metric").agg(F.expr(area).alias("value"))
+    return areas.unionByName(calibration.unpivot([], None, "metric", "value"))

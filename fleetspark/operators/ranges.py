@@ -20,7 +20,7 @@ def sample_positions(rows: DataFrame, size: int) -> DataFrame:
 
 
 def as_cuts(positions: DataFrame) -> list[str]:
-    """Some of the sampled positions as ascending cuts."""
+    """Sampled positions as ascending cuts."""
     texts = F.transform(
         F.sort_array(F.collect_list("_position")), lambda cut: F.to_json(cut, JSON_OPTIONS)
     )

@@ -29,8 +29,7 @@ MODEL_QUALITY = TableSpec(
 )
 
 
-def _report(store: Store, model: str, cutoff: date, figures: DataFrame) -> None:
-    metrics = figures.unpivot([], None, "metric", "value")
+def _report(store: Store, model: str, cutoff: date, metrics: DataFrame) -> None:
     labels = {"model": F.lit(model), "cutoff": F.lit(cutoff)}
     store.table(MODEL_QUALITY).upsert(metrics.withColumns(labels))
 

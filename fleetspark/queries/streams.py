@@ -14,8 +14,9 @@ from fleetspark.streaming.replay import Feed, replay
 from fleetspark.streaming.runtime import Run
 
 
-def _telemetry(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(read(spark, data_dir, "telemetry"), [*nulls_last("ingested_at"), "event_id"])
+def _telemetry(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
+    as_stored = [*nulls_last("ingested_at"), "ts"]
+    return Feed(read(spark, data_dir, "telemetry"), as_stored, columns or ["*"])
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> Feed:
@@ -81,7 +82,7 @@ def stream_anomaly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly anomaly share, which gives up on readings more than two hours late."""
-    feed = _telemetry(spark, data_dir)
+    feed = _telemetry(spark, data_dir, "ts", "anomaly_type")
     return _table_after(spark, counters.stream_anomaly_rate, counters.ANOMALY_RATE, feed)
 
 
@@ -93,7 +94,7 @@ def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rides and kilometres per hour and cell."""
-    feed = _telemetry(spark, data_dir)
+    feed = _telemetry(spark, data_dir, "trip_id", "ts", "lat", "lon", "speed_kmh")
     return _table_after(spark, counters.stream_hotspots, counters.HOURLY_HOTSPOTS, feed)
 
 
@@ -105,8 +106,9 @@ def approx_frequent_fault_codes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_trip_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride's running fare, and whether it is completed."""
-    job, feed = billing.stream_trip_billing, _telemetry(spark, data_dir)
-    return _table_after(spark, job, billing.TRIP_BILLING, feed).drop("completed_at")
+    feed = _telemetry(spark, data_dir, "trip_id", "scooter_id", "ts", "odometer_km")
+    trips = _table_after(spark, billing.stream_trip_billing, billing.TRIP_BILLING, feed)
+    return trips.drop("completed_at")
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +120,12 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_undelivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored anomalies whose alert never reached the dashboard."""
     job = incidents.stream_undelivered_alerts
-    feeds = _telemetry(spark, data_dir), _alerts(spark, data_dir)
+    readings = _telemetry(spark, data_dir, "event_id", "scooter_id", "ts", "anomaly_type")
+    feeds = readings, _alerts(spark, data_dir)
     return _table_after(spark, job, incidents.UNDELIVERED_ALERTS, *feeds)
 
 
 def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a vehicle stopped reporting in the middle of a ride."""
-    feed = _telemetry(spark, data_dir)
+    feed = _telemetry(spark, data_dir, "event_id", "scooter_id", "ts", "trip_id")
     return _table_after(spark, incidents.stream_silent_vehicles, incidents.SILENCES, feed)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from fleetspark.sources.files import Folder
 from fleetspark.sources.jsonl import follow_folder, line_text, stream_log
 
 DELIVERIES = 3
-SAMPLES_PER_DELIVERY = 100
+SAMPLES_PER_DELIVERY = 30
 # Small row groups let many tasks share one delivered file.
 ROW_GROUP_BYTES = 8 * 2**20
 
@@ -21,29 +21,30 @@ ROW_GROUP_BYTES = 8 * 2**20
 class Feed:
     """Rows, unchanged, that arrive in a folder as consecutive deliveries by ``order``.
 
-    With ``as_text`` they are log lines, and arrive as text files.
+    ``columns`` leaves out what the job does not read. With ``as_text`` the rows are log lines, and
+    arrive as text files.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         order: Sequence[ColumnOrName],
+        columns: Sequence[str] = ("*",),
         deliveries: int = DELIVERIES,
         as_text: bool = False,
     ):
         spark = rows.sparkSession
         self.deliveries = deliveries
-        self._spark, self._schema, self._as_text = spark, rows.schema, as_text
+        self._spark, self._schema, self._as_text = spark, rows.select(*columns).schema, as_text
         self._folder = Folder(spark, scratch_folder(spark, "feed"))
         self.inbox = self._folder / "inbox"
         self._folder.make("inbox")
 
         placed = rows.withColumn("_position", sort_key(order))
-        sample = sample_positions(placed, deliveries * SAMPLES_PER_DELIVERY)
-        parts = sample.withColumn("part", F.ntile(deliveries).over(Window.orderBy("_position")))
-        starts = parts.where("part > 1").groupBy("part").agg(F.min("_position").alias("_position"))
-        numbered = number_ranges(placed, as_cuts(starts), "delivery", F.lit(True))
-        content = [line_text()] if as_text else rows.columns
+        sample = as_cuts(sample_positions(placed, deliveries * SAMPLES_PER_DELIVERY))
+        stride = len(sample) // deliveries + 1
+        numbered = number_ranges(placed, sample[stride::stride], "delivery", F.lit(True))
+        content = [line_text()] if as_text else self._schema.names
         writer = numbered.select(*content, "delivery").write.partitionBy("delivery")
         writer.option("parquet.block.size", ROW_GROUP_BYTES).save(
             self._folder / "waiting", "text" if as_text else "parquet"
