@@ -177,8 +177,10 @@ class Table:
 
     def _scan(self, folders: set[str]) -> DataFrame:
         if not folders:
-            nulls = (f"NULL AS `{name}`" for name in column_types(self.spec.schema))
-            return conform(self.spark.range(0).selectExpr(*nulls).limit(0), self.spec.schema)
+            # An empty inline table lets Spark drop the joins that it takes part in.
+            types = column_types(self.spec.schema)
+            nulls = ", ".join(f"CAST(NULL AS {kind})" for kind in types.values())
+            return self.spark.sql(f"VALUES ({nulls})").limit(0).toDF(*types)
         paths = (self._folder / name for name in sorted(folders))
         return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
 

@@ -73,6 +73,10 @@ def test_time_series_use_neither_pairs_nor_python(spark, extracts, explain, repo
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
 
 
+def test_merging_into_an_empty_table_needs_no_join(store, fleet, explain):
+    assert "Join" not in explain(merge.upsert(store.read("telemetry"), fleet, ["event_id"]))
+
+
 def test_keys_are_broadcast_only_below_the_measured_limit(fleet, monkeypatch, capsys):
     def is_hinted() -> bool:
         merge.unseen(fleet, fleet.where("trip_id IS NULL"), ["event_id"]).explain(True)
