@@ -24,6 +24,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs the same plans every time, and more of them than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams that accept any lateness outgrow the heap, so their state is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -10,9 +10,8 @@ import pytest
 
 from fleetspark import schemas
 from fleetspark.plans import alerts, exports
-from fleetspark.sources import search_service
+from fleetspark.sources import jdbc, search_service
 from fleetspark.sources.embedded import embedded_database
-from fleetspark.sources.jdbc import read_jdbc
 from fleetspark.sources.search_service import Poster, SearchService
 from tests.compare import assert_same_rows, tuples
 from tests.rows import after, frame, reading, telemetry, uuid
@@ -124,8 +123,9 @@ def test_failed_posts_wait_for_the_next_run(spark, store):
     assert store.table(alerts.WAITING_ALERTS).read().isEmpty()
 
 
-def test_records_are_appended_to_a_database_by_name_and_once(spark, tmp_path, caplog):
-    database = embedded_database(spark, str(tmp_path / "database"), "readings")
+@pytest.mark.parametrize("scheme", ["file:", "hdfs://cluster.invalid"])
+def test_records_are_appended_to_a_database_by_name_and_once(spark, tmp_path, caplog, scheme):
+    database = embedded_database(spark, f"{scheme}{tmp_path}/database", "readings")
     normal = [
         reading(1, scooter_id="🛴" * 16, ts=after(0.000001), fault_code="", anomaly_type=" \t"),
         reading(2, event_id=uuid(2**32 - 1), scooter_id="x ", gps_valid=None, speed_kmh=None),
@@ -135,7 +135,18 @@ def test_records_are_appended_to_a_database_by_name_and_once(spark, tmp_path, ca
     exports.load_database(shuffled.where("speed_kmh IS NULL"), database, "readings")
     exports.load_database(shuffled, database, "readings")
 
-    stored = read_jdbc(database, "readings")
+    stored = jdbc.read_jdbc(database, "readings")
     assert_same_rows(stored.drop("ingested_at"), telemetry(spark, normal).drop("ingested_at"))
     assert stored.where("ingested_at IS NOT NULL").count() == 2
     assert "lack the columns ingested_at" in caplog.text
+
+
+def test_an_append_resumes_after_rows_were_committed_unnoticed(spark, tmp_path, monkeypatch):
+    database = embedded_database(spark, str(tmp_path / "database"), "readings")
+    rows = telemetry(spark, [reading(number) for number in range(20)])
+    jdbc.write_jdbc(rows.where("second(ts) < 5"), database, "readings")
+    # The first attempt does not see those rows, as if a lost executor had committed them meanwhile.
+    looks = iter([lambda keys: keys.limit(0), jdbc.materialize, jdbc.materialize])
+    monkeypatch.setattr(jdbc, "materialize", lambda keys: next(looks)(keys))
+    jdbc.write_jdbc(rows, database, "readings")
+    assert_same_rows(jdbc.read_jdbc(database, "readings"), rows)
