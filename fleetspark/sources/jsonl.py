@@ -53,7 +53,12 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """The log as typed readings. Bad lines stay, marked by their ``violations``."""
-    return decode_readings(parse_lines(read_log(spark, folder)))
+    lines, cores = read_log(spark, folder), spark.sparkContext.defaultParallelism
+    # Decoding costs ten times as much as a shuffle. A large log has enough tasks to even out, but
+    # in a small one a single big file would keep all other cores waiting.
+    if lines.rdd.getNumPartitions() < 2 * cores:
+        lines = lines.repartition(cores)
+    return decode_readings(parse_lines(lines))
 
 
 def follow_folder(
@@ -126,11 +131,12 @@ def write_jsonl(
 def restore_log(lines: DataFrame, folder: str) -> None:
     """Write a table of log lines back out as text, to a folder that does not exist yet.
 
-    Each log file becomes a subfolder, so that several tasks can share a large one.
+    Each log file becomes a subfolder, whose parts hold its lines in order, so that several tasks
+    can share a large one.
     """
     (
         lines.withColumnRenamed("file_name", "log_file")
-        .hint("rebalance", "log_file")
+        .repartitionByRange("log_file", "line_no")
         .sortWithinPartitions("log_file", "line_no")
         .select("log_file", line_text())
         .write.partitionBy("log_file")
