@@ -138,19 +138,26 @@ class Table:
         self.append(merge.unseen(self.read(within), batch, self.spec.key))
 
     def upsert(
-        self, rows: DataFrame, keep: Sequence[str] = (), within: Iterable[Day] | None = None
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        within: Iterable[Day] | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Merge rows by key, rewriting only the days they touch.
+        """Merge rows by key, rewriting only the days they touch, unless it has that batch already.
 
         Matched rows retain the columns in ``keep``. Where the key does not tell a row's day,
         matches are looked for on all days, or on the days ``within``.
         """
+        if self.has(batch):
+            return
         key = self.spec.key
-        touched = batch = materialize(conform(rows, self.spec.schema))
+        touched = rows = materialize(conform(rows, self.spec.schema))
         if self.spec.day not in (None, *key):
-            touched = batch.unionByName(merge.matching(self.read(within), batch, key))
+            touched = rows.unionByName(merge.matching(self.read(within), rows, key))
         if days := self.days_of(touched):
-            self.replace(merge.upsert(self.read(days), batch, key, keep), days)
+            merged = merge.upsert(self.read(days), rows, key, keep)
+            self._publish(self._write(merged), dropped=days, batch=batch)
 
     def exchange(self, old: DataFrame, new: DataFrame) -> None:
         """Swap the stored rows ``old`` for ``new``, rewriting only days on which they differ."""

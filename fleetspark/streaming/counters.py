@@ -121,25 +121,32 @@ def stream_hotspots(
 ) -> StreamingQuery:
     """Keep the exact distinct rides and the kilometres per hour and cell current.
 
-    Streams have no distinct count, and a set of trips per cell would grow without bound in a hot
-    cell. So a ride adds 1 when it is first seen in a cell and hour, which takes one small state
-    row for each, and every reading adds its speed.
+    Streams have no distinct count. A set of trips would grow without bound in a hot cell, and
+    ``dropDuplicates`` would shuffle every reading. So each ride in a cell and hour gets one small
+    state row, and adds 1 to the stored count in the batch that first sees it. Speeds are summed
+    under a null trip.
     """
-    cell_hour = ["window", *CELL]
-    readings = ride_cells(_give_up_after(telemetry, "ts", watermark))
-    readings = readings.withColumn("window", F.window("ts", "1 hour"))
-    first_sightings = readings.select(*cell_hour, "trip_id").dropDuplicates()
-    speeds = readings.select(*cell_hour, "speed_kmh")
-    cells = (
-        first_sightings.unionByName(speeds, allowMissingColumns=True)
-        .groupBy(*cell_hour)
-        .agg(
-            F.count("trip_id").alias("ride_count"),
-            speed_to_km(F.sum("speed_kmh")).alias("total_km"),
-        )
-        .select(F.col("window.start").alias("hour_start"), *centre_of(), "ride_count", "total_km")
+    visits = (
+        ride_cells(_give_up_after(telemetry, "ts", watermark))
+        .withColumn("trip_id", F.expr("explode(array(trip_id, NULL))"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.window("ts", "1 hour"), *CELL, "trip_id")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), F.sum("speed_kmh").alias("sum"))
+        .select(F.col("window.start").alias("hour_start"), *centre_of(), "trip_id", "is_new", "sum")
     )
-    return run.upsert(cells, store, HOURLY_HOTSPOTS)
+
+    def write(changed: DataFrame, batch: Batch) -> None:
+        table, key = store.table(HOURLY_HOTSPOTS), list(HOURLY_HOTSPOTS.key)
+        cells = changed.groupBy(*key).agg(
+            F.expr("count(trip_id) FILTER (WHERE is_new) AS new_rides"),
+            speed_to_km(F.expr("max(sum) FILTER (WHERE trip_id IS NULL)")).alias("total_km"),
+        )
+        cells = materialize(cells)
+        counted = table.read(table.days_of(cells)).drop("total_km").join(cells, key, "right")
+        ride_count = F.expr("coalesce(ride_count, 0) + new_rides")
+        table.upsert(counted.withColumn("ride_count", ride_count), batch=batch)
+
+    return run.start(visits, write)
 
 
 def stream_vehicle_state(telemetry: DataFrame, store: Store, run: Run) -> StreamingQuery:

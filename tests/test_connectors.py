@@ -5,6 +5,7 @@ import io
 import json
 from contextlib import closing
 from http.client import HTTPConnection
+from unittest.mock import Mock
 
 import pytest
 
@@ -41,7 +42,7 @@ class ScriptedSocket:
     def makefile(self, mode):
         status = self.answers.pop(0)
         if status is None:
-            raise TimeoutError("no answer")
+            return Mock(readline=Mock(side_effect=TimeoutError("no answer")))
         return io.BytesIO(b"HTTP/1.1 %d X\r\nContent-Length: 2\r\n\r\nno" % status)
 
     def setsockopt(self, *option):

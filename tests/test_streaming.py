@@ -198,7 +198,8 @@ def test_a_watermark_bounds_the_state_of_the_hotspots(store, step):
         stream = step(counters.stream_hotspots, schemas.TELEMETRY, rides, watermark="1 hour")
     cells = store.read("hourly_hotspots").selectExpr("ride_count", "string(total_km)")
     assert tuples(cells) == [(1, "0.002")] * 2
-    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [1, 1]
+    # What is left is the open hour's cell and its one ride.
+    assert sum(state.numRowsTotal for state in stream.lastProgress.stateOperators) == 2
 
 
 def test_frequent_codes_stand_out_among_more_codes_than_counters(spark, store, run):
