@@ -114,15 +114,20 @@ def connected_areas(cells: DataFrame, reach_squared: int, scope: Sequence[str] =
     return labelled
 
 
-def _link_to_roots(links: pa.Table) -> pa.Table:
-    """Replace one tile's links by a link from each cell to the smallest cell it is joined to."""
-    ids, ends = np.unique([links["root"].to_numpy(), links["area"].to_numpy()], return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(ids))
+def smallest_linked(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the smallest one that the given links lead to."""
+    root = np.arange(count)
     while (root[left] != root[right]).any():
-        low, high = np.sort([root[left], root[right]], axis=0)
+        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
         np.minimum.at(root, high, low)
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _link_to_roots(links: pa.Table) -> pa.Table:
+    """Replace one tile's links by a link from each cell to the smallest cell it is joined to."""
+    ids, ends = np.unique([links["root"].to_numpy(), links["area"].to_numpy()], return_inverse=True)
+    root = smallest_linked(*ends.reshape(2, -1), len(ids))
     scope = links.take(np.zeros_like(root)).drop_columns(["root", "area", "tile"])
     return pa.table([*scope.columns, ids[root], ids], [*scope.column_names, "root", "area"])
