@@ -1,29 +1,30 @@
-"""Byte-level BPE on Arrow arrays, with exactly the ids that the ``tokenizers`` library gives.
+"""Byte-level BPE inside tasks, with exactly the ids that the ``tokenizers`` library gives.
 
-Within tasks, a text's ids are one binary value of little-endian unsigned 32-bit numbers.
+The merging itself is left to ``tiktoken``, which is several times faster and needs less memory.
+Loading a vocabulary proves that the two must agree on it.
 """
 
 import json
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetspark.llm.texts import cut_bytes, flat_bytes
+from fleetspark.llm.texts import flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+# Where ids are kept as a binary value, they are little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-# What one Python worker remembers: so many words, each of at most so many bytes.
-KNOWN_WORDS, KNOWN_WORD_BYTES = 400_000, 32
-WORDS_PER_CALL = 1_024
+# How byte-level tokenizers split a text before merging. The group is matched without backtracking.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # The characters that some version of Unicode or of a regex engine takes for white space.
 SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
 WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in SPACES if space > "\x7f"]
@@ -33,7 +34,8 @@ WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in SPACES if
 class ByteBpe:
     """A tokenizer that tasks can use. Its size is that of its vocabulary, so it is broadcast."""
 
-    encoder: Broadcast[tuple[Tokenizer, dict[bytes, bytes]]]
+    tokenizer: Broadcast[Tokenizer]
+    merger: Broadcast[tiktoken.Encoding]
     spellings: Broadcast[pa.LargeBinaryArray]
 
     @classmethod
@@ -42,46 +44,35 @@ class ByteBpe:
 
         Only the machine that starts the job needs the file. Truncation and padding are not used.
         """
-        definition = Path(
-            path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        ).read_text("utf-8")
-        if not _splits_at_word_edges(json.loads(definition)):
-            raise ValueError("needs a plain byte-level BPE: no normalizer, prefix space or dropout")
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_file(
+            str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+        )
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        share = spark.sparkContext.broadcast
-        return cls(share((tokenizer, {})), share(_spellings(tokenizer)))
-
-    def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
-        """Each text's ids. A word is encoded once, however often it occurs."""
-        data, offsets = flat_bytes(texts)
-        edges = word_edges(data, offsets)
-        words = cut_bytes(data, edges).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        _, known = self.encoder.value
-        unknown = [word for word in distinct if word not in known]
-        fresh = dict(zip(unknown, self.encode_plainly(unknown).to_numpy(zero_copy_only=False)))
-        encoded = pa.array([fresh.get(word) or known[word] for word in distinct], pa.large_binary())
-        if len(known) + len(fresh) <= KNOWN_WORDS:
-            known.update(item for item in fresh.items() if len(item[0]) <= KNOWN_WORD_BYTES)
-
-        ids, word_starts = flat_bytes(encoded.take(words.indices))
-        return cut_bytes(ids, word_starts[np.searchsorted(edges, offsets)])
-
-    def encode_plainly(self, texts: Sequence[bytes]) -> pa.LargeBinaryArray:
-        """Each text's ids, straight from the tokenizer."""
-        tokenizer, _ = self.encoder.value
-        parts = [np.empty(0, ID_TYPE)]
-        for some in batched(map(bytes.decode, texts), WORDS_PER_CALL):
-            [encoding] = tokenizer.encode_batch_fast(
-                [list(some)], is_pretokenized=True, add_special_tokens=False
-            )
-            parts.append(np.array(encoding.ids, ID_TYPE))
-        ids = np.concatenate(parts)
-        text_starts = np.cumsum([0, *map(len, texts)])
-        return cut_bytes(ids, np.searchsorted(self.spell(ids)[1], text_starts))
+        definition = json.loads(tokenizer.to_str())
+        if not (_splits_at_word_edges(definition) and _merges_by_id(definition, tokenizer)):
+            raise ValueError("needs a plain byte-level BPE: no normalizer, prefix space or dropout")
+
+        spellings = _spellings(tokenizer)
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        ordinary = set(definition["model"]["vocab"].values()) - set(added.values())
+        merger = tiktoken.Encoding(
+            "byte_bpe",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks={spellings[number]: number for number in ordinary},
+            special_tokens=added,
+        )
+        parts = tokenizer, merger, pa.array(spellings, pa.large_binary())
+        return cls(*map(spark.sparkContext.broadcast, parts))
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids. A special token that is spelled out in the text gets its own id."""
+        try:
+            ids = self.merger.value.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its regex engine gives up on a run of about a million white-space characters.
+            ids = self.tokenizer.value.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, ID_TYPE)
 
     def spell(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the ids stand for, and the offsets between the tokens."""
@@ -121,25 +112,42 @@ def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_word_edges(definition: dict) -> bool:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    """Whether texts are split by nothing but ``SPLIT_PATTERN`` and unambiguous added tokens."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    spelled = sorted(token["content"] for token in added)
     return (
-        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
-        and splitter.get("use_regex", True)
+        splitter.get("type") == "ByteLevel"
+        and splitter["use_regex"]
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(
-            all("!" <= letter <= "~" for letter in added["content"])
-            and not (added["lstrip"] or added["rstrip"] or added["single_word"])
-            for added in definition["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all("!" <= letter <= "~" for letter in "".join(spelled))
+        and not any(longer.startswith(shorter) for shorter, longer in pairwise(spelled))
+    )
+
+
+def _merges_by_id(definition: dict, tokenizer: Tokenizer) -> bool:
+    """Whether always joining the neighbours that make the lowest id follows the list of merges.
+
+    It does if ids rise along that list and every token encodes to itself, for then two neighbours
+    that spell a token can only be the pair that is listed for it.
+    """
+    model = definition["model"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model["type"] != "BPE" or any(map(model.get, unusual)):
+        return False
+    merged = [model["vocab"][left + right] for left, right in model["merges"]]
+    tokens = model["vocab"].keys() - {token["content"] for token in definition["added_tokens"]}
+    return (
+        len(tokens) == 256 + len(merged)
+        and merged == sorted(set(merged))
+        and all(len(parts) == 1 for parts in map(tokenizer.model.tokenize, tokens))
     )
 
 
-def _spellings(tokenizer: Tokenizer) -> pa.LargeBinaryArray:
+def _spellings(tokenizer: Tokenizer) -> list[bytes]:
     """Each id's bytes. A vocabulary writes visible bytes as themselves, the rest from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = [byte for byte in range(256) if byte not in visible]
     to_latin1 = dict(enumerate(hidden, 0x100))
     tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
-    spelled = [(token or "").translate(to_latin1).encode("latin-1") for token in tokens]
-    return pa.array(spelled, pa.large_binary())
+    return [(token or "").translate(to_latin1).encode("latin-1") for token in tokens]

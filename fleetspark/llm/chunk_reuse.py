@@ -109,12 +109,14 @@ def repair_joins(
         ends = edges[np.minimum(word + margin, text_edges[text])]
         # Where windows overlap, the later one begins where the earlier ends.
         starts = np.maximum(starts, np.r_[0, ends[:-1]])
-        fresh = bpe.encode_plainly([data[start:end].tobytes() for start, end in zip(starts, ends)])
+        fresh = [
+            bpe.encode(str(data[start:end], "utf-8")).tobytes() for start, end in zip(starts, ends)
+        ]
 
         bounds = np.r_[0, np.column_stack([starts, ends]).ravel(), len(data)]
         parts = cut_bytes(ids, np.searchsorted(token_starts, bounds)).to_pylist()
-        standing, parts[1::2] = parts[1::2], fresh.to_pylist()
-        joins = joins[[old != new for old, new in zip(standing, parts[1::2])]]
+        joins = joins[[old != new for old, new in zip(parts[1::2], fresh)]]
+        parts[1::2] = fresh
         ids = np.frombuffer(b"".join(parts), ID_TYPE)
         token_starts, margin = bpe.spell(ids)[1], 2 * margin + 1
     return ids
@@ -152,36 +154,32 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, in
 
 def _encode_shared(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        chunks = {
-            chunk: text[start:end].decode(errors="ignore")
+        encoded = {
+            chunk: bpe.encode(text[start:end].decode(errors="ignore")).tobytes()
             for text, listed in _unpacked(batch)
             for start, end, chunk in listed
         }
-        ids = bpe.encode(pa.array(chunks.values(), pa.string())).cast(pa.binary())
-        yield pa.record_batch({"chunk": pa.array(list(chunks), pa.int64()), "ids": ids})
+        yield pa.record_batch({"chunk": list(encoded), "ids": list(encoded.values())})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
     """Encode what lies between each text's shared chunks, then join and repair the parts."""
     for batch in portions(batches):
-        own_parts, shared_parts, offsets, joins = [], [], [0], []
+        parts, offsets, joins = [], [0], []
         for text, listed in _unpacked(batch):
             done = 0
-            for start, end, ids in listed:
+            for start, end, packed_ids in listed:
+                ids = np.frombuffer(packed_ids, ID_TYPE)
                 # Ids are used only where they spell the text, so colliding hashes do no harm.
-                spelled, _ = bpe.spell(np.frombuffer(ids, ID_TYPE))
+                spelled, _ = bpe.spell(ids)
                 if done <= start < end <= len(text) and spelled.tobytes() == text[start:end]:
-                    own_parts.append(text[done:start])
-                    shared_parts.append(ids)
+                    parts += [bpe.encode(text[done:start].decode()), ids]
                     joins += [offsets[-1] + start, offsets[-1] + end]
                     done = end
-            own_parts.append(text[done:])
-            shared_parts.append(b"")
+            parts.append(bpe.encode(text[done:].decode()))
             offsets.append(offsets[-1] + len(text))
 
-        own_ids = bpe.encode(pa.array(own_parts, pa.large_binary())).to_pylist()
-        ids = np.frombuffer(b"".join(map(bytes.__add__, own_ids, shared_parts)), ID_TYPE)
-        ids = repair_joins(bpe, ids, np.array(offsets), np.array(joins, np.int64))
+        ids = repair_joins(bpe, np.concatenate(parts), np.array(offsets), np.array(joins, np.int64))
         id_offsets = np.searchsorted(bpe.spell(ids)[1], offsets).astype(np.int32)
         lists = pa.ListArray.from_arrays(id_offsets, ids.astype(np.int32))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.bin_completion import pack_sizes
-from fleetspark.llm.bpe import ID_TYPE, ByteBpe
-from fleetspark.llm.texts import cut_bytes, flat_bytes, portions, sized_texts
+from fleetspark.llm.bpe import ByteBpe
+from fleetspark.llm.texts import cut_bytes, portions, sized_texts
 
 # A pool loses about half a sequence to rounding, which at this size is one in ten thousand.
 POOL_DOCUMENTS = 16_384
@@ -108,10 +108,10 @@ def _cut(
     batches: Iterator[pa.RecordBatch], bpe: ByteBpe, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
-        data, offsets = flat_bytes(bpe.encode(batch["text"]))
-        offsets //= ID_TYPE.itemsize
-        ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
-        full_pieces, first_length = np.divmod(np.diff(offsets), capacity)
+        encoded = [bpe.encode(text) for text in batch["text"].to_pylist()]
+        counts = np.array([len(own) for own in encoded])
+        ids = np.insert(np.concatenate(encoded), np.cumsum(counts), end_id)
+        full_pieces, first_length = np.divmod(counts, capacity)
         doc = np.repeat(np.arange(len(batch)), full_pieces + 1)
         piece = np.arange(len(doc)) - np.searchsorted(doc, doc)
         end = first_length[doc] + 1 + piece * capacity

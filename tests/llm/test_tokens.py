@@ -1,7 +1,7 @@
-"""Encoding by words and by shared chunks gives exactly the tokenizer's ids."""
+"""Encoding, directly and by shared chunks, gives exactly the tokenizer's ids."""
 
 import os
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +26,20 @@ def plain_ids(tokenizer, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(tricky_texts, max_size=4))
-def test_encoding_by_words(bpe, tokenizer, texts):
-    encoded = bpe.encode(pa.array(texts, pa.string())).to_pylist()
-    expected = [plain_ids(tokenizer, text) for text in texts]
-    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoded] == expected
+@given(tricky_texts)
+def test_encoding_equals_the_tokenizer(bpe, tokenizer, text):
+    assert bpe.encode(text).tolist() == plain_ids(tokenizer, text)
+
+
+def test_every_character_is_split_as_the_tokenizer_splits_it(bpe, tokenizer):
+    characters = map(chr, chain(range(0xD800), range(0xE000, 0x34000)))
+    text = "".join(f"a{character}'s 1{character}'s" for character in characters)
+    assert bpe.encode(text).tolist() == plain_ids(tokenizer, text)
+
+
+def test_an_endless_run_of_spaces(bpe, tokenizer):
+    text = " " * 1_100_000 + "end"
+    assert bpe.encode(text).tolist() == plain_ids(tokenizer, text)
 
 
 @settings(max_examples=300, deadline=None)
@@ -81,18 +90,20 @@ def test_colliding_chunk_hashes_change_nothing(spark, bpe, tokenizer, rows, monk
     assert_same_rows(encoded, [(doc_id, plain_ids(tokenizer, text)) for doc_id, text in rows[:40]])
 
 
-def test_a_shared_passage_is_encoded_once_in_the_whole_corpus(spark, bpe):
-    encoded_bytes = spark.sparkContext.accumulator(0)
+def test_a_shared_passage_is_encoded_once_in_the_whole_corpus(spark, bpe, monkeypatch):
+    encoded_characters = spark.sparkContext.accumulator(0)
 
     class Counting(ByteBpe):
-        def encode(self, texts):
-            encoded_bytes.add(len(flat_bytes(texts)[0]))
-            return ByteBpe.encode(self, texts)
+        def encode(self, text):
+            encoded_characters.add(len(text))
+            return ByteBpe.encode(self, text)
 
     passage = prose(1, 10_000)
     docs = documents(spark, [(n, f"{n} {passage} {n}") for n in range(30)])
-    encode_documents(docs, Counting(bpe.encoder, bpe.spellings), chunk_bytes=64).collect()
-    assert len(passage) < encoded_bytes.value < 1.5 * len(passage)
+    # Only the encoding of chunks is counted here, not that of the words at their joins.
+    monkeypatch.setattr(chunk_reuse, "repair_joins", lambda _, ids, *places: ids)
+    encode_documents(docs, Counting(**vars(bpe)), chunk_bytes=64).collect()
+    assert len(passage) < encoded_characters.value < 1.5 * len(passage)
 
 
 def test_decoding_any_ids(spark, bpe, tokenizer):
