@@ -41,9 +41,9 @@ def near_duplicate_vectors(
     concatenated signs of random projections and compares each with the next ``window``. A pair is
     linked only if its cosine, in double precision, reaches ``min_cosine``; the links of all passes
     are united, and groups are all that they lead to. There are enough passes to find a pair right
-    at the threshold with probability ``recall``, whatever the size of the table. Work per vector is
-    bounded, so a crowd of many thousand near copies becomes one group, but not every pair in it is
-    met and counted in ``n_links``.
+    at the threshold with probability ``recall``, whatever the size of the table. In a crowd of near
+    copies too large for any window, the pairs that never meet are proved to be linked without
+    comparing them (see ``_core_sizes``).
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing.
     Components that the shorter of two vectors lacks count as 0. Rows without an id are left out,
@@ -71,14 +71,18 @@ def near_duplicate_vectors(
     )
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    counted = distinct.join(partners, "node", "left").selectExpr(
-        "vector", "node", "copies - 1 + coalesce(partners, 0) AS n_links"
-    )
     components = connected_components(found.selectExpr("node AS a", "anchor AS b"))
+    linked = materialize(to_root(partners.withColumn("root", F.col("node")), "root", components))
+    cores = _core_sizes(distinct, linked, min_cosine)
+    counted = distinct.join(linked.join(cores, "node", "left"), "node", "left").selectExpr(
+        "vector",
+        "coalesce(root, node) AS root",
+        "greatest(copies, copies + partners, core_size) - 1 AS n_links",
+    )
     return (
-        rows.join(to_root(counted, "node", components), "vector", "left")
+        rows.join(counted, "vector", "left")
         .selectExpr(
-            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(node, vec_id) AS component_id"
+            "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
         )
         .withColumn("kept", F.expr("vec_id = component_id"))
     )
@@ -122,6 +126,29 @@ def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -
     )
 
 
+def _core_sizes(distinct: DataFrame, linked: DataFrame, min_cosine: float) -> DataFrame:
+    """For each ``node`` in the core of its group, how many vectors that core holds.
+
+    The core lies within half the threshold's angle of the group's first vector, so by the triangle
+    inequality all its members are linked with each other.
+    """
+
+    def cosines(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        matrix = _scaled(pa.concat_arrays([vectors, pivots]))
+        left, right = np.split(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), 2)
+        return pa.array(np.einsum("ij,ij->i", left, right))
+
+    to_pivot = F.arrow_udf(cosines, "double")("vector", "pivot")
+    cores = materialize(
+        linked.join(distinct, "node")
+        .join(distinct.selectExpr("node AS root", "vector AS pivot"), "root")
+        .where(to_pivot >= math.sqrt((1 + min_cosine) / 2) + BORDERLINE)
+        .select("node", "root", "copies")
+    )
+    sizes = materialize(cores.groupBy("root").agg(F.sum("copies").alias("core_size")))
+    return cores.join(sizes, "root").select("node", "core_size")
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors, scaled by powers of two so that their squares neither overflow nor vanish."""
     matrix = as_matrix(vectors)

@@ -107,7 +107,7 @@ def test_recall_at_the_threshold_and_a_crowd_far_larger_than_the_window(spark):
     counts = Counter(np.ravel(all_links(rows)).tolist())
     assert all(n_links <= counts[key] for key, n_links, _, _ in found)
     assert sum(root == key - 3000 for key, _, root, _ in found[3000:3400]) >= 0.97 * 400
-    assert {root for _, _, root, _ in found[3400:]} == {2999}
+    assert {(n_links, root) for _, n_links, root, _ in found[3400:]} == {(1500, 2999)}
 
 
 def test_odd_vectors_link_with_nothing(spark):
