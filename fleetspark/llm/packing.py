@@ -17,7 +17,7 @@ from fleetspark.llm.texts import cut_bytes, portions, sized_texts
 
 # A pool loses about half a sequence to rounding, which at this size is one in ten thousand.
 POOL_DOCUMENTS = 16_384
-SEARCH_STEPS_PER_PIECE = 64
+SEARCH_STEPS_PER_PIECE = 128
 SEQUENCES_PER_POOL = 2**32
 
 
