@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RUNAWAY_BYTES = 10**400
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,10 +69,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A checkpoint keeps the size that Spark estimated for its plan. A loop of joins squares that
+    number in every turn, until planning never ends, so a runaway estimate is reset by writing a
+    table.
+    """
+    spark = rows.sparkSession
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > RUNAWAY_BYTES:
+        folder = scratch_folder(spark, "rows")
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
 
 
