@@ -53,8 +53,10 @@ def cell_travel_times(telemetry: DataFrame) -> DataFrame:
     A link between two cells costs the median time from entering the one to entering the other.
     """
     entry = F.expr("if(cell <=> last_cell, NULL, struct(cell, ts))")
+    readings = ride_cells(telemetry).select(*TRIP, *READING_ORDER, cell_id().alias("cell"))
     rides = (
-        in_order(ride_cells(telemetry).withColumn("cell", cell_id()), TRIP, READING_ORDER)
+        in_order(readings, TRIP, READING_ORDER)
+        .shuffled_once()
         .scan(last_cell=previous("cell"))
         .scan(last_entry=previous(entry))
     )

@@ -96,7 +96,7 @@ def hotspot_zones(telemetry: DataFrame) -> DataFrame:
     cells = materialize(visits.groupBy(*DAY_CELL).agg(F.count("*").alias("ride_count")))
     days = cells.groupBy("report_date").agg(F.ceil(F.avg("ride_count")).alias("enough"))
     busy = join_lookup(cells, days, ["report_date"]).where("ride_count >= enough").drop("enough")
-    zoned = materialize(connected_areas(materialize(busy), ADJOINING, ["report_date"]))
+    zoned = materialize(connected_areas(busy, ADJOINING, ["report_date"]))
 
     zone = ["report_date", "area"]
     sizes = zoned.groupBy(*zone).agg(F.count("*").alias("zone_cells"))

@@ -147,9 +147,11 @@ def downsample(telemetry: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 
 def parking_spells(telemetry: DataFrame) -> DataFrame:
     """Each unbroken stretch of a vehicle's readings without a trip, and the charge it lost."""
-    readings = telemetry.withColumn("parked", F.isnull("trip_id"))
+    parked = F.isnull("trip_id").alias("parked")
+    readings = telemetry.select("scooter_id", *READING_ORDER, "battery_pct", parked)
     numbered = (
         in_order(readings, ["scooter_id"], READING_ORDER)
+        .shuffled_once()
         .scan(was_parked=previous("parked"), next_ts=following("ts"))
         .scan(spell_no=running_count(F.expr("parked AND was_parked IS NOT TRUE")))
     )
@@ -175,9 +177,11 @@ def battery_cycles(telemetry: DataFrame) -> DataFrame:
     recovery would look like a swap.
     """
     steady = telemetry.where(f"{PLAUSIBLE_BATTERY} AND NOT anomaly_type <=> 'critical_battery'")
+    steady = steady.select("scooter_id", *READING_ORDER, "battery_pct", "odometer_km", "trip_id")
     swapped = F.expr(f"last_pct IS NULL OR battery_pct - last_pct >= {SWAP_RISE_PCT}")
     numbered = (
         in_order(steady, ["scooter_id"], READING_ORDER)
+        .shuffled_once()
         .scan(last_pct=previous("battery_pct"))
         .scan(cycle_no=running_count(swapped))
     )

@@ -1,6 +1,6 @@
 """Small building blocks for other expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def look_up(table: Mapping[str, object], key: Column) -> Column:
+def look_up(table: Mapping[Hashable, object], key: Column) -> Column:
     """The value for ``key`` in a small fixed table; null if it has none."""
     return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
 

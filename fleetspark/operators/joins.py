@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.functions.basic import look_up
+from fleetspark.operators.ranges import sample_positions
+
 BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 16
+SAMPLES_PER_TASK = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,13 +24,28 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with one row per key.
 
-    A small table is broadcast. Otherwise the rows are salted, and a key's row is copied to just the
-    salts that its rows have. Adaptive execution is no substitute: it cannot split a skewed join
-    whose other side is an aggregate over the same keys. ``lookup`` is read twice.
+    A small table is broadcast. Otherwise a sample finds the hot keys. Their rows are salted and
+    their lookup rows copied to every salt, while all other keys are joined as they are. Adaptive
+    execution is no substitute: it cannot split a skewed join whose other side is an aggregate over
+    the same keys. Both sides are read more than once.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Keys are hashed as text, since the two sides need not have the very same types.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hot = _salts_of_hot_keys(rows.select(key_hash.alias("_position")))
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salts = F.when(key_hash.isin(*hot), look_up(hot, key_hash)).otherwise(1)
+    # With the partition in the hash, even copies of one row are spread.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(key_hashes: DataFrame) -> dict[int, int]:
+    """Two salts per task's worth of rows for each of the few keys that have that many."""
+    tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sample_positions(key_hashes, tasks * SAMPLES_PER_TASK).groupBy("_position").count()
+    hot = counts.where(F.col("count") >= SAMPLES_PER_TASK).collect()
+    return {key: 2 * count // SAMPLES_PER_TASK for key, count in hot}

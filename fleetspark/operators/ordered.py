@@ -109,6 +109,18 @@ class Ordered:
         """The rows with all scanned columns."""
         return self.blocks.drop("_at", "_block")
 
+    def shuffled_once(self) -> "Ordered":
+        """Let chained scans take all their block summaries from the one shuffle into blocks.
+
+        Each scan would otherwise read the input twice. All columns are shuffled, so select first.
+        """
+        if self.is_cut is None:
+            return self
+        # Spark shares a shuffle only if every use has the same rows and columns. It can neither
+        # drop this filter, which holds for all rows, nor move other filters or pruning past it.
+        barrier = (F.spark_partition_id() >= 0) | (F.hash(*self.blocks.columns) == 0)
+        return replace(self, blocks=self.blocks.repartition(*self.keys, "_block").where(barrier))
+
     def scan(self, **steps: Step) -> "Ordered":
         """Add a column for each step. A further scan can use them without another shuffle."""
 

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
@@ -97,6 +98,49 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, explain,
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_only_hot_keys_are_copied_and_identical_rows_are_spread(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = session.range(0, 30_000, 1, 30).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+    lookup = session.range(1000).selectExpr("id AS key", "-id AS value")
+    with patch.object(type(rows), "join", autospec=True, side_effect=type(rows).join) as join:
+        joined = joins.join_lookup(rows, lookup, ["key"])
+
+    copies = join.call_args.args[1].groupBy("key").count()
+    assert_same_rows(copies.where("count > 1").select("key"), [(0,)])
+    tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 30_000 > 6 * max(count for _, count in tasks)
+
+
+@pytest.mark.parametrize("report", [vehicles.parking_spells, vehicles.battery_cycles])
+def test_chained_scans_read_the_table_once_after_sampling(spark, extracts, report):
+    rows = report(spark, extracts["sf0.01"])
+    rows.collect()
+
+    def scans(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return scans(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scans(node.plan())
+        children = map(node.children().apply, range(node.children().size()))
+        return (kind == "FileSourceScanExec") + sum(map(scans, children))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    assert "ReusedExchange" in plan.toString() and scans(plan) == 1
+
+
+def test_a_loop_of_joins_does_not_inflate_size_estimates(spark):
+    rows = spark.range(3)
+    for _ in range(12):
+        rows = session.materialize(rows.join(rows, "id"))
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert rows.count() == 3 and int(str(estimate)) <= session.RUNAWAY_BYTES
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert session.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
