@@ -1,20 +1,26 @@
 """The way that each ride took."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.aggregates import READING_ORDER, earliest, latest, ridden_km
 from fleetspark.functions.geo import great_circle_km, is_located
 from fleetspark.operators.filters import filter_on_trip
+from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import following, in_order, previous, row_number
 from fleetspark.operators.summaries import TRIP
+from fleetspark.session import materialize
 
 # How far in degrees, some 15 m, a dropped point may lie from the simplified route.
 ROUTE_TOLERANCE_DEG = 0.00015
-# Longer routes are simplified in pieces of this many points, each of which keeps its own ends.
+# The most points of one route that a task simplifies by itself.
 PIECE_POINTS = 20_000
+# A split is lopsided if it takes off less than this share. See ``_split`` for what follows so many.
+LOPSIDED_SHARE, LOPSIDED_SPLITS = 1 / 16, 16
 
 
 def trip_ends(telemetry: DataFrame) -> DataFrame:
@@ -78,8 +84,10 @@ def simplify_routes(
 ) -> DataFrame:
     """The route points that Douglas-Peucker simplification keeps.
 
-    A device that never ends its trip makes a route of any length, so routes are cut into pieces of
-    bounded size. That keeps up to two more points per cut and never loosens the tolerance.
+    A device that never ends its trip makes a route of any length. The first splits of such a route
+    are found by aggregates, until each piece is within the tolerance or has at most
+    ``piece_points`` points, which a task then finishes. So the size of the pieces does not shape
+    the result.
     """
 
     @F.arrow_udf("array<boolean>")
@@ -88,15 +96,88 @@ def simplify_routes(
         flat = lon.flatten().to_numpy() + 1j * lat.flatten().to_numpy()
         return pa.ListArray.from_arrays(offsets, douglas_peucker(flat, offsets, tolerance))
 
-    point = F.struct(F.col("point_no").cast("int").alias("point_no"), "event_id", "lat", "lon")
+    points = materialize(
+        points.select(*TRIP, F.struct("point_no", "event_id", "lat", "lon").alias("point"))
+    )
     return (
-        points.groupBy(*TRIP, F.expr(f"(point_no - 1) div {piece_points} AS piece"))
-        .agg(F.sort_array(F.collect_list(point)).alias("point"))
+        _pieces(points, tolerance, max(piece_points, 2))
+        .groupBy(*TRIP, "piece")
+        .agg(F.sort_array(F.collect_list("point")).alias("point"))
         .withColumn("is_kept", is_kept("point.lat", "point.lon"))
-        .select(*TRIP, F.inline(F.arrays_zip("point", "is_kept")))
-        .where("is_kept")
+        .select(*TRIP, "piece", F.inline(F.arrays_zip("point", "is_kept")))
+        .where("is_kept AND (piece = 1 OR point.point_no > piece)")
         .select(*TRIP, "point.*")
+        .withColumn("point_no", F.col("point_no").cast("int"))
+    )
+
+
+def _pieces(points: DataFrame, tolerance: float, limit: int) -> DataFrame:
+    """The undecided points in pieces, each named after the point it shares with the one before."""
+    long_routes = materialize(
+        points.where(f"point.point_no = 1 OR point.point_no > {limit}")
+        .groupBy(*TRIP)
+        .agg(
+            F.min("point").alias("first"), F.max("point").alias("last"), F.lit(0).alias("lopsided")
+        )
+        .where("last.point_no > 1")
+    )
+    if long_routes.isEmpty():
+        return points.withColumn("piece", F.lit(1))
+    is_long = F.expr(f"is_bent AND last.point_no - first.point_no >= {limit}")
+    rows = join_lookup(points, long_routes, TRIP, "left").withColumn("is_bent", F.isnotnull("last"))
+    finished = []
+    while True:
+        finished.append(
+            rows.where(~is_long).selectExpr(*TRIP, "nvl(first.point_no, 1) AS piece", "point")
+        )
+        if rows.where(is_long).isEmpty():
+            return reduce(DataFrame.union, finished)
+        rows = materialize(_split(rows.where(is_long), tolerance))
+
+
+def _split(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Split each piece at its farthest point, or reduce it to its ends if none is too far off.
+
+    A regular zigzag would lose one corner per pass. So a piece that has had many lopsided splits
+    prefers the farthest point of its middle half, provided that this one is too far off as well.
+    """
+    along = "(point.point_no - first.point_no) / (last.point_no - first.point_no)"
+    preference = F.struct(
+        F.expr(f"lopsided >= {LOPSIDED_SPLITS} AND abs({along} - 0.5) <= 0.25"),
+        _distance_to_chord(),
+        -F.col("point.point_no"),
+        F.expr(f"int(abs({along} - 0.5) > {0.5 - LOPSIDED_SHARE}) AS lopsided"),
+        "point",
+    )
+    too_far = rows.where(_distance_to_chord() > tolerance)
+    splits = materialize(too_far.groupBy(*TRIP, "first").agg(F.max(preference).alias("split")))
+    halves = """
+        if(split IS NULL, array(struct(first, last)),
+           array(struct(first, split.point AS last), struct(split.point AS first, last)))"""
+    return (
+        join_lookup(rows, splits, [*TRIP, "first"], "left")
+        .where("split IS NOT NULL OR point.point_no IN (first.point_no, last.point_no)")
+        .selectExpr(
+            *TRIP,
+            "point",
+            "lopsided + split.lopsided AS lopsided",
+            "split IS NOT NULL AS is_bent",
+            f"inline({halves})",
+        )
+        .where("point.point_no BETWEEN first.point_no AND last.point_no")
+    )
+
+
+def _distance_to_chord() -> Column:
+    """How far ``point`` lies from the segment between ``first`` and ``last``."""
+    x, y, chord_x, chord_y = (
+        F.col(f"{end}.{axis}") - F.col(f"first.{axis}")
+        for end in ("point", "last")
+        for axis in ("lon", "lat")
     )
+    along = F.try_divide(x * chord_x + y * chord_y, chord_x * chord_x + chord_y * chord_y)
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - along * chord_x, y - along * chord_y)
 
 
 def douglas_peucker(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fleetspark.analytics import collection, flows, hubs, routes
 from fleetspark.operators import tiles
 from fleetspark.operators.grid import CELL, cell_from_id, cell_id, connected_areas
+from fleetspark.plans.exports import ROUTE_POINTS
 from tests import brute_force
 from tests.compare import assert_same_rows, records, tuples
 from tests.rows import frame, reading, telemetry, uuid
@@ -101,10 +102,33 @@ def test_simplifying_many_lines_at_once_equals_one_by_one(lengths, seed):
     assert [tuple(point) for point in points[kept]] == expected
 
 
-def test_a_long_route_is_simplified_in_pieces(spark):
-    straight = [reading(n, trip_id=uuid(1), lon=29 + n * 1e-4) for n in range(25)]
-    kept = routes.simplify_routes(routes.route_points(telemetry(spark, straight)), piece_points=10)
-    assert sorted(row["point_no"] for row in records(kept)) == [1, 10, 11, 20, 21, 25]
+def simplified(spark, lines, **options):
+    points = [
+        {"trip_id": "A", "scooter_id": str(line), "point_no": number, "lon": x, "lat": y}
+        for line, route in enumerate(lines)
+        for number, (x, y) in enumerate(route, 1)
+    ]
+    kept = routes.simplify_routes(frame(spark, ROUTE_POINTS.schema, points), **options)
+    in_order = sorted(records(kept), key=lambda row: (row["scooter_id"], row["point_no"]))
+    return [(row["lon"], row["lat"]) for row in in_order]
+
+
+@pytest.mark.parametrize(("length", "piece_points"), [(60, 10), (60_000, routes.PIECE_POINTS)])
+def test_long_routes_equal_whole_route_simplification(spark, length, piece_points):
+    steps = np.random.default_rng(0).normal(size=(length, 2)) * 1e-3 / length**0.5
+    winding = list(map(tuple, steps.cumsum(axis=0).tolist()))
+    straight = [(29 + n * 1e-4, 41.05) for n in range(length)]
+    lines = [winding, straight, winding[:7], winding[:1]]
+    whole = (brute_force.douglas_peucker(line, routes.ROUTE_TOLERANCE_DEG) for line in lines)
+    assert simplified(spark, lines, piece_points=piece_points) == sum(whole, [])
+
+
+def test_a_zigzag_keeps_its_corners_without_a_pass_for_each(spark, monkeypatch):
+    zigzag = [(n * 1e-3, abs(n % 4 - 2) * 1e-3) for n in range(403)]
+    monkeypatch.setattr(routes, "LOPSIDED_SPLITS", 1)
+    monkeypatch.setattr(routes, "_split", split := Mock(wraps=routes._split))
+    assert simplified(spark, [zigzag], piece_points=200) == zigzag[::2]
+    assert split.call_count <= 5
 
 
 def test_tours_are_close_to_the_shortest():
