@@ -1,105 +1,106 @@
 """Forecasting the rides per cell and day.
 
-A cell's count on one day is mostly noise, so the forecast is the cell's usual level times the
-fleet's factor for that weekday. How much of last week's surprise carries over is learned too.
+A cell's count on one day is mostly noise, so the forecast is the cell's usual share of the fleet's
+rides times the fleet's usual rides on that weekday. How much of last week's surprise carries over
+is learned too. Every earlier day counts, the more the later and the busier it was, so an outage or
+a wrong clock weighs little without being left out.
+
+Days are counted from the first day to forecast, so training days are negative.
 """
 
+import json
 import statistics
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetspark.analytics.places import daily_rides
 from fleetspark.operators.grid import CELL, centre_of
+from fleetspark.session import materialize
 
-TRAINING_DAYS = 28
 WEEK = 7
-# A day with less than this part of the usual rides was an outage or a wrong clock.
-OPERATING_SHARE = 0.1
+# A day's weight is inversely proportional to its age plus so many days. Weights are whole
+# numbers, so that sums do not depend on the order in which tasks finish.
+WEIGHT_DAYS, WEIGHT_SCALE = 14, 2**22
 
 
 class DemandModel(NamedTuple):
-    """Days are counted from the first day to forecast, so training days are negative."""
-
-    training_days: list[int]
-    weekday_factors: list[float]
-    carry_over: float = 0.0
-
-    def factor(self, day: Column) -> Column:
-        """How busy the fleet is on that day of the week, 1 being average."""
-        return F.lit(self.weekday_factors)[F.pmod(day, F.lit(WEEK))]
-
-    def exposure(self) -> float:
-        """How many average days the training days amount to."""
-        return sum(self.weekday_factors[day % WEEK] for day in self.training_days)
-
-    def training_rides(self) -> Column:
-        """A cell's rides over all training days."""
-        return F.expr(" + ".join(f"coalesce(rides[{day}], 0)" for day in self.training_days) or "0")
-
-
-def _rides(day: Column) -> Column:
-    return F.zeroifnull(F.col("rides")[day])
-
-
-def histories(telemetry: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each cell with rides before ``cutoff``, and its ``rides`` around then as a map by day."""
-    days = daily_rides(telemetry).withColumn("day", F.datediff("report_date", F.lit(cutoff)))
-    is_in_view = F.col("day").between(-TRAINING_DAYS, horizon - 1)
-    rides = F.map_from_entries(F.collect_list(F.when(is_in_view, F.struct("day", "ride_count"))))
-    return (
-        days.groupBy(*CELL)
-        .agg(F.min("day").alias("first"), rides.alias("rides"))
-        .where("first < 0")
-        .drop("first")
-    )
-
-
-def fit(cells: DataFrame) -> DemandModel:
-    """Learn the weekday factors and the carry-over from the days before the cutoff only."""
-    past = cells.select(F.explode("rides").alias("day", "count")).where("day < 0")
-    totals = dict(past.groupBy("day").sum("count").collect())
-    floor = OPERATING_SHARE * statistics.median(totals.values() or [0])
-    totals = {day: rides for day, rides in sorted(totals.items()) if rides >= floor}
-    mean = statistics.fmean(totals.values() or [1])
-    # One average day is added to each weekday, since a weekday has been seen a few times at most.
-    factors = [
-        statistics.fmean([1, *(totals[day] / mean for day in totals if day % WEEK == weekday)])
-        for weekday in range(WEEK)
-    ]
-    model = DemandModel(list(totals), factors)
-    return model._replace(carry_over=_carry_over(cells, model))
-
-
-def _carry_over(cells: DataFrame, model: DemandModel) -> float:
-    """Regress each day's surprise on that of a week before, at a level that leaves the day out."""
-    days = [day for day in model.training_days if day - WEEK in model.training_days]
-    if not days:
-        return 0.0
-    day = F.col("day")
-    level = (model.training_rides() - _rides(day)) / (model.exposure() - model.factor(day))
-    usual = level * model.factor(day)
-    surprises = cells.withColumn("day", F.explode(F.lit(days))).select(
-        (_rides(day - WEEK) - usual).alias("x"), (_rides(day) - usual).alias("y")
+    """``cells`` holds each cell's ``weighted_rides``, which add up to the fleet's."""
+
+    cells: DataFrame
+    weighted_rides: int
+    weekday_rides: list[float]
+    weekday_carry_over: Sequence[float] = ()
+
+
+def history(telemetry: DataFrame, cutoff: date) -> DataFrame:
+    """The ``rides`` of each cell and ``day`` that has any."""
+    day = F.datediff("report_date", F.lit(cutoff)).alias("day")
+    return daily_rides(telemetry).select(*CELL, day, F.col("ride_count").alias("rides"))
+
+
+def fit(rides: DataFrame) -> DemandModel:
+    """Learn the cells' shares, the weekdays' rides and the carry-over from the training days."""
+    weight = F.expr(f"greatest({WEIGHT_SCALE} div ({WEIGHT_DAYS} - day), 1)")
+    past = rides.where("day < 0").withColumn("weight", weight)
+    cells = materialize(past.groupBy(*CELL).agg(F.expr("sum(weight * rides) AS weighted_rides")))
+    days = sorted(past.groupBy("day", "weight").agg(F.sum("rides").alias("fleet_rides")).collect())
+
+    def usual(days: Iterable[Row], guess: float, guess_weight: float) -> float:
+        """The weighted mean of the days' rides and a guess; a day weighs as much as its rides."""
+        terms = [(day.fleet_rides, day.weight * day.fleet_rides) for day in days]
+        return statistics.fmean(*zip(*terms, (guess, guess_weight)))
+
+    weighted_rides = sum(day.weight * day.fleet_rides for day in days) or 1
+    # One average day is added to each weekday, which may have been seen only a few times.
+    average_day = usual(days, 0, 1), weighted_rides / (len(days) or 1)
+    weekdays = [usual((d for d in days if d.day % WEEK == n), *average_day) for n in range(WEEK)]
+    model = DemandModel(cells, weighted_rides, weekdays)
+
+    # A day on which the fleet hardly ran says little about the same day of the next week.
+    carry_over, totals = _carry_over(rides, model, days), {day.day: day.fleet_rides for day in days}
+    activity = [min(totals.get(n - WEEK, 0) / (weekdays[n] or 1), 1) for n in range(WEEK)]
+    return model._replace(weekday_carry_over=[carry_over * share for share in activity])
+
+
+def _with_rides(cell_days: DataFrame, rides: DataFrame) -> DataFrame:
+    """Add the ``rides`` of each cell and day, and those of a week before."""
+    earlier = rides.selectExpr(*CELL, f"day + {WEEK} AS day", "rides AS last_week_rides")
+    joined = cell_days.join(rides, [*CELL, "day"], "left").join(earlier, [*CELL, "day"], "left")
+    return joined.fillna(0, ["rides", "last_week_rides"])
+
+
+def _carry_over(rides: DataFrame, model: DemandModel, days: list[Row]) -> float:
+    """Regress each day's surprise on that of a week before, at a share that leaves the day out."""
+    known = {day.day for day in days}
+    paired = json.dumps([day.asDict() for day in days if day.day - WEEK in known])
+    each_day = F.from_json(F.lit(paired), "array<struct<day int, weight long, fleet_rides long>>")
+    others = f"{model.weighted_rides} - weight * fleet_rides"
+    usual = f"fleet_rides * ((weighted_rides - weight * rides) / ({others}))"
+    surprises = _with_rides(model.cells.select("*", F.inline(each_day)), rides).selectExpr(
+        "weight", f"last_week_rides - {usual} AS x", f"rides - {usual} AS y"
     )
-    slope = surprises.agg(F.expr("try_divide(sum(x * y), sum(x * x))")).first()[0]
+    slope = surprises.agg(F.expr("try_divide(sum(weight * x * y), sum(weight * x * x))")).first()[0]
     return round(min(max(slope or 0.0, 0.0), 1.0), 6)
 
 
-def forecast(cells: DataFrame, model: DemandModel, cutoff: date, horizon: int) -> DataFrame:
+def forecast(rides: DataFrame, model: DemandModel, cutoff: date, horizon: int) -> DataFrame:
     """Each cell's predicted rides for ``horizon`` days from ``cutoff``, beside the actual ones."""
     if not 1 <= horizon <= WEEK:
         raise ValueError("a forecast reaches one to seven days ahead, as it looks a week back")
-    day = F.col("day")
-    usual = model.training_rides() / (model.exposure() or 1.0) * model.factor(day)
-    predicted = (1 - model.carry_over) * usual + model.carry_over * _rides(day - WEEK)
-    return cells.withColumn("day", F.explode(F.lit(list(range(horizon))))).select(
+    share = F.col("weighted_rides") / model.weighted_rides
+    usual = share * F.get(F.lit(model.weekday_rides), "day")
+    carry_over = F.get(F.lit(model.weekday_carry_over), "day")
+    predicted = (1 - carry_over) * usual + carry_over * F.col("last_week_rides")
+    targets = model.cells.withColumn("day", F.explode(F.lit(list(range(horizon)))))
+    return _with_rides(targets, rides).select(
         *centre_of(),
-        F.date_add(F.lit(cutoff), day).alias("target_date"),
-        _rides(day).alias("actual_rides"),
-        _rides(day - WEEK).alias("last_week_rides"),
+        F.date_add(F.lit(cutoff), "day").alias("target_date"),
+        F.col("rides").alias("actual_rides"),
+        "last_week_rides",
         predicted.alias("predicted_rides"),
     )
 

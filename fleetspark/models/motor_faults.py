@@ -15,9 +15,6 @@ from fleetspark.functions.times import utc_date
 from fleetspark.operators.ordered import in_order, running_sum
 from fleetspark.session import materialize
 
-TRAINING_DAYS = 28
-# A vehicle that has been silent for longer is out of service, and teaches nothing.
-IN_SERVICE_DAYS = 7
 REGULARIZATION = 0.05
 INTERCEPT = "intercept"
 
@@ -67,12 +64,14 @@ def examples(telemetry: DataFrame, first_day: date, last_day: date) -> DataFrame
     return history.where(wanted).withColumns(features)
 
 
-def fit(rows: DataFrame, cutoff: date) -> dict[str, float]:
+def fit(rows: DataFrame, cutoff: date, in_service_days: int) -> dict[str, float]:
     """The weights of a logistic regression on the examples before ``cutoff``.
 
-    Without both outcomes there is nothing to separate, and the model is the smoothed fault rate.
+    A vehicle that has been silent for over ``in_service_days`` is out of service and teaches
+    nothing. Without both outcomes there is nothing to separate, and the model is the smoothed fault
+    rate.
     """
-    in_service = F.datediff("target_date", "last_seen") <= IN_SERVICE_DAYS
+    in_service = F.datediff("target_date", "last_seen") <= in_service_days
     training = rows.where((F.col("target_date") < cutoff) & in_service)
     size, faults = training.agg(F.count("*"), F.count_if("had_fault")).first()
     if faults in (0, size):

@@ -14,6 +14,8 @@ from fleetspark.functions.aggregates import count_anomalies, ridden_km
 from fleetspark.functions.basic import look_up
 from fleetspark.functions.geo import is_located
 from fleetspark.functions.times import MICROS, MINUTE, micros_between, utc_date
+from fleetspark.models.battery_drain import MAX_TRIP_KM
+from fleetspark.operators.quality import MAX_SPEED_KMH
 
 # From this many standard deviations in any one trait on, a day is unusual.
 UNUSUAL_SCORE = 4.0
@@ -42,7 +44,12 @@ TRAITS = {
 
 
 def vehicle_days(telemetry: DataFrame) -> DataFrame:
-    """Each vehicle's traits per UTC day."""
+    """Each vehicle's traits per UTC day, from plausible sensor values only."""
+    speed = F.when(F.col("speed_kmh").between(0, MAX_SPEED_KMH), F.col("speed_kmh"))
+    # An odometer that was reset ends lower than its highest value, or starts above its lowest.
+    timed = F.when(F.isnotnull("odometer_km"), F.col("ts"))
+    advance = F.max_by("odometer_km", timed) - F.min_by("odometer_km", timed)
+    is_measured = (advance == ridden_km()) & (advance <= MAX_TRIP_KM)
     charge = F.expr(f"if({PLAUSIBLE_BATTERY} AND anomaly_type IS NULL, battery_pct, NULL)")
     delay = micros_between("ts", "ingested_at")
     always = {
@@ -53,10 +60,10 @@ def vehicle_days(telemetry: DataFrame) -> DataFrame:
         "delayed": F.count_if(delay > DELAYED_SECONDS * MICROS),
     }
     riding = {
-        "speeds": F.count("speed_kmh"),
-        "speed_sum": F.sum("speed_kmh"),
-        "km": ridden_km(),
-        "drain": F.when(F.count("odometer_km") > 0, F.max(charge) - F.min(charge)),
+        "speeds": F.count(speed),
+        "speed_sum": F.sum(speed),
+        "km": F.when(is_measured, advance),
+        "drain": F.when(is_measured, F.max(charge) - F.min(charge)),
         "gaps": F.count("*") - 1,
         "seconds": F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")),
     }

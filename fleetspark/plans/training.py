@@ -39,12 +39,25 @@ def saved_fault_weights(store: Store) -> dict[str, float]:
     return dict(store.table(FAULT_MODEL).read().collect())
 
 
-def train_fault_model(telemetry: DataFrame, store: Store, cutoff: date, days: int) -> DataFrame:
-    """Train and save the motor fault model, and predict ``days`` days from ``cutoff`` on."""
-    first_day = cutoff - timedelta(days=motor_faults.TRAINING_DAYS)
+def train_fault_model(
+    telemetry: DataFrame,
+    store: Store,
+    cutoff: date,
+    days: int,
+    *,
+    training_days: int = 28,
+    in_service_days: int = 7,
+) -> DataFrame:
+    """Train and save the motor fault model, and predict ``days`` days from ``cutoff`` on.
+
+    The labelled rows are the vehicle-days of the last ``training_days`` days on which the vehicle
+    had reported within ``in_service_days``. Their features, and all predictions, use the whole
+    history.
+    """
+    first_day = cutoff - timedelta(days=training_days)
     last_day = cutoff + timedelta(days=days - 1)
     rows = materialize(motor_faults.examples(telemetry, first_day, last_day))
-    weights = motor_faults.fit(rows, cutoff)
+    weights = motor_faults.fit(rows, cutoff, in_service_days)
     saved = pa.table({"feature": list(weights), "weight": list(weights.values())})
     store.table(FAULT_MODEL).replace(store.spark.createDataFrame(saved))
     predictions = motor_faults.predict(rows.where(F.col("target_date") >= cutoff), weights)
@@ -54,8 +67,8 @@ def train_fault_model(telemetry: DataFrame, store: Store, cutoff: date, days: in
 
 def forecast_demand(telemetry: DataFrame, store: Store, cutoff: date, days: int) -> DataFrame:
     """Write and return each cell's forecast for ``days`` days from ``cutoff`` on."""
-    cells = materialize(cell_demand.histories(telemetry, cutoff, days))
-    forecasts = cell_demand.forecast(cells, cell_demand.fit(cells), cutoff, days)
+    rides = materialize(cell_demand.history(telemetry, cutoff))
+    forecasts = materialize(cell_demand.forecast(rides, cell_demand.fit(rides), cutoff, days))
     store.table(DEMAND_FORECASTS).replace_days(forecasts)
     _report(store, "cell_demand", cutoff, cell_demand.evaluate(forecasts))
     return forecasts

@@ -64,6 +64,16 @@ def test_a_weekly_pattern_is_learned(spark, store):
     assert predicted == pytest.approx(actual, abs=0.01)
 
 
+def test_demand_of_long_ago_and_of_quiet_days_still_counts(spark, store):
+    days = [f"2025-08-{day:02d}" for day in range(1, 31)]
+    rides = [reading(n, ts=at(day), trip_id=uuid(n)) for day in days for n in range(20)]
+    rides += [reading(n, ts=at("2025-10-01"), trip_id=uuid(n), lon=30.0) for n in range(20)]
+    rides += [reading(0, ts=at("2025-01-01"), trip_id=uuid(0), lon=31.0)]
+    forecasts = training.forecast_demand(telemetry(spark, rides), store, CUTOFF, 1)
+    predicted = dict(tuples(forecasts.select("grid_lon", "predicted_rides")))
+    assert predicted[29] > 10 > predicted[30] > predicted[31] > 0
+
+
 def test_drain_predictions_ignore_the_charge_of_held_out_trips(fleet, store):
     early = fleet.where(f"NOT {HELD_OUT} AND trip_id IS NOT NULL").select("trip_id")
     halved = F.when(F.col("trip_id").isin(early) | (F.col("battery_pct") > 100), 1).otherwise(0.5)
@@ -94,3 +104,14 @@ def test_an_unflagged_leaking_battery_stands_out(spark, store):
     unusual = training.score_vehicles(telemetry(spark, readings), store).where("is_unusual")
     found = unusual.select("scooter_id", "odd_trait", "flagged_anomalies")
     assert tuples(found) == [("SC7", "drain_pct_per_km", 0)]
+
+
+def test_a_sentinel_speed_or_an_odometer_reset_flags_no_day(spark, store):
+    def sound(vehicle, step):
+        values = {"odometer_km": 30 + step / 10, "battery_pct": 90 - step / 2}
+        return reading(100 * vehicle + step, scooter_id=f"SC{vehicle}", trip_id="A", **values)
+
+    # These sensor errors are made up for the test.
+    errors = {(3, 5): {"speed_kmh": 655.35}, (4, 5): {"speed_kmh": -1}, (5, 9): {"odometer_km": 0}}
+    readings = [sound(v, step) | errors.get((v, step), {}) for v in range(30) for step in range(10)]
+    assert training.score_vehicles(telemetry(spark, readings), store).where("is_unusual").isEmpty()
