@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.geo import is_located
 from fleetspark.functions.text import is_present
-from fleetspark.functions.times import MICROS, MINUTE, bucket_start, exact_seconds, micros_between
+from fleetspark.functions.times import MICROS, MINUTE, exact_seconds, micros_between
 from fleetspark.operators.grid import CELL, cell_of, centre_of
 from fleetspark.operators.joins import join_lookup
 from fleetspark.operators.ordered import (
@@ -19,15 +19,12 @@ from fleetspark.operators.ordered import (
 )
 from fleetspark.operators.ranking import as_of
 from fleetspark.operators.routing import route_alerts
-from fleetspark.operators.runs import label_runs
 from fleetspark.operators.summaries import TRIP, ride_cells, trip_summaries
 from fleetspark.session import materialize
 
 BREAKDOWN_TYPES = ("topple", "motor_fault")
 # A ride that ends within this time of an alert counts as cut short by it.
 CUT_SHORT_SECONDS = 60
-EPISODE_GAP_SECONDS = 5 * MINUTE
-EPISODE_KEY = ("scooter_id", "anomaly_type")
 
 
 def locate_unmapped_alerts(alerts: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -139,28 +136,3 @@ def alert_trip_impact(alerts: DataFrame, telemetry: DataFrame) -> DataFrame:
             F.sum("revenue_tl").cast("decimal(20,2)").alias("revenue_tl"),
         )
     )
-
-
-def episode_documents(alerts: DataFrame) -> DataFrame:
-    """The alerts that can be part of an episode, with the columns that episodes need."""
-    usable = route_alerts(alerts).where("scooter_id IS NOT NULL AND timestamp IS NOT NULL")
-    return usable.select(*EPISODE_KEY, "timestamp", "event_id")
-
-
-def alert_episodes(alerts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
-    """Fold a vehicle's alerts of one type into episodes that no longer gap interrupts."""
-    bucket = [*EPISODE_KEY, "bucket"]
-    documents = episode_documents(alerts)
-    documents = documents.withColumn("bucket", bucket_start("timestamp", gap_seconds))
-    spans = documents.groupBy(*bucket).agg(
-        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
-    )
-    return (
-        join_lookup(documents, materialize(label_runs(spans, EPISODE_KEY, gap_seconds)), bucket)
-        .groupBy(*EPISODE_KEY, F.col("run_start").alias("first_at"))
-        .agg(
-            F.max("timestamp").alias("last_at"),
-            F.count("*").alias("documents"),
-            F.count_distinct("event_id").alias("distinct_events"),
-        )
-    )

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark import schemas
+from fleetspark.functions.text import is_present
 from fleetspark.operators import decoding
 from fleetspark.operators.audit import rightful_alerts, surplus_alerts
+from fleetspark.operators.merge import first_per_key
 from fleetspark.operators.routing import route_alerts
 from fleetspark.operators.shaping import to_search_documents
-from fleetspark.session import materialize
+from fleetspark.operators.validation import accepted, rejected
+from fleetspark.plans.ingest import VIOLATIONS, Insert, batch_of
+from fleetspark.session import materialize, run_together
 from fleetspark.sources.search_service import RESULT_SCHEMA, SearchService, post_documents
 from fleetspark.sources.store import ALERTS, Source, Store
 from fleetspark.sources.tables import Batch, TableSpec
 
 log = logging.getLogger(__name__)
 
+REJECTED_ALERTS = TableSpec("rejected_alerts", f"{schemas.LOG_LINES}, {VIOLATIONS}")
 REMOVED_ALERTS = TableSpec(
     "removed_alerts", f"{schemas.SEARCH_DOCUMENTS}, copies bigint, reason string"
 )
@@ -26,15 +31,42 @@ DELIVERED_ALERTS = TableSpec("delivered_alerts", f"{POST}, {RESULT_SCHEMA}")
 WAITING_ALERTS = TableSpec("waiting_alerts", f"{POST}, {RESULT_SCHEMA}")
 
 
-def alert_documents(lines: DataFrame) -> DataFrame:
-    """The alerts among log lines as search documents, leaving out lines that cannot be typed."""
-    readings = decoding.decode_readings(decoding.parse_lines(decoding.possible_alerts(lines)))
-    return to_search_documents(route_alerts(readings))
+def check_alerts(lines: DataFrame) -> DataFrame:
+    """The alerts among log lines, with ``violations`` if they cannot be typed or keyed."""
+    records = decoding.extract_json_fields(decoding.parse_lines(decoding.possible_alerts(lines)))
+    no_id = F.when(~is_present("event_id"), F.create_map(F.lit("event_id"), F.lit("missing")))
+    decoded = decoding.decode_readings(route_alerts(records)).drop("record")
+    return decoded.withColumns(
+        {"event_id": F.lower("event_id"), "violations": F.coalesce("violations", no_id)}
+    )
+
 
+def write_alerts(
+    lines: DataFrame,
+    store: Store,
+    batch: Batch | None = None,
+    insert: Insert | None = None,
+    keyed: bool = True,
+) -> None:
+    """Add the alerts among numbered log lines to the table that the dashboard reads.
 
-def write_alerts(lines: DataFrame, store: Store, batch: Batch | None = None) -> None:
-    """Add the alerts among log lines to the table that the dashboard reads, once per batch."""
-    store.table(ALERTS).append(alert_documents(lines), batch)
+    Every alert line is stored, is a copy of a stored one, or goes to quarantine with its reasons.
+    The first line of an event id counts, and writing the same lines again adds nothing. Unless
+    ``keyed``, copies are stored as well.
+    """
+    checked = materialize(check_alerts(lines))
+    batch = batch or batch_of(checked.select("file_name", "line_no", "raw_line"))
+
+    def index() -> None:
+        if keyed:
+            place = ["chunk_id" if "polled_at" in lines.columns else "file_name", "line_no"]
+            first = first_per_key(accepted(checked), ["event_id"], place)
+            (insert or store.table(ALERTS).insert_new)(to_search_documents(first))
+        else:
+            store.table(ALERTS).append(to_search_documents(accepted(checked)), batch)
+
+    quarantine = store.table(REJECTED_ALERTS)
+    run_together(store.spark, index, lambda: quarantine.append(rejected(checked), batch))
 
 
 def repair_alerts(store: Store, source: Source | None = None) -> DataFrame:

@@ -44,4 +44,4 @@ def log_folder(spark: SparkSession, data_dir: str) -> str:
 
 def added_readings(store: Store, before: Table) -> DataFrame:
     """The readings that the store's telemetry table has gained since it was ``before``."""
-    return store.table(TELEMETRY).appended_since(before).drop("ingested_at")
+    return store.table(TELEMETRY).appended_since(before.version).drop("ingested_at")

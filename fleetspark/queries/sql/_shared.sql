@@ -135,7 +135,8 @@ logged AS (
     FROM log_lines
 ),
 typed_lines AS (
-    SELECT file_name, raw_line, parsed, if(parsed, doc, NULL) AS doc, if(parsed, ts, NULL) AS ts
+    SELECT file_name, line_no, raw_line, parsed,
+        if(parsed, doc, NULL) AS doc, if(parsed, ts, NULL) AS ts
     FROM (
         SELECT *,
             if(regexp_full_match(doc ->> 'timestamp',
@@ -152,4 +153,17 @@ typed_lines AS (
                 AND coalesce(json_type(doc, '$.gps_valid'), 'NULL') IN ('NULL', 'BOOLEAN') AS parsed
         FROM logged WHERE NOT blank
     )
+),
+routed_alerts AS (
+    WITH lines AS (
+        SELECT chunk_id, generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS body
+        FROM (SELECT chunk_id, string_split_regex(chunk_text, '\r?\n') AS parts FROM log_chunks)
+    ),
+    objects AS (
+        SELECT *, if(json_valid(body) AND regexp_matches(body, '^\s*\{'), body, NULL)::JSON AS doc
+        FROM lines
+    )
+    SELECT chunk_id, line_no, coalesce(doc ->> 'event_id', '') AS event_id,
+        coalesce(doc ->> 'fault_code', '') AS fault_code, doc ->> 'anomaly_type' AS anomaly_type, body
+    FROM objects WHERE regexp_matches(anomaly_type, '[^ \t\n\v\f\r]')
 )

@@ -1,11 +1 @@
-WITH lines AS (
-    SELECT chunk_id, generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS body
-    FROM (SELECT chunk_id, string_split_regex(chunk_text, '\r?\n') AS parts FROM log_chunks)
-),
-objects AS (
-    SELECT *, if(json_valid(body) AND regexp_matches(body, '^\s*\{'), body, NULL)::JSON AS doc
-    FROM lines
-)
-SELECT chunk_id, line_no, coalesce(doc ->> 'event_id', '') AS event_id,
-    coalesce(doc ->> 'fault_code', '') AS fault_code, doc ->> 'anomaly_type' AS anomaly_type, body
-FROM objects WHERE regexp_matches(anomaly_type, '[^ \t\n\v\f\r]')
+FROM routed_alerts

@@ -34,6 +34,10 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._hadoop_path(self / folder))
 
+    def set_modified(self, name: str, millis: int) -> None:
+        """Set a file's time of last change, in milliseconds since the epoch."""
+        self._fs.setTimes(self._hadoop_path(self / name), millis, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self / name))

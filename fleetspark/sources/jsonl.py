@@ -6,11 +6,12 @@ consists of finished files with unique names, which is what ``write_jsonl`` prod
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.wire import encode_reading
 from fleetspark.operators.decoding import decode_readings, parse_lines
+from fleetspark.session import materialize
 from fleetspark.sources.files import Folder
 
 MAX_FILE_BYTES = 50 * 2**20
@@ -91,16 +92,47 @@ def stream_jsonl(
     return decode_readings(parse_lines(stream_log(spark, folder, max_bytes)))
 
 
-def stream_log_chunks(
+def stream_log_blocks(
     spark: SparkSession, folder: str, max_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The log as a stream with one chunk for each of its files, so that lines can be numbered."""
-    files = follow_folder(spark, folder, "value string", max_bytes, "text", wholetext="true")
-    return files.select(
+    """The log's lines as a stream whose batches ``number_lines`` can number.
+
+    Each file is a chunk, with a ``chunk_id``, and ``block`` tells apart the tasks that share it.
+    """
+    lines = follow_folder(spark, folder, "value string", max_bytes, "text", lineSep="\n")
+    return lines.select(
         F.xxhash64("_metadata.file_path").alias("chunk_id"),
+        F.col("_metadata.file_block_start").alias("block"),
         _file_name(),
-        F.col("_metadata.file_modification_time").alias("polled_at"),
-        F.col("value").alias("chunk_text"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"),
+    )
+
+
+def keep_lines(lines: DataFrame, condition: Column) -> DataFrame:
+    """Filter a stream of lines. Until they are numbered, the others remain as null lines."""
+    if "line_no" in lines.columns:
+        return lines.where(condition)
+    return lines.withColumn("raw_line", F.when(condition, F.col("raw_line")))
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give a materialized batch of lines their ``line_no``, from 1, unless they came with one.
+
+    A task reads its block of a file in order, so only the blocks' line counts need to be exchanged.
+    """
+    if "line_no" in batch.columns:
+        return batch
+    block = ["chunk_id", "block"]
+    rows = batch.withColumn("row", F.monotonically_increasing_id())
+    so_far = F.sum("lines").over(Window.partitionBy("chunk_id").orderBy("block"))
+    shifts = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select(*block, (so_far - F.col("last_row")).alias("shift"))
+    )
+    numbered = rows.where("raw_line IS NOT NULL").join(shifts, block)
+    return materialize(
+        numbered.selectExpr("* EXCEPT (block, row, shift)", "row + shift AS line_no")
     )
 
 

@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -15,11 +16,8 @@ from pyspark.sql.types import StructType
 
 RESULT_SCHEMA = "delivered boolean, http_status int, attempts int, error string"
 
-# Answers below 500 that mean "not now" rather than "not this document".
-RETRY_STATUSES = (408, 429)
-# After this many documents in a row have used up their attempts, a task takes the service to be
-# down and keeps its remaining documents for the next run without waiting for each to time out.
-OUTAGE_DOCUMENTS = 5
+# During an outage the pause between two posts grows up to this multiple of the first.
+LONGEST_BACKOFF = 64
 
 
 class Result(NamedTuple):
@@ -68,21 +66,22 @@ class Poster:
         self._path = urlsplit(service.url).path.rstrip("/")
         self._service = service
         self._connection: HTTPConnection | None = None
-        self._failures_in_a_row = 0
+        self._backoff = 0
 
     def post(self, document_id: str, body: str) -> Result:
-        """Post one document, trying again after network errors and temporary refusals."""
-        if self._failures_in_a_row >= OUTAGE_DOCUMENTS:
-            return Result(False, None, 0, "not tried: the service is down")
+        """Post one document, trying again after network errors and temporary refusals.
+
+        Each failure in a row doubles the pause before the next try, also from one document to the
+        next. So an outage holds the task up, and no document goes untried when the service is back.
+        """
         for attempt in range(1, self._service.attempts + 1):
-            if attempt > 1:
-                time.sleep(self._service.backoff_seconds * 2 ** (attempt - 2))
+            time.sleep(self._service.backoff_seconds * self._backoff)
             status, answer = self._request(f"{self._path}/{document_id}", body)
-            if status is not None and status < 500 and status not in RETRY_STATUSES:
-                self._failures_in_a_row = 0
+            if status is not None and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
+                self._backoff = 0
                 delivered = 200 <= status < 300
                 return Result(delivered, status, attempt, None if delivered else answer)
-        self._failures_in_a_row += 1
+            self._backoff = min(2 * self._backoff or 1, LONGEST_BACKOFF)
         return Result(False, status, attempt, answer)
 
     def close(self) -> None:

@@ -14,7 +14,9 @@ from fleetspark.sources.tables import Table, TableSpec
 TELEMETRY = TableSpec(
     "telemetry", schemas.TELEMETRY, key=("event_id",), day="ts", sort=("scooter_id", "ts")
 )
-ALERTS = TableSpec("alerts", schemas.SEARCH_DOCUMENTS, day="timestamp", sort=("timestamp",))
+ALERTS = TableSpec(
+    "alerts", schemas.SEARCH_DOCUMENTS, key=("event_id",), day="timestamp", sort=("timestamp",)
+)
 TRIPS = TableSpec("trips", schemas.TRIPS, key=("trip_id",), day="started_at")
 DAILY_HOTSPOTS = TableSpec(
     "daily_hotspots",

@@ -1,11 +1,13 @@
 """Parquet tables laid out by day, changed by writing first and publishing afterwards.
 
 Plain Parquet has no ``MERGE``, and overwriting a folder loses rows if the job dies halfway. So
-Spark writes each change to a fresh folder, and a small listing then names the folders that make up
-each day::
+Spark writes each change to a fresh folder, which a small listing then publishes::
 
-    <table>/data/<write>/day=2025-10-05/part-....parquet
-    <table>/listings/000000000007.json
+    <table>/data/write=w3f9.../day=2025-10-05/part-....parquet
+    <table>/listings/000/000/007.json
+
+An append's listing names only what it adds, so it costs the same however old the table is. A change
+that takes rows out writes a whole listing, which makes all earlier ones unnecessary.
 
 A failed write leaves the table as it was, and readers never see half a change. No file is ever
 overwritten or deleted. A table takes one writer at a time: one that has been overtaken fails
@@ -14,9 +16,11 @@ instead of undoing the other's work.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import ChainMap, Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,13 +44,17 @@ def first_day(rows: DataFrame, timestamp: str) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. ``day`` names the date or timestamp column that lays it out."""
+    """A table's declaration. ``day`` names the date or timestamp column that lays it out.
+
+    In a table without time, so many ``buckets`` of its key can take the place of the days.
+    """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     day: str | None = None
     sort: Sequence[str] = ()
+    buckets: int = 0
 
     def date(self) -> Column:
         """The UTC date under which a row is kept."""
@@ -69,29 +77,34 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
         """Open a table. Without ``spec`` it must exist, and is taken as it was declared."""
         self.spark = spark
-        self._folder = Folder(spark, path)
-        latest = self._folder.last_name("listings/*.json")
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        if latest:
-            self._listing = json.loads(self._folder.read_text(f"listings/{latest}"))
-        elif spec:
-            self._listing = {"spec": asdict(spec), "days": {}, "batches": {}}
-        else:
+        self._folder = folder = Folder(spark, path)
+        self._listing = cache(lambda version: json.loads(folder.read_text(_listing_name(version))))
+        latest = ""
+        while not latest.endswith(".json") and (
+            name := self._folder.last_name(f"listings{latest}/*")
+        ):
+            latest += f"/{name}"
+        # A folder of listings is empty if its first one failed to appear.
+        digits = "".join(filter(str.isdigit, latest))
+        self.version = int(digits) if len(digits) == 9 else max(int(digits.ljust(9, "0")) - 1, 0)
+        if not (self.version or spec):
             raise FileNotFoundError(f"there is no table at {path}")
-        declared = TableSpec(**self._listing["spec"])
+        declared = TableSpec(**self._listing(self.version)["spec"]) if self.version else spec
         self.spec = spec or declared
         same_columns = column_types(self.spec.schema) == column_types(declared.schema)
-        if not same_columns or self.spec.day != declared.day:
+        if not same_columns or (
+            self.spec.day, self.spec.buckets
+        ) != (declared.day, declared.buckets):
             raise ValueError(f"{path} was created with other columns or another layout")
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.version:
-            self._publish({})
+            self._publish(set())
 
     def days(self, since: Day = "") -> list[str]:
         """The days that hold rows, from ``since`` on, with the undated rows last."""
-        return sorted(day for day in self._listing["days"] if day >= str(since))
+        return sorted(day for day in set(map(_day_of, self._folders())) if day >= str(since))
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days under which ``rows`` belong."""
@@ -99,43 +112,53 @@ class Table:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether that batch has been written already."""
-        return batch is not None and self._listing["batches"].get(batch.writer, -1) >= batch.number
+        for listing in self._listings() if batch else ():
+            if batch.writer in listing["batches"]:
+                return listing["batches"][batch.writer] >= batch.number
+        return False
+
+    def last_writer(self) -> str | None:
+        """Whose batch the latest change was, if it was one."""
+        return self._listing(self.version)["writer"] if self.version else None
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days. Files of other days are not even listed."""
         return self._scan(self._folders(days))
 
-    def appended_since(self, earlier: "Table") -> DataFrame:
-        """The rows that appends have added since an earlier state of this table."""
-        if not earlier._folders() <= self._folders():
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that appends have added since an earlier version of this table."""
+        later = [self._listing(number) for number in range(version + 1, self.version + 1)]
+        if any(listing["is_whole"] for listing in later):
             raise ValueError(f"rows of {self.spec.name} have been replaced in the meantime")
-        return self._scan(self._folders() - earlier._folders())
+        return self._scan({name for listing in later for name in listing["folders"]})
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that the table has already."""
         if not self.has(batch):
             self._publish(self._write(rows), batch=batch)
 
-    def replace(self, rows: DataFrame, days: Iterable[Day] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, days: Iterable[Day] | None = None, batch: Batch | None = None
+    ) -> None:
         """Put ``rows`` in the place of some days' rows, or of all rows."""
-        self._publish(self._write(rows), dropped=self.days() if days is None else days)
+        self._publish(self._write(rows), self.days() if days is None else days, batch)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the days they fall on."""
         written = self._write(rows)
-        self._publish(written, dropped=written)
+        self._publish(written, dropped=map(_day_of, written))
 
     def drop(self, days: Iterable[Day]) -> None:
         """Take some days out of the table."""
-        self._publish({}, dropped=days)
+        self._publish(set(), dropped=days)
 
-    def insert_new(self, rows: DataFrame, within: Iterable[Day] | None = None) -> None:
-        """Add the rows whose key is not stored on any day, or on any day ``within``.
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored on any day.
 
         ``rows`` must hold each key once; see ``merge.first_per_key``.
         """
         batch = materialize(conform(rows, self.spec.schema))
-        self.append(merge.unseen(self.read(within), batch, self.spec.key))
+        self.append(merge.unseen(self.read(), batch, self.spec.key))
 
     def upsert(
         self,
@@ -156,31 +179,41 @@ class Table:
         if self.spec.day not in (None, *key):
             touched = rows.unionByName(merge.matching(self.read(within), rows, key))
         if days := self.days_of(touched):
-            merged = merge.upsert(self.read(days), rows, key, keep)
-            self._publish(self._write(merged), dropped=days, batch=batch)
+            self.replace(merge.upsert(self.read(days), rows, key, keep), days, batch)
 
-    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+    def exchange(self, old: DataFrame, new: DataFrame, batch: Batch | None = None) -> None:
         """Swap the stored rows ``old`` for ``new``, rewriting only days on which they differ."""
         schema = self.spec.schema
         changes = materialize(merge.changes(conform(old, schema), conform(new, schema)))
         if days := self.days_of(changes):
-            self.replace(merge.apply_changes(self.read(days), changes, self.spec.key), days)
+            self.replace(merge.apply_changes(self.read(days), changes, self.spec.key), days, batch)
 
     def compact(self) -> None:
         """Rewrite the days that appends have spread over several folders."""
-        if scattered := [day for day, names in self._listing["days"].items() if len(names) > 1]:
+        if scattered := [
+            day for day, count in Counter(map(_day_of, self._folders())).items() if count > 1
+        ]:
             self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced days and failed writes, for a retention policy to clear."""
-        used = self._folders()
-        writes = (self._day_folders(f"data/{write}") for write in self._folder.names("data/*"))
-        return sorted(self._folder / name for days in writes for name in set(days.values()) - used)
+        names = self._folder.names("data/write=w*")
+        written = {folder for name in names for folder in self._day_folders(f"data/{name}")}
+        return sorted(self._folder / name for name in written - self._folders())
+
+    def _listings(self) -> Iterator[dict]:
+        """The listings that make up the table, newest first."""
+        for listing in map(self._listing, range(self.version, 0, -1)):
+            yield listing
+            if listing["is_whole"]:
+                return
 
     def _folders(self, days: Iterable[Day] | None = None) -> set[str]:
-        stored = self._listing["days"]
-        wanted = stored if days is None else map(str, days)
-        return {name for day in wanted for name in stored.get(day, [])}
+        names = (name for listing in self._listings() for name in listing["folders"])
+        if days is None:
+            return set(names)
+        wanted = set(map(str, days))
+        return wanted and {name for name in names if _day_of(name) in wanted}
 
     def _scan(self, folders: set[str]) -> DataFrame:
         if not folders:
@@ -192,30 +225,48 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _day(self) -> Column:
+        if self.spec.buckets:
+            bucket = F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets))
+            return F.format_string("bucket-%d", bucket).alias("day")
         return F.coalesce(self.spec.date().cast("string"), F.lit(UNDATED)).alias("day")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a fresh folder, and return the subfolder of each day."""
-        name = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> set[str]:
+        """Write rows to a fresh folder, and return the subfolders of their days."""
+        name = f"data/write=w{uuid.uuid4().hex}"
         rows = conform(rows, self.spec.schema).select("*", self._day())
-        if self.spec.day:
+        if self.spec.day or self.spec.buckets:
             # Rebalancing gives a small day one file and spreads a large day over many tasks.
             rows = rows.hint("rebalance", "day")
         ordered = rows.sortWithinPartitions("day", *self.spec.sort)
         ordered.write.parquet(self._folder / name, partitionBy="day")
         return self._day_folders(name)
 
-    def _day_folders(self, write: str) -> dict[str, str]:
-        names = self._folder.names(f"{write}/day=*")
-        return {name.removeprefix("day="): f"{write}/{name}" for name in names}
+    def _day_folders(self, write: str) -> set[str]:
+        return {f"{write}/{name}" for name in self._folder.names(f"{write}/day=*")}
 
     def _publish(
-        self, written: dict[str, str], dropped: Iterable[Day] = (), batch: Batch | None = None
+        self, folders: set[str], dropped: Iterable[Day] = (), batch: Batch | None = None
     ) -> None:
-        gone = set(map(str, dropped))
-        days = {day: names for day, names in self._listing["days"].items() if day not in gone}
-        days |= {day: [*days.get(day, []), name] for day, name in written.items()}
-        batches = self._listing["batches"] | ({batch.writer: batch.number} if batch else {})
-        listing = self._listing | {"days": days, "batches": batches}
-        self._folder.write_text(f"listings/{self.version + 1:012d}.json", json.dumps(listing))
-        self._listing, self.version = listing, self.version + 1
+        gone, batches = self._folders(dropped), dict([batch] if batch else [])
+        if gone:
+            folders = folders | (self._folders() - gone)
+            batches = dict(ChainMap(batches, *(listing["batches"] for listing in self._listings())))
+        listing = {
+            "version": self.version + 1,
+            "spec": asdict(self.spec),
+            "writer": batch and batch.writer,
+            "is_whole": bool(gone),
+            "folders": sorted(folders),
+            "batches": batches,
+        }
+        self._folder.write_text(_listing_name(self.version + 1), json.dumps(listing))
+        self.version += 1
+
+
+def _listing_name(version: int) -> str:
+    """A thousand listings share a folder, so that the newest is found without listing all."""
+    return f"listings/{version:011_d}.json".replace("_", "/")
+
+
+def _day_of(folder: str) -> str:
+    return folder.rpartition("/day=")[2]

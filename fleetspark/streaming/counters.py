@@ -48,6 +48,7 @@ VEHICLE_STATE = TableSpec(
        battery_pct decimal(5,2), lat double, lon double, fix_ts timestamp,
        last_anomaly_type string, last_anomaly_ts timestamp""",
     key=("scooter_id",),
+    buckets=32,
 )
 FREQUENT_FAULT_CODES = TableSpec(
     "frequent_fault_codes", "fault_code string, estimated_alerts bigint, total_alerts bigint"

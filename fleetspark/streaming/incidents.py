@@ -7,38 +7,38 @@ of their table instead.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.analytics.incidents import (
-    EPISODE_GAP_SECONDS,
-    EPISODE_KEY,
-    alert_episodes,
-    episode_documents,
-)
-from fleetspark.functions.times import MICROS, bucket_start, micros_between
-from fleetspark.operators.joins import join_lookup
+from fleetspark.functions.times import DAY, MICROS, MINUTE, bucket_start, micros_between, utc_date
 from fleetspark.operators.routing import route_alerts
 from fleetspark.operators.runs import label_runs
 from fleetspark.session import materialize
 from fleetspark.sources.store import Store
-from fleetspark.sources.tables import UNDATED, Batch, TableSpec, first_day
+from fleetspark.sources.tables import UNDATED, Batch, Table, TableSpec
 from fleetspark.streaming.runtime import Run
 
+EPISODE_GAP_SECONDS = 5 * MINUTE
+EPISODE_KEY = ("scooter_id", "anomaly_type")
 SILENCE_SECONDS = 120
 
-EPISODE_DOCUMENTS = TableSpec(
-    "episode_documents",
-    "scooter_id string, anomaly_type string, timestamp timestamp, event_id string",
-    day="timestamp",
-)
+# An episode is filed under the day of its end, or as undated once it lasts over a day, so that an
+# alert can only touch episodes under a few days. ``own_events`` are the ids first seen in it.
 ALERT_EPISODES = TableSpec(
     "alert_episodes",
     """scooter_id string, anomaly_type string, first_at timestamp, last_at timestamp,
-       documents bigint, distinct_events bigint""",
+       documents bigint, distinct_events bigint, own_events bigint, filed_under date""",
     key=(*EPISODE_KEY, "first_at"),
-    day="last_at",
+    day="filed_under",
+)
+# The rare ids that an episode counts although they were first seen at a time, ``home``, outside it.
+EPISODE_GUESTS = TableSpec(
+    "episode_guests",
+    """scooter_id string, anomaly_type string, first_at timestamp, event_id string, home timestamp,
+       filed_under date""",
+    key=(*EPISODE_KEY, "first_at", "event_id"),
+    day="filed_under",
 )
 UNDELIVERED_ALERTS = TableSpec(
     "undelivered_alerts",
@@ -47,7 +47,8 @@ UNDELIVERED_ALERTS = TableSpec(
     day="ts",
 )
 # A vehicle's stretches of steady reporting, each with its last reading and the start of the next.
-# New readings can change only those that resume after them, and the latest one, which is undated.
+# They end at midnight at the latest, so those around a reading resume on its own day or on the
+# vehicle's next two active days. The latest one is undated.
 REPORTING_RUNS = TableSpec(
     "reporting_runs",
     """scooter_id string, first_at timestamp, last_at timestamp, event_id string, trip_id string,
@@ -64,26 +65,103 @@ SILENCES = TableSpec(
 )
 
 
+def _days(rows: DataFrame, dates: Column) -> list[str]:
+    """The days in the rows' arrays of dates, and UNDATED."""
+    found = rows.select(F.explode(dates.cast("array<string>"))).agg(F.collect_set("col")).first()[0]
+    return [*found, UNDATED]
+
+
 def stream_alert_episodes(alerts: DataFrame, store: Store, run: Run) -> StreamingQuery:
-    """Keep a table of alert episodes current. A late alert may extend an episode or join two."""
-    key = list(EPISODE_KEY)
+    """Keep a table of alert episodes current. A late alert may extend an episode or join two.
+
+    New alerts are merged into the stored bounds and counts, so no earlier alert is read again. To
+    count an id once per episode, the state remembers the time bucket in which it was first seen.
+    """
+    key, event = list(EPISODE_KEY), [*EPISODE_KEY, "event_id"]
+    documents = (
+        route_alerts(alerts)
+        .where("scooter_id IS NOT NULL AND timestamp IS NOT NULL")
+        .select(*event, "timestamp", bucket_start("timestamp", EPISODE_GAP_SECONDS).alias("bucket"))
+    )
+    homes = (
+        documents.where("event_id IS NOT NULL")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*event)
+        .agg(
+            F.expr("min(struct(batch_time, bucket)) AS first"), F.expr("max(batch_time) AS latest")
+        )
+        .selectExpr(*event, "first.bucket AS home", "first.batch_time = latest AS is_new")
+    )
 
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        documents, episodes = store.table(EPISODE_DOCUMENTS), store.table(ALERT_EPISODES)
-        documents.append(arrived, batch)
+    def write(both: DataFrame, batch: Batch) -> None:
+        both, episodes = materialize(both), store.table(ALERT_EPISODES)
+        if episodes.has(batch):
+            return
+        sightings = (
+            both.where("home IS NULL")
+            .groupBy(*event, "bucket")
+            .agg(
+                F.min("timestamp").alias("first_at"),
+                F.max("timestamp").alias("last_at"),
+                F.count("*").alias("documents"),
+            )
+            .join(both.where("home IS NOT NULL").select(*event, "home", "is_new"), event, "left")
+        )
+        gap = F.lit(timedelta(seconds=EPISODE_GAP_SECONDS))
+        earliest, latest = (utc_date(F.col("timestamp") + way * gap) for way in (-1, 1))
+        days = _days(both, F.array(earliest, latest, F.date_add(latest, 1)))
+        old = episodes.read(days).join(both, key, "left_semi")
+        episodes.exchange(
+            old, _revise_episodes(old, sightings, store.table(EPISODE_GUESTS), days), batch
+        )
+
+    return run.start(documents.unionByName(homes, allowMissingColumns=True), write)
 
-        # Episodes that the new alerts come near are worked out again, from their own start on.
-        reach = F.min("timestamp") - F.lit(timedelta(seconds=EPISODE_GAP_SECONDS))
-        touched = materialize(arrived.groupBy(*key).agg(reach.alias("since")))
-        recent = episodes.read(episodes.days(since=first_day(touched, "since")))
-        old = recent.join(touched, key).where("last_at >= since")
-        starts = old.select(*key, F.col("first_at").alias("since")).unionByName(touched)
-        reopened = materialize(starts.groupBy(*key).agg(F.min("since").alias("since")))
-        history = documents.read(documents.days(since=first_day(reopened, "since")))
-        affected = join_lookup(history, reopened, key).where("timestamp >= since")
-        episodes.exchange(old, alert_episodes(affected))
 
-    return run.start(episode_documents(alerts), write, "append")
+def _revise_episodes(
+    old: DataFrame, sightings: DataFrame, guests: Table, days: list[str]
+) -> DataFrame:
+    """The episodes that new sightings make of old ones. Their guests are brought up to date too."""
+    key, episode = list(EPISODE_KEY), [*EPISODE_KEY, "first_at"]
+    totals = {
+        "first_at": F.min("first_at"),
+        "last_at": F.max("last_at"),
+        "documents": F.sum("documents"),
+        "own_events": F.sum("own_events"),
+    }
+    bucket = bucket_start("first_at", EPISODE_GAP_SECONDS)
+    spans = (
+        sightings.withColumn("own_events", F.expr("int((is_new AND bucket = home) IS TRUE)"))
+        .groupBy(*key, "bucket")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .unionByName(old.select(*key, bucket.alias("bucket"), *totals))
+    )
+    whole = Window.partitionBy(*key, "run_start")
+    is_short = micros_between("first_at", "last_at") <= DAY * MICROS
+    episode_of_bucket = materialize(
+        label_runs(spans, key, EPISODE_GAP_SECONDS)
+        .select(*key, "bucket", *(total.over(whole).alias(name) for name, total in totals.items()))
+        .distinct()
+        .withColumn("filed_under", F.when(is_short, utc_date("last_at")))
+    )
+
+    guest = [*key, "bucket", "event_id", "home"]
+    known = guests.read(days).join(episode_of_bucket, key, "left_semi").withColumn("bucket", bucket)
+    current = materialize(
+        sightings.where("bucket != home")
+        .select(*guest)
+        .union(known.select(*guest))
+        .join(episode_of_bucket, [*key, "bucket"])
+        .where(~F.col("home").between(bucket, F.col("last_at")))
+        .select(*episode, "event_id", "home", "filed_under")
+        .distinct()
+    )
+    guests.exchange(known, current)
+    return (
+        episode_of_bucket.where(F.col("bucket") == bucket)
+        .join(current.groupBy(*episode).count(), episode, "left")
+        .withColumn("distinct_events", F.expr("own_events + coalesce(count, 0)"))
+    )
 
 
 def stream_undelivered_alerts(
@@ -127,17 +205,33 @@ def stream_undelivered_alerts(
     return run.start(matches, write)
 
 
-def _merge_spans(spans: DataFrame, *group: str) -> DataFrame:
-    """One span for each vehicle and group, with the last reading of all."""
+def _merge_spans(spans: DataFrame, group: str, *more: Column) -> DataFrame:
+    """One span for each vehicle and group, with the last reading of all and further aggregates."""
+    first = F.min("first_at").alias("first_at")
     last = F.max(F.struct("last_at", "event_id", "trip_id")).alias("last")
-    merged = spans.groupBy("scooter_id", *group).agg(F.min("first_at").alias("first_at"), last)
-    return merged.select("scooter_id", "first_at", "last.*")
+    merged = spans.groupBy("scooter_id", group).agg(first, last, *more)
+    return merged.select("*", "last.*").drop(group, "last")
+
+
+def _revise_runs(old: DataFrame, spans: DataFrame) -> DataFrame:
+    """Merge spans into the stored runs around them, which need not be all of a vehicle's runs."""
+    known = old.unionByName(spans, allowMissingColumns=True).withColumn("day", utc_date("first_at"))
+    labelled = label_runs(known, ["scooter_id", "day"], SILENCE_SECONDS)
+    merged = _merge_spans(labelled, "run_start", F.max("resumed_at").alias("resumed_at"))
+    # The next run is either among these, or is the one that a stored run was already followed by.
+    in_time = Window.partitionBy("scooter_id").orderBy("first_at")
+    stored = F.max("resumed_at").over(in_time)
+    resumed_at = F.least(
+        F.lead("first_at").over(in_time), F.when(stored > F.col("last_at"), stored)
+    )
+    return merged.withColumn("resumed_at", resumed_at)
 
 
 def stream_silent_vehicles(telemetry: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep a table of the silences that follow a reading taken during a ride.
 
-    A vehicle that sends nothing more falls silent as the rest of the fleet moves the clock on.
+    A vehicle that sends nothing more falls silent as the rest of the fleet moves the clock on. The
+    state holds each vehicle's active days, so a reading opens three days however old it is.
     """
     readings = telemetry.select(
         "scooter_id",
@@ -147,25 +241,23 @@ def stream_silent_vehicles(telemetry: DataFrame, store: Store, run: Run) -> Stre
         "event_id",
         "trip_id",
     )
+    calendars = telemetry.groupBy("scooter_id").agg(F.collect_set(utc_date("ts")).alias("active"))
 
-    def write(arrived: DataFrame, _: Batch) -> None:
+    def write(both: DataFrame, _: Batch) -> None:
         runs, silences = store.table(REPORTING_RUNS), store.table(SILENCES)
-        spans = materialize(_merge_spans(arrived, "bucket"))
-        since = first_day(spans, "first_at")
+        both = materialize(_merge_spans(both, "bucket", F.max("active").alias("active")))
+        vehicles = both.groupBy("scooter_id").agg(
+            F.collect_set(utc_date("first_at")).alias("touched"), F.max("active").alias("active")
+        )
+        next_two = "slice(sort_array(filter(active, other -> other > day)), 1, 2)"
+        days = _days(vehicles, F.expr(f"touched || flatten(transform(touched, day -> {next_two}))"))
 
-        vehicles = spans.groupBy("scooter_id").agg(F.min("first_at").alias("since"))
-        old = runs.read(runs.days(since)).join(vehicles, "scooter_id")
-        old = old.where("resumed_at IS NULL OR resumed_at >= since")
-        known = old.select(*spans.columns).unionByName(spans)
-        merged = _merge_spans(label_runs(known, ["scooter_id"], SILENCE_SECONDS), "run_start")
-        resumed_at = F.lead("first_at").over(Window.partitionBy("scooter_id").orderBy("first_at"))
-        runs.exchange(old, merged.withColumn("resumed_at", resumed_at))
+        old = runs.read(days).join(vehicles, "scooter_id", "left_semi")
+        runs.exchange(old, _revise_runs(old, both.where("active IS NULL").drop("active")))
 
         clock = runs.read([UNDATED]).agg(F.max("last_at")).scalar()
         quiet = micros_between("last_at", F.coalesce("resumed_at", clock))
-        is_silent = F.isnotnull("trip_id") & (quiet > SILENCE_SECONDS * MICROS)
-        due = runs.read(runs.days(since)).where(is_silent)
-        listed = silences.read(silences.days(since))
-        silences.exchange(listed, due.withColumnRenamed("last_at", "silent_from"))
+        due = runs.read(days).where(F.isnotnull("trip_id") & (quiet > SILENCE_SECONDS * MICROS))
+        silences.exchange(silences.read(days), due.withColumnRenamed("last_at", "silent_from"))
 
-    return run.start(readings, write, "append")
+    return run.start(readings.unionByName(calendars, allowMissingColumns=True), write)

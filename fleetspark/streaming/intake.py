@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark import schemas
+from fleetspark.functions.basic import evaluated_once
 from fleetspark.functions.text import is_present
+from fleetspark.functions.wire import json_object
 from fleetspark.operators import decoding, routing
 from fleetspark.operators.merge import first_per_key
-from fleetspark.operators.shaping import to_telemetry_rows
+from fleetspark.operators.shaping import lower_ids, to_search_documents, to_telemetry_rows
 from fleetspark.operators.validation import accepted, validate_rows
-from fleetspark.plans.alerts import alert_documents, write_alerts
-from fleetspark.plans.ingest import check_log_records, dual_write, store_log_records
+from fleetspark.plans.alerts import check_alerts, write_alerts
+from fleetspark.plans.ingest import Insert, check_log_records, dual_write, store_log_records
 from fleetspark.session import materialize, run_together
 from fleetspark.sources import jsonl
-from fleetspark.sources.store import Store
+from fleetspark.sources.store import ALERTS, TELEMETRY, Store
 from fleetspark.sources.tables import Batch, TableSpec
+from fleetspark.streaming.keyed import start_inserting
 from fleetspark.streaming.runtime import Run
 
 log = logging.getLogger(__name__)
@@ -46,39 +49,58 @@ UNIQUE_ALERTS = TableSpec(
 ALERTS_WITHOUT_ID = TableSpec(
     "alerts_without_id",
     "file_name string, line_no bigint, anomaly_type string, body string",
-    key=("file_name", "line_no"),
+    key=("file_name", "body"),
 )
 
 
-def numbered_lines(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log's lines as a stream, each with its file's name and its number in that file."""
-    return decoding.split_lines(jsonl.stream_log_chunks(spark, log_folder))
-
-
 def logged_telemetry(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log's valid readings as a stream of table rows. A line that it repeats comes again."""
+    """The log's valid readings as a stream of table rows, each event once."""
     valid = accepted(check_log_records(jsonl.stream_jsonl(spark, log_folder)))
-    return to_telemetry_rows(valid)
+    return to_telemetry_rows(valid).dropDuplicates(["event_id"])
 
 
 def logged_alerts(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The log's alerts as a stream of search documents."""
-    return alert_documents(jsonl.stream_log(spark, log_folder))
+    """The log's alerts as a stream of search documents, each event once."""
+    valid = accepted(check_alerts(jsonl.stream_log(spark, log_folder)))
+    return to_search_documents(valid).dropDuplicates(["event_id"])
 
 
-def stream_ingest(
-    readings: DataFrame, store: Store, run: Run, log_folder: str, lookback_days: int | None = None
-) -> StreamingQuery:
+def notable_lines(spark: SparkSession, log_folder: str, polled: bool, max_bytes: int) -> DataFrame:
+    """The log's alert lines and its unreadable ones, as a stream for ``sort_lines``.
+
+    The folder holds JSON Lines files or, if ``polled``, Parquet files of chunks as a collector has
+    read them from a growing log.
+    """
+    if polled:
+        chunks = jsonl.follow_folder(spark, log_folder, schemas.LOG_CHUNKS, max_bytes)
+        lines = decoding.split_lines(chunks)
+    else:
+        lines = jsonl.stream_log_blocks(spark, log_folder, max_bytes)
+    parsed = lines.withColumn("record", evaluated_once(json_object("raw_line")))
+    is_notable = is_present("raw_line") & (~F.col("is_object") | is_present("anomaly_type"))
+    return jsonl.keep_lines(decoding.extract_json_fields(parsed), is_notable).select(*lines.columns)
+
+
+def sort_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a materialized batch of notable lines into the alerts and the unreadable lines."""
+    lines = decoding.extract_json_fields(decoding.parse_lines(jsonl.number_lines(batch)))
+    alerts = routing.route_alerts(lines).withColumn("body", F.col("raw_line"))
+    return alerts.drop("record"), lines.where("NOT is_object")
+
+
+def stream_ingest(readings: DataFrame, store: Store, run: Run, log_folder: str) -> StreamingQuery:
     """Write arriving device readings to both the log and the telemetry table.
 
-    The table itself tells which ids are known, so a copy is ignored however late it comes and the
-    job keeps no state. See ``dual_write`` for ``lookback_days``.
+    A copy of a stored reading is logged but not stored, however late it comes and whatever its
+    date.
     """
 
-    def write(checked: DataFrame, batch: Batch) -> None:
-        dual_write(checked, store, log_folder, batch, lookback_days=lookback_days)
+    def write(rows: DataFrame, batch: Batch, insert: Insert) -> None:
+        dual_write(rows, store, log_folder, batch, insert=insert)
 
-    return run.start(validate_rows(readings), write, "append")
+    checked = validate_rows(readings)
+    offers = {store.table(TELEMETRY): lower_ids(accepted(checked))}
+    return start_inserting(run, checked, offers, write)
 
 
 def stream_alerts(
@@ -86,35 +108,31 @@ def stream_alerts(
     store: Store,
     run: Run,
     polled: bool = False,
-    index: bool = True,
+    keyed: bool = True,
     max_bytes: int = jsonl.MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Follow the log and forward each line that carries an anomaly, unchanged, to the alert store.
 
-    The folder holds JSON Lines files or, if ``polled``, Parquet files of chunks as a collector has
-    read them from a growing log. Lines that are no JSON object go to quarantine. With ``index`` the
-    alerts are also added, as typed documents, to the table that the dashboard reads.
+    Lines that are no JSON object go to quarantine. The alerts are also added, as typed documents,
+    to the table that the dashboard reads. See ``notable_lines`` for ``polled``, and
+    ``write_alerts`` for ``keyed``.
     """
-    if polled:
-        chunks = jsonl.follow_folder(store.spark, log_folder, schemas.LOG_CHUNKS, max_bytes)
-    else:
-        chunks = jsonl.stream_log_chunks(store.spark, log_folder, max_bytes)
 
-    lines = decoding.extract_json_fields(decoding.parse_lines(decoding.split_lines(chunks)))
-    notable = lines.where(~F.col("is_object") | is_present("anomaly_type")).drop("record")
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        rows = materialize(rows)
-        alerts = routing.route_alerts(rows).withColumn("body", F.col("raw_line"))
+    def write(rows: DataFrame, batch: Batch, insert: Insert | None = None) -> None:
+        alerts, unreadable = sort_lines(rows)
         run_together(
             store.spark,
             lambda: store.table(ROUTED_ALERTS).append(alerts, batch),
-            lambda: store.table(UNREADABLE_LINES).append(rows.where("NOT is_object"), batch),
+            lambda: store.table(UNREADABLE_LINES).append(unreadable, batch),
+            lambda: write_alerts(alerts, store, batch, insert, keyed),
         )
-        if index:
-            write_alerts(alerts, store, batch)
 
-    return run.start(notable, write, "append")
+    lines = notable_lines(store.spark, log_folder, polled, max_bytes)
+    if keyed:
+        return start_inserting(
+            run, lines, {store.table(ALERTS): accepted(check_alerts(lines))}, write
+        )
+    return run.start(lines, lambda rows, batch: write(materialize(rows), batch), "append")
 
 
 def stream_by_rules(
@@ -132,8 +150,7 @@ def stream_by_rules(
     as_routed = F.struct("route", "mime_type", *decoding.ROUTING_FIELDS, F.expr("raw_line AS body"))
     noted = tagged.withColumns({"as_routed": as_routed, "lacking": decoding.missing_fields()})
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        rows = materialize(rows)
+    def write(rows: DataFrame, batch: Batch, insert: Insert) -> None:
         journal = rows.select("as_routed.*")
         alerts = journal.where(F.col("route") == routing.ALERT_ROUTE)
         normal = rows.where(F.col("route") == routing.TELEMETRY_ROUTE).drop("as_routed")
@@ -142,10 +159,12 @@ def stream_by_rules(
             lambda: store.table(ROUTED_RECORDS).append(journal, batch),
             lambda: store.table(FAULT_ALERTS).append(alerts, batch),
             lambda: _warn_of_lacking_columns(normal),
-            lambda: store_log_records(normal, store, batch),
+            lambda: store_log_records(normal, store, batch, insert=insert),
         )
 
-    return run.start(check_log_records(decoding.decode_readings(noted)), write, "append")
+    checked = check_log_records(decoding.decode_readings(noted))
+    offered = accepted(checked).where(F.col("route") == routing.TELEMETRY_ROUTE)
+    return start_inserting(run, checked, {store.table(TELEMETRY): offered}, write)
 
 
 def _warn_of_lacking_columns(records: DataFrame) -> None:
@@ -157,21 +176,30 @@ def _warn_of_lacking_columns(records: DataFrame) -> None:
 
 def stream_unique_alerts(lines: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Keep the first alert line of each event id, from lines that come by file name and number."""
-    records = decoding.parse_lines(decoding.possible_alerts(lines)).select(
-        F.lower(decoding.string_field("event_id")).alias("event_id"),
-        "file_name",
-        "line_no",
-        decoding.string_field("anomaly_type").alias("anomaly_type"),
-        F.col("raw_line").alias("body"),
-    )
-
-    def write(alerts: DataFrame, _: Batch) -> None:
-        alerts, has_id = materialize(alerts), is_present("event_id")
-        first = first_per_key(alerts.where(has_id), ["event_id"], ["file_name", "line_no"])
+
+    def alerts_among(some_lines: DataFrame) -> DataFrame:
+        records = decoding.parse_lines(decoding.possible_alerts(some_lines)).withColumns(
+            {
+                "event_id": F.lower(decoding.string_field("event_id")),
+                "anomaly_type": decoding.string_field("anomaly_type"),
+                "body": F.col("raw_line"),
+            }
+        )
+        return routing.route_alerts(records).drop("record")
+
+    def write(rows: DataFrame, _: Batch, insert_keyed: Insert, insert_idless: Insert) -> None:
+        alerts, place = alerts_among(jsonl.number_lines(rows)), ["file_name", "line_no"]
         run_together(
             store.spark,
-            lambda: store.table(UNIQUE_ALERTS).insert_new(first),
-            lambda: store.table(ALERTS_WITHOUT_ID).insert_new(alerts.where(~has_id).distinct()),
+            lambda: insert_keyed(first_per_key(alerts.where(has_id), UNIQUE_ALERTS.key, place)),
+            lambda: insert_idless(
+                first_per_key(alerts.where(~has_id), ALERTS_WITHOUT_ID.key, place)
+            ),
         )
 
-    return run.start(routing.route_alerts(records), write, "append")
+    has_id, offered = is_present("event_id"), alerts_among(lines)
+    offers = {
+        store.table(UNIQUE_ALERTS): offered.where(has_id),
+        store.table(ALERTS_WITHOUT_ID): offered.where(~has_id),
+    }
+    return start_inserting(run, jsonl.keep_lines(lines, decoding.may_be_alert()), offers, write)

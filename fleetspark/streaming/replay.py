@@ -1,19 +1,17 @@
 """Running stored rows through a streaming job, to fill its tables from history or to try it out."""
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetspark.functions.basic import ColumnOrName, sort_key
-from fleetspark.operators.ranges import as_cuts, number_ranges, sample_positions
+from fleetspark.functions.basic import ColumnOrName
 from fleetspark.session import scratch_folder
+from fleetspark.sources import jsonl
 from fleetspark.sources.files import Folder
-from fleetspark.sources.jsonl import follow_folder, line_text, stream_log
 
 DELIVERIES = 3
-SAMPLES_PER_DELIVERY = 30
 # Small row groups let many tasks share one delivered file.
 ROW_GROUP_BYTES = 8 * 2**20
 
@@ -21,6 +19,7 @@ ROW_GROUP_BYTES = 8 * 2**20
 class Feed:
     """Rows, unchanged, that arrive in a folder as consecutive deliveries by ``order``.
 
+    A stream takes a delivery's files in that order too, in batches of at most ``max_bytes``.
     ``columns`` leaves out what the job does not read. With ``as_text`` the rows are log lines, and
     arrive as text files.
     """
@@ -32,35 +31,38 @@ class Feed:
         columns: Sequence[str] = ("*",),
         deliveries: int = DELIVERIES,
         as_text: bool = False,
+        max_bytes: int = jsonl.MAX_BATCH_BYTES,
     ):
         spark = rows.sparkSession
-        self.deliveries = deliveries
+        self.deliveries, self._max_bytes = deliveries, max_bytes
         self._spark, self._schema, self._as_text = spark, rows.select(*columns).schema, as_text
         self._folder = Folder(spark, scratch_folder(spark, "feed"))
         self.inbox = self._folder / "inbox"
         self._folder.make("inbox")
 
-        placed = rows.withColumn("_position", sort_key(order))
-        sample = as_cuts(sample_positions(placed, deliveries * SAMPLES_PER_DELIVERY))
-        stride = len(sample) // deliveries + 1
-        numbered = number_ranges(placed, sample[stride::stride], "delivery", F.lit(True))
-        content = [line_text()] if as_text else self._schema.names
-        writer = numbered.select(*content, "delivery").write.partitionBy("delivery")
+        ranges = deliveries * max(rows.rdd.getNumPartitions(), 1)
+        ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        writer = ordered.select(*([jsonl.line_text()] if as_text else columns)).write
         writer.option("parquet.block.size", ROW_GROUP_BYTES).save(
-            self._folder / "waiting", "text" if as_text else "parquet"
+            self._folder / "waiting",
+            "text" if as_text else "parquet",
+            maxRecordsPerFile=max(max_bytes // jsonl.MAX_LINE_BYTES, 1),
         )
+        self._files = self._folder.names("waiting/part-*")
+        self._first_millis = time.time_ns() // 10**6 - len(self._files)
 
     def deliver(self, number: int) -> None:
-        """Let one delivery arrive."""
-        waiting = f"waiting/delivery={number}"
-        if self._folder.has(waiting):
-            self._folder.publish(waiting, f"inbox/{number}")
+        """Let one delivery arrive. Streams take the oldest file first, so times give the order."""
+        for place, name in enumerate(self._files):
+            if place * self.deliveries // len(self._files) == number:
+                self._folder.set_modified(f"waiting/{name}", self._first_millis + place)
+                self._folder.publish(f"waiting/{name}", f"inbox/{name}")
 
     def stream(self) -> DataFrame:
-        """The arrived rows as a stream. A delivery is never split, which keeps the order."""
+        """The arrived rows as a stream."""
         if self._as_text:
-            return stream_log(self._spark, self.inbox, max_bytes=None)
-        return follow_folder(self._spark, self.inbox, self._schema, max_bytes=None)
+            return jsonl.stream_log(self._spark, self.inbox, self._max_bytes)
+        return jsonl.follow_folder(self._spark, self.inbox, self._schema, self._max_bytes)
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:

@@ -1,14 +1,25 @@
 """Starting a streaming job."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetspark.session import configured
+from fleetspark.sources.files import Folder
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import Batch, TableSpec
 
+# Streams that accept any lateness outgrow the heap, so their state is kept on disk.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,12 +45,24 @@ class Run:
             spark = batch_rows.sparkSession
             # The query id is saved with the position, so a new checkpoint starts a new series.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch_rows, Batch(f"stream-{query_id}", number))
+            # Spark turns this off for a stream with state, but the writes themselves have none.
+            with configured(spark, {"spark.sql.adaptive.enabled": "true"}):
+                write(batch_rows, Batch(f"stream-{query_id}", number))
 
+        settings = rows.sparkSession.conf
+        for key, default in STATE_DEFAULTS.items():
+            settings.set(key, settings.get(key, default))
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint)
 
+    def writer(self, spark: SparkSession) -> str | None:
+        """The name under which the job writes its batches; None before its first start."""
+        saved = Folder(spark, self.checkpoint)
+        if not saved.has("metadata"):
+            return None
+        return f"stream-{json.loads(saved.read_text('metadata'))['id']}"
+
     def upsert(self, rows: DataFrame, store: Store, spec: TableSpec) -> StreamingQuery:
         """Merge the rows that each batch changes in a streaming aggregate into a table."""
         return self.start(rows, lambda changed, _: store.table(spec).upsert(changed))

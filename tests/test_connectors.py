@@ -4,6 +4,7 @@ import base64
 import io
 import json
 from contextlib import closing
+from dataclasses import replace
 from http.client import HTTPConnection
 from unittest.mock import Mock
 
@@ -84,11 +85,13 @@ def test_only_temporary_failures_are_tried_again(network, answers, expected):
     assert Poster(service()).post("a", "{}") == expected
 
 
-def test_a_service_that_is_down_is_not_waited_for_again_and_again(network):
-    network.answers = [None] * 100
-    poster = Poster(service(attempts=1))
-    attempts = [poster.post("a", "{}").attempts for _ in range(20)]
-    assert sum(attempts) == search_service.OUTAGE_DOCUMENTS
+def test_a_service_that_recovers_gets_every_remaining_document(network, monkeypatch):
+    monkeypatch.setattr(search_service, "time", clock := Mock())
+    network.answers = [429] * 16 + [201] * 1000
+    poster = Poster(replace(service(), backoff_seconds=1))
+    assert [poster.post("a", "{}").delivered for _ in range(1000)] == [False] * 5 + [True] * 995
+    pauses = [call.args[0] for call in clock.sleep.call_args_list]
+    assert pauses == [0, 1, 2, 4, 8, 16, 32] + [64] * 10 + [0] * 994
 
 
 def test_the_password_is_not_shown():

@@ -52,14 +52,19 @@ def test_ingest_stores_logs_and_rejects_each_row_once(spark, store, tmp_path, fa
     assert rejected == [(1000.0, {"scooter_id": "missing", "battery_pct": "out_of_range"})]
 
 
-def test_a_bounded_lookback_searches_recent_days_and_a_readings_own(spark, store, tmp_path):
-    days = ["2025-01-01", "2025-10-04", "2025-02-01"]
-    stored = [reading(number, ts=at(day)) for number, day in enumerate(days, 1)]
-    store.table(TELEMETRY).append(telemetry(spark, stored))
-    extract = write_extract(tmp_path / "in", device_readings=[stored[0], reading(2), reading(3)])
-    arriving = Extract(spark, extract).location("device_readings")
-    ingest.ingest_readings(arriving, store, str(tmp_path / "log"), NOON, lookback_days=2)
-    assert tuples(store.read("telemetry", [NOON.date()]).select("event_id")) == [(uuid(3),)]
+def test_every_alert_line_is_stored_a_copy_or_quarantined(spark, store):
+    # The third line's speed is spoilt on purpose.
+    changes = [
+        {}, {"event_id": uuid(1).upper(), "speed_kmh": 3}, {"speed_kmh": "fast"}, {"event_id": None}
+    ]
+    texts = [log_line(reading(1, anomaly_type="topple") | change) for change in changes]
+    numbered = enumerate([*texts, texts[0], log_line(reading(2))])
+    lines = frame(spark, schemas.LOG_LINES, [("log", *line) for line in numbered])
+    for _ in range(2):
+        alerts.write_alerts(lines, store)
+    assert tuples(store.read("alerts").select("event_id", "speed_kmh")) == [(uuid(1), 10)]
+    rejected = store.read("rejected_alerts").select("line_no", "violations").collect()
+    assert sorted(rejected) == [(2, {"speed_kmh": "wrong_kind"}), (3, {"event_id": "missing"})]
 
 
 def test_quarantine_puts_each_row_in_one_output(spark, store, extracts):

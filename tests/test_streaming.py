@@ -12,13 +12,14 @@ from fleetspark.analytics.sketches import TRACKED_CODES
 from fleetspark.plans import ingest
 from fleetspark.queries import sql
 from fleetspark.sources.jsonl import follow_folder, read_jsonl
-from fleetspark.sources.store import Extract
+from fleetspark.sources.store import FLEET_TABLES, TELEMETRY, Extract, Store
+from fleetspark.sources.tables import UNDATED, Table
 from fleetspark.streaming import billing, counters, incidents, intake
 from fleetspark.streaming.replay import Feed, replay
 from fleetspark.streaming.runtime import Run
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.failures import dying_at
-from tests.rows import NOON, after, frame, log_line, reading, uuid
+from tests.rows import NOON, after, at, frame, log_line, reading, telemetry, uuid, write_extract
 
 # Each job with its inputs, its result and the table after whose write it is made to crash.
 ORDER_FREE_JOBS = [
@@ -28,7 +29,7 @@ ORDER_FREE_JOBS = [
     (counters.stream_vehicle_state, ["telemetry"], "vehicle_state", None),
     (billing.stream_trip_billing, ["telemetry"], "trip_billing", None),
     (incidents.stream_undelivered_alerts, ["telemetry", "alerts"], "undelivered_alerts", None),
-    (incidents.stream_alert_episodes, ["alerts"], "alert_episodes", "episode_documents"),
+    (incidents.stream_alert_episodes, ["alerts"], "alert_episodes", None),
     (incidents.stream_silent_vehicles, ["telemetry"], "silences", "reporting_runs"),
 ]
 
@@ -52,6 +53,19 @@ def step(spark, store, run, tmp_path):
     return arrive
 
 
+@pytest.fixture
+def opened(monkeypatch) -> set[str]:
+    """The days of any table whose files have been opened."""
+    days, scan = set(), Table._scan
+
+    def noting(table, folders):
+        days.update(folder.rpartition("=")[2] for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(Table, "_scan", noting)
+    return days
+
+
 @pytest.mark.parametrize(
     ("job", "inputs", "output", "crash_after"),
     ORDER_FREE_JOBS,
@@ -106,6 +120,59 @@ def test_a_repeated_batch_is_neither_stored_nor_logged_twice(spark, store, step,
     assert tuples(store.table(intake.ROUTED_ALERTS).read().select("event_id")) == [(uuid(1),)]
 
 
+def test_later_batches_refuse_copies_without_opening_the_table(
+    spark, store, step, opened, tmp_path
+):
+    def arrive(*numbers):
+        redated = [reading(number, ts=at("2026-01-01")) for number in numbers]
+        step(intake.stream_ingest, schemas.DEVICE_READINGS, redated, log_folder=f"{tmp_path}/log")
+
+    store.table(TELEMETRY).append(telemetry(spark, [reading(1), reading(2)]))
+    arrive(1, 3)
+    opened.clear()
+    arrive(2, 3, 4)
+    assert not opened
+
+    with dying_at("/telemetry/"):
+        arrive(5, 6)
+    store.table(TELEMETRY).append(telemetry(spark, [reading(5), reading(7)]))
+    arrive(7, 8)
+    assert tuples(store.read("telemetry").select("event_id")) == [(uuid(n),) for n in range(1, 9)]
+
+
+def test_a_feed_keeps_its_order_in_batches_of_bounded_size(spark, run):
+    batches = []
+    feed = Feed(
+        spark.range(24, numPartitions=1).selectExpr("id * 7 % 24 AS id"), ["id"], max_bytes=1500
+    )
+
+    def write(rows, _):
+        batches.append(sorted(row.id for row in rows.collect()))
+
+    replay(lambda: run.start(feed.stream(), write, "append"), feed)
+    assert sum(batches, []) == list(range(24)) and max(map(len, batches)) <= 4
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, run, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "inbox"))
+    counts = follow_folder(spark.newSession(), str(tmp_path / "inbox"), "id long").groupBy().count()
+    stream = run.start(counts, lambda rows, _: rows.collect())
+    stream.awaitTermination()
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
+def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, run, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    store = Store(session, str(tmp_path / "store"))
+    lines = [log_line(reading(n, anomaly_type=None if n % 9 else "topple")) for n in range(1, 101)]
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "big.jsonl").write_text("\n".join(["", *lines[1:]]))
+    intake.stream_alerts(str(tmp_path / "log"), store, run).awaitTermination()
+    forwarded = store.read("routed_alerts").select("line_no", "event_id")
+    assert_same_rows(forwarded, [(n, uuid(n)) for n in range(9, 101, 9)])
+
+
 def test_the_alert_path_resumes_in_bounded_batches(store, run, tmp_path):
     log = tmp_path / "log"
     log.mkdir()
@@ -168,10 +235,79 @@ def test_a_late_alert_joins_two_episodes(store, step):
     def episodes_after(*seconds):
         alerts = [reading(second, anomaly_type="topple", event_id="same") for second in seconds]
         step(incidents.stream_alert_episodes, schemas.SEARCH_DOCUMENTS, alerts)
-        return [row[2:] for row in tuples(store.table(incidents.ALERT_EPISODES).read())]
+        return [row[2:6] for row in tuples(store.table(incidents.ALERT_EPISODES).read())]
 
     assert len(episodes_after(0, 600)) == 2
-    assert episodes_after(300) == [(NOON, after(600), 3, 1)]
+    with dying_at("/episode_guests/", after_write=True):
+        episodes_after(300)
+    assert episodes_after() == [(NOON, after(600), 3, 1)]
+
+
+def test_one_more_alert_in_an_endless_episode_reads_no_earlier_one(store, step, opened):
+    alerts = [reading(240 * n, anomaly_type="topple") for n in range(2_001)]
+    alerts += [reading(86_400 * day, anomaly_type="gps_loss") for day in range(4)]
+    step(incidents.stream_alert_episodes, schemas.SEARCH_DOCUMENTS, alerts[:2_000] + alerts[2_001:])
+    opened.clear()
+    step(incidents.stream_alert_episodes, schemas.SEARCH_DOCUMENTS, alerts[1_999:2_001])
+    assert opened == {UNDATED}
+    endless = store.read("alert_episodes").where("anomaly_type = 'topple'")
+    assert [row[2:6] for row in tuples(endless)] == [(NOON, after(480_000), 2_002, 2_001)]
+
+
+def test_a_reset_clock_opens_only_the_next_active_days(store, step, opened):
+    daily = [reading(86_400 * day, trip_id="A") for day in range(10)]
+    step(incidents.stream_silent_vehicles, schemas.TELEMETRY, daily)
+    opened.clear()
+    step(
+        incidents.stream_silent_vehicles,
+        schemas.TELEMETRY,
+        [reading(1, ts=at("2025-01-01"), trip_id="A")],
+    )
+    assert opened == {"2025-10-05", "2025-10-06", UNDATED}
+    silences = tuples(store.read("silences").select("silent_from", "resumed_at"))
+    assert len(silences) == 10 and silences[0] == (at("2025-01-01"), NOON)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "output"),
+    [
+        (incidents.stream_silent_vehicles, "telemetry", "silences"),
+        (incidents.stream_alert_episodes, "alerts", "alert_episodes"),
+    ],
+)
+def test_batches_that_each_touch_few_days_give_the_batch_answer(
+    store, step, tmp_path, job, name, output
+):
+    draw = random.Random(5)
+    batches = [
+        [
+            reading(
+                20 * number + place,
+                scooter_id=f"SC{draw.randrange(8)}",
+                ts=after(86_400 * day + 43_200 + draw.randrange(-700, 700)),
+                trip_id=draw.choice(["A", "A", None]),
+                anomaly_type="topple",
+            )
+            for place in range(12)
+        ]
+        for number, day in enumerate([10, 30, 0, 20, 10, 0, 30])
+    ]
+    if name == "alerts":
+        batches = [[row | {"event_id": draw.choice("ab")} for row in rows] for rows in batches]
+    for rows in batches:
+        step(job, FLEET_TABLES[name].schema, rows)
+    extract = write_extract(tmp_path / "all", **{name: sum(batches, [])})
+    expected = run_sql(sql.statements()[job.__name__], extract)
+    assert_same_rows(store.read(output).select(*expected.column_names), expected)
+
+
+def test_one_changed_vehicle_rewrites_one_bucket(store, step, opened):
+    fleet = [reading(number, scooter_id=f"SC{number}") for number in range(100)]
+    step(counters.stream_vehicle_state, schemas.TELEMETRY, fleet)
+    step(counters.stream_vehicle_state, schemas.TELEMETRY, [reading(200, scooter_id="SC7")])
+    (bucket,) = opened
+    assert store.read("vehicle_state", [bucket]).count() < 10
+    assert store.read("vehicle_state").agg(F.count("*"), F.sum("readings")).first() == (100, 101)
 
 
 def test_a_late_reading_opens_a_completed_trip_again(store, step):

@@ -3,11 +3,14 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 
 from fleetspark.operators import joins
-from fleetspark.sources.tables import UNDATED, Batch, TableSpec
+from fleetspark.sources.files import Folder
+from fleetspark.sources.tables import UNDATED, Batch, Table, TableSpec
 from tests.compare import assert_same_rows
 from tests.failures import dying_at
 from tests.rows import frame
@@ -78,13 +81,27 @@ def test_a_failed_write_loses_nothing(table, store, things):
 
 def test_old_listings_are_not_needed(table, store, things):
     for _ in range(10):
+        table.append(things(ROWS[0]))
         table.drop([MONDAY])
-    for listing in sorted(Path(store.path).glob("things/listings/*.json"))[:-1]:
+    for listing in sorted(Path(store.path).glob("things/listings/**/*.json"))[:-1]:
         listing.unlink()
     store.table(SPEC).append(things(ROWS[0]))
     assert_same_rows(store.read("things"), ROWS)
 
 
+def test_the_thousandth_append_costs_no_more_than_the_first(store, things, monkeypatch):
+    monkeypatch.setattr(Table, "_write", lambda *_: {f"data/write=w{uuid4().hex}/day={MONDAY}"})
+    table, rows = store.table(SPEC), things()
+    for number in range(1_000):
+        table.append(rows, Batch("feed", number))
+    first, *_, last = sorted(Path(store.path).glob("things/listings/**/*.json"))
+    assert last.stat().st_size <= first.stat().st_size + len("1000999")
+
+    with patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as reads:
+        store.table(SPEC).append(rows, Batch("feed", 1_000))
+    assert (reads.call_count, store.table(SPEC).version) == (1, 1_001)
+
+
 def test_an_overtaken_writer_fails(table, store, things):
     store.table(SPEC).append(things((4, MONDAY, 40, "d")))
     with pytest.raises(FileExistsError):
