@@ -15,9 +15,12 @@ from fleetspark.operators.filters import BoundingBox
 from fleetspark.plans import alerts, exports, ingest, nightly, reports, storage, training
 from fleetspark.queries.catalog import all_queries
 from fleetspark.session import build_session
-from fleetspark.sources.jsonl import follow_folder, read_log, stream_log
+from fleetspark.sources.catalog import publish_tables
+from fleetspark.sources.database_store import DatabaseStore
+from fleetspark.sources.jsonl import follow_folder, read_log, stream_log, stream_log_blocks
 from fleetspark.sources.store import Extract, Store
-from fleetspark.streaming import billing, counters, incidents, intake
+from fleetspark.streaming import billing, counters, delivery, incidents, intake
+from fleetspark.streaming.fleet import run_fleet
 from fleetspark.streaming.runtime import Run
 
 # The jobs that keep a table current from the log, and the stream that each one takes.
@@ -32,7 +35,7 @@ LIVE_TABLES = {
     "vehicle-state": (counters.stream_vehicle_state, READINGS),
     "trip-billing": (billing.stream_trip_billing, READINGS),
     "silent-vehicles": (incidents.stream_silent_vehicles, READINGS),
-    "unique-alerts": (intake.stream_unique_alerts, intake.numbered_lines),
+    "unique-alerts": (intake.stream_unique_alerts, stream_log_blocks),
     "routes": (intake.stream_by_rules, stream_log),
 }
 
@@ -53,6 +56,7 @@ OPTIONS = {
     "output": (str, "new folder for the result as Parquet; without it the first rows are shown"),
     "every": (str, "keep running and look for input this often, such as '1 second'"),
     "name": (str, "which one"),
+    "database": (str, "name of the catalog database"),
     "table": (str, "name of the database table"),
     "field": (str, "column to look in"),
     "value": (str, "value to look for"),
@@ -62,7 +66,6 @@ OPTIONS = {
     "before": (date.fromisoformat, "first UTC day to keep hot"),
     "cutoff": (date.fromisoformat, "first UTC day that is not trained on"),
     "days": (int, "days to predict"),
-    "lookback": (int, "recent days to search for copies; all days by default"),
     "minutes": (int, "length of the time range"),
     "zoom": (int, "zoom level of the map"),
     "limit": (int, "rows to show"),
@@ -104,6 +107,33 @@ def summarize(spark: SparkSession, store: str, now: datetime | None = None) -> N
     nightly.run_daily_summary(Store(spark, store), now or datetime.now(UTC))
 
 
+@command
+def summarize_database(spark: SparkSession, store: str, now: datetime | None = None) -> None:
+    """The nightly job on the tables of the database at spark.fleetspark.jdbc.url."""
+    database = _required(settings.database(spark), "set spark.fleetspark.jdbc.url")
+    nightly.run_daily_summary(DatabaseStore(spark, store, database), now or datetime.now(UTC))
+
+
+@command
+def publish(spark: SparkSession, store: str, database: str) -> None:
+    """Let SQL clients read the fleet's tables by name, in a database of the catalog."""
+    publish_tables(Store(spark, store), database)
+
+
+@command
+def run_all(
+    spark: SparkSession,
+    store: str,
+    source: str,
+    log: str,
+    checkpoint: str,
+    now: datetime | None = None,
+) -> None:
+    """Store, log and index the arrived readings, bill yesterday, and compare the outputs."""
+    days = run_fleet(source, Store(spark, store), log, checkpoint, now or datetime.now(UTC))
+    days.orderBy("event_date").show()
+
+
 @command
 def backfill(spark: SparkSession, store: str) -> None:
     """Fill empty summary tables from the whole history."""
@@ -143,6 +173,12 @@ def lookup(spark: SparkSession, store: str, field: str, value: str, limit: int =
     filters.lookup_readings(telemetry, limit, **{field: value}).show(limit, truncate=False)
 
 
+@command
+def history(spark: SparkSession, store: str, field: str, value: str, output: str) -> None:
+    """Write out all readings of a vehicle or trip, numbered from the newest."""
+    reports.look_up_history(Store(spark, store), field, value).write.parquet(output)
+
+
 @command
 def repair_alerts(spark: SparkSession, store: str) -> None:
     """Make the alert store hold each alert exactly once."""
@@ -219,12 +255,11 @@ def stream_ingest(
     log: str,
     checkpoint: str,
     every: str | None = None,
-    lookback: int | None = None,
 ) -> None:
     """Follow a folder of device readings into the log and the telemetry table."""
     readings = follow_folder(spark, source, schemas.DEVICE_READINGS)
     run = Run(checkpoint, every)
-    intake.stream_ingest(readings, Store(spark, store), run, log, lookback).awaitTermination()
+    intake.stream_ingest(readings, Store(spark, store), run, log).awaitTermination()
 
 
 @command
@@ -235,6 +270,16 @@ def stream_alerts(
     intake.stream_alerts(log, Store(spark, store), Run(checkpoint, every)).awaitTermination()
 
 
+@command
+def stream_deliveries(
+    spark: SparkSession, store: str, log: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Follow the log and post its alerts to the service at spark.fleetspark.search.url."""
+    service = _required(settings.search_service(spark), "set spark.fleetspark.search.url")
+    run = Run(checkpoint, every)
+    delivery.stream_deliveries(log, Store(spark, store), run, service).awaitTermination()
+
+
 @command
 def stream_table(
     spark: SparkSession, store: str, name: str, log: str, checkpoint: str, every: str | None = None

@@ -27,6 +27,15 @@ def latest_by_value(
     return newest.join(matches, value).select(*value, "hit_no", *reading, "matches")
 
 
+def reading_history(telemetry: DataFrame, field: str, value: str) -> DataFrame:
+    """All readings with that value of a field, numbered from the newest by ``hit_no``."""
+    hits = materialize(telemetry.where(F.col(field) == value))
+    numbered = in_order(hits, [], [-F.unix_micros("ts"), "event_id"]).scan(hit_no=row_number())
+    return numbered.rows.select(
+        F.lit(field).alias("field_name"), F.lit(value).alias("field_value"), "hit_no", *hits.columns
+    )
+
+
 def search_fault_codes(
     alerts: DataFrame, family: str, anomaly_type: str = "motor_fault"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.functions.times import as_utc, utc_text
-from fleetspark.operators import dashboard, quality
+from fleetspark.operators import dashboard, quality, search
 from fleetspark.operators.filters import BoundingBox, filter_recent
 from fleetspark.session import materialize, run_together
 from fleetspark.sources.store import Source, Store
@@ -77,3 +77,8 @@ def write_quality_report(store: Store, source: Source | None = None) -> DataFram
     table = store.table(QUALITY_REPORT)
     table.replace(quality.quality_report(source.read("telemetry"), source.read("alerts")))
     return table.read()
+
+
+def look_up_history(source: Source, field: str, value: str) -> DataFrame:
+    """The whole history of one vehicle (``scooter_id``) or trip (``trip_id``), newest first."""
+    return search.reading_history(source.read("telemetry"), field, value)

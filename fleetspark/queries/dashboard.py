@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.functions.times import utc_date
 from fleetspark.operators import dashboard, search
-from fleetspark.operators.filters import filter_recent
+from fleetspark.operators.filters import filter_on_trip, filter_recent, lookup_readings
 from fleetspark.plans import reports
 from fleetspark.queries.common import DASHBOARD_TIME, fresh_store, read
 from fleetspark.sources.store import Extract
@@ -78,3 +79,16 @@ def lookup_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_fault_codes(spark: SparkSession, data_dir: str, family: str = "ERR_5") -> DataFrame:
     """All motor fault alerts in one family of codes, newest first and numbered for paging."""
     return search.search_fault_codes(read(spark, data_dir, "alerts"), family)
+
+
+def lookup_vehicle_or_trip(
+    spark: SparkSession, data_dir: str, vehicles: Sequence[str] = ("SC0007", "SC0000")
+) -> DataFrame:
+    """The whole history, newest first, of some vehicles and of the first one's latest trip."""
+    source = Extract(spark, data_dir)
+    latest_ride = lookup_readings(
+        filter_on_trip(source.read("telemetry")), 1, scooter_id=vehicles[0]
+    )
+    wanted = [("scooter_id", vehicle) for vehicle in vehicles]
+    wanted += [("trip_id", row.trip_id) for row in latest_ride.select("trip_id").collect()]
+    return reduce(DataFrame.union, (reports.look_up_history(source, *pair) for pair in wanted))

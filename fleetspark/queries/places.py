@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.analytics import flows, hubs, incidents, places, routes, sketches
+from fleetspark.analytics import flows, hubs, incidents, places, rebalancing, routes, sketches
 from fleetspark.plans import exports
 from fleetspark.queries.common import fresh_store, read
 from fleetspark.sources.store import Extract
@@ -74,3 +74,8 @@ def topple_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def parking_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to eight hubs per town, at the centres of where rides end."""
     return hubs.parking_hubs(read(spark, data_dir, "telemetry"))
+
+
+def plan_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many parked vehicles to carry between each town's cells so that supply follows demand."""
+    return rebalancing.plan_moves(rebalancing.cell_surpluses(read(spark, data_dir, "telemetry")))

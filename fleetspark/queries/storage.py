@@ -1,5 +1,6 @@
 """Moving readings: into the store, out of it and on to other systems."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from fleetspark import schemas, settings
 from fleetspark.functions.text import is_present
+from fleetspark.functions.times import instant, midnight, report_day
 from fleetspark.functions.wire import READING_KINDS
 from fleetspark.operators import decoding, routing, shaping, validation
-from fleetspark.plans import alerts, exports, ingest, storage
+from fleetspark.plans import alerts, exports, ingest, nightly, storage
 from fleetspark.queries.common import (
     FIRST_HOT_DAY,
+    RUN_TIME,
     added_readings,
     fresh_store,
     log_folder,
@@ -19,11 +22,21 @@ from fleetspark.queries.common import (
     store_with,
 )
 from fleetspark.session import scratch_folder
+from fleetspark.sources.catalog import publish_tables
 from fleetspark.sources.embedded import embedded_database
 from fleetspark.sources.jdbc import read_jdbc
 from fleetspark.sources.jsonl import read_jsonl, read_log
 from fleetspark.sources.store import FLEET_TABLES, TELEMETRY, Extract
 
+# The value that a catalog client sums in each table.
+CATALOG_MEASURES = {
+    "telemetry": "speed_kmh",
+    "alerts": "NULL",
+    "trips": "revenue_tl",
+    "daily_hotspots": "total_km",
+    "daily_revenue": "total_revenue_tl",
+}
+
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the fleet's five tables, and count their rows per day."""
@@ -61,7 +74,7 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the dashboard's alert table from the log, and return its documents with flat columns."""
+    """Store the first alert of each event id for the dashboard, and return the flat documents."""
     store = fresh_store(spark)
     alerts.write_alerts(read(spark, data_dir, "log_lines"), store)
     return _flat_documents(store.read("alerts"))
@@ -178,3 +191,32 @@ def repair_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "origin",
         "copies_before",
     )
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables by name, and return what a second session reads under those names.
+
+    It looks before and after the last day's readings are appended and the revenue is restated.
+    """
+    store = store_with(spark, data_dir, *FLEET_TABLES.keys() - {"telemetry"})
+    database, client = f"fleet_{uuid.uuid4().hex}", spark.newSession()
+    views = scratch_folder(spark, "catalog-views")
+
+    def look(stage: str) -> None:
+        totals = (
+            f"""SELECT '{stage}' AS stage, '{name}' AS table_name, row_date, count(*) AS row_count,
+                       CAST(sum({measure}) AS decimal(24,3)) AS value_sum
+                FROM {database}.{name} GROUP BY row_date"""
+            for name, measure in CATALOG_MEASURES.items()
+        )
+        client.sql(" UNION ALL ".join(totals)).write.parquet(views, "append")
+
+    readings = read(spark, data_dir, "telemetry")
+    is_early = (F.col("ingested_at") < instant(midnight(report_day(RUN_TIME)))).eqNullSafe(True)
+    store.table(TELEMETRY).append(readings.where(is_early))
+    publish_tables(store, database)
+    look("before")
+    store.table(TELEMETRY).append(readings.where(~is_early))
+    nightly.restate_revenue(store, RUN_TIME)
+    look("after")
+    return spark.read.parquet(views)

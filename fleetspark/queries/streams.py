@@ -1,15 +1,18 @@
 """The streaming jobs, fed an extract's rows in several deliveries with a restart after each."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.functions.basic import nulls_last
-from fleetspark.queries.common import added_readings, fresh_store, read, store_with
+from fleetspark.operators.joins import join_lookup
+from fleetspark.queries.common import RUN_TIME, added_readings, fresh_store, read, store_with
+from fleetspark.sources.rehearsal import StandInService
 from fleetspark.sources.store import TELEMETRY, Store
 from fleetspark.sources.tables import TableSpec
-from fleetspark.streaming import billing, counters, incidents, intake
+from fleetspark.streaming import billing, counters, delivery, fleet, incidents, intake
 from fleetspark.streaming.replay import Feed, replay
 from fleetspark.streaming.runtime import Run
 
@@ -114,7 +117,8 @@ def stream_trip_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of one alert on one vehicle, folded into episodes as they arrive."""
     feed = _alerts(spark, data_dir)
-    return _table_after(spark, incidents.stream_alert_episodes, incidents.ALERT_EPISODES, feed)
+    episodes = _table_after(spark, incidents.stream_alert_episodes, incidents.ALERT_EPISODES, feed)
+    return episodes.drop("own_events", "filed_under")
 
 
 def stream_undelivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +133,39 @@ def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a vehicle stopped reporting in the middle of a ride."""
     feed = _telemetry(spark, data_dir, "event_id", "scooter_id", "ts", "trip_id")
     return _table_after(spark, incidents.stream_silent_vehicles, incidents.SILENCES, feed)
+
+
+def stream_deliver_alerts(
+    spark: SparkSession, data_dir: str, max_body_bytes: int = 500
+) -> DataFrame:
+    """Rehearse the live delivery of alerts through an outage, and return each alert's outcome.
+
+    A stand-in service is down until the first restart, and then refuses only oversized bodies.
+    ``service_copies`` is how many documents with the alert's body the service ends up with.
+    """
+    store, feed = fresh_store(spark), Feed(read(spark, data_dir, "log_chunks"), ["chunk_id"])
+    service = StandInService(spark, f"{store.path}/stand-in", max_body_bytes)
+    for number in range(feed.deliveries):
+        feed.deliver(number)
+        endpoint = service.endpoint(is_up=number > 0)
+        stream = delivery.stream_deliveries(feed.inbox, store, _run(store), endpoint, polled=True)
+        stream.awaitTermination()
+    outcomes = store.table(delivery.ALERT_DELIVERIES).read()
+    copies = service.accepted().groupBy("body").count()
+    return join_lookup(outcomes, copies, ["body"], "left").selectExpr(
+        *delivery.ALERT, "status", "http_status", "coalesce(count, 0) AS service_copies"
+    )
+
+
+def run_fleet_session(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME + timedelta(days=1)
+) -> DataFrame:
+    """Store, log, index and bill the device readings, and count what each output holds per day."""
+    store = store_with(spark, data_dir, "telemetry")
+    feed = Feed(read(spark, data_dir, "device_readings"), ["arrival_id"])
+    folders = feed.inbox, store, f"{store.path}/log", f"{store.path}/positions"
+    for number in range(feed.deliveries - 1):
+        feed.deliver(number)
+        fleet.take_in(*folders)
+    feed.deliver(feed.deliveries - 1)
+    return fleet.run_fleet(*folders, run_time)

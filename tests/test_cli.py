@@ -50,8 +50,10 @@ def test_a_day_in_the_life_of_a_store(call, store, tmp_path, capsys):
         ("stream-table --name alert-histogram", "alert_histogram", "alerts", 1),
     ],
 )
-def test_live_tables_follow_the_log(call, store, tmp_path, command, table, column, expected):
-    readings = telemetry(store.spark, [reading(1), reading(2, anomaly_type="topple")])
+def test_live_tables_count_each_logged_event_once(
+    call, store, tmp_path, command, table, column, expected
+):
+    readings = telemetry(store.spark, [reading(1), reading(2, anomaly_type="topple")] * 2)
     exports.export_jsonl(readings.coalesce(1), str(tmp_path / "log"))
     call(f"{command} --log {tmp_path}/log --checkpoint {tmp_path}/position")
     assert tuples(store.read(table).select(column)) == [(expected,)]
@@ -85,7 +87,7 @@ def test_streams_follow_folders_of_parquet_files(call, store, tmp_path):
     ):
         frame(store.spark, schema, rows[:count]).write.parquet(str(tmp_path / name))
     folders = f"--source {tmp_path}/devices --log {tmp_path}/log"
-    call(f"stream-ingest {folders} --checkpoint {tmp_path}/a --lookback 3")
+    call(f"stream-ingest {folders} --checkpoint {tmp_path}/a")
     folders = f"--source {tmp_path}/stored --documents {tmp_path}/indexed"
     call(f"stream-undelivered {folders} --checkpoint {tmp_path}/b")
     assert store.read("telemetry").count() == 2

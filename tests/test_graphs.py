@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetspark.analytics import collection, flows, hubs, routes
+from fleetspark.analytics import collection, flows, hubs, rebalancing, routes
 from fleetspark.operators import tiles
 from fleetspark.operators.grid import CELL, cell_from_id, cell_id, connected_areas
 from fleetspark.plans.exports import ROUTE_POINTS
@@ -153,3 +153,15 @@ def test_each_van_serves_one_neighbourhood(spark):
     plan = records(collection.plan_rounds(frame(spark, schema, vehicles), capacity=5))
     assert {stop["round_no"] for stop in plan} == {1, 2, 3, 4}
     assert all(stop["round_km"] < 0.02 for stop in plan)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 3)), max_size=6), st.integers(0, 99))
+def test_transport_is_as_cheap_as_the_best_of_all_assignments(units, seed):
+    cost = np.random.default_rng(seed).integers(0, 9, (4, 4)) / 7
+    sources, targets = np.array(units, int).reshape(-1, 2).T
+    supply, demand = (np.bincount(side, minlength=4) for side in (sources, targets))
+    flow = rebalancing.cheapest_transport(cost, supply, demand)
+    assert (flow >= 0).all() and (flow.sum(1) == supply).all() and (flow.sum(0) == demand).all()
+    best = min(cost[sources, list(order)].sum() for order in permutations(targets))
+    assert (flow * cost).sum() == pytest.approx(best)
