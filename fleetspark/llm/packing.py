@@ -66,23 +66,18 @@ def pack_pieces(
     """
     pieces = pieces.drop("sequence_id", "offset")
     pools = max(1, math.ceil(documents / pool_documents))
-    dealt = pieces.select(
-        F.pmod(
-            F.xxhash64("doc_id", "piece"), F.lit(pools)
-        ).alias("pool"), F.struct("*").alias("row")
-    )
-    schema = dealt.selectExpr("row", "pool AS sequence_id", "pool AS offset").schema
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).cast("int")
+    dealt = pieces.select(pool.alias("pool"), F.struct("*").alias("row"))
+    schema = dealt.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
 
     def pack(
         key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         return _pack_pool(key[0].as_py() * SEQUENCES_PER_POOL, rows, capacity)
 
-    # A pool may be few bytes and much work, so its partitions must not be merged by their size.
-    # Sorting makes a repeated task number its sequences as the lost one did.
-    ordered = dealt.repartition(pools, "pool").sortWithinPartitions(
-        "pool", "row.doc_id", "row.piece"
-    )
+    # Each pool gets a task of its own. Sorting makes a repeated task decide as the lost one did.
+    order = ["pool", F.desc("row.length"), "row.doc_id", "row.piece"]
+    ordered = dealt.repartitionById(pools, "pool").sortWithinPartitions(*order)
     packed = ordered.groupBy("pool").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
@@ -130,16 +125,18 @@ def _cut(
 def _pack_pool(
     first_id: int, batches: Iterator[pa.RecordBatch], capacity: int
 ) -> Iterator[pa.RecordBatch]:
+    """Place one pool's pieces, which come longest first."""
+
     def placed(rows: pa.Array, sequences: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([rows, sequences, offsets], ["row", "sequence_id", "offset"])
 
     short = []
     for batch in batches:
-        is_full = batch["row"].field("length").to_numpy() == capacity
-        short.append(batch["row"].filter(~is_full))
-        numbers = np.arange(is_full.sum())
-        yield placed(batch["row"].filter(is_full), first_id + numbers, np.zeros_like(numbers))
-        first_id += len(numbers)
+        full = np.count_nonzero(batch["row"].field("length").to_numpy() == capacity)
+        yield placed(batch["row"][:full], first_id + np.arange(full), np.zeros(full, np.int64))
+        first_id += full
+        if full < len(batch):
+            short.append(batch["row"][full:])
 
     lengths = [length for part in short for length in part.field("length").to_pylist()]
     waiting = defaultdict(deque)
