@@ -31,35 +31,39 @@ DELIVERED_ALERTS = TableSpec("delivered_alerts", f"{POST}, {RESULT_SCHEMA}")
 WAITING_ALERTS = TableSpec("waiting_alerts", f"{POST}, {RESULT_SCHEMA}")
 
 
-def check_alerts(lines: DataFrame) -> DataFrame:
-    """The alerts among log lines, with ``violations`` if they cannot be typed or keyed."""
-    records = decoding.extract_json_fields(decoding.parse_lines(decoding.possible_alerts(lines)))
+def type_alerts(parsed: DataFrame) -> DataFrame:
+    """Decode parsed alert lines, with ``violations`` if they cannot be typed or keyed."""
     no_id = F.when(~is_present("event_id"), F.create_map(F.lit("event_id"), F.lit("missing")))
-    decoded = decoding.decode_readings(route_alerts(records)).drop("record")
+    decoded = decoding.decode_readings(parsed).drop("record")
     return decoded.withColumns(
         {"event_id": F.lower("event_id"), "violations": F.coalesce("violations", no_id)}
     )
 
 
-def write_alerts(
-    lines: DataFrame,
-    store: Store,
-    batch: Batch | None = None,
-    insert: Insert | None = None,
-    keyed: bool = True,
-) -> None:
+def check_alerts(lines: DataFrame) -> DataFrame:
+    """The alerts among log lines, typed."""
+    parsed = decoding.parse_lines(decoding.possible_alerts(lines))
+    return type_alerts(route_alerts(decoding.extract_json_fields(parsed)))
+
+
+def write_alerts(lines: DataFrame, store: Store) -> None:
     """Add the alerts among numbered log lines to the table that the dashboard reads.
 
     Every alert line is stored, is a copy of a stored one, or goes to quarantine with its reasons.
-    The first line of an event id counts, and writing the same lines again adds nothing. Unless
-    ``keyed``, copies are stored as well.
+    The first line of an event id counts, and writing the same lines again adds nothing.
     """
     checked = materialize(check_alerts(lines))
-    batch = batch or batch_of(checked.select("file_name", "line_no", "raw_line"))
+    store_alerts(checked, store, batch_of(checked.select("file_name", "line_no", "raw_line")))
+
+
+def store_alerts(
+    checked: DataFrame, store: Store, batch: Batch, insert: Insert | None = None, keyed: bool = True
+) -> None:
+    """Store typed alerts as ``write_alerts`` does; unless ``keyed``, with their copies."""
 
     def index() -> None:
         if keyed:
-            place = ["chunk_id" if "polled_at" in lines.columns else "file_name", "line_no"]
+            place = ["chunk_id" if "polled_at" in checked.columns else "file_name", "line_no"]
             first = first_per_key(accepted(checked), ["event_id"], place)
             (insert or store.table(ALERTS).insert_new)(to_search_documents(first))
         else:

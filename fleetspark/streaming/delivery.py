@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetspark.session import materialize
-from fleetspark.sources.jsonl import MAX_BATCH_BYTES
+from fleetspark.sources.jsonl import MAX_BATCH_BYTES, number_lines
 from fleetspark.sources.search_service import SearchService, post_documents
 from fleetspark.sources.store import Store
 from fleetspark.sources.tables import UNDATED, Batch, TableSpec
@@ -56,7 +56,7 @@ def stream_deliveries(
         deliveries.replace(answers.withColumn("settled_at", settled_at), [UNDATED], batch)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        alerts, unreadable = sort_lines(materialize(rows))
+        alerts, unreadable = sort_lines(number_lines(materialize(rows)))
         store.table(UNPOSTABLE_LINES).append(unreadable, batch)
         if not deliveries.has(batch):
             post(alerts.select(*ALERT).union(pending()), batch)

@@ -15,7 +15,7 @@ from fleetspark.operators import decoding, routing
 from fleetspark.operators.merge import first_per_key
 from fleetspark.operators.shaping import lower_ids, to_search_documents, to_telemetry_rows
 from fleetspark.operators.validation import accepted, validate_rows
-from fleetspark.plans.alerts import check_alerts, write_alerts
+from fleetspark.plans.alerts import check_alerts, store_alerts, type_alerts
 from fleetspark.plans.ingest import Insert, check_log_records, dual_write, store_log_records
 from fleetspark.session import materialize, run_together
 from fleetspark.sources import jsonl
@@ -78,14 +78,20 @@ def notable_lines(spark: SparkSession, log_folder: str, polled: bool, max_bytes:
         lines = jsonl.stream_log_blocks(spark, log_folder, max_bytes)
     parsed = lines.withColumn("record", evaluated_once(json_object("raw_line")))
     is_notable = is_present("raw_line") & (~F.col("is_object") | is_present("anomaly_type"))
-    return jsonl.keep_lines(decoding.extract_json_fields(parsed), is_notable).select(*lines.columns)
+    kept = jsonl.keep_lines(decoding.extract_json_fields(parsed), is_notable)
+    is_alert = F.isnotnull("raw_line") & F.col("is_object")
+    return kept.select(
+        *lines.columns,
+        F.when(is_alert, F.col("record")).alias("record"),
+        F.when(is_alert, F.struct(*decoding.ROUTING_FIELDS)).alias("as_routed"),
+    )
 
 
-def sort_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a materialized batch of notable lines into the alerts and the unreadable lines."""
-    lines = decoding.extract_json_fields(decoding.parse_lines(jsonl.number_lines(batch)))
-    alerts = routing.route_alerts(lines).withColumn("body", F.col("raw_line"))
-    return alerts.drop("record"), lines.where("NOT is_object")
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split numbered notable lines into the alerts, as they were routed, and the unreadable."""
+    alerts = lines.where("as_routed IS NOT NULL")
+    routed = alerts.selectExpr("chunk_id", "line_no", "as_routed.*", "raw_line AS body")
+    return routed, lines.where("as_routed IS NULL")
 
 
 def stream_ingest(readings: DataFrame, store: Store, run: Run, log_folder: str) -> StreamingQuery:
@@ -119,19 +125,18 @@ def stream_alerts(
     """
 
     def write(rows: DataFrame, batch: Batch, insert: Insert | None = None) -> None:
+        rows = jsonl.number_lines(rows)
         alerts, unreadable = sort_lines(rows)
         run_together(
             store.spark,
             lambda: store.table(ROUTED_ALERTS).append(alerts, batch),
             lambda: store.table(UNREADABLE_LINES).append(unreadable, batch),
-            lambda: write_alerts(alerts, store, batch, insert, keyed),
+            lambda: store_alerts(rows.where("as_routed IS NOT NULL"), store, batch, insert, keyed),
         )
 
-    lines = notable_lines(store.spark, log_folder, polled, max_bytes)
+    lines = type_alerts(notable_lines(store.spark, log_folder, polled, max_bytes))
     if keyed:
-        return start_inserting(
-            run, lines, {store.table(ALERTS): accepted(check_alerts(lines))}, write
-        )
+        return start_inserting(run, lines, {store.table(ALERTS): accepted(lines)}, write)
     return run.start(lines, lambda rows, batch: write(materialize(rows), batch), "append")
 
 

@@ -38,12 +38,13 @@ def start_inserting(
             seeds.publish(draft, name)
 
     stored = follow_folder(spark, seeds.path, "_key string", max_bytes=None)
-    offered = (own.select(_key(table), F.current_timestamp()) for table, own in offers.items())
+    offered = (own.select(_key(table), F.lit(False)) for table, own in offers.items())
     # The time is that of the batch, and stays the same if the batch is repeated.
     new_keys = (
-        reduce(DataFrame.union, offered, stored.selectExpr("_key", "timestamp_seconds(0) AS seen"))
+        reduce(DataFrame.union, offered, stored.withColumn("is_stored", F.lit(True)))
+        .withColumn("seen", F.current_timestamp())
         .groupBy("_key")
-        .agg(F.expr("min(seen) = max(seen) AND min(seen) > timestamp_seconds(0) AS is_new"))
+        .agg(F.expr("min(seen) = max(seen) AND NOT bool_or(is_stored) AS is_new"))
         .where("is_new")
         .drop("is_new")
     )
