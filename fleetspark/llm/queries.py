@@ -88,16 +88,16 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity, the verdict, and whether its label was held out."""
+    """Each document's toxicity, the prediction, and whether its label was held out."""
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), corpus_lexicon(spark, sf_dir))
-    return _verdicts(scored, TOXICITY_HELD_OUT, TOXIC_FROM)
+    return _predictions(scored, TOXICITY_HELD_OUT, TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality, the verdict, and whether its label was held out."""
+    """Each document's quality, the prediction, and whether its label was held out."""
     model = corpus_quality_model(spark, sf_dir)
     scored = score_quality(read_table(spark, sf_dir, "documents"), model)
-    return _verdicts(scored, QUALITY_HELD_OUT, GOOD_FROM)
+    return _predictions(scored, QUALITY_HELD_OUT, GOOD_FROM)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _verdicts(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",
         in_fold("doc_id", *held_out).alias("held_out"),
