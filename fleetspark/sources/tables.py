@@ -79,22 +79,14 @@ class Table:
         self.spark = spark
         self._folder = folder = Folder(spark, path)
         self._listing = cache(lambda version: json.loads(folder.read_text(_listing_name(version))))
-        latest = ""
-        while not latest.endswith(".json") and (
-            name := self._folder.last_name(f"listings{latest}/*")
-        ):
-            latest += f"/{name}"
-        # A folder of listings is empty if its first one failed to appear.
-        digits = "".join(filter(str.isdigit, latest))
-        self.version = int(digits) if len(digits) == 9 else max(int(digits.ljust(9, "0")) - 1, 0)
+        self.version = _latest_version(folder)
         if not (self.version or spec):
             raise FileNotFoundError(f"there is no table at {path}")
         declared = TableSpec(**self._listing(self.version)["spec"]) if self.version else spec
         self.spec = spec or declared
         same_columns = column_types(self.spec.schema) == column_types(declared.schema)
-        if not same_columns or (
-            self.spec.day, self.spec.buckets
-        ) != (declared.day, declared.buckets):
+        same_layout = (self.spec.day, self.spec.buckets) == (declared.day, declared.buckets)
+        if not (same_columns and same_layout):
             raise ValueError(f"{path} was created with other columns or another layout")
 
     def create(self) -> None:
@@ -268,5 +260,16 @@ def _listing_name(version: int) -> str:
     return f"listings/{version:011_d}.json".replace("_", "/")
 
 
+def _latest_version(table: Folder) -> int:
+    path, version = "listings", 0
+    for unit in (10**6, 10**3, 1):
+        name = table.last_name(f"{path}/*")
+        if name is None:
+            # The table is new, or the first listing of a new folder failed to appear.
+            return max(version - 1, 0)
+        path, version = f"{path}/{name}", version + unit * int(name.removesuffix(".json"))
+    return version
+
+
 def _day_of(folder: str) -> str:
     return folder.rpartition("/day=")[2]
