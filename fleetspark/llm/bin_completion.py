@@ -143,9 +143,8 @@ class _Stock:
         swaps += [(size + 1, size + waste) for size in (0, *chosen)]
         self.steps_left -= len(swaps)
         return any(
-            bisect_left(self.distinct, low) < bisect_right(
-                self.distinct, high
-            ) for low, high in swaps
+            bisect_left(self.distinct, low) < bisect_right(self.distinct, high)
+            for low, high in swaps
         )
 
     @contextmanager

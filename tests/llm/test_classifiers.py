@@ -124,13 +124,11 @@ def test_odd_labels_and_the_bound_on_the_sample(spark):
 
 
 def test_without_labels_or_rows(spark):
-    docs, none, unlabelled = documents(
-        spark, [(1, "Some text.")]
-    ), documents(spark, []), label_table(spark, [])
+    docs, none = documents(spark, [(1, "Some text.")]), documents(spark, [])
+    unlabelled = label_table(spark, [])
     assert learn_lexicon(none, unlabelled, "mark") == Lexicon()
     model = fit_quality(none, unlabelled, "mark")
     assert scores(score_quality(docs, model)) == {1: 1}
-    assert scores(
-        score_quality(docs, fit_quality(docs, label_table(spark, [(1, 0)]), "mark"))
-    ) == {1: 0}
+    only_poor = fit_quality(docs, label_table(spark, [(1, 0)]), "mark")
+    assert scores(score_quality(docs, only_poor)) == {1: 0}
     assert score_quality(none, model).collect() == score_toxicity(none, Lexicon()).collect() == []

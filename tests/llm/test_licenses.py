@@ -48,9 +48,8 @@ def test_statements(text, expected):
 
 def test_containment_comes_before_priority_and_priority_before_order():
     rules = read_rules("late family B c\nfirst name A b\nsecond name A b\nlong family x A b y")
-    assert [
-        labels(text, rules) for text in ("a b c", "x a b y", "b c")
-    ] == [["first"], ["long"], ["late"]]
+    found = [labels(text, rules) for text in ("a b c", "x a b y", "b c")]
+    assert found == [["first"], ["long"], ["late"]]
 
 
 def test_rules_need_a_keyword():
@@ -75,9 +74,8 @@ def test_every_match_of_a_rule_holds_one_of_its_keywords():
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_base_phrases_are_never_suppressed(text):
     n_words, found = Scanner(RULES).scan(text)
-    assert (
-        n_words, [(one.start, one.label) for one in found if one.kind == "base"]
-    ) == base_phrases(text)
+    places = [(one.start, one.label) for one in found if one.kind == "base"]
+    assert (n_words, places) == base_phrases(text)
 
 
 def test_odd_rows(spark):

@@ -44,9 +44,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 )
 def test_checks_confirm_what_patterns_propose(kind, template, valid, invalid):
     text = template.format(valid)
-    assert [
-        (span.kind, text[span.start : span.end]) for span in find_spans(text)
-    ] == [(kind, valid)]
+    found = [(span.kind, text[span.start : span.end]) for span in find_spans(text)]
+    assert found == [(kind, valid)]
     assert find_spans(template.format(invalid)) == []
 
 

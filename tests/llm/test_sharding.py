@@ -60,6 +60,5 @@ def test_written_shards_read_back_in_order(spark, tmp_path):
     docs = documents(spark, [(n * 37 % 100, "text") for n in range(100)])
     write_shards(assign_shards(docs, 3, F.length("text")), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
-    assert [
-        n for file in files for n in pq.read_table(file)["doc_id"].to_pylist()
-    ] == list(range(100))
+    ids = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert ids == list(range(100))
