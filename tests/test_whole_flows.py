@@ -92,7 +92,6 @@ def test_a_mean_too_large_for_its_column_is_recorded(spark, store):
     trip = {"trip_id": "A", "scooter_id": "SC1", "started_at": NOON, "distance_km": 200_000}
     store.table(TRIPS).append(frame(spark, schemas.TRIPS, [trip]))
     nightly.upsert_revenue(store, NIGHT)
-    assert tuples(
-        store.read("daily_revenue").select("total_km", "avg_trip_km")
-    ) == [(200_000, None)]
+    booked = store.read("daily_revenue").select("total_km", "avg_trip_km")
+    assert tuples(booked) == [(200_000, None)]
     assert tuples(store.read("skipped_means")) == [(NOON.date(), 200_000, "too_large")]
