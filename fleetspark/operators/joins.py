@@ -24,13 +24,23 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table with one row per key.
 
-    A small table is broadcast. Otherwise a sample finds the hot keys. Their rows are salted and
-    their lookup rows copied to every salt, while all other keys are joined as they are. Adaptive
-    execution is no substitute: it cannot split a skewed join whose other side is an aggregate over
-    the same keys. Both sides are read more than once.
+    A small table is broadcast, and a larger one is left to ``join_salted``. Both sides are read
+    more than once.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table of any size with one row per key, spreading hot keys over many tasks.
+
+    A sample of ``rows`` finds the hot keys. Their rows are salted and their lookup rows copied to
+    every salt, while all other keys are joined as they are. Adaptive execution is no substitute: it
+    cannot split a skewed join whose other side is an aggregate over the same keys.
+    """
     # Keys are hashed as text, since the two sides need not have the very same types.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hot = _salts_of_hot_keys(rows.select(key_hash.alias("_position")))
