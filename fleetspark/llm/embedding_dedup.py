@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components, to_root
-from fleetspark.llm.prefix_sums import with_prefix_sums
+from fleetspark.llm.prefix_sums import sifted_with_ranks
+from fleetspark.llm.screening import screen, sketch
 from fleetspark.llm.vectors import as_matrix, finite_vectors
 from fleetspark.operators.grid import smallest_linked
+from fleetspark.operators.joins import join_salted
 from fleetspark.session import materialize
 
 CODE_BITS = 64
 MIN_PASSES = 16
-# Passes that share one shuffle, which holds a copy of all vectors for each.
-PASSES_AT_ONCE = 4
+# No shuffle holds much more than so many copies of the vectors. A sketch weighs an eighth of one.
+COPIES_AT_ONCE = 4
+PASSES_PER_SORT = 8 * COPIES_AT_ONCE
 WINDOWS_PER_TILE = 8
 # Cosines this close to the threshold are computed again, in a way that no batching can affect.
 BORDERLINE = 1e-9
@@ -43,7 +46,8 @@ def near_duplicate_vectors(
     are united, and groups are all that they lead to. There are enough passes to find a pair right
     at the threshold with probability ``recall``, whatever the size of the table. In a crowd of near
     copies too large for any window, the pairs that never meet are proved to be linked without
-    comparing them (see ``_core_sizes``).
+    comparing them (see ``_with_core_sizes``). The passes sort small sketches, and fetch a whole
+    vector only where those cannot rule out a link in its window (see ``screening``).
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing.
     Components that the shorter of two vectors lacks count as 0. Rows without an id are left out,
@@ -53,34 +57,40 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("needs 0 < min_cosine <= 1, 0 < recall < 1 and a window of at least 1")
     has_direction = F.exists("vector", lambda component: component != 0)
+    # These 128 bits stand for a vector when results are handed back to its copies.
+    digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     rows = materialize(
-        finite_vectors(vectors, id_col, vector_col).withColumn(
-            "vector", F.when(has_direction, F.col("vector"))
-        )
+        finite_vectors(vectors, id_col, vector_col)
+        .withColumn("vector", F.when(has_direction, F.col("vector")))
+        .withColumn("digest", digest)
     )
     distinct = materialize(
         rows.where("vector IS NOT NULL")
-        .groupBy("vector")
+        .groupBy("digest", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    passes = passes_needed(distinct.count(), min_cosine, window, recall)
-    ranked = materialize(distinct.join(_ranks(distinct, passes, seed), "node"))
-    jobs = (range(passes)[n : n + PASSES_AT_ONCE] for n in range(0, passes, PASSES_AT_ONCE))
-    found = reduce(
-        DataFrame.union, (materialize(_compare(ranked, job, window, min_cosine)) for job in jobs)
-    )
+    count = distinct.count()
+    passes = passes_needed(count, min_cosine, window, recall)
+    ranks = _candidate_ranks(distinct, passes, window, min_cosine, seed)
+    candidates = materialize(distinct.drop("digest").join(ranks, "node"))
+
+    visits = candidates.agg(F.sum(F.size(F.array_compact("ranks")))).first()[0]
+    jobs = math.ceil(visits / (COPIES_AT_ONCE * count)) if count else 1
+    shares = (range(first, passes, jobs) for first in range(jobs))
+    searches = (_compare(candidates, share, window, min_cosine) for share in shares)
+    found = reduce(DataFrame.union, map(materialize, searches))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     components = connected_components(found.selectExpr("node AS a", "anchor AS b"))
-    linked = materialize(to_root(partners.withColumn("root", F.col("node")), "root", components))
-    cores = _core_sizes(distinct, linked, min_cosine)
-    counted = distinct.join(linked.join(cores, "node", "left"), "node", "left").selectExpr(
-        "vector",
+    linked = to_root(partners.withColumn("root", F.col("node")), "root", components)
+    linked = materialize(linked.join(candidates.drop("ranks"), "node"))
+    counted = distinct.join(_with_core_sizes(linked, min_cosine), "node", "left").selectExpr(
+        "digest",
         "coalesce(root, node) AS root",
         "greatest(copies, copies + partners, core_size) - 1 AS n_links",
     )
     return (
-        rows.join(counted, "vector", "left")
+        join_salted(rows.drop("vector"), counted.where("n_links > 0"), ["digest"], "left")
         .selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
         )
@@ -98,15 +108,35 @@ def passes_needed(count: int, min_cosine: float, window: int, recall: float) ->
     return max(MIN_PASSES, math.ceil(-math.log1p(-recall) / chance))
 
 
-def _ranks(distinct: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each node's ``ranks``: its place in the order of every pass. Only the codes are sorted."""
-    codes = distinct.select("node", "vector").mapInArrow(
-        partial(_codes, passes=passes, seed=seed), "node long, pass_no long, code long"
+def _candidate_ranks(
+    distinct: DataFrame, passes: int, window: int, min_cosine: float, seed: int
+) -> DataFrame:
+    """The nodes that may have a link, with ``ranks``: their place in the order of every pass.
+
+    A rank is null where the sketches prove that nothing in the node's window is close to it.
+    """
+
+    def sift(ordered: DataFrame) -> DataFrame:
+        screened = partial(screen, window=window, min_cosine=min_cosine)
+        return ordered.mapInArrow(screened, ordered.schema).drop("code", "sketch", "blur")
+
+    def ranked(numbers: range) -> DataFrame:
+        codes = distinct.select("node", "vector").mapInArrow(
+            partial(_codes, passes=numbers, seed=seed),
+            "node long, pass_no long, blur byte, code long, sketch binary",
+        )
+        # Equal codes fall into another order in every pass, so that a crowd meets new neighbours.
+        return sifted_with_ranks(codes, ["pass_no", "code", F.xxhash64("pass_no", "node")], sift)
+
+    sorts = (range(passes)[n : n + PASSES_PER_SORT] for n in range(0, passes, PASSES_PER_SORT))
+    by_pass = F.map_from_entries(F.collect_list(F.struct("pass_no", "rows_before")))
+    ranks = F.transform(F.lit(np.arange(passes)), lambda n: F.try_element_at("by_pass", n))
+    return (
+        reduce(DataFrame.union, map(ranked, sorts))
+        .groupBy("node")
+        .agg(by_pass.alias("by_pass"))
+        .select("node", ranks.alias("ranks"))
     )
-    # Equal codes fall into another order in every pass, so that a crowd meets new neighbours.
-    codes = codes.withColumn("lot", F.xxhash64("pass_no", "node"))
-    ordered = with_prefix_sums(codes, ["pass_no", "code", "lot"])
-    return ordered.groupBy("node").agg(F.sort_array(F.collect_list("rows_before")).alias("ranks"))
 
 
 def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -> DataFrame:
@@ -116,6 +146,7 @@ def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -
     tiles = F.sequence(F.floor((rank - window) / tile_rows), F.floor(rank / tile_rows))
     return (
         ranked.withColumn("pass_no", F.explode(F.lit(list(passes))))
+        .where(rank.isNotNull())
         .withColumn("tile", F.explode(tiles))
         .withColumn("ranks", F.slice("ranks", 1, F.col("pass_no") + 1))
         .groupBy("pass_no", "tile")
@@ -126,8 +157,8 @@ def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -
     )
 
 
-def _core_sizes(distinct: DataFrame, linked: DataFrame, min_cosine: float) -> DataFrame:
-    """For each ``node`` in the core of its group, how many vectors that core holds.
+def _with_core_sizes(linked: DataFrame, min_cosine: float) -> DataFrame:
+    """Each node's ``root`` and ``partners`` and, if it is in its group's core, the ``core_size``.
 
     The core lies within half the threshold's angle of the group's first vector, so by the triangle
     inequality all its members are linked with each other.
@@ -139,14 +170,14 @@ def _core_sizes(distinct: DataFrame, linked: DataFrame, min_cosine: float) -> Da
         return pa.array(np.einsum("ij,ij->i", left, right))
 
     to_pivot = F.arrow_udf(cosines, "double")("vector", "pivot")
-    cores = materialize(
-        linked.join(distinct, "node")
-        .join(distinct.selectExpr("node AS root", "vector AS pivot"), "root")
-        .where(to_pivot >= math.sqrt((1 + min_cosine) / 2) + BORDERLINE)
-        .select("node", "root", "copies")
+    in_core = to_pivot >= math.sqrt((1 + min_cosine) / 2) + BORDERLINE
+    pivots = linked.where("node = root").selectExpr("root", "vector AS pivot")
+    members = join_salted(linked, pivots, ["root"]).withColumn("in_core", in_core)
+    members = materialize(members.drop("vector", "pivot"))
+    sizes = members.where("in_core").groupBy("root").agg(F.sum("copies").alias("size"))
+    return join_salted(members, sizes, ["root"], "left").selectExpr(
+        "node", "root", "partners", "if(in_core, size, NULL) AS core_size"
     )
-    sizes = materialize(cores.groupBy("root").agg(F.sum("copies").alias("core_size")))
-    return cores.join(sizes, "root").select("node", "core_size")
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -156,14 +187,15 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _codes(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _codes(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = _scaled(batch["vector"])
-        for number in range(passes):
+        sketches, blurs = sketch(matrix)
+        for number in passes:
             planes = np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], CODE_BITS))
             codes = np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
-            columns = [batch["node"], np.full(len(batch), number), codes]
-            yield pa.record_batch(columns, ["node", "pass_no", "code"])
+            columns = [batch["node"], np.full(len(batch), number), blurs, codes, sketches]
+            yield pa.record_batch(columns, ["node", "pass_no", "blur", "code", "sketch"])
 
 
 def _search_tile(tile: pa.Table, window: int, min_cosine: float) -> pa.Table:
@@ -179,8 +211,11 @@ def _search_tile(tile: pa.Table, window: int, min_cosine: float) -> pa.Table:
     own_rows = np.searchsorted(ranks[:, -1], next_tile)
 
     left, right = _verified_pairs(_scaled(tile["vector"]), own_rows, window, min_cosine)
+    is_near = ranks[right, -1] - ranks[left, -1] <= window
+    left, right = left[is_near], right[is_near]
     for earlier in ranks.T[:-1]:
-        is_new = np.abs(earlier[left] - earlier[right]) > window
+        # A null rank arrives as NaN, which is near nothing.
+        is_new = ~(np.abs(earlier[left] - earlier[right]) <= window)
         left, right = left[is_new], right[is_new]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -1,6 +1,6 @@
 """Numbering rows and summing a weight along a global order, without a global window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,7 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[str], weight: str | None =
     one total per range is collected; a row's sum is that of the earlier ranges plus that of the
     earlier rows in its own.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK)
-    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    ranges = materialize(_sorted_ranges(rows, order))
     totals = ranges.groupBy("_range").agg(F.count("*"), F.sum(weight or F.lit(0))).collect()
 
     sums = {"rows_before": _in_earlier_ranges({key: n for key, n, _ in totals}) + F.col("_place")}
@@ -32,6 +30,26 @@ def with_prefix_sums(rows: DataFrame, order: Sequence[str], weight: str | None =
     return ranges.withColumns(sums).drop("_range", "_place")
 
 
+def sifted_with_ranks(
+    rows: DataFrame, order: Sequence[Column | str], sift: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that ``sift`` lets through, with ``rows_before`` counting the others as well.
+
+    ``sift`` sees one sorted range per partition. It must keep the last row of each, and pass on
+    the columns that it does not know. Only what it keeps is stored.
+    """
+    kept = materialize(sift(_sorted_ranges(rows, order)))
+    sizes = dict(kept.groupBy("_range").agg(F.max("_place") + 1).collect())
+    rows_before = _in_earlier_ranges(sizes) + F.col("_place")
+    return kept.withColumn("rows_before", rows_before).drop("_range", "_place")
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK)
+    return ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
+
+
 def _in_earlier_ranges(totals: dict[int, int]) -> Column:
     starts = accumulate((totals.get(key, 0) for key in range(max(totals, default=0))), initial=0)
     return F.get(F.from_json(F.lit(str(list(starts))), "array<long>"), "_range")

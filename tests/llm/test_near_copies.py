@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from fleetspark.llm.components import connected_components
-from fleetspark.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from fleetspark.llm.embedding_dedup import PASSES_PER_SORT, near_duplicate_vectors, passes_needed
 from fleetspark.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
+from fleetspark.session import configured
 from tests.compare import assert_same_rows, tuples
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, embeddings, prose
@@ -110,6 +111,22 @@ def test_recall_at_the_threshold_and_a_crowd_far_larger_than_the_window(spark):
     assert {(n_links, root) for _, n_links, root, _ in found[3400:]} == {(1500, 2999)}
 
 
+def test_embedding_groups_do_not_depend_on_partitions_or_batches(spark):
+    draw = np.random.default_rng(4)
+    vectors = list(draw.normal(size=(1500, 32)))
+    vectors += [turned(vectors[n % 40], 0.93, draw) for n in range(400)]
+    table = embeddings(spark, [(key, vector.tolist()) for key, vector in enumerate(vectors)])
+    assert passes_needed(len(vectors), 0.9, 2, 0.9999) > PASSES_PER_SORT
+    whole = tuples(near_duplicate_vectors(table, window=2, recall=0.9999))
+    scattered = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "333",
+    }
+    with configured(spark, scattered):
+        assert_same_rows(near_duplicate_vectors(table, window=2, recall=0.9999), whole)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     usable = [(20, [1e200, 0.0]), (21, [1e-200]), (21, [1e-200]), (22, [-1.0, 0.0]), (None, [1.0])]
