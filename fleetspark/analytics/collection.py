@@ -96,10 +96,19 @@ def _curve_position() -> Column:
 
 def short_path(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """An order of the stops that no reversal of a stretch makes shorter (2-opt), with open ends."""
+    # A start that is no distance from any stop turns the open path into a closed tour.
+    return short_tour(np.pad(flat_distances(lat, lon), (1, 0)))
+
+
+def flat_distances(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """The distances between nearby places, in degrees of latitude; 0 where one is unknown."""
     lat, lon = np.asarray(lat, float), np.asarray(lon, float)
     points = lon * np.cos(np.radians(lat.mean())) + 1j * lat
-    # Stop 0 is no distance from any other, which turns the open path into a closed tour.
-    apart = np.pad(np.nan_to_num(np.abs(points[:, None] - points)), (1, 0))
+    return np.nan_to_num(np.abs(points[:, None] - points))
+
+
+def short_tour(apart: np.ndarray) -> np.ndarray:
+    """A 2-opt tour from the first place and back: the order of the others, counted from 0."""
     tour = np.arange(len(apart))
     while True:
         after = np.roll(tour, -1)

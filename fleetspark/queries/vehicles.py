@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.analytics import collection, incidents, sketches, vehicles
+from fleetspark.analytics import collection, depots, incidents, sketches, vehicles
 from fleetspark.plans import exports
 from fleetspark.queries.common import RUN_TIME, fresh_store, read
 from fleetspark.sources.store import Extract
@@ -23,6 +23,12 @@ def plan_collection_rounds(
     return collection.plan_rounds(due)
 
 
+def plan_depot_tours(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The vehicles that need a crew, on round trips from their nearest depot that fit its vans."""
+    due = collection.vehicles_to_collect(read(spark, data_dir, "telemetry"), now)
+    return depots.plan_tours(due, read(spark, data_dir, "depots"))
+
+
 def shared_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that several vehicles use at once, which distorts every figure per vehicle."""
     return vehicles.shared_vehicle_ids(read(spark, data_dir, "telemetry"))

@@ -50,6 +50,9 @@ DAILY_REVENUE = """
     avg_trip_km decimal(8,3), created_at timestamp
 """
 
+# The sites where collection vans start and end, and how many vehicles one of their vans carries.
+DEPOTS = "depot_id bigint, lat double, lon double, van_capacity int"
+
 LOG_LINES = "file_name string, line_no bigint, raw_line string"
 
 # The text that a follower of the log picks up in one poll.

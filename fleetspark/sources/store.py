@@ -41,6 +41,7 @@ EXTRACT_FILES = {
     "device_readings": ("device_readings", schemas.DEVICE_READINGS),
     "log_lines": ("log_lines", schemas.LOG_LINES),
     "log_chunks": ("log_chunks", schemas.LOG_CHUNKS),
+    "depots": ("depots", schemas.DEPOTS),
 }
 
 
