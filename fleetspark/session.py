@@ -77,6 +77,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def write_scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet to the shared folder and read them back.
+
+    Narrow rows take far less room than in a checkpoint, but Spark never removes the files.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
@@ -86,9 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > RUNAWAY_BYTES:
-        folder = scratch_folder(spark, "rows")
-        rows.write.parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
+        return write_scratch_table(rows)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
