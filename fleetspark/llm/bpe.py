@@ -74,6 +74,10 @@ class ByteBpe:
             ids = self.tokenizer.value.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, ID_TYPE)
 
+    def narrowest_id_type(self) -> np.dtype:
+        """The smallest little-endian type that holds every id of the vocabulary."""
+        return np.min_scalar_type(len(self.spellings.value) - 1).newbyteorder("<")
+
     def spell(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the ids stand for, and the offsets between the tokens."""
         return flat_bytes(self.spellings.value.take(ids))

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from fleetspark.llm.bpe import ID_TYPE, ByteBpe, word_edges
 from fleetspark.llm.texts import cut_bytes, flat_bytes, portions, sized_texts
-from fleetspark.session import materialize
+from fleetspark.session import write_scratch_table
 
 # The rolling hash is a sum of one random number per byte, shifted by the byte's age.
 HASH_WINDOW = 32
@@ -47,7 +47,7 @@ def encode_documents(
     """
     texts = sized_texts(docs, id_col, text_col).withColumn("doc", F.xxhash64("doc_id", "text"))
     list_chunks = partial(_list_chunks, chunk_bytes=chunk_bytes)
-    places = materialize(texts.mapInArrow(list_chunks, "doc long, span long, chunk long"))
+    places = write_scratch_table(texts.mapInArrow(list_chunks, "doc long, span long, chunk long"))
     packed = texts.mapInArrow(_pack, "doc long NOT NULL, doc_id long, size int, packed binary")
 
     first_places = (
@@ -153,9 +153,10 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[tuple[int, in
 
 
 def _encode_shared(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    narrow = bpe.narrowest_id_type()
     for batch in portions(batches):
         encoded = {
-            chunk: bpe.encode(text[start:end].decode(errors="ignore")).tobytes()
+            chunk: bpe.encode(text[start:end].decode(errors="ignore")).astype(narrow).tobytes()
             for text, listed in _unpacked(batch)
             for start, end, chunk in listed
         }
@@ -164,12 +165,13 @@ def _encode_shared(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[
 
 def _assemble(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
     """Encode what lies between each text's shared chunks, then join and repair the parts."""
+    narrow = bpe.narrowest_id_type()
     for batch in portions(batches):
         parts, offsets, joins = [], [0], []
         for text, listed in _unpacked(batch):
             done = 0
             for start, end, packed_ids in listed:
-                ids = np.frombuffer(packed_ids, ID_TYPE)
+                ids = np.frombuffer(packed_ids, narrow).astype(ID_TYPE)
                 # Ids are used only where they spell the text, so colliding hashes do no harm.
                 spelled, _ = bpe.spell(ids)
                 if done <= start < end <= len(text) and spelled.tobytes() == text[start:end]:
