@@ -6,7 +6,7 @@ best rows can be picked from the most significant slice down without unpacking a
 """
 
 import math
-from collections import defaultdict
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -150,16 +150,18 @@ def _search(
         everyone = _bitmaps(np.ones(len(ids), bool))
         slices = np.frombuffer(meeting["slices"].as_py(), "<u8")
         slices = slices.reshape(-1, len(minima), len(everyone))
-        # A negative weight counts down from the largest value, which is to add the complement.
-        signed_slices = np.stack([slices, ~slices], axis=1)
+        # To subtract an attribute is to add its complement, less the largest value.
+        signed_slices = np.concatenate([slices, ~slices], axis=1)
         span = 2 ** len(slices) - 1
 
         query_ids, vectors = meeting["queries"].values.flatten()
+        asked = _quantise(vectors, scale)[:, : len(minima)]
+        asked = np.pad(asked, [(0, 0), (0, len(minima) - asked.shape[1])])
         hits = []
-        for query_id, weights in zip(query_ids.to_pylist(), _quantise(vectors, scale)):
-            weights = weights[: len(minima)]
-            sums = _weighted_sum(signed_slices, weights)
-            base = sum(w * (low + span * (w < 0)) for w, low in zip(weights.tolist(), minima))
+        for query_id, weights in zip(query_ids.to_pylist(), asked):
+            added, subtracted = _signed_digits(weights)
+            sums = _weighted_sum(signed_slices, np.concatenate([added, subtracted]))
+            base = math.sumprod(weights.tolist(), minima) - span * sum(subtracted.tolist())
             candidates = _bitmaps(ids != query_id) if exclude_own_id else everyone
             for row in _highest(sums, candidates, k).tolist():
                 word, bit = divmod(row, 64)
@@ -168,34 +170,61 @@ def _search(
         yield pa.RecordBatch.from_struct_array(pa.array(hits, hit_type))
 
 
-def _weighted_sum(signed_slices: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-    """The slices of the weighted sum of all attributes, least significant first.
+def _signed_digits(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each weight as a difference with the fewest set bits, such as 7 = 8 - 1.
+
+    This is the non-adjacent form. Every bit that it saves is one addition less.
+    """
+    half = weights >> 1
+    differing = (weights + half) ^ half
+    return (weights + half) & differing, half & differing
+
+
+def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """The slices of the attributes' sum under non-negative weights, least significant first.
 
     Each set bit of a weight contributes its attribute's slices, shifted by that bit. All bitmaps of
-    one significance are then added by carry-save adders, whose carries join the next significance.
+    one significance are stacked on the carries of the one before, and added up.
     """
-    addends = defaultdict(list)
-    magnitudes, signs = np.abs(weights), (weights < 0).astype(np.intp)
-    for shift in range(int(magnitudes.max()).bit_length()):
-        attributes = np.flatnonzero(magnitudes >> shift & 1)
-        for place, bitmaps in enumerate(signed_slices[:, signs[attributes], attributes], shift):
-            addends[place].append(bitmaps)
-
-    zero = np.zeros((1, signed_slices.shape[-1]), signed_slices.dtype)
-    sums = []
-    while addends:
-        stack = np.concatenate([*addends.pop(len(sums), []), zero])
-        # The zero stays last, and makes a full adder out of the final two bitmaps.
-        while len(stack) > 2:
-            adders = max(1, (len(stack) - 1) // 3)
-            a, b, c = stack[: 3 * adders].reshape(3, adders, -1)
-            either = a ^ b
-            addends[len(sums) + 1].append(a & b | either & c)
-            stack = np.concatenate([either ^ c, stack[3 * adders :]])
-        sums.append(stack[0])
+    depth, width, words = slices.shape
+    weight_bits = int(weights.max()).bit_length()
+    shifts, attributes = np.nonzero(weights >> np.arange(weight_bits)[:, None] & 1)
+    bitmaps, origins = slices.reshape(-1, words), attributes - shifts * width
+    stack, carries = np.empty((2, 2 * len(shifts) + 1, words), slices.dtype)
+    sums, carried, ascending = [], 0, shifts.tolist()
+    while carried or len(sums) < depth + weight_bits:
+        place = len(sums)
+        reaching = origins[bisect_right(ascending, place - depth) : bisect_right(ascending, place)]
+        height = carried + len(reaching)
+        # No index needs clipping, but the default mode would copy everything twice.
+        bitmaps.take(reaching + place * width, axis=0, out=stack[carried:height], mode="clip")
+        carried = _add_up(stack, height, carries)
+        sums.append(stack[0].copy())
+        stack, carries = carries, stack
     return sums
 
 
+def _add_up(stack: np.ndarray, height: int, carries: np.ndarray) -> int:
+    """Reduce the first ``height`` bitmaps to one, in place, and count the ``carries`` written.
+
+    Each layer of carry-save adders turns every three bitmaps into one and a carry.
+    """
+    if height % 2 == 0:
+        stack[height] = 0
+        height += 1
+    carried = 0
+    while adders := height // 3:
+        b, c = stack[height - 2 * adders : height - adders], stack[height - adders : height]
+        height -= 2 * adders
+        a, carry = stack[height - adders : height], carries[carried : carried + adders]
+        np.bitwise_and(a, b, out=carry)
+        a ^= b
+        carry |= np.bitwise_and(a, c, out=b)
+        a ^= c
+        carried += adders
+    return carried
+
+
 def _highest(sums: list[np.ndarray], candidates: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` candidate rows with the highest sums.
 

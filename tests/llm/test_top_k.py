@@ -33,6 +33,15 @@ def test_many_blocks_and_batches(spark, scale):
     assert_same_rows(found, full_comparison(rows, rows[::9], 5, scale))
 
 
+def test_every_small_weight_scores_exactly_against_longer_and_shorter_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(0, 300, (70, 2)).tolist()))
+    index = build_index(embeddings(spark, rows), 1)
+    for width in (1, 3):
+        queries = [(1000 + weight, [float(weight)] * width) for weight in range(-130, 131)]
+        found = top_k(index, embeddings(spark, queries), 3)
+        assert_same_rows(found, full_comparison(rows, queries, 3, 1))
+
+
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     vectors = [
         *(None, [None, 1.0], [math.nan, 1.0], [1.0, -math.inf]),
