@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fleetspark.llm.prefix_sums import with_prefix_sums
 from fleetspark.session import materialize
 
+# The most rows of one group that share a join key.
+STRETCH_ROWS = 10_000
+
 
 def assign_shards(
     rows: DataFrame,
@@ -62,16 +65,24 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _merge_small_groups(line: DataFrame, limit: int) -> DataFrame:
-    """Give the rows of each group of at most ``limit`` bytes the place and size of the whole."""
+    """Give the rows of each group of at most ``limit`` bytes the place and size of the whole.
+
+    A group's rows are consecutive, so joining them stretch by stretch spreads a hot group over many
+    tasks without having to find it first.
+    """
+    line = line.withColumn("stretch", F.expr(f"rows_before DIV {STRETCH_ROWS}"))
     groups = (
         line.groupBy("group")
         .agg(
             F.min("weight_before").alias("start"),
             F.sum("size").alias("bytes"),
             F.count("*").alias("members"),
+            F.min("stretch").alias("first"),
+            F.max("stretch").alias("last"),
         )
         .where((F.col("members") > 1) & (F.col("bytes") <= limit))
+        .select("group", "start", "bytes", F.explode(F.sequence("first", "last")).alias("stretch"))
     )
-    return line.join(materialize(groups), "group", "left").withColumns(
+    return line.join(groups, ["group", "stretch"], "left").withColumns(
         {"weight_before": F.coalesce("start", "weight_before"), "size": F.coalesce("bytes", "size")}
     )

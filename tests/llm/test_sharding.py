@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.llm import sharding
 from fleetspark.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -19,7 +21,9 @@ def test_a_row_goes_to_the_shard_that_holds_its_middle(spark):
     )
 
 
-def test_balance_holds_with_a_hot_group_and_small_groups_stay_whole(spark):
+@pytest.mark.parametrize("stretch", [2, sharding.STRETCH_ROWS])
+def test_balance_holds_with_a_hot_group_and_small_groups_stay_whole(spark, monkeypatch, stretch):
+    monkeypatch.setattr(sharding, "STRETCH_ROWS", stretch)
     draw = random.Random(0)
     texts = [f"{n}{'x' * draw.randrange(100)}" for n in range(300) for _ in range(1 + n % 3)]
     texts += ["hot" * 20] * 300 + ["long" * 100]
@@ -45,9 +49,8 @@ def test_odd_rows_all_get_a_place(spark):
         placed = assign_shards(docs, 40, F.length("text") - 1, group=group)
         assert sorted(placed.columns) == sorted(docs.columns)
         assert_same_rows(placed.select("doc_id", "text"), rows)
-        assert placed.where(
-            "shard BETWEEN 0 AND 39"
-        ).select("shard", "slot").distinct().count() == len(rows)
+        places = placed.where("shard BETWEEN 0 AND 39").select("shard", "slot")
+        assert places.distinct().count() == len(rows)
 
 
 def test_no_rows_or_no_bytes(spark):
