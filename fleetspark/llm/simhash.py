@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from fleetspark.llm.components import connected_components, to_root
 from fleetspark.llm.texts import map_texts
+from fleetspark.operators.joins import join_salted
 from fleetspark.session import materialize
 
 BITS = 64
@@ -39,13 +40,9 @@ def near_duplicates(
     count in full. Rows without an id are left out, and an id that repeats counts once, with its
     smallest fingerprint. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), simhash(text_col, shingle_words).alias("fingerprint")
-    )
-    rows = materialize(rows.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    rows, distinct = _fingerprints(docs, shingle_words, id_col, text_col)
     components = connected_components(close_pairs(distinct, max_distance, bucket_limit))
-    return rows.join(to_root(distinct, "node", components), "fingerprint").select(
+    return join_salted(rows, to_root(distinct, "node", components), ["fingerprint"]).select(
         "doc_id", "fingerprint", F.col("node").alias("component_id")
     )
 
@@ -60,10 +57,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of the document with the smallest id in each group.
 
-    Groups are those of ``near_duplicates``, so rows without an id do not stay.
+    Groups are those of ``near_duplicates``, so rows without an id do not stay. The documents to
+    keep are picked among the distinct fingerprints, so copies never meet in a join.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col))
+    _, distinct = _fingerprints(docs, shingle_words, id_col, text_col)
+    later = connected_components(close_pairs(distinct, max_distance))
+    first = distinct.join(later, "node", "left_anti").select(F.col("node").alias(id_col))
     return docs.join(first, docs[id_col] == first[id_col], "left_semi").dropDuplicates([id_col])
 
 
@@ -120,6 +119,17 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_limit: int =
     return reduce(DataFrame.union, found)
 
 
+def _fingerprints(
+    docs: DataFrame, shingle_words: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` with its ``fingerprint``, and each fingerprint with its first, ``node``."""
+    rows = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), simhash(text_col, shingle_words).alias("fingerprint")
+    )
+    rows = materialize(rows.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint")))
+    return rows, materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+
+
 def _enter_buckets(crowd: DataFrame, max_distance: int) -> DataFrame:
     """Copy each fingerprint to one bucket for every choice of the blocks that may differ.
 

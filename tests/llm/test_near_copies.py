@@ -61,6 +61,19 @@ def test_simhash_groups_of_copies_and_odd_texts(spark):
     ]
 
 
+def test_a_text_copied_over_most_of_the_corpus_is_one_group_with_its_near_copies(spark):
+    original = prose(1, 300)
+    texts = [f"{original} edit{number}" for number in range(20)] + [original] * 300
+    fingerprint_of = {text: plain.fingerprint(text) for text in set(texts)}
+    fingerprints = dict(enumerate(map(fingerprint_of.get, texts)))
+    groups = plain.components(fingerprints, plain.close_pairs(fingerprints, 2))
+    assert len(set(groups.values())) < len(set(fingerprints.values()))
+
+    docs = documents(spark, enumerate(texts))
+    assert_same_rows(near_duplicates(docs).drop("fingerprint"), groups.items())
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id"), zip(set(groups.values())))
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, [(5, "a b c"), (2, "A b c"), (2, "A b c"), (9, "x y z"), (None, "p q")])
     kept = drop_near_duplicates(docs)
