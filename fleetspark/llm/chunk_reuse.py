@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from fleetspark.llm.bpe import ID_TYPE, ByteBpe, word_edges
 from fleetspark.llm.texts import cut_bytes, flat_bytes, portions, sized_texts
+from fleetspark.operators.joins import join_salted
 from fleetspark.session import write_scratch_table
 
 # The rolling hash is a sum of one random number per byte, shifted by the byte's age.
@@ -38,8 +39,9 @@ def encode_documents(
     """Each row's ``doc_id`` and ``ids``, exactly as the tokenizer encodes the whole text.
 
     Chunks of about ``chunk_bytes`` are counted over the whole corpus by their hashes. Each one that
-    occurs twice is encoded where its first document is, and its ids are joined to all its places.
-    The texts themselves are shuffled once, compressed, and nothing but the vocabulary is broadcast.
+    occurs twice is encoded where its first document is, and its ids are joined to all its places,
+    with a salt if those are very many. The texts themselves are shuffled once, compressed, and
+    nothing but the vocabulary is broadcast.
 
     Null and empty texts have no ids, and texts of any length are encoded in full. Null and repeated
     ids and repeated rows are encoded like any other. Other columns are ignored, and no rows give no
@@ -65,7 +67,7 @@ def encode_documents(
         partial(_encode_shared, bpe=bpe), "chunk long, ids binary"
     )
     reusable = (
-        places.join(shared, "chunk")
+        join_salted(places, shared, ["chunk"])
         .groupBy("doc")
         .agg(F.collect_set(F.struct("span", "ids")).alias("chunks"))
     )

@@ -84,6 +84,12 @@ def test_documents_are_encoded_exactly_and_decode_to_themselves(spark, bpe, toke
     )
 
 
+def test_a_chunk_that_fills_most_of_the_corpus_reaches_all_its_places(spark, bpe, tokenizer):
+    rows = list(enumerate(["Subscribe to our newsletter."] * 400 + [prose(4, 50)]))
+    encoded = encode_documents(documents(spark, rows), bpe)
+    assert_same_rows(encoded, [(doc_id, plain_ids(tokenizer, text)) for doc_id, text in rows])
+
+
 def test_colliding_chunk_hashes_change_nothing(spark, bpe, tokenizer, rows, monkeypatch):
     monkeypatch.setattr(chunk_reuse, "xxh3_64_intdigest", len)
     encoded = encode_documents(documents(spark, rows[:40]), bpe, chunk_bytes=64)
