@@ -155,9 +155,8 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter("spans.kind", lambda own: own == kind)
-        ).cast("long").alias(f"n_{kind}")
+        found = F.filter("spans.kind", lambda own: own == kind)
+        return F.size(found).cast("long").alias(f"n_{kind}")
 
     return find_personal_data(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
