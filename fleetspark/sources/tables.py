@@ -158,16 +158,19 @@ class Table:
         keep: Sequence[str] = (),
         within: Iterable[Day] | None = None,
         batch: Batch | None = None,
+        materialized: bool = False,
     ) -> None:
         """Merge rows by key, rewriting only the days they touch, unless it has that batch already.
 
         Matched rows retain the columns in ``keep``. Where the key does not tell a row's day,
-        matches are looked for on all days, or on the days ``within``.
+        matches are looked for on all days, or on the days ``within``. The rows are read several
+        times, so they are stored first unless they are ``materialized`` already.
         """
         if self.has(batch):
             return
         key = self.spec.key
-        touched = rows = materialize(conform(rows, self.spec.schema))
+        rows = conform(rows, self.spec.schema)
+        touched = rows = rows if materialized else materialize(rows)
         if self.spec.day not in (None, *key):
             touched = rows.unionByName(merge.matching(self.read(within), rows, key))
         if days := self.days_of(touched):
