@@ -6,14 +6,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components, to_root
+from fleetspark.llm.crowds import are_close, count_partners, scaled
 from fleetspark.llm.prefix_sums import sifted_with_ranks
 from fleetspark.llm.screening import screen, sketch
-from fleetspark.llm.vectors import as_matrix, finite_vectors
+from fleetspark.llm.vectors import finite_vectors
 from fleetspark.operators.grid import smallest_linked
 from fleetspark.operators.joins import join_salted
 from fleetspark.session import materialize
@@ -24,8 +24,7 @@ MIN_PASSES = 16
 COPIES_AT_ONCE = 4
 PASSES_PER_SORT = 8 * COPIES_AT_ONCE
 WINDOWS_PER_TILE = 8
-# Cosines this close to the threshold are computed again, in a way that no batching can affect.
-BORDERLINE = 1e-9
+WINDOWS_PER_BLOCK = 16
 
 
 def near_duplicate_vectors(
@@ -44,10 +43,10 @@ def near_duplicate_vectors(
     concatenated signs of random projections and compares each with the next ``window``. A pair is
     linked only if its cosine, in double precision, reaches ``min_cosine``; the links of all passes
     are united, and groups are all that they lead to. There are enough passes to find a pair right
-    at the threshold with probability ``recall``, whatever the size of the table. In a crowd of near
-    copies too large for any window, the pairs that never meet are proved to be linked without
-    comparing them (see ``_with_core_sizes``). The passes sort small sketches, and fetch a whole
-    vector only where those cannot rule out a link in its window (see ``screening``).
+    at the threshold with probability ``recall``, whatever the size of the table. The passes sort
+    small sketches, and fetch a whole vector only where those cannot rule out a link in its window
+    (see ``screening``). ``n_links`` counts every link within a group of any size, whether or not
+    the pair met in a pass (see ``crowds``).
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing.
     Components that the shorter of two vectors lacks count as 0. Rows without an id are left out,
@@ -80,14 +79,14 @@ def near_duplicate_vectors(
     searches = (_compare(candidates, share, window, min_cosine) for share in shares)
     found = reduce(DataFrame.union, map(materialize, searches))
 
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    components = connected_components(found.selectExpr("node AS a", "anchor AS b"))
-    linked = to_root(partners.withColumn("root", F.col("node")), "root", components)
-    linked = materialize(linked.join(candidates.drop("ranks"), "node"))
-    counted = distinct.join(_with_core_sizes(linked, min_cosine), "node", "left").selectExpr(
-        "digest",
-        "coalesce(root, node) AS root",
-        "greatest(copies, copies + partners, core_size) - 1 AS n_links",
+    components = materialize(connected_components(found))
+    roots = components.selectExpr("root AS node", "root").distinct()
+    members = materialize(distinct.drop("digest").join(components.unionByName(roots), "node"))
+    partners = count_partners(
+        members, min_cosine, WINDOWS_PER_BLOCK * window, COPIES_AT_ONCE * count
+    )
+    counted = distinct.join(partners, "node", "left").selectExpr(
+        "digest", "coalesce(root, node) AS root", "copies + coalesce(partners, 0) - 1 AS n_links"
     )
     return (
         join_salted(rows.drop("vector"), counted.where("n_links > 0"), ["digest"], "left")
@@ -147,49 +146,15 @@ def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -
     return (
         ranked.withColumn("pass_no", F.explode(F.lit(list(passes))))
         .where(rank.isNotNull())
-        .withColumn("tile", F.explode(tiles))
-        .withColumn("ranks", F.slice("ranks", 1, F.col("pass_no") + 1))
+        .select("node", "vector", "pass_no", rank.alias("rank"), F.explode(tiles).alias("tile"))
         .groupBy("pass_no", "tile")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, window, min_cosine),
-            "node long, partners long, anchor long",
-        )
+        .applyInArrow(lambda tile: _search_tile(tile, window, min_cosine), "a long, b long")
     )
 
 
-def _with_core_sizes(linked: DataFrame, min_cosine: float) -> DataFrame:
-    """Each node's ``root`` and ``partners`` and, if it is in its group's core, the ``core_size``.
-
-    The core lies within half the threshold's angle of the group's first vector, so by the triangle
-    inequality all its members are linked with each other.
-    """
-
-    def cosines(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-        matrix = _scaled(pa.concat_arrays([vectors, pivots]))
-        left, right = np.split(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), 2)
-        return pa.array(np.einsum("ij,ij->i", left, right))
-
-    to_pivot = F.arrow_udf(cosines, "double")("vector", "pivot")
-    in_core = to_pivot >= math.sqrt((1 + min_cosine) / 2) + BORDERLINE
-    pivots = linked.where("node = root").selectExpr("root", "vector AS pivot")
-    members = join_salted(linked, pivots, ["root"]).withColumn("in_core", in_core)
-    members = materialize(members.drop("vector", "pivot"))
-    sizes = members.where("in_core").groupBy("root").agg(F.sum("copies").alias("size"))
-    return join_salted(members, sizes, ["root"], "left").selectExpr(
-        "node", "root", "partners", "if(in_core, size, NULL) AS core_size"
-    )
-
-
-def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors, scaled by powers of two so that their squares neither overflow nor vanish."""
-    matrix = as_matrix(vectors)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return np.ldexp(matrix, -exponents)
-
-
 def _codes(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        matrix = _scaled(batch["vector"])
+        matrix = scaled(batch["vector"])
         sketches, blurs = sketch(matrix)
         for number in passes:
             planes = np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], CODE_BITS))
@@ -199,47 +164,21 @@ def _codes(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Itera
 
 
 def _search_tile(tile: pa.Table, window: int, min_cosine: float) -> pa.Table:
-    """One row for each linked node: its newly found ``partners`` and the ``anchor`` of its group.
+    """Link each node ``a`` to the smallest one, ``b``, that the tile's close pairs lead to.
 
-    Pairs do not leave the task. A pair is new unless the ranks show that an earlier pass compared
-    it, so the counts of all passes add up to those of their union.
+    The pairs themselves do not leave the task.
     """
-    ranks = pc.list_flatten(tile["ranks"]).to_numpy().reshape(len(tile), -1)
-    order = np.argsort(ranks[:, -1])
-    tile, ranks = tile.take(order), ranks[order]
+    tile = tile.sort_by("rank")
+    matrix, ranks, nodes = scaled(tile["vector"]), tile["rank"].to_numpy(), tile["node"].to_numpy()
     next_tile = (tile["tile"][0].as_py() + 1) * WINDOWS_PER_TILE * window
-    own_rows = np.searchsorted(ranks[:, -1], next_tile)
-
-    left, right = _verified_pairs(_scaled(tile["vector"]), own_rows, window, min_cosine)
-    is_near = ranks[right, -1] - ranks[left, -1] <= window
-    left, right = left[is_near], right[is_near]
-    for earlier in ranks.T[:-1]:
-        # A null rank arrives as NaN, which is near nothing.
-        is_new = ~(np.abs(earlier[left] - earlier[right]) <= window)
-        left, right = left[is_new], right[is_new]
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    partners = np.zeros(len(tile), np.int64)
-    np.add.at(partners, left, copies[right])
-    np.add.at(partners, right, copies[left])
-    anchors = nodes[smallest_linked(left, right, len(tile))]
-    return pa.table({"node": nodes, "partners": partners, "anchor": anchors}).filter(partners > 0)
-
-
-def _verified_pairs(
-    matrix: np.ndarray, own_rows: int, window: int, min_cosine: float
-) -> np.ndarray:
-    """The row numbers of the close pairs that start in the first ``own_rows`` and fit a window."""
-    squares = np.einsum("ij,ij->i", matrix, matrix)
-    units = matrix / np.sqrt(squares)[:, None]
+    own_rows = np.searchsorted(ranks, next_tile)
+
     pairs = [np.empty((2, 0), np.intp)]
     for start in range(0, own_rows, window):
         end = min(start + window, own_rows)
-        cosines = units[start:end] @ units[start : end + window].T
-        is_close = np.triu(np.tril(cosines >= min_cosine - BORDERLINE, window), 1)
-        doubtful = np.nonzero(is_close & (cosines < min_cosine + BORDERLINE))
-        left, right = np.add(doubtful, start)
-        products = np.einsum("ij,ij->i", matrix[left], matrix[right])
-        is_close[doubtful] = products / np.sqrt(squares[left] * squares[right]) >= min_cosine
-        pairs.append(np.add(np.nonzero(is_close), start))
-    return np.concatenate(pairs, axis=1)
+        is_close = are_close(matrix[start:end], matrix[start : end + window], min_cosine)
+        pairs.append(np.add(np.nonzero(np.triu(is_close, 1)), start))
+    left, right = np.concatenate(pairs, axis=1)
+    is_near = ranks[right] - ranks[left] <= window
+    anchors = nodes[smallest_linked(left[is_near], right[is_near], len(tile))]
+    return pa.table({"a": nodes, "b": anchors}).filter(nodes != anchors)

@@ -124,6 +124,23 @@ def test_recall_at_the_threshold_and_a_crowd_far_larger_than_the_window(spark):
     assert {(n_links, root) for _, n_links, root, _ in found[3400:]} == {(1500, 2999)}
 
 
+@pytest.mark.parametrize("cosines", [(0.98, 0.98), (0.93, 0.99)], ids=["all", "some"])
+def test_every_link_of_a_loose_crowd_is_counted(spark, cosines):
+    draw = np.random.default_rng(5)
+    vectors = list(draw.normal(size=(300, 64)))
+    vectors += [turned(vector, 0.98, draw) for vector in vectors[:100]]
+    for centre, size in zip(draw.normal(size=(2, 64)), (1500, 400)):
+        vectors += [turned(centre, draw.uniform(*cosines), draw) for _ in range(size)]
+    vectors += vectors[::7]
+    ids = draw.permutation(len(vectors)).tolist()
+    rows = [(key, vector.tolist()) for key, vector in zip(ids, vectors)]
+    found = sorted(tuples(near_duplicate_vectors(embeddings(spark, rows), window=16)))
+    n_links = [n_links for _, n_links, _, _ in found]
+    expected = np.bincount(np.ravel(all_links(rows)), minlength=len(rows)).tolist()
+    assert sum(n_links) == sum(expected)
+    assert n_links == expected
+
+
 def test_embedding_groups_do_not_depend_on_partitions_or_batches(spark):
     draw = np.random.default_rng(4)
     vectors = list(draw.normal(size=(1500, 32)))
