@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.prefix_sums import with_prefix_sums
 from fleetspark.llm.vectors import as_matrix
+from fleetspark.operators.grid import smallest_linked
 from fleetspark.operators.joins import join_salted
 from fleetspark.session import materialize
 
@@ -66,6 +67,17 @@ def count_partners(
     )
 
 
+def links_between_groups(
+    members: DataFrame, min_cosine: float, block_rows: int, rows_at_once: int
+) -> DataFrame:
+    """Links (``a``, ``b``) between roots that join all groups of which any members are close."""
+    members = _in_blocks(members.withColumn("crowd", F.lit(0)), ["root", "node"], block_rows)
+    pairs = _cell_pairs(members, min_cosine).where("NOT one_group")
+    return _compare_blocks(
+        members, pairs, lambda rows: _links_in(rows, min_cosine), "a long, b long", rows_at_once
+    )
+
+
 def scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors, scaled by powers of two so that their squares neither overflow nor vanish."""
     matrix = as_matrix(vectors)
@@ -95,29 +107,29 @@ def _in_blocks(members: DataFrame, order: list[str], block_rows: int) -> DataFra
 
 def _cell_pairs(members: DataFrame, min_cosine: float) -> DataFrame:
     """The blocks ``low`` and ``high`` between which a crowd may have links, or ``all_linked``."""
-    schema = "crowd long, block long, copies long, pivot array<double>, radius double"
+    schema = """
+        crowd long, block long, copies long, first_root long, last_root long,
+        pivot array<double>, radius double"""
     cells = materialize(members.groupBy("block").applyInArrow(_outer_cells, schema))
-    cells = cells.select("crowd", "block", F.struct(*cells.columns[2:]).alias("cell"))
+    lows, highs = (
+        cells.toDF("crowd", side, *(f"{side}_{name}" for name in cells.columns[2:]))
+        for side in ("low", "high")
+    )
     lows = (
-        cells.withColumn("last", F.max("block").over(Window.partitionBy("crowd")))
-        .where("block < last")
-        .repartition("block")
-        .selectExpr("crowd", "block low", "cell a", "explode(sequence(block + 1, last)) high")
+        lows.withColumn("last", F.max("low").over(Window.partitionBy("crowd")))
+        .where("low < last")
+        .repartition("low")
+        .withColumn("high", F.expr("explode(sequence(low + 1, last))"))
     )
-    cosine = "aggregate(zip_with(a.pivot, b.pivot, (x, y) -> nvl(x * y, 0)), 0D, (x, y) -> x + y)"
-    apart = F.expr(f"acos(greatest(-1, least(1, {cosine})))")
-    reach, widest = F.expr("a.radius + b.radius") + ANGLE_TOLERANCE, math.acos(min_cosine)
+    products = "zip_with(low_pivot, high_pivot, (x, y) -> nvl(x * y, 0))"
+    apart = F.expr(f"acos(greatest(-1, least(1, aggregate({products}, 0D, (x, y) -> x + y))))")
+    reach, widest = F.expr("low_radius + high_radius") + ANGLE_TOLERANCE, math.acos(min_cosine)
     return materialize(
-        lows.join(cells.selectExpr("crowd", "block high", "cell b"), ["crowd", "high"])
+        lows.join(highs, ["crowd", "high"])
         .where(apart - reach <= widest)
-        .select(
-            "crowd",
-            "low",
-            "high",
-            F.col("a.copies").alias("low_copies"),
-            F.col("b.copies").alias("high_copies"),
-            (apart + reach <= widest).alias("all_linked"),
-        )
+        .withColumn("all_linked", apart + reach <= widest)
+        .withColumn("one_group", F.expr("low_first_root = high_last_root"))
+        .select("crowd", "low", "high", "low_copies", "high_copies", "all_linked", "one_group")
     )
 
 
@@ -135,6 +147,8 @@ def _outer_cells(block: pa.Table) -> pa.Table:
                 "crowd": crowd,
                 "block": rows["block"][0].as_py(),
                 "copies": int(rows["copies"].to_numpy().sum()),
+                "first_root": int(rows["root"].to_numpy().min()),
+                "last_root": int(rows["root"].to_numpy().max()),
                 "pivot": pivot.tolist(),
                 "radius": math.acos(np.clip((units @ pivot).min(), -1, 1)),
             }
@@ -195,5 +209,18 @@ def _partners_in(rows: pa.Table, min_cosine: float) -> pa.Table:
     return rows.select(["node", "root", "block"]).append_column("partners", pa.array(partners))
 
 
+def _links_in(rows: pa.Table, min_cosine: float) -> pa.Table:
+    matrix = scaled(rows["vector"])
+    roots, groups = np.unique(rows["root"].to_numpy(), return_inverse=True)
+    anchors = np.arange(len(roots))
+    for own, first_other in _strips(rows):
+        left, right = anchors[groups[own]], anchors[groups[first_other:]]
+        is_apart = left[:, None] != right
+        if is_apart.any():
+            a, b = np.nonzero(is_apart & are_close(matrix[own], matrix[first_other:], min_cosine))
+            anchors = smallest_linked(left[a], right[b], len(roots))[anchors]
+    return pa.table({"a": roots, "b": roots[anchors]}).filter(roots != roots[anchors])
+
+
 def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,12 +6,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.components import connected_components, to_root
-from fleetspark.llm.crowds import are_close, count_partners, scaled
-from fleetspark.llm.prefix_sums import sifted_with_ranks
+from fleetspark.llm.crowds import are_close, count_partners, links_between_groups, scaled
+from fleetspark.llm.prefix_sums import sifted_with_ranks, with_prefix_sums
 from fleetspark.llm.screening import screen, sketch
 from fleetspark.llm.vectors import finite_vectors
 from fleetspark.operators.grid import smallest_linked
@@ -25,6 +25,10 @@ COPIES_AT_ONCE = 4
 PASSES_PER_SORT = 8 * COPIES_AT_ONCE
 WINDOWS_PER_TILE = 8
 WINDOWS_PER_BLOCK = 16
+# How crowded the surroundings of a vector are is measured in so many passes.
+MEASURED_PASSES = 8
+# Comparing so many blocks with each other costs about as much as one more sort.
+BLOCKS_PER_SORT = PASSES_PER_SORT
 
 
 def near_duplicate_vectors(
@@ -42,11 +46,14 @@ def near_duplicate_vectors(
     Equal vectors are merged first. Each pass then orders all vectors lexicographically by the
     concatenated signs of random projections and compares each with the next ``window``. A pair is
     linked only if its cosine, in double precision, reaches ``min_cosine``; the links of all passes
-    are united, and groups are all that they lead to. There are enough passes to find a pair right
-    at the threshold with probability ``recall``, whatever the size of the table. The passes sort
-    small sketches, and fetch a whole vector only where those cannot rule out a link in its window
-    (see ``screening``). ``n_links`` counts every link within a group of any size, whether or not
-    the pair met in a pass (see ``crowds``).
+    are united, and groups are all that they lead to. The passes sort small sketches, and fetch a
+    whole vector only where those cannot rule out a link in its window (see ``screening``).
+
+    The aim is to find a pair right at the threshold with probability ``recall``. Inside a cluster
+    that takes more passes, so each vector's chance is estimated from how crowded its codes are.
+    Vectors that fall short get further passes or, where that is cheaper, are all compared with each
+    other. ``n_links`` counts every link within a group of any size, whether or not the pair met in
+    a pass (see ``crowds``).
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing.
     Components that the shorter of two vectors lacks count as 0. Rows without an id are left out,
@@ -69,22 +76,18 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     count = distinct.count()
-    passes = passes_needed(count, min_cosine, window, recall)
-    ranks = _candidate_ranks(distinct, passes, window, min_cosine, seed)
-    candidates = materialize(distinct.drop("digest").join(ranks, "node"))
-
-    visits = candidates.agg(F.sum(F.size(F.array_compact("ranks")))).first()[0]
-    jobs = math.ceil(visits / (COPIES_AT_ONCE * count)) if count else 1
-    shares = (range(first, passes, jobs) for first in range(jobs))
-    searches = (_compare(candidates, share, window, min_cosine) for share in shares)
-    found = reduce(DataFrame.union, map(materialize, searches))
+    blocks = {"block_rows": WINDOWS_PER_BLOCK * window, "rows_at_once": COPIES_AT_ONCE * count}
+    nodes = distinct.drop("digest")
+    links, crowded = _search(nodes, count, min_cosine, window, recall, seed)
+    components = materialize(connected_components(links))
+    if not crowded.isEmpty():
+        crowded = to_root(crowded.withColumn("root", F.col("node")), "root", components)
+        merged = connected_components(links_between_groups(crowded, min_cosine, **blocks))
+        components = materialize(to_root(components, "root", merged).unionByName(merged))
 
-    components = materialize(connected_components(found))
     roots = components.selectExpr("root AS node", "root").distinct()
-    members = materialize(distinct.drop("digest").join(components.unionByName(roots), "node"))
-    partners = count_partners(
-        members, min_cosine, WINDOWS_PER_BLOCK * window, COPIES_AT_ONCE * count
-    )
+    members = materialize(nodes.join(components.unionByName(roots), "node"))
+    partners = count_partners(members, min_cosine, **blocks)
     counted = distinct.join(partners, "node", "left").selectExpr(
         "digest", "coalesce(root, node) AS root", "copies + coalesce(partners, 0) - 1 AS n_links"
     )
@@ -102,13 +105,81 @@ def passes_needed(count: int, min_cosine: float, window: int, recall: float) ->
 
     A pass finds the pair if their codes share a prefix that only a window of others has.
     """
-    prefix_bits = math.log2(max(count / window, 2))
-    chance = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
+    chance = _same_sign(min_cosine) ** _even_prefix_bits(count, window)
     return max(MIN_PASSES, math.ceil(-math.log1p(-recall) / chance))
 
 
+def _same_sign(cosine: float) -> float:
+    return 1 - math.acos(cosine) / math.pi
+
+
+def _even_prefix_bits(count: int, window: int) -> float:
+    return math.log2(max(count / window, 2))
+
+
+def _search(
+    nodes: DataFrame, count: int, min_cosine: float, window: int, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The links that passes find, and the nodes too crowded for passes to reach ``recall``.
+
+    A node leaves the search once the ``risk`` of having missed a given link of it is small enough,
+    so the links that are still in doubt join two of the nodes that stay.
+    """
+    block_rows, rows_at_once = WINDOWS_PER_BLOCK * window, COPIES_AT_ONCE * count
+    passes = range(passes_needed(count, min_cosine, window, recall))
+    nodes, links = nodes.withColumn("risk", F.lit(1.0)), []
+    while True:
+        ranks = _candidate_ranks(nodes, passes, window, min_cosine, seed)
+        candidates = materialize(nodes.select("node", "vector").join(ranks, "node"))
+        visits = candidates.agg(F.sum(F.size(F.array_compact("ranks")))).first()[0]
+        jobs = math.ceil(visits / rows_at_once) if count else 1
+        shares = (range(first, len(passes), jobs) for first in range(jobs))
+        links += [materialize(_compare(candidates, share, window, min_cosine)) for share in shares]
+
+        chances = _chances(nodes, count, passes[:MEASURED_PASSES], window, min_cosine, seed)
+        nodes = nodes.drop("chance").join(chances, "node")
+        nodes = nodes.withColumn("risk", _risk_after(len(passes)))
+        nodes = materialize(nodes.where(F.col("risk") > 1 - recall))
+        count = nodes.count()
+        better_in_passes = nodes.where(_risk_after(count / block_rows) <= 1 - recall)
+        if better_in_passes.count() <= BLOCKS_PER_SORT * block_rows:
+            return reduce(DataFrame.union, links), nodes.drop("risk", "chance")
+        passes = range(passes.stop, passes.stop + PASSES_PER_SORT)
+
+
+def _risk_after(passes: float) -> Column:
+    return F.col("risk") * F.pow(1 - F.col("chance"), float(passes))
+
+
+def _chances(
+    nodes: DataFrame, count: int, passes: range, window: int, min_cosine: float, seed: int
+) -> DataFrame:
+    """Each node's estimated ``chance`` that one pass finds a link of it right at the threshold.
+
+    A partner is met if it shares a longer prefix with the node than the codes a window away do.
+    Bits beyond those that evenly spread vectors need count twice, since the planes that thin out a
+    cluster are also the likeliest to part a pair in it. More than a window of equal codes leaves
+    no chance that can be relied on.
+    """
+    codes = _coded(nodes, passes, seed).select("pass_no", "code", "node")
+    stride = Window.partitionBy("pass_no", F.col("rows_before") % window).orderBy("rows_before")
+    shared = (
+        F.lit(CODE_BITS) - F.length(F.bin(F.col("code").bitwiseXOR(F.col(side))))
+        for side in ("before", "after")
+    )
+    bits = F.avg(F.greatest(*shared, F.lit(0)) + 1)
+    excess = F.greatest(bits - _even_prefix_bits(count, window), F.lit(0))
+    untied = F.expr("avg(int(NOT (code <=> before OR code <=> after)))")
+    return (
+        with_prefix_sums(codes, codes.columns)
+        .withColumns({"before": F.lag("code").over(stride), "after": F.lead("code").over(stride)})
+        .groupBy("node")
+        .agg((untied * F.pow(_same_sign(min_cosine), bits + excess)).alias("chance"))
+    )
+
+
 def _candidate_ranks(
-    distinct: DataFrame, passes: int, window: int, min_cosine: float, seed: int
+    nodes: DataFrame, passes: range, window: int, min_cosine: float, seed: int
 ) -> DataFrame:
     """The nodes that may have a link, with ``ranks``: their place in the order of every pass.
 
@@ -120,16 +191,13 @@ def _candidate_ranks(
         return ordered.mapInArrow(screened, ordered.schema).drop("code", "sketch", "blur")
 
     def ranked(numbers: range) -> DataFrame:
-        codes = distinct.select("node", "vector").mapInArrow(
-            partial(_codes, passes=numbers, seed=seed),
-            "node long, pass_no long, blur byte, code long, sketch binary",
-        )
+        codes = _coded(nodes, numbers, seed)
         # Equal codes fall into another order in every pass, so that a crowd meets new neighbours.
         return sifted_with_ranks(codes, ["pass_no", "code", F.xxhash64("pass_no", "node")], sift)
 
-    sorts = (range(passes)[n : n + PASSES_PER_SORT] for n in range(0, passes, PASSES_PER_SORT))
+    sorts = (passes[n : n + PASSES_PER_SORT] for n in range(0, len(passes), PASSES_PER_SORT))
     by_pass = F.map_from_entries(F.collect_list(F.struct("pass_no", "rows_before")))
-    ranks = F.transform(F.lit(np.arange(passes)), lambda n: F.try_element_at("by_pass", n))
+    ranks = F.transform(F.lit(np.array(passes)), lambda n: F.try_element_at("by_pass", n))
     return (
         reduce(DataFrame.union, map(ranked, sorts))
         .groupBy("node")
@@ -152,6 +220,13 @@ def _compare(ranked: DataFrame, passes: range, window: int, min_cosine: float) -
     )
 
 
+def _coded(nodes: DataFrame, passes: range, seed: int) -> DataFrame:
+    return nodes.select("node", "vector").mapInArrow(
+        partial(_codes, passes=passes, seed=seed),
+        "node long, pass_no long, blur byte, code long, sketch binary",
+    )
+
+
 def _codes(batches: Iterator[pa.RecordBatch], passes: range, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = scaled(batch["vector"])

@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from fleetspark.llm import embedding_dedup
 from fleetspark.llm.components import connected_components
 from fleetspark.llm.embedding_dedup import PASSES_PER_SORT, near_duplicate_vectors, passes_needed
 from fleetspark.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
@@ -141,6 +143,34 @@ def test_every_link_of_a_loose_crowd_is_counted(spark, cosines):
     assert n_links == expected
 
 
+def recall_in_a_cluster(spark, mutual, window):
+    """The share of links found where a third of the rows have about the cosine ``mutual``."""
+    draw = np.random.default_rng(6)
+    asides = [aside / np.linalg.norm(aside) for aside in draw.normal(size=(2600, 95))]
+    for aside, cosine in zip(asides[:400], draw.uniform(0.9, 0.92, 400)):
+        asides.append(turned(aside, (cosine - mutual) / (1 - mutual), draw))
+    vectors = [np.append(math.sqrt(1 - mutual) * aside, math.sqrt(mutual)) for aside in asides]
+    vectors += list(draw.normal(size=(6000, 96)))
+    ids = draw.permutation(len(vectors)).tolist()
+    rows = [(key, vector.tolist()) for key, vector in zip(ids, vectors)]
+    found = tuples(near_duplicate_vectors(embeddings(spark, rows), window=window))
+    roots, links = {key: root for key, _, root, _ in found}, all_links(rows)
+    counts = Counter(np.ravel(links).tolist())
+    assert len(links) >= 400 and all(n_links <= counts[key] for key, n_links, _, _ in found)
+    return sum(roots[a] == roots[b] for a, b in links) / len(links)
+
+
+def test_recall_holds_inside_a_dense_cluster(spark):
+    assert recall_in_a_cluster(spark, mutual=0.8, window=4) >= 0.99
+
+
+def test_a_cluster_too_large_to_compare_whole_gets_further_passes(spark, monkeypatch):
+    sorts = Mock(wraps=embedding_dedup._candidate_ranks)
+    monkeypatch.setattr(embedding_dedup, "_candidate_ranks", sorts)
+    assert recall_in_a_cluster(spark, mutual=0.6, window=1) >= 0.99
+    assert sorts.call_count > 1
+
+
 def test_embedding_groups_do_not_depend_on_partitions_or_batches(spark):
     draw = np.random.default_rng(4)
     vectors = list(draw.normal(size=(1500, 32)))
