@@ -86,8 +86,11 @@ def simplify_routes(
 
     A device that never ends its trip makes a route of any length. The first splits of such a route
     are found by aggregates, until each piece is within the tolerance or has at most
-    ``piece_points`` points, which a task then finishes. So the size of the pieces does not shape
-    the result.
+    ``piece_points`` points, which a task then finishes.
+
+    The result is that of simplifying the whole route, unless a piece is still longer than that
+    after ``LOPSIDED_SPLITS`` lopsided splits, as in a long zigzag. Such a piece is split in its
+    middle half (see ``_split``), so other points may be kept. The tolerance holds either way.
     """
 
     @F.arrow_udf("array<boolean>")

@@ -131,6 +131,20 @@ def test_a_zigzag_keeps_its_corners_without_a_pass_for_each(spark, monkeypatch):
     assert split.call_count <= 5
 
 
+def test_a_long_noisy_zigzag_keeps_few_points_within_the_tolerance(spark):
+    noise = (np.random.default_rng(0).normal(size=(30_000, 2)) * 1e-7).tolist()
+    zigzag = [(n * 1e-5 + x, abs(n % 100 / 50 - 1) * 1.6e-4 + y) for n, (x, y) in enumerate(noise)]
+    kept = simplified(spark, [zigzag])
+    whole = brute_force.douglas_peucker(zigzag, routes.ROUTE_TOLERANCE_DEG)
+    assert len(kept) <= 1.2 * len(whole)
+    places = [zigzag.index(point) for point in kept]
+    assert (places[0], places[-1]) == (0, len(zigzag) - 1)
+    for start, end in zip(places, places[1:]):
+        for point in zigzag[start:end]:
+            distance = brute_force.distance_to_segment(point, zigzag[start], zigzag[end])
+            assert distance <= routes.ROUTE_TOLERANCE_DEG
+
+
 def test_tours_are_close_to_the_shortest():
     def length(points, order):
         return np.linalg.norm(np.diff(points[list(order)], axis=0), axis=1).sum()
