personal_data_report: search for numbers only where there are some

Symptom: personal_data_report (op7) took 113 CPU seconds per GB on 0.51 GB of documents, 88 of them in Python.
Evidence: One digit anywhere in a text made twelve patterns each search all of it, which was most of the Python time; one colon did the same for the IPv6 pattern.
Fix: One cheap pass finds the passages with long numbers or hex groups, and the unchanged patterns, checksums and context scoring run only there. Masking shares the gain.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 160 -> 150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 610 -> 359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 138 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,12 +1,13 @@
 """Finding and masking personal data.
 
 Regular expressions propose spans, checksums confirm them, and the words nearby raise or lower each
-span's score. Every pattern runs in time linear in the text.
+span's score. Every pattern runs in time linear in the text. One pass finds the passages with long
+numbers, and the many patterns for numbers search only those.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import regex
@@ -25,6 +26,14 @@ DOUBTING_WORDS = frozenset(
 )
 WORD = regex.compile(r"\p{L}+")
 DIGITS = "0123456789"
+# What every confirmed number looks like from its first digit on, and an IPv6 address from its
+# first colon on.
+LONG_NUMBER = r"[0-9][0-9A-Z ()./-]{5,}+"
+HEX_GROUPS = r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]*+"
+# Room around a passage for a prefix, such as a country code, and for the patterns' boundary checks.
+PASSAGE_MARGIN = 8
+# Searching through a gap of this many characters costs about as much as starting a new search.
+PASSAGE_GAP = 100
 
 
 class Span(NamedTuple):
@@ -41,8 +50,10 @@ class Span(NamedTuple):
 class Recognizer:
     """One kind of data. A confirmed match scores ``prior``, before the ``context`` words count.
 
-    A text is searched only if it holds one of the characters in ``needs``. Matches of a base kind
-    are always reported, others only with a sufficient score.
+    A text is searched only if it holds one of the characters in ``needs``, and only around the
+    matches of ``outline`` if one is given. That cheaper pattern must cover every confirmed match,
+    but for a prefix shorter than ``PASSAGE_MARGIN``. Matches of a base kind are always reported,
+    others only with a sufficient score.
     """
 
     kind: str
@@ -52,10 +63,18 @@ class Recognizer:
     context: str
     needs: str = DIGITS
     is_base: bool = False
+    outline: str | None = None
 
-    def spans(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that do not overlap, less those that fail their check."""
-        for match in regex.finditer(self.pattern, text):
+    @cached_property
+    def _compiled(self) -> "regex.Pattern":  # Quoted, because that class cannot be pickled.
+        return regex.compile(self.pattern)
+
+    def spans(self, text: str, pos: int = 0, endpos: int | None = None) -> Iterator[Span]:
+        """The leftmost matches that do not overlap, less those that fail their check.
+
+        Only the text from ``pos`` to ``endpos`` is searched, but context words may lie outside.
+        """
+        for match in self._compiled.finditer(text, pos, endpos):
             if self.confirm(match[0]):
                 start, end = match.span()
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
@@ -85,6 +104,7 @@ RECOGNIZERS = (
         0.6,
         "address client host ip server",
         is_base=True,
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "card",
@@ -93,6 +113,7 @@ RECOGNIZERS = (
         0.65,
         "amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
         is_base=True,
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "phone",
@@ -109,6 +130,7 @@ RECOGNIZERS = (
         checksums.is_iban,
         0.85,
         "account bank compte cuenta iban konto transfer",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "fr_nir",
@@ -116,6 +138,7 @@ RECOGNIZERS = (
         checksums.is_french_nir,
         0.6,
         "insee nir sociale sécurité vitale",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "es_dni",
@@ -123,6 +146,7 @@ RECOGNIZERS = (
         checksums.is_spanish_dni,
         0.6,
         "dni documento identidad nie nif",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "us_ssn",
@@ -130,6 +154,7 @@ RECOGNIZERS = (
         checksums.is_us_ssn,
         0.55,
         "security social ssn taxpayer",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "ca_sin",
@@ -137,6 +162,7 @@ RECOGNIZERS = (
         checksums.passes_luhn,
         0.3,
         "assurance insurance sin",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "uk_nhs",
@@ -144,14 +170,23 @@ RECOGNIZERS = (
         checksums.is_nhs_number,
         0.3,
         "health nhs patient",
+        outline=LONG_NUMBER,
+    ),
+    Recognizer(
+        "bank_routing",
+        r"\b[0-9]{9}\b",
+        checksums.is_routing_number,
+        0.3,
+        "aba routing",
+        outline=LONG_NUMBER,
     ),
-    Recognizer("bank_routing", r"\b[0-9]{9}\b", checksums.is_routing_number, 0.3, "aba routing"),
     Recognizer(
         "local_phone",
         r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}\b",
         checksums.is_phone,
         0.3,
         PHONE_WORDS,
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "ipv6",
@@ -160,6 +195,7 @@ RECOGNIZERS = (
         0.6,
         "address client host ip ipv server",
         needs=":",
+        outline=HEX_GROUPS,
     ),
     Recognizer(
         "passport",
@@ -167,6 +203,7 @@ RECOGNIZERS = (
         bool,
         0.2,
         "pasaporte passeport passport reisepass",
+        outline=LONG_NUMBER,
     ),
     Recognizer(
         "birth_date",
@@ -175,6 +212,7 @@ RECOGNIZERS = (
         bool,
         0.2,
         "birth birthday born dob geboren geburtsdatum nacimiento naissance",
+        outline=LONG_NUMBER,
     ),
 )
 
@@ -223,13 +261,33 @@ def find_spans(
     text: str, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> list[Span]:
     """All base findings, and the others that score enough and lie in no earlier finding."""
-    present = {
-        needs: any(map(text.__contains__, needs)) for needs in {r.needs for r in recognizers}
-    }
+    passages = {key: _passages(text, *key) for key in {(r.needs, r.outline) for r in recognizers}}
+    if not any(passages.values()):
+        return []
+    proposed = (
+        span
+        for recognizer in recognizers
+        for passage in passages[recognizer.needs, recognizer.outline]
+        for span in recognizer.spans(text, *passage)
+    )
     found, covered = [], bytearray(len(text))
-    for recognizer in recognizers:
-        for span in recognizer.spans(text) if present[recognizer.needs] else ():
-            if span.is_base or (span.score >= min_score and 0 in covered[span.start : span.end]):
-                covered[span.start : span.end] = b"\1" * (span.end - span.start)
-                found.append(span)
+    for span in proposed:
+        if span.is_base or (span.score >= min_score and 0 in covered[span.start : span.end]):
+            covered[span.start : span.end] = b"\1" * (span.end - span.start)
+            found.append(span)
     return sorted(found, key=lambda span: span.start)
+
+
+def _passages(text: str, needs: str, outline: str | None) -> list[tuple[int, int]]:
+    """The start and end of each part of the text that is worth searching. None overlap."""
+    if not any(map(text.__contains__, needs)):
+        return []
+    if outline is None:
+        return [(0, len(text))]
+    passages = []
+    for match in regex.finditer(outline, text):
+        start = max(match.start() - PASSAGE_MARGIN, 0)
+        if passages and start - passages[-1][1] < PASSAGE_GAP:
+            start, _ = passages.pop()
+        passages.append((start, match.end() + PASSAGE_MARGIN))
+    return passages

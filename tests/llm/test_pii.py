@@ -1,12 +1,13 @@
 """Personal data is found, scored and masked. Every address and number here is made up."""
 
 import time
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetspark.llm.pii import find_personal_data, find_spans, mask_personal_data
+from fleetspark.llm.pii import RECOGNIZERS, find_personal_data, find_spans, mask_personal_data
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.plain import base_spans
@@ -14,6 +15,27 @@ from tests.llm.plain import base_spans
 FRAGMENTS = [
     *"ab@@..  --+()0159é🛴", "255", "256", "1.2.3", "x@y.z", "4111 1111", "11111111", "+1 (555) "
 ]
+# The shortest forms of the kinds that have an outline, and those with the longest prefixes.
+IDENTIFIERS = [
+    "1.2.3.4",
+    "4111 1111 1111 1111",
+    "GB82 WEST 1234 5698 7654 32",
+    "1 85 05 78 006 084 91",
+    "X1234567-L",
+    "219-09-9999",
+    "046 454 286",
+    "943 476 5919",
+    "123456780",
+    "(202) 555-0143",
+    "030/1234567",
+    "a:b::c",
+    "fe80::abcd:ef01",
+    "123456",
+    "AB123456",
+    "1/2/1980",
+]
+SEPARATORS = [*" ,.-:+(\naZ7é🛴", "1999", " word" * 22, " word" * 30]
+WITHOUT_OUTLINES = [replace(recognizer, outline=None) for recognizer in RECOGNIZERS]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -55,6 +77,28 @@ def test_context_moves_the_score_but_base_spans_stay():
     assert find_spans("invoice 219-09-9999") == find_spans("on 31.12.1980, 123456780 birds") == []
 
 
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(IDENTIFIERS + SEPARATORS), max_size=20).map("".join))
+def test_passages_give_the_spans_and_scores_of_the_whole_text(text):
+    assert find_spans(text, 0) == find_spans(text, 0, WITHOUT_OUTLINES)
+
+
+def test_patterns_search_only_near_long_numbers():
+    proposed = []
+    watched = [replace(recognizer, confirm=proposed.append) for recognizer in RECOGNIZERS]
+    filler = prose(0, 200)
+    find_spans(f"In 1999, {filler} 4111111111111111, {filler} page 42", recognizers=watched)
+    assert proposed == ["4111111111111111"]
+
+
+def test_odd_rows_are_treated_alike_with_and_without_outlines(spark):
+    scattered = f" passport, born, call {prose(0, 40)} ".join(IDENTIFIERS)
+    rows = [*enumerate(ODD_TEXTS), (1, scattered), (1, scattered), (None, scattered), (None, None)]
+    docs = documents(spark, rows).select("doc_id", "text")
+    for operator in (find_personal_data, mask_personal_data):
+        assert operator(docs).collect() == operator(docs, recognizers=WITHOUT_OUTLINES).collect()
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", "+1 ", "a:", "AB12 "])
 def test_long_patterns_take_linear_time(unit):
     started = time.process_time()
