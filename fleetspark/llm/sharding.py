shard_assignment: read and hash each text once

Symptom: shard_assignment (op5) took 51 CPU seconds per GB and read 512,820 rows for 256,410 documents (0.51 GB).
Evidence: The range sort samples its input before it shuffles it, so the scan, UTF-8 validation, MD5 and CRC all ran twice, for 8 and 10 of about 25 JVM CPU seconds.
Fix: assign_shards stores its rows with their sizes and groups before the sort, so the sample and the shuffle both read those rows and not the texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 185 -> 164 s, shuffle 0.08 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 507 -> 346 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 110 -> 75 MB; with hot keys, at 0.6 GB of input CPU 186 -> 175 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -39,7 +39,8 @@ def assign_shards(
         (F.lit(0) if group is None else group).alias("group"),
         F.struct(*order).alias("order"),
     )
-    line = with_prefix_sums(line, ["group", "order"], "size")
+    # The sort reads its input twice, first to sample it. Sizes and groups are computed only once.
+    line = with_prefix_sums(materialize(line), ["group", "order"], "size")
     total, largest = line.agg(F.sum("size"), F.max("size")).first()
     if group is not None:
         line = _merge_small_groups(materialize(line), largest or 0)

@@ -53,6 +53,23 @@ def test_odd_rows_all_get_a_place(spark):
         assert places.distinct().count() == len(rows)
 
 
+def test_each_input_row_is_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def measure(text):
+        calls.add(1)
+        return None if text is None else len(text)
+
+    rows = [(None, "ab"), (1, None), (2, ""), (3, "cd"), (3, "cd"), (4, "ef")]
+    sized = documents(spark, rows).select("doc_id", measure("text").alias("size"))
+    assert_same_rows(
+        assign_shards(sized, 2, F.col("size")).drop("size"),
+        [(None, 0, 0), (1, 0, 1), (2, 0, 2), (3, 0, 3), (3, 1, 0), (4, 1, 1)],
+    )
+    assert calls.value == len(rows)
+
+
 def test_no_rows_or_no_bytes(spark):
     assert assign_shards(documents(spark, []), 4, F.lit(1), group=F.col("text")).collect() == []
     weightless = assign_shards(documents(spark, [(1, ""), (2, None)]), 4, F.length("text"))
