shard_assignment: find shard bounds from the rows near the cuts

Symptom: After its sort, shard_assignment (op5) shuffled every row three more times and stored it twice more: 52 MB of shuffle in all for 14 MB of rows.
Evidence: All rows were grouped and sort-merge joined to keep equal texts together, though only a group that lies across a cut can change shard.
Fix: Only rows near a cut are regrouped, without the carried columns. That gives each shard's first and last row, and the sorted rows look up their shard in a broadcast of at most two rows per shard.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 185 -> 164 s, shuffle 0.08 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 507 -> 346 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 110 -> 75 MB; with hot keys, at 0.6 GB of input CPU 186 -> 175 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -41,18 +41,21 @@ def assign_shards(
     )
     # The sort reads its input twice, first to sample it. Sizes and groups are computed only once.
     line = with_prefix_sums(materialize(line), ["group", "order"], "size")
-    total, largest = line.agg(F.sum("size"), F.max("size")).first()
-    if group is not None:
-        line = _merge_small_groups(materialize(line), largest or 0)
+    count, total, largest = line.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    total, largest = total or 1, largest or 0
 
+    edges = _near_cuts(line.drop("row", "order"), total / shards, largest)
+    if group is not None:
+        edges = _merge_small_groups(materialize(edges), largest)
     twice_middle = "CAST(2 * weight_before + size AS decimal(20))"
-    shard = F.expr(f"least({twice_middle} * {shards} DIV {2 * (total or 1)}, {shards - 1})")
-    placed = materialize(line.select("row", "rows_before", shard.cast("int").alias("shard")))
+    shard = F.expr(f"least({twice_middle} * {shards} DIV {2 * total}, {shards - 1})")
     # One row per shard.
-    starts = placed.groupBy("shard").agg(F.min("rows_before").alias("start"))
+    bounds = edges.groupBy(shard.cast("int").alias("shard")).agg(
+        F.min("rows_before").alias("first"), F.max("rows_before").alias("last")
+    )
     carried = [F.col("row")[name].alias(name) for name in rows.drop("shard", "slot").columns]
-    return placed.join(F.broadcast(starts), "shard").select(
-        *carried, "shard", F.expr("rows_before - start AS slot")
+    return _join_bounds(line, bounds, bucket_rows=count // shards + 1).select(
+        *carried, "shard", F.expr("rows_before - first AS slot")
     )
 
 
@@ -65,6 +68,18 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _near_cuts(line: DataFrame, target: float, largest: int) -> DataFrame:
+    """The rows whose middle is at most twice ``largest`` away from a multiple of ``target``.
+
+    They include each shard's first and last row. Of a group that lies across a cut, they include
+    either all or more than ``largest`` bytes, so it is clear whether it has to stay together. Any
+    other group lies in one shard anyway.
+    """
+    reach = 2.0 * largest
+    middle = F.col("weight_before") + F.col("size") / 2
+    return line.where(F.pmod(middle + reach, F.lit(target)) <= 2 * reach)
+
+
 def _merge_small_groups(line: DataFrame, limit: int) -> DataFrame:
     """Give the rows of each group of at most ``limit`` bytes the place and size of the whole.
 
@@ -87,3 +102,16 @@ def _merge_small_groups(line: DataFrame, limit: int) -> DataFrame:
     return line.join(groups, ["group", "stretch"], "left").withColumns(
         {"weight_before": F.coalesce("start", "weight_before"), "size": F.coalesce("bytes", "size")}
     )
+
+
+def _join_bounds(line: DataFrame, bounds: DataFrame, bucket_rows: int) -> DataFrame:
+    """Join each row to the bounds whose ``first`` and ``last`` enclose its ``rows_before``.
+
+    A row is compared only with the bounds that reach into its bucket of consecutive rows.
+    """
+    buckets = F.expr(f"sequence(first DIV {bucket_rows}, last DIV {bucket_rows})")
+    return (
+        line.withColumn("bucket", F.expr(f"rows_before DIV {bucket_rows}"))
+        .join(F.broadcast(bounds.withColumn("bucket", F.explode(buckets))), "bucket")
+        .where("rows_before BETWEEN first AND last")
+    )

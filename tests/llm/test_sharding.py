@@ -1,7 +1,9 @@
 """Shards are contiguous, balanced and numbered without gaps."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +72,51 @@ def test_each_input_row_is_computed_once(spark):
     assert calls.value == len(rows)
 
 
+def plain_places(rows: list[tuple], shards: int) -> list[tuple]:
+    """Rows of id, size and group with their shard and slot, by walking along the whole line."""
+
+    def weight(row: tuple) -> int:
+        return max(row[1] or 0, 0)
+
+    total, largest = sum(map(weight, rows)) or 1, max(map(weight, rows))
+    line = sorted(rows, key=lambda row: [(row[n] is not None, row[n] or 0) for n in (2, 0)])
+    places, slots, before = [], Counter(), 0
+    for group, run in groupby(line, lambda row: row[2]):
+        members = list(run)
+        together = group is not None and sum(map(weight, members)) <= largest
+        for unit in [members] if together else [[row] for row in members]:
+            size = sum(map(weight, unit))
+            shard = min((2 * before + size) * shards // (2 * total), shards - 1)
+            places += [(*row, shard, slots[shard] + n) for n, row in enumerate(unit)]
+            slots[shard] += len(unit)
+            before += size
+    return places
+
+
+@pytest.mark.parametrize(("shards", "scale"), [(1, 1), (23, 1), (23, 10**14 + 1), (5000, 1)])
+def test_places_are_those_of_a_walk_along_the_whole_line(spark, shards, scale):
+    draw = random.Random(shards)
+    sizes = [None, *(size * scale for size in (-1, 0, 1, 1, 2, 2, 3, 12))]
+    groups = [None] * 150 + [n for n in range(150) for _ in range(draw.choice([1, 2, 5, 9, 30]))]
+    rows = [(n, draw.choice(sizes), group) for n, group in enumerate(groups + [70] * 400)]
+    rows += [*rows[::20], (None, scale, 3), (None, None, None)]
+    sized = spark.createDataFrame(rows, "doc_id long, size long, kind long")
+    placed = assign_shards(sized, shards, F.col("size"), group=F.col("kind"))
+    assert_same_rows(placed, plain_places(rows, shards))
+
+
+def test_only_rows_near_cuts_are_regrouped_and_the_others_stay_in_place(spark, capsys):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "id % 9 AS size")
+    with patch.object(sharding, "_merge_small_groups", wraps=sharding._merge_small_groups) as merge:
+        placed = assign_shards(rows, 4, F.col("size"), group=F.expr("greatest(doc_id DIV 2, 900)"))
+    regrouped = merge.call_args.args[0]
+    assert regrouped.count() < 50 and "row" not in regrouped.columns
+
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Window" not in plan and "NestedLoop" not in plan
+
+
 def test_no_rows_or_no_bytes(spark):
     assert assign_shards(documents(spark, []), 4, F.lit(1), group=F.col("text")).collect() == []
     weightless = assign_shards(documents(spark, [(1, ""), (2, None)]), 4, F.length("text"))
